@@ -51,8 +51,9 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def period_no(at: ColumnOrName, length: timedelta) -> Column:
-    """The number of the clock period in which the time lies. ``length`` is a whole number of seconds."""
-    return F.call_function("div", whole_seconds(at), F.lit(length // SECOND))
+    """The number of the clock period of the given length in which the time lies."""
+    count, unit = (micros, INSTANT) if length % SECOND else (whole_seconds, SECOND)
+    return F.call_function("div", count(at), F.lit(length // unit))
 
 
 def period_start(at: ColumnOrName, length: timedelta) -> Column:

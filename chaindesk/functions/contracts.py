@@ -4,12 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chaindesk.functions.columns import ColumnOrName, holds, present
+from chaindesk.schemas import CONTRACT
 from chaindesk.settings import Band
 
 CALL = "ce"
 PUT = "pe"
 STRIKE_STEP = 50
 
+# A list of spellings reaches the Parquet scan and is far cheaper than lowering the case of every row.
+_SPELLINGS = {CALL: ("ce", "CE", "Ce", "cE"), PUT: ("pe", "PE", "Pe", "pE")}
+
 
 def is_call() -> Column:
     return F.col("side") == CALL
@@ -21,7 +25,12 @@ def is_put() -> Column:
 
 def is_complete() -> Column:
     """True for a quote or signal that names a contract and a time. The side may be in any case."""
-    return present("underlying", "expiry", "strike", "side", "created_at") & F.lower("side").isin(CALL, PUT)
+    return present(*CONTRACT, "created_at") & F.col("side").isin(*_SPELLINGS[CALL], *_SPELLINGS[PUT])
+
+
+def lower_case_side() -> Column:
+    """The side of a complete row in lower case."""
+    return F.when(F.col("side").isin(*_SPELLINGS[CALL]), CALL).otherwise(PUT)
 
 
 def has_sound_book() -> Column:

@@ -26,6 +26,7 @@ def asof_join(
     forward: bool = False,
     ties: Sequence[ColumnOrName] = (),
     known_at: Column | None = None,
+    may_crowd: bool = True,
 ) -> DataFrame:
     """Give each left row the right row with the same keys that is latest at or before its time.
 
@@ -36,6 +37,7 @@ def asof_join(
         forward: take the earliest right row at or after the time instead.
         ties: among right rows of equal time, the one with the lowest of these values wins.
         known_at: when looking back, the time from which a right row may be used, if that is later than its own.
+        may_crowd: whether to sample the inputs for crowded slices, which computes them one more time.
     """
     nearness = F.col(right_at) if forward else newest_first(right_at)
     ranking = [as_column(value).alias(f"rank_{place}") for place, value in enumerate([nearness, *ties])]
@@ -44,19 +46,20 @@ def asof_join(
         *keys, (F.col(right_at) if known_at is None else known_at).alias("_at"), offer.alias("_offer")
     )
     asks = left.withColumn("_at", as_column(left_at))
+    both = asks.unionByName(offers, allowMissingColumns=True)
     match, at = F.col("_best.row"), F.col("_at")
 
-    if within is None:
-        both = asks.unionByName(offers, allowMissingColumns=True)
-        matched = running(both, keys, ["_at"], {"_best": lowest("_offer")}, backward=forward)
-        in_reach = at.isNotNull()
-    else:
-        overlap = Overlap(after=within) if forward else Overlap(before=within)
-        both = asks.withColumn(SLICE, overlap.slice_of(at)).unionByName(
-            overlap.spread(offers, at).drop(HOME), allowMissingColumns=True
+    overlap = None if within is None else Overlap(after=within) if forward else Overlap(before=within)
+    if overlap and (not may_crowd or overlap.suits(both, keys, at)):
+        sliced = asks.withColumn(SLICE, overlap.slice_of(at)).unionByName(
+            overlap.cut(offers, at).drop(HOME), allowMissingColumns=True
         )
         in_order = Window.partitionBy(SLICE, *keys).orderBy(at.desc() if forward else at)
-        matched = both.withColumn("_best", F.min("_offer").over(in_order))
-        in_reach = F.abs(match[right_at] - at) <= interval(within)
+        matched = sliced.withColumn("_best", F.min("_offer").over(in_order))
+    else:
+        # In either direction, the right rows of a time are passed before its left rows.
+        turns = both.withColumn("_turn", F.isnull("_offer") != forward)
+        matched = running(turns, keys, ["_at", "_turn"], {"_best": lowest("_offer")}, backward=forward)
 
+    in_reach = at.isNotNull() if within is None else F.abs(match[right_at] - at) <= interval(within)
     return matched.where("_offer IS NULL").withColumn(into, F.when(in_reach, match)).selectExpr(*left.columns, into)

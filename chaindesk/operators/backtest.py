@@ -142,8 +142,8 @@ def backtest_paths(signals: DataFrame, quotes: DataFrame, presets: Mapping[str,
 def signal_excursions(signals: DataFrame, quotes: DataFrame) -> DataFrame:
     """The best, worst and last price after each signal that day, regardless of stops and targets.
 
-    Each contract's day is walked once from its end. A signal sorts after the quotes of its own time, so it picks up
-    the aggregates of strictly later quotes.
+    Each contract's day is walked once from its end. A signal is passed before the quotes of its own time, so it picks
+    up the aggregates of strictly later quotes.
     """
     path = quotes.where(positive("last_price")).selectExpr(
         *CONTRACT, *QUOTE_ORDER, "last_price AS price", "false AS is_signal"
@@ -152,14 +152,11 @@ def signal_excursions(signals: DataFrame, quotes: DataFrame) -> DataFrame:
     both = entries.unionByName(path, allowMissingColumns=True).withColumn("trade_date", trade_date("created_at"))
     rest_of_day = {
         "path_quotes": total(F.expr("int(NOT is_signal)")),
-        "best": lowest(F.expr("if(is_signal, NULL, struct(-price AS shortfall, created_at))")),
-        "worst": lowest(F.expr("if(is_signal, NULL, struct(price, created_at))")),
-        "closing": highest(F.expr("if(is_signal, NULL, struct(created_at, quote_id, price))")),
+        "best": lowest(F.expr("if(NOT is_signal, struct(-price AS shortfall, created_at), NULL)")),
+        "worst": lowest(F.expr("if(NOT is_signal, struct(price, created_at), NULL)")),
+        "closing": highest(F.expr("if(NOT is_signal, struct(created_at, quote_id, price), NULL)")),
     }
-    hour = period_no("created_at", timedelta(hours=1))
-    walked = running(
-        both, (*CONTRACT, "trade_date"), ["created_at", "is_signal"], rest_of_day, slices=hour, backward=True
-    )
+    walked = running(both, (*CONTRACT, "trade_date"), ["created_at", "is_signal"], rest_of_day, backward=True)
     return walked.where("is_signal").selectExpr(
         "signal_id",
         "path_quotes",

@@ -95,26 +95,23 @@ def put_call_ratio(quotes: DataFrame, smoothing: timedelta = LOOKBACK) -> DataFr
 def max_pain(quotes: DataFrame) -> DataFrame:
     """Per chain and tick, the strike at which expiring options would pay their holders least.
 
-    The calls below a strike K pay K times their open interest less their interest-weighted strikes, and the puts above
-    it the reverse. Running sums along the strikes so give every payout without pairing strikes.
+    Raising the settlement price pays the calls below it and spares the puts above it. The payout therefore falls
+    until the open interest of both sides up to a strike reaches that of all puts, and no strikes need to be paired.
     """
-    tick = Window.partitionBy(*TICK)
-    up_to_here = tick.orderBy("strike")
+    up_to_here = Window.partitionBy(*TICK).orderBy("strike")
     whole_tick = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def net(value):
-        """Calls up to this strike minus puts above it, which is everything up to here minus all puts."""
-        return F.sum(value).over(up_to_here) - F.sum(F.when(F.col("side") == PUT, value).otherwise(0)).over(whole_tick)
-
-    interest, strike = F.col("oi").cast("decimal(19,0)"), F.col("strike")
-    payout = (strike * net(interest) - net(interest * strike)).cast("decimal(38,2)")
+    stops_falling = F.sum("oi").over(up_to_here) >= F.sum(F.expr(f"if(side = '{PUT}', oi, 0)")).over(whole_tick)
+    in_the_money_by = f"greatest(if(side = '{CALL}', pain_strike - strike, strike - pain_strike), 0)"
     return (
         tick_quotes(quotes, "oi")
         .where(positive("oi"))
-        .withColumns({"payout": payout, "strike_no": F.dense_rank().over(up_to_here)})
-        .groupBy(*TICK)
-        .agg(F.min(F.struct("payout", "strike")).alias("least"), F.max("strike_no").cast("bigint").alias("strikes"))
-        .selectExpr(*TICK, "least.strike AS pain_strike", "least.payout", "strikes")
+        .withColumns({"candidate": F.when(stops_falling, F.col("strike")), "strike_no": F.dense_rank().over(up_to_here)})
+        .withColumn("pain_strike", F.min("candidate").over(whole_tick))
+        .groupBy(*TICK, "pain_strike")
+        .agg(
+            F.expr(f"CAST(sum(oi * {in_the_money_by}) AS decimal(38,2)) AS payout"),
+            F.expr("bigint(max(strike_no)) AS strikes"),
+        )
     )
 
 

@@ -5,6 +5,9 @@ rows into slices, let Spark's windows work on one slice at a time, and pass litt
 
 * a bounded look back or ahead copies the rows near a slice's edge into its neighbour;
 * an unbounded one starts each slice from a one-row summary of all slices before it.
+
+Slices are cut by the clock, which costs nothing. Where even one such slice is crowded, as by a flood of copies with
+one timestamp, they are cut by rank instead.
 """
 
 import math
@@ -12,11 +15,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import SECOND, micros, period_no, whole_seconds
+from chaindesk.functions.clock import INSTANT, SECOND, micros, period_no, whole_seconds
 from chaindesk.functions.columns import ColumnOrName, as_column, holds
+from chaindesk.operators.sizing import is_crowded
 from chaindesk.sources.folders import materialize
 
 SLICE = "_slice"
@@ -52,16 +56,19 @@ def row_count() -> Fold:
     return total(F.lit(1))
 
 
-def clock_slice(at: ColumnOrName) -> Column:
-    return period_no(at, SLICE_LENGTH)
-
-
 def range_sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a ``SLICE`` that cuts all rows, in the given order, into parts of equal size however the values cluster.
 
     The cut points come from a sample, so the result is stored: a task that is run again must see the same slices.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    splitting_ties = F.xxhash64(*rows.columns)
+    return materialize(rows.repartitionByRange(*order, splitting_ties).withColumn(SLICE, F.spark_partition_id()))
+
+
+def time_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``SLICE`` that cuts each key's rows along an order whose first column is a time."""
+    by_clock = rows.withColumn(SLICE, period_no(order[0], SLICE_LENGTH))
+    return range_sliced(rows, [*keys, *order]) if is_crowded(by_clock, [*keys, SLICE]) else by_clock
 
 
 def part_no(rows: DataFrame, column: str, count: int) -> Column:
@@ -86,15 +93,18 @@ class Overlap:
     def slice_of(self, at: ColumnOrName) -> Column:
         return period_no(at, self.length)
 
-    def spread(self, rows: DataFrame, at: ColumnOrName) -> DataFrame:
+    def suits(self, rows: DataFrame, keys: Sequence[str], at: ColumnOrName) -> bool:
+        """Whether every key's slices are small enough for a task."""
+        return not is_crowded(rows, [*keys, self.slice_of(at)])
+
+    def cut(self, rows: DataFrame, at: ColumnOrName) -> DataFrame:
         """Repeat each row for every ``SLICE`` that needs it. ``HOME`` marks the copy in the row's own slice."""
         before, after, length = (math.ceil(span / SECOND) for span in (self.before, self.after, self.length))
-        slices = f"explode(sequence((_second - {after}) div {length}, (_second + {before}) div {length}))"
+        slices = f"explode(sequence((_second - {after}) div {length}, (_second + {before}) div {length})) AS {SLICE}"
         return (
             rows.withColumn("_second", whole_seconds(at))
-            .withColumn(SLICE, F.expr(slices))
-            .withColumn(HOME, F.expr(f"{SLICE} = _second div {length}"))
-            .drop("_second")
+            .selectExpr("*", slices)
+            .selectExpr("* EXCEPT (_second)", f"{SLICE} = _second div {length} AS {HOME}")
         )
 
 
@@ -110,32 +120,28 @@ def running(
 ) -> DataFrame:
     """Add running aggregates per key. Null is a key like any other, and sorts first in the order.
 
-    Rows that tie in the order see each other, unless ``exclusive`` limits each row to those sorted before it.
-    ``backward`` runs from the last row to the first. ``slices`` must not decrease along the order, and by default
-    cuts the first order column by the clock.
-
     The input is read twice: once to pre-aggregate each slice, and once for the rows themselves.
-    """
-    slices = clock_slice(order[0]) if slices is None else as_column(slices)
-    direction = F.desc if backward else F.asc
-    sliced = rows.withColumns({SLICE: slices, **{name: fold.value for name, fold in folds.items()}})
 
-    def folded(over: WindowSpec | None = None) -> dict[str, Column]:
-        return {name: fold.aggregate(name).over(over) if over else fold.aggregate(name) for name, fold in folds.items()}
+    Args:
+        slices: a value that never decreases along the order. Without it, the first order column must be a time.
+        backward: run from the last row to the first.
+        exclusive: leave each row out of its own aggregates.
+    """
+    sliced = time_sliced(rows, keys, order) if slices is None else rows.withColumn(SLICE, as_column(slices))
+    sliced = sliced.withColumns({HOME: F.lit(True), **{name: fold.value for name, fold in folds.items()}})
+    direction, start = F.desc if backward else F.asc, Window.unboundedPreceding
+    aggregates = {name: fold.aggregate(name) for name, fold in folds.items()}
 
-    earlier_slices = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(start, -1)
     openers = (
         sliced.groupBy(*keys, SLICE)
-        .agg(*(column.alias(name) for name, column in folded().items()))
-        .withColumns({**folded(earlier_slices), HOME: F.lit(False)})
+        .agg(F.lit(False).alias(HOME), *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .withColumns({name: aggregate.over(earlier_slices) for name, aggregate in aggregates.items()})
     )
-    in_slice = Window.partitionBy(SLICE, *keys).orderBy(HOME, *map(direction, order))
-    if exclusive:
-        in_slice = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(SLICE, *keys).orderBy(HOME, *map(direction, order)).rowsBetween(start, -int(exclusive))
     return (
-        sliced.withColumn(HOME, F.lit(True))
-        .unionByName(openers, allowMissingColumns=True)
-        .withColumns(folded(in_slice))
+        sliced.unionByName(openers, allowMissingColumns=True)
+        .withColumns({name: aggregate.over(so_far) for name, aggregate in aggregates.items()})
         .where(HOME)
         .selectExpr(*dict.fromkeys([*rows.columns, *folds]))
     )
@@ -147,11 +153,11 @@ def trailing(rows: DataFrame, keys: Sequence[str], at: str, length: timedelta, f
     Spark recomputes a sliding frame for every row. Here time is cut into blocks of the window's length, so that a
     window is the end of one block plus the start of the next. Those are two growing frames, which take one pass each.
     """
-    block = length // timedelta(microseconds=1)
+    block = length // INSTANT
     blocks = (
         rows.withColumns({"_micros": micros(at), **{name: fold.value for name, fold in folds.items()}})
-        .withColumn(HOME, F.expr("explode(array(true, false))"))
-        .withColumns({SLICE: F.expr(f"_micros div {block} + int(NOT {HOME})"), "_phase": F.col("_micros") % block})
+        .selectExpr("*", f"explode(array(true, false)) AS {HOME}")
+        .selectExpr("*", f"_micros div {block} + int(NOT {HOME}) AS {SLICE}", f"_micros % {block} AS _phase")
     )
     window, home = Window.partitionBy(SLICE, *keys), F.col(HOME)
     aggregates = {
@@ -181,25 +187,26 @@ def collapse_runs(
     Runs are first collapsed within each slice. Only a slice's first and last run can go on in another slice, so just
     those two meet the key's other slices.
     """
-    at, in_slice, across_slices = order[0], (SLICE, *keys), ("_inner_slice", *keys)
-    links = {"_start": F.col(starts_with), "_end": F.col(ends_with or starts_with), "_place": F.struct(*order)}
-    sliced = rows.withColumns({SLICE: clock_slice(at), **links, **{name: fold.value for name, fold in folds.items()}})
-    folds = {**folds, "times": total("times")}
-
-    def before(name: str, group: Sequence[str]) -> Column:
-        return F.lag(name).over(Window.partitionBy(*group).orderBy("_place"))
-
-    def collapse(linked_rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        run_no = F.count_if(~F.col("_linked")).over(Window.partitionBy(*group).orderBy("_place"))
-        ends = ("min_by(_start, _place) AS _start", "max_by(_end, _place) AS _end", "min(_place) AS _place")
-        aggregates = (fold.aggregate(name).alias(name) for name, fold in folds.items())
-        return linked_rows.withColumn("_run", run_no).groupBy(*group, "_run").agg(*map(F.expr, ends), *aggregates)
-
-    linked = holds(F.col("_start") == before("_end", in_slice))
-    same_time = linked & (F.col(at) == before(at, in_slice))
-    pieces = collapse(sliced.withColumns({"_linked": linked, "times": (~same_time).cast("int")}), in_slice)
+    at, in_slice = order[0], (SLICE, *keys)
+    ends = ("min_by(_start, _place) AS _start", "max_by(_end, _place) AS _end")
+    folds = {**folds, "times": row_count()}
+    carried = {**folds, "_place": lowest(F.struct(*order)), "_last_at": highest(at)}
+
+    def collapse(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy("_place")
+        linked = F.col("_start") == F.lag("_end").over(in_order)
+        if SLICE not in group:
+            linked &= F.col(SLICE) != F.lag(SLICE).over(in_order)
+        counted_twice = holds(linked & (F.col("_place")[at] == F.lag("_last_at").over(in_order)))
+        return (
+            pieces.withColumns({"_opens": ~holds(linked), "times": F.col("times") - counted_twice.cast("int")})
+            .withColumn("_run", F.count_if("_opens").over(in_order))
+            .groupBy(*group, "_run")
+            .agg(*map(F.expr, ends), *(fold.aggregate(name).alias(name) for name, fold in carried.items()))
+        )
 
+    links = {"_start": F.col(starts_with), "_end": F.col(ends_with or starts_with)}
+    singles = time_sliced(rows, keys, order).withColumns({**links, **{n: fold.value for n, fold in carried.items()}})
     inner = (F.col("_run") > 1) & (F.col("_run") < F.max("_run").over(Window.partitionBy(*in_slice)))
-    linked = holds((F.col("_start") == before("_end", across_slices)) & (F.col(SLICE) != before(SLICE, across_slices)))
-    pieces = pieces.withColumn("_inner_slice", F.when(inner, F.col(SLICE))).withColumn("_linked", linked)
-    return collapse(pieces, across_slices).select(*keys, *folds)
+    local_runs = collapse(singles, in_slice).withColumn("_inner_slice", F.when(inner, F.col(SLICE)))
+    return collapse(local_runs, ("_inner_slice", *keys)).selectExpr(*keys, *folds)

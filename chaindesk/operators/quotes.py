@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from chaindesk.functions.changes import PCT_COLUMNS, float_pct_change
 from chaindesk.functions.clock import interval
 from chaindesk.functions.columns import ColumnOrName, as_column
-from chaindesk.functions.contracts import is_complete
-from chaindesk.operators.ordered import HOME, SLICE, Overlap
+from chaindesk.functions.contracts import is_complete, lower_case_side
+from chaindesk.operators.ordered import HOME, SLICE, Overlap, highest, lowest, running, time_sliced
 from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER
 from chaindesk.settings import LOOKBACK
+from chaindesk.sources.folders import materialize
 
 # The columns of a quote that its successor is given as ``prev_<name>``.
 COMPARED = (*QUOTE_ORDER, *PCT_COLUMNS)
@@ -23,7 +24,7 @@ def complete(rows: DataFrame) -> DataFrame:
 
     The other operators on quotes expect their input to have passed through here.
     """
-    return rows.where(is_complete()).withColumn("side", F.lower("side"))
+    return rows.where(is_complete()).withColumn("side", lower_case_side())
 
 
 def ticks(quotes: DataFrame) -> DataFrame:
@@ -41,13 +42,16 @@ def recent_quotes(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFram
 
     The window is anchored on the data and not on the clock, so a chain that has gone quiet keeps its last minutes.
     """
-    anchored = quotes.join(latest_tick(quotes), list(CHAIN))
+    # Once the anchors are stored Spark knows their size, and broadcasts them if they are few.
+    anchored = quotes.join(materialize(latest_tick(quotes)), list(CHAIN))
     return anchored.where(F.col("tick_at") - F.col("created_at") <= interval(lookback))
 
 
-def latest_quotes(quotes: DataFrame, n: int = 2, per: Sequence[str] = CONTRACT) -> DataFrame:
+def latest_quotes(
+    quotes: DataFrame, n: int = 2, per: Sequence[str] = CONTRACT, order: Sequence[str] = QUOTE_ORDER
+) -> DataFrame:
     """The last ``n`` quotes of each group. Spark applies such a limit in every task before it shuffles."""
-    newest_first = Window.partitionBy(*per).orderBy(*(F.desc(name) for name in QUOTE_ORDER if name not in per))
+    newest_first = Window.partitionBy(*per).orderBy(*map(F.desc, order))
     return quotes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= n).drop("_age")
 
 
@@ -68,11 +72,31 @@ def forget_old_previous(quotes: DataFrame, as_of: ColumnOrName, lookback: timede
     return quotes.withColumn("_in_view", in_view).withColumns(kept).drop("_in_view")
 
 
+def with_neighbours(quotes: DataFrame, overlap: Overlap) -> DataFrame:
+    """Add the ``prev_*`` values of the contract's quote before each, and as ``replaced_at`` the time of the one after.
+
+    Neighbours further away than the overlap may be missing. Both sides of a strike and ``SLICE`` end up in one
+    partition, so they can be compared without another shuffle.
+    """
+    strike = (*CHAIN, "strike")
+    if overlap.suits(quotes, strike, "created_at"):
+        in_order = Window.partitionBy(SLICE, *CONTRACT).orderBy(*QUOTE_ORDER)
+        neighbours = {**previous_values(in_order), "replaced_at": F.lead("created_at").over(in_order)}
+        sliced = overlap.cut(quotes, "created_at").repartition(SLICE, *strike)
+        return sliced.withColumns(neighbours).where(HOME).drop(HOME)
+
+    rows = time_sliced(quotes, CONTRACT, QUOTE_ORDER)
+    rows = running(rows, CONTRACT, QUOTE_ORDER, {"prev": highest(F.struct(*COMPARED))}, slices=SLICE, exclusive=True)
+    if overlap.after:
+        following = {"replaced_at": lowest("created_at")}
+        rows = running(rows, CONTRACT, QUOTE_ORDER, following, slices=SLICE, exclusive=True, backward=True)
+    return rows.selectExpr("* EXCEPT (prev)", *(f"prev.{name} AS prev_{name}" for name in COMPARED))
+
+
 def with_previous(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Give every quote the ``prev_*`` values of its contract's quote just before it, if that is within the lookback."""
-    in_order = Window.partitionBy(SLICE, *CONTRACT).orderBy(*QUOTE_ORDER)
-    paired = Overlap(before=lookback).spread(quotes, "created_at").withColumns(previous_values(in_order))
-    return forget_old_previous(paired.where(HOME).drop(SLICE, HOME), "created_at", lookback)
+    paired = with_neighbours(quotes, Overlap(before=lookback)).drop(SLICE, "replaced_at")
+    return forget_old_previous(paired, "created_at", lookback)
 
 
 def quote_changes(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:

@@ -4,23 +4,26 @@ A *state* has one row per tick and contract: the contract's latest quote within
 of the quote before it if that lies within the lookback too. A contract that a snapshot skipped keeps its old quote.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import INSTANT, micros
+from chaindesk.functions.clock import INSTANT, MINUTE, micros, period_no
 from chaindesk.functions.contracts import is_call, is_put
 from chaindesk.operators.ordered import HOME, SLICE, Overlap
 from chaindesk.operators.quotes import forget_old_previous, latest_quotes, previous_values, recent_quotes
-from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER
+from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER, TICK
 from chaindesk.settings import LOOKBACK
 
 TICK_NO = "_tick_no"
 # Grouping a state by these columns is grouping it by chain and tick, and reuses the shuffle that built it.
 STATE_TICK = (SLICE, *CHAIN, TICK_NO)
 
+SeriesStep = Callable[[DataFrame, WindowSpec], DataFrame]
+
 
 def carry_forward(
     rows: DataFrame,
@@ -28,45 +31,77 @@ def carry_forward(
     series: Sequence[str],
     order: Sequence[str],
     lifetime: timedelta,
-    along_series: Callable[[WindowSpec], dict[str, Column]] | None = None,
+    along_series: SeriesStep = lambda rows, _: rows,
 ) -> DataFrame:
-    """For every distinct time of a group, as ``tick_at``, the latest row of each series that is at most ``lifetime`` old.
+    """For every distinct time of a group, as ``tick_at``, the latest row of each series if at most ``lifetime`` old.
 
     Ticks are numbered within a slice of time. Each row is then repeated for the numbers from its own tick until it is
     replaced or too old, so the work is that of the result and not of ticks times rows. The first order column is the
-    time. ``along_series`` can add window columns over each series while the rows are sorted that way.
+    time. ``along_series`` can look at each row's predecessor, before rows are repeated.
     """
-    at, overlap, part = order[0], Overlap(before=lifetime), (SLICE, *group)
+    at, part = order[0], (SLICE, *group)
     in_time = Window.partitionBy(*part).orderBy("_micros")
+    in_reach = in_time.rangeBetween(Window.unboundedPreceding, lifetime // INSTANT)
     in_series = Window.partitionBy(*part, *series).orderBy(*order)
-    last_in_reach = F.max(TICK_NO).over(in_time.rangeBetween(Window.unboundedPreceding, lifetime // INSTANT))
-    last_tick_no = F.least("_last_in_reach", F.lead(TICK_NO).over(in_series) - 1)
-    return (
-        overlap.spread(rows, at)
+    reach = {
+        "_last_in_reach": F.max(TICK_NO).over(in_reach),
+        "_last_foreign": F.max(F.expr(f"if({HOME}, 0, {TICK_NO})")).over(in_reach),
+    }
+    numbered = (
+        _with_history(rows, group, series, order, lifetime)
         .repartition(*part)
         .withColumn("_micros", micros(at))
         .withColumn(TICK_NO, F.dense_rank().over(in_time))
-        .withColumn("_last_in_reach", last_in_reach)
-        .withColumns({"_last_tick_no": last_tick_no, **(along_series(in_series) if along_series else {})})
-        .where(f"{TICK_NO} <= _last_tick_no")
-        .withColumn(TICK_NO, F.explode(F.sequence(TICK_NO, "_last_tick_no")))
+        .withColumns(reach)
+        .withColumn("_replaced", F.lead(TICK_NO).over(in_series))
+    )
+    first, last = f"greatest({TICK_NO}, _last_foreign + 1)", "least(_last_in_reach, _replaced - 1)"
+    return (
+        along_series(numbered, in_series)
+        .where(f"{first} <= {last}")
+        .withColumn(TICK_NO, F.expr(f"explode(sequence({first}, {last}))"))
+        .drop(HOME, "_micros", "_replaced", *reach)
         .withColumn("tick_at", F.max(at).over(Window.partitionBy(*part, TICK_NO)))
-        .where(overlap.slice_of("tick_at") == F.col(SLICE))
-        .drop(HOME, "_micros", "_last_in_reach", "_last_tick_no")
     )
 
 
+def _with_history(
+    rows: DataFrame, group: Sequence[str], series: Sequence[str], order: Sequence[str], lifetime: timedelta
+) -> DataFrame:
+    """Slices of each group, together with the earlier rows that can still be live in them.
+
+    A crowded group is cut into minutes. Only the last two rows of a series can matter at any tick, so each minute
+    hands on just those, and of a series' rows with one time just those stay.
+    """
+    at, overlap = order[0], Overlap(before=lifetime)
+    if overlap.suits(rows, group, at):
+        return overlap.cut(rows, at)
+    minutes = rows.withColumn(SLICE, period_no(at, MINUTE))
+    later_minutes = F.expr(f"explode(sequence({SLICE} + 1, {SLICE} + {max(1, math.ceil(lifetime / MINUTE))}))")
+    own = latest_quotes(minutes, 2, (*group, *series, at), order).withColumn(HOME, F.lit(True))
+    handed_on = latest_quotes(minutes, 2, (*group, *series, SLICE), order).withColumn(HOME, F.lit(False))
+    return own.unionByName(handed_on.withColumn(SLICE, later_minutes))
+
+
+def live_quotes(quotes: DataFrame, lookback: timedelta, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each contract's latest quote at every tick. ``prepare`` sees each quote once, with its ``prev_*`` values."""
+
+    def along_contract(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return prepare(rows.withColumns(previous_values(in_order)))
+
+    return carry_forward(quotes, CHAIN, ("strike", "side"), QUOTE_ORDER, lookback, along_contract)
+
+
 def chain_state(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The state of every chain at each of its ticks."""
-    state = carry_forward(quotes, CHAIN, ("strike", "side"), QUOTE_ORDER, lookback, previous_values)
-    return forget_old_previous(state, "tick_at", lookback)
+    return forget_old_previous(live_quotes(quotes, lookback, lambda rows: rows), "tick_at", lookback)
 
 
 def newest_state(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The state of every chain at its newest tick. Each task passes on at most two quotes per contract."""
     in_order = Window.partitionBy(*CONTRACT).orderBy(*QUOTE_ORDER)
     return (
-        recent_quotes(latest_quotes(quotes), lookback)
+        latest_quotes(recent_quotes(quotes, lookback))
         .withColumns({**previous_values(in_order), "_replaced_at": F.lead("created_at").over(in_order)})
         .where("_replaced_at IS NULL")
         .drop("_replaced_at")
@@ -75,9 +110,12 @@ def newest_state(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame
 
 def support_resistance(state: DataFrame) -> DataFrame:
     """Per chain and tick, the put strike (support) and the call strike (resistance) with the most open interest."""
-    walls = state.groupBy(*_tick_of(state), "tick_at").agg(*(wall.alias(name) for name, wall in _walls().items()))
-    levels = [column for name in _walls() for column in (f"{name}.strike AS {name}", f"{name}.oi AS {name}_oi")]
-    return walls.selectExpr(*CHAIN, "tick_at", *levels)
+    walls = _walls()
+    # A tick's newest quote is one of its own. Taking the time from there spares Spark the window that adds it.
+    tick_at = F.max("created_at").alias("tick_at")
+    ticks = state.groupBy(*_tick_of(state)).agg(tick_at, *(wall.alias(name) for name, wall in walls.items()))
+    levels = [column for name in walls for column in (f"{name}.strike AS {name}", f"{name}.oi AS {name}_oi")]
+    return ticks.selectExpr(*TICK, *levels)
 
 
 def with_levels(state: DataFrame) -> DataFrame:
@@ -93,4 +131,4 @@ def _walls() -> dict[str, Column]:
 
 
 def _tick_of(state: DataFrame) -> Sequence[str]:
-    return STATE_TICK if TICK_NO in state.columns else (*CHAIN, "tick_at")
+    return STATE_TICK if TICK_NO in state.columns else TICK

@@ -15,10 +15,10 @@ from chaindesk.functions.changes import PCT_COLUMNS, pct_change
 from chaindesk.functions.clock import INSTANT, interval, moment
 from chaindesk.functions.contracts import strike_offset
 from chaindesk.operators.asof import asof_join
-from chaindesk.operators.ordered import HOME, SLICE, Overlap
-from chaindesk.operators.quotes import previous_values, ticks
-from chaindesk.operators.state import chain_state, newest_state, with_levels
-from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER, REPLAYED_SIGNALS, SIGNAL_MEASURES, STRIKE
+from chaindesk.operators.ordered import SLICE, Overlap
+from chaindesk.operators.quotes import COMPARED, forget_old_previous, ticks, with_neighbours
+from chaindesk.operators.state import live_quotes, newest_state, with_levels
+from chaindesk.schemas import CHAIN, CONTRACT, LIVE_QUOTES, REPLAYED_SIGNALS, SIGNAL_MEASURES, STRIKE
 from chaindesk.settings import Breakout, Momentum, Strategy
 
 # The call and the put of one strike and quote time compete with each other.
@@ -102,31 +102,34 @@ def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum]) -> DataF
         free_at, contested = F.when(wins, created_at).otherwise(created_at + interval(INSTANT)), wins & has_rival
     freed = candidates.withColumns({"free_at": free_at, "contested": contested}).where("free_at < lapses_at")
 
-    timed = asof_join(
-        freed.drop(SLICE), ticks(quotes), CHAIN, "free_at", "tick_at", into="tick", within=lookback, forward=True
-    )
+    # Either side has at most one row per contract and time, so no flood of copies can reach this join.
+    next_tick = {"into": "tick", "within": lookback, "forward": True, "may_crowd": False}
+    timed = asof_join(freed.drop(SLICE), ticks(quotes), CHAIN, "free_at", "tick_at", **next_tick)
     return timed.withColumn("emitted_at", F.col("tick.tick_at")).where("emitted_at < lapses_at")
 
 
 def _with_lapse(quotes: DataFrame, lookback: timedelta) -> DataFrame:
-    """Quotes with their predecessor and the first instant, ``lapses_at``, at which the two are no longer compared.
+    """Quotes with their predecessor and the first instant, ``lapses_at``, at which the two are no longer compared."""
+    lapses_at = F.least("replaced_at", F.col("prev_created_at") + interval(lookback + INSTANT))
+    neighboured = with_neighbours(quotes.selectExpr(*LIVE_QUOTES), Overlap(lookback, lookback))
+    return neighboured.withColumn("lapses_at", lapses_at).where("created_at < lapses_at").drop("replaced_at")
+
+
+def _breakout_emissions(quotes: DataFrame, strategy: Breakout, after: datetime | None) -> DataFrame:
+    """Levels move, so an unchanged quote can begin to qualify at any tick at which it is still the latest.
 
-    Both sides of a strike are shuffled to the same place, so that conflicts can be settled without another shuffle.
+    Most quotes only help to set the levels. Just the few that moved enough take their other values along.
     """
-    sliced = Overlap(lookback, lookback).spread(quotes, "created_at").repartition(SLICE, *CHAIN, "strike")
-    in_order = Window.partitionBy(SLICE, *CONTRACT).orderBy(*QUOTE_ORDER)
-    return (
-        sliced.withColumns({**previous_values(in_order), "replaced_at": F.lead("created_at").over(in_order)})
-        .where(HOME)
-        .withColumn("lapses_at", F.least("replaced_at", F.col("prev_created_at") + interval(lookback + INSTANT)))
-        .where("created_at < lapses_at")
-        .drop(HOME, "replaced_at")
-    )
+    needed_for_levels = (*CONTRACT, "created_at", "oi")
+    values = [*(name for name in LIVE_QUOTES if name not in needed_for_levels), *(f"prev_{name}" for name in COMPARED)]
+    moved = rules.reversal_move(strategy) | rules.continuation_rule(strategy) | rules.breakout_move(strategy)
 
+    def pack_movers(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("mover", F.when(moved, F.struct(*values))).drop(*values)
 
-def _breakout_emissions(quotes: DataFrame, strategy: Breakout, after: datetime | None) -> DataFrame:
-    """Levels move, so an unchanged quote can begin to qualify at any tick at which it is still the latest."""
-    qualifying = with_levels(chain_state(quotes, strategy.lookback)).where(rules.breakout_entry(strategy))
+    live = with_levels(live_quotes(quotes, strategy.lookback, pack_movers))
+    movers = forget_old_previous(live.where("mover IS NOT NULL").select("*", "mover.*"), "tick_at", strategy.lookback)
+    qualifying = movers.where(rules.breakout_entry(strategy))
     if after:
         qualifying = qualifying.where(F.col("tick_at") > moment(after))
     attempt = F.row_number().over(Window.partitionBy("quote_id").orderBy("tick_at"))

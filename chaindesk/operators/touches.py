@@ -2,7 +2,8 @@
 
 Joining every signal to the rest of its day would pair each with hundreds of quotes. Instead the day is summarised as
 the lowest and highest price of each five-minute block. A signal reads those to see which block holds its exit, and
-meets the quotes of only that block and of the one in which it starts.
+meets the quotes of only that block and of the one in which it starts. If blocks are crowded, the same step is repeated
+on finer and finer blocks inside them, so the work per signal stays bounded however dense the quotes are.
 """
 
 from collections.abc import Mapping
@@ -12,10 +13,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import DAY, period_no
+from chaindesk.functions.clock import DAY, INSTANT, period_no
+from chaindesk.operators.sizing import MAX_PAIRED_ROWS, is_crowded
 from chaindesk.schemas import CONTRACT
 
 BLOCK = timedelta(minutes=5)
+# Each length divides the one before it into at most 288 blocks.
+_BLOCK_LENGTHS = (BLOCK, timedelta(seconds=5), timedelta(milliseconds=20), timedelta(microseconds=100), INSTANT)
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,15 @@ class Corridor:
     floor: Column | None = None
     ceiling: Column | None = None
 
+    def limits(self, name: str) -> list[Column]:
+        sides = {"floor": self.floor, "ceiling": self.ceiling}
+        return [limit.alias(f"{name}_{side}") for side, limit in sides.items() if limit is not None]
+
+    def touched_sql(self, name: str, low: str, high: str) -> str:
+        """Whether a range of prices touches the columns from ``limits``."""
+        tests = {f"{low} <= {name}_floor": self.floor, f"{high} >= {name}_ceiling": self.ceiling}
+        return "(" + " OR ".join(test for test, limit in tests.items() if limit is not None) + ")"
+
 
 def first_touches(
     entries: DataFrame, prices: DataFrame, corridors: Mapping[str, Corridor], start: Column, price: str = "last_price"
@@ -34,57 +47,51 @@ def first_touches(
     Entries have a contract, a unique ``signal_id`` and a ``created_at`` that gives the day. Quotes count from ``start``
     on, in the order of time and id. A touch is a struct of ``created_at``, ``quote_id`` and ``price``, or null.
     """
-    limits = {
-        f"_{name}_{side}": limit
-        for name, corridor in corridors.items()
-        for side, limit in (("floor", corridor.floor), ("ceiling", corridor.ceiling))
-        if limit is not None
-    }
-
-    def touches(name: str, low: str, high: str) -> str:
-        tests = {f"_{name}_floor": f"{low} <=", f"_{name}_ceiling": f"{high} >="}
-        return "(" + " OR ".join(f"{test} {limit}" for limit, test in tests.items() if limit in limits) + ")"
-
-    prints = prices.where(F.isnotnull(price)).select(
-        *CONTRACT, period_no("created_at", BLOCK).alias("block"), "created_at", "quote_id", F.col(price).alias("price")
-    )
-    searches = entries.select(
-        "signal_id",
-        *CONTRACT,
-        period_no("created_at", DAY).alias("day"),
-        start.alias("start"),
-        period_no(start, BLOCK).alias("start_block"),
-        *(limit.alias(name) for name, limit in limits.items()),
-    )
-
-    def first_block(where: str) -> str:
-        return f"get(filter(ranges, r -> {where}), 0).block"
-
-    in_range = [touches(name, "r.low", "r.high") for name in corridors]
-    blocks = [
-        first_block(f"r.block = start_block AND ({' OR '.join(in_range)})"),
-        *(first_block(f"r.block > start_block AND {test}") for test in in_range),
-    ]
-    visits = searches.join(_day_ranges(prints), [*CONTRACT, "day"]).selectExpr(
-        "signal_id", *CONTRACT, "start", *limits, f"explode(array_distinct(array({', '.join(blocks)}))) AS block"
-    )
-
-    at_price = {name: touches(name, "price", "price") for name in corridors}
-    firsts = (f"min(if({test}, struct(created_at, quote_id, price), NULL)) AS {n}" for n, test in at_price.items())
+    prints = prices.where(F.isnotnull(price)).selectExpr(*CONTRACT, "created_at", "quote_id", f"{price} AS price")
+    limits = [limit for name, corridor in corridors.items() for limit in corridor.limits(name)]
+    day = period_no("created_at", DAY).alias("block")
+    visits, length = entries.select("signal_id", *CONTRACT, start.alias("start"), *limits, day), DAY
+
+    many_entries = is_crowded(entries, [*CONTRACT, day], MAX_PAIRED_ROWS)
+    for finer in _BLOCK_LENGTHS:
+        visits, length = _narrow_down(visits, _ranges(prints, length, finer), corridors, finer), finer
+        if length == INSTANT:
+            prints = prints.groupBy(*CONTRACT, "created_at", "price").agg(F.min("quote_id").alias("quote_id"))
+        elif not (many_entries and is_crowded(prints, [*CONTRACT, period_no("created_at", length)], MAX_PAIRED_ROWS)):
+            break
+
+    touched = {name: corridor.touched_sql(name, "price", "price") for name, corridor in corridors.items()}
+    firsts = (f"min(if({test}, struct(created_at, quote_id, price), NULL)) AS {name}" for name, test in touched.items())
     found = (
-        visits.join(prints, [*CONTRACT, "block"])
-        .where(f"created_at >= start AND ({' OR '.join(at_price.values())})")
+        visits.join(prints.withColumn("block", period_no("created_at", length)), [*CONTRACT, "block"])
+        .where(f"created_at >= start AND ({' OR '.join(touched.values())})")
         .groupBy("signal_id")
         .agg(*map(F.expr, firsts))
     )
     return entries.join(found, "signal_id", "left")
 
 
-def _day_ranges(prints: DataFrame) -> DataFrame:
-    """Per contract and day, the price range of each block in time order. A day has at most 288 blocks."""
+def _ranges(prints: DataFrame, length: timedelta, finer: timedelta) -> DataFrame:
+    """Per contract and block, the price range of each finer block inside it, in time order."""
     return (
-        prints.groupBy(*CONTRACT, "block")
+        prints.groupBy(*CONTRACT, period_no("created_at", finer).alias("part"))
         .agg(F.min("price").alias("low"), F.max("price").alias("high"))
-        .groupBy(*CONTRACT, F.expr(f"block div {DAY // BLOCK}").alias("day"))
-        .agg(F.sort_array(F.collect_list(F.struct("block", "low", "high"))).alias("ranges"))
+        .groupBy(*CONTRACT, F.expr(f"part div {length // finer} AS block"))
+        .agg(F.expr("sort_array(collect_list(struct(part, low, high))) AS ranges"))
+    )
+
+
+def _narrow_down(visits: DataFrame, ranges: DataFrame, corridors: Mapping[str, Corridor], finer: timedelta) -> DataFrame:
+    """Replace each visit to a block by visits to the finer blocks in it that can hold a first touch.
+
+    The block in which a search starts may owe its extremes to earlier quotes, so the next touching block is visited too.
+    """
+    touched = [corridor.touched_sql(name, "r.low", "r.high") for name, corridor in corridors.items()]
+    wanted = [f"r.part = start_part AND ({' OR '.join(touched)})", *(f"r.part > start_part AND {t}" for t in touched)]
+    parts = ", ".join(f"get(filter(ranges, r -> {test}), 0).part" for test in wanted)
+    return (
+        visits.withColumn("start_part", period_no("start", finer))
+        .join(ranges, [*CONTRACT, "block"])
+        .withColumn("block", F.expr(f"explode(array_distinct(array({parts})))"))
+        .drop("start_part", "ranges")
     )

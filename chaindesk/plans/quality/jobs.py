@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from chaindesk.functions.contracts import is_complete
 from chaindesk.operators import coverage, instruments, quality
 from chaindesk.operators.quotes import complete
+from chaindesk.operators.sizing import spread
 from chaindesk.plans.inputs import complete_quotes
 from chaindesk.schemas import CONTRACT
-from chaindesk.sources.inputs import check_inputs, read_input, spread
+from chaindesk.sources.inputs import check_inputs, read_input
 from chaindesk.sources.warehouse import Warehouse
 
 

@@ -7,8 +7,6 @@ from chaindesk.schemas import INPUTS, ddl
 # Spark's JSON writer would otherwise cut times to milliseconds.
 JSON_LINES_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
 
-_SMALL_SPLIT_BYTES = 32 * 1024 * 1024
-
 
 class SchemaMismatch(ValueError):
     """An input table lacks a column, or holds one with another type."""
@@ -43,16 +41,5 @@ def export_json_lines(rows: DataFrame, path: str) -> None:
     rows.write.options(**JSON_LINES_OPTIONS).json(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files over all cores before costly per-row work. Larger inputs are left alone.
-
-    Documents compress so well that one input split can hold minutes of parsing.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_SPLIT_BYTES else rows
-
-
 def _location(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
