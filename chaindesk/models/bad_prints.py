@@ -60,7 +60,7 @@ def price_moves(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
 
     own = (
         Overlap(before=lookback)
-        .spread(prints, "tick_at")
+        .cut(prints, "tick_at")
         .withColumn("one_back", last_priced(F.struct("tick_at", *measures)))
         .withColumn("two_back", last_priced(F.col("one_back")))
         .where(HOME)

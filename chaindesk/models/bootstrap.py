@@ -42,12 +42,11 @@ def edge_confidence(outcomes: DataFrame, resamples: int = 2000, level: float = 0
         .agg((F.sum("points").cast("double") / F.col("units")).alias("mean"))
     )
     # A label has one mean per resample. Adding them up in sorted order makes even the last bit repeatable.
-    centre = "aggregate(means, 0D, (sum, mean) -> sum + (mean - mean_points)) / size(means) + mean_points"
-    spread = "sqrt(aggregate(means, 0D, (sum, mean) -> sum + pow(mean - centre, 2)) / size(means))"
+    bias, squares = (f"aggregate(means, 0D, (sum, m) -> sum + pow(m - mean_points, {n})) / {resamples}" for n in (1, 2))
+    spread = f"sqrt(greatest({squares} - pow({bias}, 2), 0))"
     tails = F.percentile("mean", [(1 - level) / 2, (1 + level) / 2])
     return (
         means.groupBy(*labels.columns)
         .agg(F.sort_array(F.collect_list("mean")).alias("means"), tails.alias("tails"))
-        .withColumn("centre", F.expr(centre))
         .selectExpr(*labels.columns, f"{spread} AS std_error", "tails[0] AS low", "tails[1] AS high")
     )

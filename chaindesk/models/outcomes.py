@@ -1,12 +1,10 @@
 """A logistic model of the chance that a signal reaches its target before its stop."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,17 +50,17 @@ def with_split(examples: DataFrame) -> DataFrame:
     return examples.withColumn("split", F.when(_in_last_third(examples), TEST).otherwise(TRAIN))
 
 
-def fit_outcome_model(train: DataFrame) -> PipelineModel:
+def fit_outcome_model(train: DataFrame) -> LogisticRegressionModel:
     """Fit on all features if they clearly beat the score alone on the later training dates, else on the score."""
     is_later = _in_last_third(train)
     richer_is_better = _beats_baseline(train.where(~is_later), train.where(is_later))
-    return _fit(train, list(FEATURES) if richer_is_better else BASELINE_FEATURES)
+    return _fit(train, FEATURES if richer_is_better else BASELINE_FEATURES)
 
 
-def with_probability(examples: DataFrame, model: PipelineModel, name: str = "probability") -> DataFrame:
+def with_probability(examples: DataFrame, model: LogisticRegressionModel, name: str = "probability") -> DataFrame:
     """Add the model's estimate. Nine places hide the noise that the order of a distributed sum leaves in a fit."""
     estimate = F.round(vector_to_array(F.col("class_probabilities"))[1], 9)
-    return model.transform(examples).select(*examples.columns, estimate.alias(name))
+    return model.transform(_with_vector(examples)).select(*examples.columns, estimate.alias(name))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -87,15 +85,21 @@ def _in_last_third(examples: DataFrame) -> Column:
     return F.col("trade_date") >= held_out[0] if held_out else F.col("trade_date") > date.max
 
 
-def _fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+def _with_vector(examples: DataFrame, features: Collection[str] = FEATURES) -> DataFrame:
+    """A feature that is left out is held at zero and so gets no weight. Every model thus reads the same vector."""
+    values = ", ".join(name if name in features else "0D" for name in FEATURES)
+    return examples.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+
+
+def _fit(examples: DataFrame, features: Collection[str]) -> LogisticRegressionModel:
     regression = LogisticRegression(regParam=0.01, tol=1e-5, probabilityCol="class_probabilities")
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression]).fit(examples)
+    return regression.fit(_with_vector(examples, features))
 
 
 def _beats_baseline(earlier: DataFrame, later: DataFrame, standard_errors: float = 2.0) -> bool:
     """Signals of one underlying and day win or lose together, so the gain's error is measured across those days."""
     scored = with_probability(later, _fit(earlier, BASELINE_FEATURES), "baseline")
-    scored = with_probability(scored, _fit(earlier, list(FEATURES)), "richer")
+    scored = with_probability(scored, _fit(earlier, FEATURES), "richer")
     gains = scored.groupBy("underlying", "trade_date").agg(F.sum(_log_loss("baseline") - _log_loss("richer")).alias("gain"))
     is_clear = F.avg("gain") > standard_errors * F.stddev("gain") / F.sqrt(F.nullif(F.count("*"), F.lit(0)))
     return bool(gains.agg(is_clear).first()[0])

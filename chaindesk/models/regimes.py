@@ -7,8 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaindesk.operators.market import tick_ratios
-from chaindesk.operators.volatility import atm_straddle, iv_skew
+from chaindesk.functions.columns import present
+from chaindesk.functions.contracts import CALL, PUT
+from chaindesk.operators.market import side_total
+from chaindesk.operators.quotes import tick_quotes
+from chaindesk.operators.volatility import nearest_to_delta, with_straddles
 from chaindesk.schemas import TICK
 from chaindesk.sources.folders import cached
 
@@ -18,9 +21,17 @@ _POINTS_PER_TASK = 500_000
 
 def regime_features(quotes: DataFrame) -> DataFrame:
     """Per chain and tick, the at-the-money volatility, the skew and the log of the put-to-call open interest."""
-    ratios = tick_ratios(quotes).where("oi_ratio > 0")
-    joined = atm_straddle(quotes).join(iv_skew(quotes), list(TICK)).join(ratios, list(TICK))
-    return joined.select(*TICK, "atm_iv", F.col("skew").cast("double"), F.ln("oi_ratio").alias("log_oi_ratio"))
+    skew = nearest_to_delta(PUT)["iv"] - nearest_to_delta(CALL)["iv"]
+    return (
+        with_straddles(tick_quotes(quotes, "last_price", "iv", "spot", "delta", "oi"))
+        .groupBy(*TICK)
+        .agg(
+            F.min("straddle")["atm_iv"].alias("atm_iv"),
+            skew.cast("double").alias("skew"),
+            F.ln(F.try_divide(side_total(PUT, "oi"), side_total(CALL, "oi"))).alias("log_oi_ratio"),
+        )
+        .where(present(*FEATURES))
+    )
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import MINUTE, period_start, trade_date
@@ -74,21 +74,20 @@ def update_board(board: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def tick_ratios(quotes: DataFrame) -> DataFrame:
-    """Per chain and tick, the open interest and volume of each side and their put-to-call ratios."""
-    sums = [
-        F.expr(f"sum(if(side = '{side}' AND {measure} > 0, {measure}, 0)) AS {name}_{measure}")
-        for measure in ("oi", "volume")
-        for name, side in (("call", CALL), ("put", PUT))
-    ]
-    ratios = {f"{measure}_ratio": F.try_divide(f"put_{measure}", f"call_{measure}") for measure in ("oi", "volume")}
-    return tick_quotes(quotes, "oi", "volume").groupBy(*TICK).agg(*sums).withColumns(ratios)
+def side_total(side: str, measure: str) -> Column:
+    """An aggregate: the sum of one side's positive values of a measure."""
+    return F.expr(f"sum(if(side = '{side}' AND {measure} > 0, {measure}, 0))")
 
 
 def put_call_ratio(quotes: DataFrame, smoothing: timedelta = LOOKBACK) -> DataFrame:
-    """``tick_ratios`` with the trailing mean of the open-interest ratio."""
+    """Per chain and tick, each side's open interest and volume, their ratios, and the trailing mean of the first."""
+    measures, sides = ("oi", "volume"), {"call": CALL, "put": PUT}
+    sums = [side_total(side, measure).alias(f"{name}_{measure}") for measure in measures for name, side in sides.items()]
+    ratios = {f"{measure}_ratio": F.try_divide(f"put_{measure}", f"call_{measure}") for measure in measures}
+    ticks = tick_quotes(quotes, *measures).groupBy(*TICK).agg(*sums).withColumns(ratios)
+
     parts = {"ratio_sum": total("oi_ratio"), "ratio_count": total(F.isnotnull("oi_ratio").cast("int"))}
-    summed = trailing(tick_ratios(quotes), CHAIN, "tick_at", smoothing, parts)
+    summed = trailing(ticks, CHAIN, "tick_at", smoothing, parts)
     return summed.withColumn("smooth_oi_ratio", F.try_divide("ratio_sum", "ratio_count")).drop(*parts)
 
 

@@ -12,7 +12,7 @@ from chaindesk.operators.asof import asof_join
 from chaindesk.operators.documents import all_legs, has_usable_iv
 from chaindesk.operators.feed import nearest_expiry
 from chaindesk.operators.ordered import collapse_runs, highest, lowest, row_count
-from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_MEASURES
+from chaindesk.schemas import CHAIN, CONTRACT
 from chaindesk.settings import LOOKBACK, POLL_INTERVAL, MarketHours
 
 _COPIES = (*CONTRACT, "created_at")
@@ -34,24 +34,32 @@ def with_faults(quotes: DataFrame, hours: MarketHours = MarketHours()) -> DataFr
     return quotes.withColumn("faults", F.array_compact(found))
 
 
-def surviving_quotes(quotes: DataFrame) -> DataFrame:
-    """Of each contract's quotes with one time, the last loaded, with the number of ``copies`` and if they disagree."""
+def copy_groups(quotes: DataFrame) -> DataFrame:
+    """Each contract and time with several quotes: the ``survivor_id``, the number of ``copies`` and if they disagree.
+
+    The quote that was loaded last survives, since the strategies take it as the latest.
+    """
     disagreements = (
         f"NOT min({name}) <=> max({name}) OR count({name}) NOT IN (0, count(*))"
         for name in ("last_price", "oi", "volume", "iv")
     )
-    return quotes.groupBy(*_COPIES).agg(
-        F.max("quote_id").alias("quote_id"),
-        *(F.expr(f"max_by({name}, quote_id) AS {name}") for name in QUOTE_MEASURES),
+    groups = quotes.groupBy(*_COPIES).agg(
+        F.max("quote_id").alias("survivor_id"),
         F.count("*").alias("copies"),
         F.expr(" OR ".join(disagreements)).alias("conflicting"),
     )
+    return groups.where("copies > 1")
+
+
+def surviving_quotes(quotes: DataFrame, groups: DataFrame) -> DataFrame:
+    """One quote per contract and time, with the ``copies`` and ``conflicting`` of its group."""
+    survivors = quotes.join(groups, list(_COPIES), "left").where("quote_id = coalesce(survivor_id, quote_id)")
+    return survivors.drop("survivor_id").fillna({"copies": 1, "conflicting": False})
 
 
-def removed_quotes(quotes: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The ``survivor_id`` of every quote that compaction removed."""
-    kept = survivors.where("copies > 1").select(*_COPIES, F.col("quote_id").alias("survivor_id"))
-    return quotes.join(kept, list(_COPIES)).where("quote_id != survivor_id").select("quote_id", "survivor_id")
+def removed_quotes(quotes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``survivor_id`` of every quote that compaction removes."""
+    return quotes.join(groups, list(_COPIES)).where("quote_id != survivor_id").select("quote_id", "survivor_id")
 
 
 def snapshot_quality(snapshots: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import INSTANT, MINUTE, micros, period_no
+from chaindesk.functions.clock import INSTANT, SECOND, micros, period_no
 from chaindesk.functions.contracts import is_call, is_put
 from chaindesk.operators.ordered import HOME, SLICE, Overlap
 from chaindesk.operators.quotes import forget_old_previous, latest_quotes, previous_values, recent_quotes
@@ -70,17 +70,17 @@ def _with_history(
 ) -> DataFrame:
     """Slices of each group, together with the earlier rows that can still be live in them.
 
-    A crowded group is cut into minutes. Only the last two rows of a series can matter at any tick, so each minute
-    hands on just those, and of a series' rows with one time just those stay.
+    Crowded groups get slices shorter than the lifetime. Only the last two rows of a series can matter at any tick, so
+    each slice then hands on just those, and of a series' rows with one time just those stay.
     """
     at, overlap = order[0], Overlap(before=lifetime)
     if overlap.suits(rows, group, at):
         return overlap.cut(rows, at)
-    minutes = rows.withColumn(SLICE, period_no(at, MINUTE))
-    later_minutes = F.expr(f"explode(sequence({SLICE} + 1, {SLICE} + {max(1, math.ceil(lifetime / MINUTE))}))")
-    own = latest_quotes(minutes, 2, (*group, *series, at), order).withColumn(HOME, F.lit(True))
-    handed_on = latest_quotes(minutes, 2, (*group, *series, SLICE), order).withColumn(HOME, F.lit(False))
-    return own.unionByName(handed_on.withColumn(SLICE, later_minutes))
+    half_lifetime = max(1, math.ceil(lifetime / 2 / SECOND)) * SECOND
+    sliced = rows.withColumn(SLICE, period_no(at, half_lifetime))
+    own = latest_quotes(sliced, 2, (*group, *series, at), order).withColumn(HOME, F.lit(True))
+    handed_on = latest_quotes(sliced, 2, (*group, *series, SLICE), order).withColumn(HOME, F.lit(False))
+    return own.unionByName(handed_on.withColumn(SLICE, F.expr(f"explode(array({SLICE} + 1, {SLICE} + 2))")))
 
 
 def live_quotes(quotes: DataFrame, lookback: timedelta, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ A replay gives the signals that running a strategy after every tick would have g
 """
 
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,8 +90,12 @@ def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum]) -> DataF
         raise ValueError("variants that are replayed together must share their lookback and on_conflict")
     lookback = variants[0].lookback
 
-    matches = F.array(*(F.when(rules.momentum_entry(variant), number) for number, variant in enumerate(variants)))
-    candidates = _with_lapse(quotes, lookback).withColumn("variant", F.explode(matches)).where("variant IS NOT NULL")
+    candidates = _with_lapse(quotes, lookback).where(rules.momentum_entry(_loosest(variants)))
+    if len(variants) == 1:
+        candidates = candidates.withColumn("variant", F.lit(0))
+    else:
+        matches = F.array(*(F.when(rules.momentum_entry(variant), number) for number, variant in enumerate(variants)))
+        candidates = candidates.withColumn("variant", F.explode(F.array_compact(matches)))
 
     rivals = (SLICE, *RIVALS, "variant")
     pair, created_at = Window.partitionBy(*rivals), F.col("created_at")
@@ -108,6 +113,11 @@ def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum]) -> DataF
     return timed.withColumn("emitted_at", F.col("tick.tick_at")).where("emitted_at < lapses_at")
 
 
+def _loosest(variants: Sequence[Momentum]) -> Momentum:
+    """The setting that admits every quote which any of the variants admits."""
+    return Momentum(**{field.name: min(getattr(v, field.name) for v in variants) for field in fields(Momentum)})
+
+
 def _with_lapse(quotes: DataFrame, lookback: timedelta) -> DataFrame:
     """Quotes with their predecessor and the first instant, ``lapses_at``, at which the two are no longer compared."""
     lapses_at = F.least("replaced_at", F.col("prev_created_at") + interval(lookback + INSTANT))
@@ -122,14 +132,15 @@ def _breakout_emissions(quotes: DataFrame, strategy: Breakout, after: datetime |
     """
     needed_for_levels = (*CONTRACT, "created_at", "oi")
     values = [*(name for name in LIVE_QUOTES if name not in needed_for_levels), *(f"prev_{name}" for name in COMPARED)]
-    moved = rules.reversal_move(strategy) | rules.continuation_rule(strategy) | rules.breakout_move(strategy)
 
     def pack_movers(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("mover", F.when(moved, F.struct(*values))).drop(*values)
+        moved = F.col("fires_anywhere") | rules.reversal_move(strategy) | rules.breakout_move(strategy)
+        judged = rows.withColumn("fires_anywhere", rules.continuation_rule(strategy))
+        return judged.withColumn("mover", F.when(moved, F.struct(*values))).drop(*values)
 
+    compared = F.col("tick_at") - F.col("mover.prev_created_at") <= interval(strategy.lookback)
     live = with_levels(live_quotes(quotes, strategy.lookback, pack_movers))
-    movers = forget_old_previous(live.where("mover IS NOT NULL").select("*", "mover.*"), "tick_at", strategy.lookback)
-    qualifying = movers.where(rules.breakout_entry(strategy))
+    qualifying = live.where(compared & (F.col("fires_anywhere") | rules.at_level())).select("*", "mover.*").drop("mover")
     if after:
         qualifying = qualifying.where(F.col("tick_at") > moment(after))
     attempt = F.row_number().over(Window.partitionBy("quote_id").orderBy("tick_at"))

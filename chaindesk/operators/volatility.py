@@ -3,12 +3,12 @@
 from datetime import time, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaindesk.functions.black_scholes import implied_volatility
 from chaindesk.functions.clock import MINUTE, clock_time, is_market_open, period_no, seconds_between, trade_date
-from chaindesk.functions.columns import positive
+from chaindesk.functions.columns import positive, present
 from chaindesk.functions.contracts import CALL, PUT, is_call
 from chaindesk.operators.ordered import SLICE
 from chaindesk.operators.quotes import tick_quotes
@@ -16,57 +16,58 @@ from chaindesk.operators.state import TICK_NO, carry_forward
 from chaindesk.schemas import QUOTE_ORDER, TICK
 from chaindesk.settings import MarketHours
 
+SKEW_DELTA = Decimal("0.25")
 TRADING_MINUTES_PER_YEAR = 252 * 375
 SECONDS_PER_YEAR = 365 * 24 * 3600
 
 
-def atm_straddle(quotes: DataFrame) -> DataFrame:
-    """Per chain and tick, the call and put of the strike nearest the spot: their price, volatility and implied move."""
-    strike = Window.partitionBy(*TICK).orderBy("strike", "side")
-    put_follows = is_call() & (F.lead("strike").over(strike) == F.col("strike"))
+def with_straddles(snapshot_quotes: DataFrame) -> DataFrame:
+    """Give each call of ``tick_quotes`` the ``straddle`` that it forms with its put, if both are properly priced.
+
+    Straddles sort by their distance from the call's spot and then by strike, so a tick's least is at the money.
+    """
+    by_strike = Window.partitionBy(*TICK).orderBy("strike", "side")
+    put = {name: F.lead(name).over(by_strike) for name in ("strike", "last_price", "iv", "priced")}
     straddle = F.struct(
         F.abs(F.col("strike") - F.col("spot")).alias("distance"),
         "strike",
         "spot",
-        (F.col("last_price") + F.lead("last_price").over(strike)).alias("straddle_price"),
-        (F.col("iv") + F.lead("iv").over(strike)).alias("iv_sum"),
+        (F.col("last_price") + put["last_price"]).alias("straddle_price"),
+        ((F.col("iv") + put["iv"]).cast("double") / 2).alias("atm_iv"),
     )
+    paired = is_call() & F.col("priced") & put["priced"] & (put["strike"] == F.col("strike"))
+    priced = snapshot_quotes.withColumn("priced", positive("last_price", "iv", "spot"))
+    return priced.withColumn("straddle", F.when(paired, straddle))
+
+
+def atm_straddle(quotes: DataFrame) -> DataFrame:
+    """Per chain and tick, the call and put nearest the spot: their price, their volatility and the implied move."""
+    described = (f"nearest.{name}" for name in ("strike", "spot", "straddle_price", "atm_iv"))
     return (
-        tick_quotes(quotes, "last_price", "iv", "spot")
-        .where(positive("last_price", "iv", "spot"))
-        .withColumn("straddle", F.when(put_follows, straddle))
+        with_straddles(tick_quotes(quotes, "last_price", "iv", "spot"))
         .where("straddle IS NOT NULL")
         .groupBy(*TICK)
         .agg(F.min("straddle").alias("nearest"))
-        .selectExpr(
-            *TICK,
-            "nearest.strike",
-            "nearest.spot",
-            "nearest.straddle_price",
-            "double(nearest.iv_sum) / 2 AS atm_iv",
-            "100 * double(nearest.straddle_price) / double(nearest.spot) AS implied_move_pct",
-        )
+        .selectExpr(*TICK, *described)
+        .withColumn("implied_move_pct", F.expr("100 * double(straddle_price) / double(spot)"))
     )
 
 
-def iv_skew(quotes: DataFrame, delta: Decimal = Decimal("0.25")) -> DataFrame:
+def nearest_to_delta(side: str, delta: Decimal = SKEW_DELTA) -> Column:
+    """An aggregate: the ``strike`` and ``iv`` of the side's quote whose absolute delta is nearest the given one."""
+    usable = F.expr(f"side = '{side}' AND iv > 0 AND delta IS NOT NULL")
+    return F.min(F.when(usable, F.struct(F.abs(F.abs("delta") - delta).alias("distance"), "strike", "iv")))
+
+
+def iv_skew(quotes: DataFrame, delta: Decimal = SKEW_DELTA) -> DataFrame:
     """Per chain and tick, the volatility of the put less that of the call whose deltas are nearest the given one."""
-    ranked = F.struct(F.abs(F.abs("delta") - delta).alias("distance"), "strike", "iv")
-    nearest = (F.min(F.when(F.col("side") == side, ranked)).alias(side) for side in (CALL, PUT))
+    chosen = [f"{side}.{name} AS {side}_{name}" for side in ("call", "put") for name in ("strike", "iv")]
     return (
         tick_quotes(quotes, "iv", "delta")
-        .where("iv > 0 AND delta IS NOT NULL")
         .groupBy(*TICK)
-        .agg(*nearest)
-        .where(f"{CALL} IS NOT NULL AND {PUT} IS NOT NULL")
-        .selectExpr(
-            *TICK,
-            f"{CALL}.strike AS call_strike",
-            f"{CALL}.iv AS call_iv",
-            f"{PUT}.strike AS put_strike",
-            f"{PUT}.iv AS put_iv",
-            f"{PUT}.iv - {CALL}.iv AS skew",
-        )
+        .agg(nearest_to_delta(CALL, delta).alias("call"), nearest_to_delta(PUT, delta).alias("put"))
+        .where(present("call", "put"))
+        .selectExpr(*TICK, *chosen, "put.iv - call.iv AS skew")
     )
 
 
@@ -91,7 +92,7 @@ def iv_smile_fit(quotes: DataFrame, min_points: int = 5) -> DataFrame:
     """
     tick = Window.partitionBy(*TICK)
 
-    def mean(expression: str):
+    def mean(expression: str) -> Column:
         return F.avg(F.expr(expression)).over(tick)
 
     out_of_the_money = F.expr(f"if(side = '{CALL}', strike >= spot, strike < spot)")

@@ -1,6 +1,6 @@
 """Fitting, saving and applying the models."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ def signal_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     model_path = (warehouse.outcome_models / unique_name("model")).path
     outcomes.fit_outcome_model(examples.where(F.col("split") == outcomes.TRAIN)).save(model_path)
-    scored = outcomes.with_probability(examples, PipelineModel.load(model_path))
+    scored = outcomes.with_probability(examples, LogisticRegressionModel.load(model_path))
     warehouse.outcome_metrics.replace(outcomes.evaluate(scored).withColumn("model_path", F.lit(model_path)))
     return scored.select("signal_id", "split", "label", "probability")
 

@@ -9,6 +9,7 @@ from chaindesk.operators.quotes import complete
 from chaindesk.operators.sizing import spread
 from chaindesk.plans.inputs import complete_quotes
 from chaindesk.schemas import CONTRACT
+from chaindesk.sources.folders import materialize
 from chaindesk.sources.inputs import check_inputs, read_input
 from chaindesk.sources.warehouse import Warehouse
 
@@ -26,9 +27,10 @@ def compact_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Rewrite the quote history without the copies that repeated loads left, and record what became of each."""
     warehouse, quotes = Warehouse(spark, out_dir), read_input(spark, data_dir, "option_quotes")
     warehouse.incomplete_quotes.insert_new(quotes.where(~is_complete()))
-    warehouse.compacted_quotes.replace(quality.surviving_quotes(complete(quotes)))
+    groups = materialize(quality.copy_groups(complete(quotes)))
+    warehouse.removed_quotes.replace(quality.removed_quotes(complete(quotes), groups))
+    warehouse.compacted_quotes.replace(quality.surviving_quotes(complete(quotes), groups))
     survivors = warehouse.compacted_quotes.read()
-    warehouse.removed_quotes.replace(quality.removed_quotes(complete(quotes), survivors))
     return survivors.select("quote_id", *CONTRACT, "created_at", "last_price", "copies", "conflicting")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaindesk.schemas import INPUTS, ddl
+from chaindesk.sources.folders import Folder
 
 # Spark's JSON writer would otherwise cut times to milliseconds.
 JSON_LINES_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
@@ -17,6 +18,10 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[table])).parquet(_location(data_dir, table))
 
 
+def available_inputs(spark: SparkSession, data_dir: str) -> list[str]:
+    return [table for table in INPUTS if Folder(spark, _location(data_dir, table)).exists()]
+
+
 def check_inputs(spark: SparkSession, data_dir: str, *tables: str) -> None:
     """Compare the tables' Parquet footers with their declared schemas, and report all differences at once."""
     problems = []
