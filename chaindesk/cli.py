@@ -9,18 +9,19 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from chaindesk.plans.catalog import jobs
-from chaindesk.plans.inputs import order_records
+from chaindesk.plans.inputs import broker_records, order_records
 from chaindesk.session import build_session
 from chaindesk.settings import POLL_INTERVAL, Breakout, Momentum
 from chaindesk.sources.folders import Folder
 from chaindesk.sources.inputs import available_inputs, check_inputs
 from chaindesk.sources.warehouse import Warehouse
-from chaindesk.streaming.orders import OrderDecisions, UnansweredRequests
+from chaindesk.streaming.orders import Desk, OrderDecisions, UnansweredRequests
 from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SpotBars
 from chaindesk.streaming.runner import Inbox
 from chaindesk.streaming.signals import ExitAlerts, SnapshotSignals, StrategySignals
 
 STREAMS = {
+    "desk": Desk,
     "quote_ingest": QuoteIngest,
     "snapshot_signals": SnapshotSignals,
     "momentum_signals": partial(StrategySignals, strategy=Momentum()),
@@ -31,6 +32,8 @@ STREAMS = {
     "spot_bars": SpotBars,
     "unanswered_requests": UnansweredRequests,
 }
+# The streams that also read tables from a data folder, and how they load them.
+RECORD_LOADERS = {"desk": broker_records, "order_decisions": order_records}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,8 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{options.job} stores no tables; use --save to keep its result")
         _run_job(build_session(options.master), options)
     else:
-        if options.stream == "order_decisions" and not options.data:
-            parser.error("order_decisions needs --data")
+        if options.stream in RECORD_LOADERS and not options.data:
+            parser.error(f"{options.stream} needs --data")
         _run_stream(build_session(options.master), options)
 
 
@@ -65,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder of arriving files per table")
     stream.add_argument("--out", required=True, help="folder for the stream's tables, state and progress")
-    stream.add_argument("--data", help="folder of the tables against which polls are decided")
+    stream.add_argument("--data", help="folder of the tables on which orders are decided")
     stream.add_argument("--format", choices=("parquet", "json"), default="parquet", help="format of arriving files")
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--every", type=float, default=POLL_INTERVAL.total_seconds(), help="seconds between batches")
@@ -84,7 +87,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = [Inbox(Folder(spark, options.inbox), options.format), Warehouse(spark, options.out)]
-    if options.stream == "order_decisions":
-        arguments.append(partial(order_records, spark, options.data))
+    if options.stream in RECORD_LOADERS:
+        arguments.append(partial(RECORD_LOADERS[options.stream], spark, options.data))
     every = None if options.once else timedelta(seconds=options.every)
     STREAMS[options.stream](*arguments).start(every).awaitTermination()

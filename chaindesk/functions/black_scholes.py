@@ -39,7 +39,7 @@ def _normal_cdf(x: np.ndarray) -> np.ndarray:
 
 
 def _value_and_slope(lesser: np.ndarray, greater: np.ndarray, deviation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The time value at a total standard deviation, and its derivative, given the lesser and greater of spot and strike."""
+    """The time value at a total standard deviation and its derivative. Of spot and strike, one is the lesser."""
     d1 = np.log(lesser / greater) / deviation + deviation / 2
     value = lesser * _normal_cdf(d1) - greater * _normal_cdf(d1 - deviation)
     return value, lesser * np.exp(-d1 * d1 / 2) / math.sqrt(2 * math.pi)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import seconds_between
+from chaindesk.operators.backtest import label_signals
 from chaindesk.operators.ordered import HOME, SLICE, Overlap
 from chaindesk.operators.quotes import tick_quotes
 from chaindesk.schemas import CONTRACT, TICK
@@ -41,38 +42,42 @@ def price_moves(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     def last_priced(value: Column) -> Column:
         return F.last(F.when(F.col("last_price") > 0, value), ignorenulls=True).over(earlier)
 
-    def explained_from(base: str) -> Column:
-        age, shift, scale = seconds_between(f"{base}.tick_at", "tick_at"), f"(spot - {base}.spot)", f"({base}.last_price + 1)"
-        move = F.expr(f"(last_price - {base}.last_price) / {scale}")
-        delta_move = F.expr(f"coalesce({base}.delta, delta) * {shift} / {scale}")
-        gamma_move = F.expr(f"coalesce({base}.gamma, 0) * {shift} * {shift} / 2 / {scale}")
-        unexplained = move - delta_move - gamma_move
-        explanation = F.struct(
-            F.abs(unexplained).alias("misfit"),
-            F.col(f"{base}.last_price").alias("base"),
-            F.greatest(age.cast("double") / POLL_INTERVAL.total_seconds(), F.lit(1.0)).alias("polls"),
-            move.alias("move"),
-            delta_move.alias("delta_move"),
-            gamma_move.alias("gamma_move"),
-            unexplained.alias("unexplained"),
-        )
-        return F.when(unexplained.isNotNull() & (age <= lookback.total_seconds()), explanation)
-
+    best_explanation = F.least(_explained_from("one_back", lookback), _explained_from("two_back", lookback))
     own = (
         Overlap(before=lookback)
         .cut(prints, "tick_at")
         .withColumn("one_back", last_priced(F.struct("tick_at", *measures)))
         .withColumn("two_back", last_priced(F.col("one_back")))
         .where(HOME)
-        .select(*CONTRACT, "tick_at", F.inline(F.array(F.least(explained_from("one_back"), explained_from("two_back")))))
+        .select(*CONTRACT, "tick_at", F.inline(F.array(best_explanation)))
         .where("base IS NOT NULL")
     )
-    # The median of both neighbours and zero: a move counts only as far as both share it, so a bad neighbour cannot leak.
+    # The median of both neighbours and zero counts a move only as far as both share it, so one bad print cannot spread.
     ladder = Window.partitionBy(*TICK, "side").orderBy("strike")
     below, above = F.lag("unexplained", 1, 0.0).over(ladder), F.lead("unexplained", 1, 0.0).over(ladder)
     return own.withColumn("neighbour_move", F.sort_array(F.array(below, above, F.lit(0.0)))[1])
 
 
+def _explained_from(base: str, lookback: timedelta) -> Column:
+    """A quote's move from the earlier quote in the struct ``base``, split into its causes. Better fits sort first."""
+    age = seconds_between(f"{base}.tick_at", "tick_at").cast("double")
+    shift, scale = f"(spot - {base}.spot)", f"({base}.last_price + 1)"
+    move = F.expr(f"(last_price - {base}.last_price) / {scale}")
+    delta_move = F.expr(f"coalesce({base}.delta, delta) * {shift} / {scale}")
+    gamma_move = F.expr(f"coalesce({base}.gamma, 0) * {shift} * {shift} / 2 / {scale}")
+    unexplained = move - delta_move - gamma_move
+    explanation = F.struct(
+        F.abs(unexplained).alias("misfit"),
+        F.col(f"{base}.last_price").alias("base"),
+        F.greatest(age / POLL_INTERVAL.total_seconds(), F.lit(1.0)).alias("polls"),
+        move.alias("move"),
+        delta_move.alias("delta_move"),
+        gamma_move.alias("gamma_move"),
+        unexplained.alias("unexplained"),
+    )
+    return F.when(unexplained.isNotNull() & (age <= lookback.total_seconds()), explanation)
+
+
 @dataclass(frozen=True)
 class PrintModel:
     """The weight of each cause of a move, and the error that nine in ten quotes stay under in each price band."""
@@ -129,6 +134,28 @@ def fit_print_model(moves: DataFrame, max_misfit: float = 0.1) -> PrintModel:
     return PrintModel(weights, [max(errors.get(band, overall), _SMALLEST_ERROR) for band in range(_PRICE_BANDS)])
 
 
+def backtest_impact(signals: DataFrame, judged_quotes: DataFrame) -> DataFrame:
+    """The signals whose own quote or whose exit ``is_bad``, with their outcome on all quotes and on the good ones."""
+    recorded = label_signals(signals, judged_quotes)
+    cleaned = label_signals(signals, judged_quotes.where("NOT is_bad")).selectExpr(
+        "signal_id", *(f"{name} AS clean_{name}" for name in ("exit_quote_id", "result", "points"))
+    )
+    return (
+        recorded.join(cleaned, "signal_id")
+        .join(judged_quotes.where("is_bad").select("quote_id", "is_bad"), "quote_id", "left")
+        .selectExpr(
+            "signal_id",
+            "is_bad IS NOT NULL AS bad_entry",
+            "exit_quote_id IS DISTINCT FROM clean_exit_quote_id AS bad_exit",
+            "result",
+            "points",
+            "clean_result",
+            "clean_points",
+        )
+        .where("bad_entry OR bad_exit")
+    )
+
+
 def _price_band() -> Column:
     """Each band spans a doubling of the base price."""
     return F.least(F.floor(F.log2(F.col("base") + 1)), F.lit(_PRICE_BANDS - 1)).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chaindesk.functions.clock import trade_date
 from chaindesk.operators.ordered import row_count, running
 from chaindesk.operators.performance import signal_family
-from chaindesk.sources.folders import materialize
+from chaindesk.sources.scratch import materialize
 
 
 def edge_confidence(outcomes: DataFrame, resamples: int = 2000, level: float = 0.95, seed: int = 0) -> DataFrame:

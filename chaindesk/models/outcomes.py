@@ -23,7 +23,7 @@ FEATURES = {
     "is_put": "int(side = 'pe')",
     "is_strong": "int(signal_type ILIKE '%STRONG%')",
     "is_breakout": "int(signal_type ILIKE '%BREAKOUT%')",
-    "out_of_the_money": "asinh(if(side = 'pe', -strike_offset, strike_offset) / 50)",
+    "out_of_the_money": "asinh(strike_offset / if(side = 'pe', -50, 50))",
     "hour_of_day": "hour(created_at) + minute(created_at) / 60",
     "days_left": "asinh(datediff(expiry, date(created_at)))",
     "volatility": "asinh(quote.iv)",
@@ -100,7 +100,8 @@ def _beats_baseline(earlier: DataFrame, later: DataFrame, standard_errors: float
     """Signals of one underlying and day win or lose together, so the gain's error is measured across those days."""
     scored = with_probability(later, _fit(earlier, BASELINE_FEATURES), "baseline")
     scored = with_probability(scored, _fit(earlier, FEATURES), "richer")
-    gains = scored.groupBy("underlying", "trade_date").agg(F.sum(_log_loss("baseline") - _log_loss("richer")).alias("gain"))
+    gain = _log_loss("baseline") - _log_loss("richer")
+    gains = scored.groupBy("underlying", "trade_date").agg(F.sum(gain).alias("gain"))
     is_clear = F.avg("gain") > standard_errors * F.stddev("gain") / F.sqrt(F.nullif(F.count("*"), F.lit(0)))
     return bool(gains.agg(is_clear).first()[0])
 

@@ -1,6 +1,6 @@
 """Market regimes: clusters of chain snapshots that are alike in volatility, skew and positioning."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +13,6 @@ from chaindesk.operators.market import side_total
 from chaindesk.operators.quotes import tick_quotes
 from chaindesk.operators.volatility import nearest_to_delta, with_straddles
 from chaindesk.schemas import TICK
-from chaindesk.sources.folders import cached
 
 FEATURES = ("atm_iv", "skew", "log_oi_ratio")
 _POINTS_PER_TASK = 500_000
@@ -51,8 +50,8 @@ class RegimeModel:
     def assign(self, features: DataFrame) -> DataFrame:
         """Add ``regime``, the number of the nearest centre, from 1."""
         point = self.scaled()
-        distances = F.array(*(sum((x - c) * (x - c) for x, c in zip(point, centre, strict=True)) for centre in self.centres))
-        distances = distances.cast("array<double>")
+        squares = (sum(F.pow(x - c, 2) for x, c in zip(point, centre, strict=True)) for centre in self.centres)
+        distances = F.array(*squares).cast("array<double>")
         return features.withColumn("regime", F.array_position(distances, F.array_min(distances)).cast("int"))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -76,10 +75,16 @@ def fit_regimes(features: DataFrame, regimes: int = 4, restarts: int = 3, seed:
     if count == 0:
         return RegimeModel([0.0] * len(FEATURES), [0.0] * len(FEATURES), [])
 
-    scaled = array_to_vector(F.array(*RegimeModel(means, deviations, []).scaled())).alias("features")
+    scaling = RegimeModel(means, deviations, centres=[])
     laid_out = features.repartition(count // _POINTS_PER_TASK + 1, *TICK).sortWithinPartitions(*TICK)
-    with cached(laid_out.select(scaled)) as points:
-        runs = [KMeans(k=regimes, seed=seed + run, maxIter=100, tol=5e-3).fit(points) for run in range(restarts)]
-        best = min(runs, key=lambda run: run.summary.trainingCost)
-        used = zip(best.clusterCenters(), best.summary.clusterSizes, strict=False)
-        return RegimeModel(means, deviations, sorted(centre.tolist() for centre, size in used if size))
+    points = laid_out.select(array_to_vector(F.array(*scaling.scaled())).alias("features")).persist()
+    try:
+        clustering = KMeans(k=regimes, initSteps=regimes - 1, maxIter=100, tol=5e-3)
+        runs = [clustering.setSeed(seed + run).fit(points) for run in range(restarts)]
+    finally:
+        points.unpersist()
+    centres = [centre.tolist() for centre in min(runs, key=lambda run: run.summary.trainingCost).clusterCenters()]
+
+    levels = replace(scaling, centres=centres).assign(features).groupBy("regime").agg(F.avg("atm_iv").alias("level"))
+    calmest_first = sorted((row.level, centres[row.regime - 1]) for row in levels.collect())
+    return replace(scaling, centres=[centre for _, centre in calmest_first])

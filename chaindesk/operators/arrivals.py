@@ -12,10 +12,11 @@ from chaindesk.functions import rules
 from chaindesk.functions.clock import INSTANT, interval
 from chaindesk.operators.documents import with_leg_ids, without_leg_ids
 from chaindesk.operators.ordered import lowest, running
-from chaindesk.operators.quotes import COMPARED, latest_quotes, recent_quotes
+from chaindesk.operators.quotes import COMPARED, latest_quotes
 from chaindesk.operators.strategies import RIVALS, as_signals
 from chaindesk.schemas import CHAIN, CONTRACT, LEG_KEY, LIVE_LEGS, QUOTE_ORDER
 from chaindesk.settings import Momentum
+from chaindesk.sources.scratch import materialize
 
 _BEFORE_ALL_STEPS = -(2**63)
 
@@ -29,7 +30,7 @@ def signals_by_arrival(history: DataFrame, arrivals: DataFrame, strategy: Moment
         raise ValueError("signals in arrival order support only on_conflict='drop'")
     known = history.withColumn("step", F.lit(_BEFORE_ALL_STEPS))
     quotes = with_leg_ids(_unsignalled(arrivals).withColumn("step", F.col("snapshot_id")).unionByName(known))
-    candidates = _comparisons(quotes).where(rules.momentum_entry(strategy) & ~F.col("signalled"))
+    candidates = materialize(_comparisons(quotes).where(rules.momentum_entry(strategy) & ~F.col("signalled")))
     fired = _first_free_step(_until_out_of_reach(candidates, quotes, strategy))
     timeless = fired.withColumn("emitted_at", F.lit(None).cast("timestamp_ntz"))
     return without_leg_ids(as_signals(timeless, strategy, "emitted_by"))
@@ -37,7 +38,9 @@ def signals_by_arrival(history: DataFrame, arrivals: DataFrame, strategy: Moment
 
 def live_legs(history: DataFrame, arrivals: DataFrame, signals: DataFrame, strategy: Momentum) -> DataFrame:
     """All that later snapshots need to know: each contract's last two recent quotes, and if they were signalled."""
-    kept = recent_quotes(latest_quotes(with_leg_ids(_unsignalled(arrivals).unionByName(history))), strategy.lookback)
+    last_two = latest_quotes(with_leg_ids(_unsignalled(arrivals).unionByName(history)))
+    age = F.max("created_at").over(Window.partitionBy(*CHAIN)) - F.col("created_at")
+    kept = last_two.withColumn("age", age).where(F.col("age") <= interval(strategy.lookback))
     flagged = kept.join(signals.select(*LEG_KEY, "emitted_by"), list(LEG_KEY), "left")
     return flagged.withColumn("signalled", F.expr("signalled OR emitted_by IS NOT NULL")).selectExpr(*LIVE_LEGS)
 

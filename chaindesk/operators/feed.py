@@ -7,6 +7,7 @@ from chaindesk.functions.clock import MINUTE, is_market_open, period_start, sess
 from chaindesk.functions.columns import holds, http_ok, present
 from chaindesk.functions.json_text import parse_object
 from chaindesk.operators.ordered import lowest, row_count, running
+from chaindesk.operators.sizing import splittable
 from chaindesk.schemas import CHAIN, RAW_SNAPSHOTS
 from chaindesk.settings import MarketHours
 
@@ -57,7 +58,7 @@ def sequence_backlog(snapshots: DataFrame) -> DataFrame:
     from_here_on = {"remaining": row_count(), "first_arrival": lowest("snapshot_id")}
     return (
         running(queue, ["chain"], ["fetched_at", "snapshot_id"], from_here_on, backward=True)
-        .join(lengths, "chain")
+        .join(splittable(lengths), "chain")
         .selectExpr(
             "snapshot_id",
             "chain.*",

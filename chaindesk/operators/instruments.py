@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chaindesk.functions.clock import newest_first
 from chaindesk.functions.columns import present
 from chaindesk.functions.contracts import contract_symbol, instrument_name
+from chaindesk.operators.sizing import splittable
 from chaindesk.schemas import CONTRACT
 
 
@@ -38,7 +39,7 @@ def resolve_instruments(contracts: DataFrame, instruments: DataFrame) -> DataFra
     """Add the ``symbol`` of each row's contract and its current ``security_id``, which is null if it is not listed."""
     current = newest_records(instrument_records(instruments)).select("name", "security_id")
     named = contracts.withColumn("symbol", contract_symbol())
-    return named.join(current, instrument_name("symbol") == F.col("name"), "left").drop("name")
+    return named.join(splittable(current), instrument_name("symbol") == F.col("name"), "left").drop("name")
 
 
 def contract_instrument_map(quotes: DataFrame, instruments: DataFrame) -> DataFrame:

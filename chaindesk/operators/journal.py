@@ -10,6 +10,7 @@ from chaindesk.functions.columns import http_ok, present
 from chaindesk.functions.json_text import parse_object, string_value
 from chaindesk.operators.asof import asof_join
 from chaindesk.operators.ordered import row_count, running, total
+from chaindesk.operators.sizing import splittable
 from chaindesk.settings import MarketHours, Ordering
 
 # The route key of each book.
@@ -48,7 +49,7 @@ def trade_limit_audit(
     firsts = trades.groupBy(*ORDER_KEY).agg(F.min(F.struct(*order))["entry_id"].alias("first_entry_id"))
     return (
         running(trades, ["account_id", "trade_date"], order, {"trade_no": row_count()})
-        .join(firsts, list(ORDER_KEY), "left")
+        .join(splittable(firsts), list(ORDER_KEY), "left")
         .select(
             "entry_id",
             "account_id",
@@ -92,13 +93,13 @@ def journal_reconciliation(entries: DataFrame) -> DataFrame:
 
 def unanswered_requests(entries: DataFrame, patience: timedelta) -> DataFrame:
     """The requests without a response for their account and signal by their ``deadline``, as far as entries go."""
-    dated = entries.where(present(*ORDER_KEY, "recorded_at"))
-    responses = dated.where(F.col("route_key") == RESPONSE).select(*ORDER_KEY, F.col("recorded_at").alias("answered_at"))
-    requests = dated.where(F.col("route_key") == REQUEST)
+    dated = entries.where(present(*ORDER_KEY, "recorded_at")).drop("payload")
+    requests, responses = (dated.where(F.col("route_key") == key) for key in (REQUEST, RESPONSE))
     matched = asof_join(
-        requests, responses, ORDER_KEY, "recorded_at", "answered_at", into="answer", within=patience, forward=True
+        requests, responses, ORDER_KEY, "recorded_at", "recorded_at", into="answer", within=patience, forward=True
     )
-    return matched.where("answer IS NULL").drop("answer").withColumn("deadline", F.col("recorded_at") + interval(patience))
+    deadline = F.col("recorded_at") + interval(patience)
+    return matched.where("answer IS NULL").drop("answer").withColumn("deadline", deadline)
 
 
 def broker_rejections(sends: DataFrame) -> DataFrame:

@@ -75,14 +75,14 @@ def update_board(board: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def side_total(side: str, measure: str) -> Column:
-    """An aggregate: the sum of one side's positive values of a measure."""
-    return F.expr(f"sum(if(side = '{side}' AND {measure} > 0, {measure}, 0))")
+    """An aggregate: the sum of one side's positive values of a measure, or null if it overflows."""
+    return F.expr(f"try_sum(if(side = '{side}' AND {measure} > 0, {measure}, 0))")
 
 
 def put_call_ratio(quotes: DataFrame, smoothing: timedelta = LOOKBACK) -> DataFrame:
     """Per chain and tick, each side's open interest and volume, their ratios, and the trailing mean of the first."""
     measures, sides = ("oi", "volume"), {"call": CALL, "put": PUT}
-    sums = [side_total(side, measure).alias(f"{name}_{measure}") for measure in measures for name, side in sides.items()]
+    sums = [side_total(sides[name], measure).alias(f"{name}_{measure}") for measure in measures for name in sides]
     ratios = {f"{measure}_ratio": F.try_divide(f"put_{measure}", f"call_{measure}") for measure in measures}
     ticks = tick_quotes(quotes, *measures).groupBy(*TICK).agg(*sums).withColumns(ratios)
 
@@ -104,8 +104,9 @@ def max_pain(quotes: DataFrame) -> DataFrame:
     return (
         tick_quotes(quotes, "oi")
         .where(positive("oi"))
-        .withColumns({"candidate": F.when(stops_falling, F.col("strike")), "strike_no": F.dense_rank().over(up_to_here)})
-        .withColumn("pain_strike", F.min("candidate").over(whole_tick))
+        .withColumn("oi", F.col("oi").cast("decimal(19,0)"))
+        .withColumns({"past_minimum": stops_falling, "strike_no": F.dense_rank().over(up_to_here)})
+        .withColumn("pain_strike", F.min(F.expr("if(past_minimum, strike, NULL)")).over(whole_tick))
         .groupBy(*TICK, "pain_strike")
         .agg(
             F.expr(f"CAST(sum(oi * {in_the_money_by}) AS decimal(38,2)) AS payout"),
@@ -123,7 +124,8 @@ def oi_buildup(quotes: DataFrame) -> DataFrame:
         WHEN oi_change > 0 THEN if(price_change > 0, 'LONG_BUILDUP', 'SHORT_BUILDUP')
         ELSE if(price_change > 0, 'SHORT_COVERING', 'LONG_UNWINDING')
     END"""
-    movers = Window.partitionBy(*CHAIN, "trade_date").orderBy(F.abs("oi_change").desc_nulls_last(), "strike", "side")
+    size = F.abs(F.col("oi_change").cast("decimal(19,0)"))
+    movers = Window.partitionBy(*CHAIN, "trade_date").orderBy(size.desc_nulls_last(), "strike", "side")
     changes = ("last_price - previous_close_price AS price_change", "try_subtract(oi, previous_oi) AS oi_change")
     return closes.selectExpr(*CONTRACT, "trade_date", *changes).withColumns(
         {"pattern": F.expr(pattern), "mover_rank": F.row_number().over(movers)}
@@ -184,7 +186,8 @@ def liquidity_by_offset(quotes: DataFrame, quantity: int = Ordering.quantity) ->
     group = ("underlying", "side", "strike_offset")
     counts = (
         quotes.where(positive("spot") & has_sound_book())
-        .withColumns({"strike_offset": strike_offset().cast("bigint"), "spread": F.expr("top_ask_price - top_bid_price")})
+        .withColumn("strike_offset", strike_offset().cast("bigint"))
+        .withColumn("spread", F.expr("top_ask_price - top_bid_price"))
         .groupBy(*group, "spread")
         .agg(
             F.count("*").alias("n"),

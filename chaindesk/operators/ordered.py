@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chaindesk.functions.clock import INSTANT, SECOND, micros, period_no, whole_seconds
 from chaindesk.functions.columns import ColumnOrName, as_column, holds
 from chaindesk.operators.sizing import is_crowded
-from chaindesk.sources.folders import materialize
+from chaindesk.sources.scratch import materialize
 
 SLICE = "_slice"
 HOME = "_home"

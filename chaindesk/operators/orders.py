@@ -5,13 +5,13 @@ future. Decisions do not feed back into those records, and nothing here talks to
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import is_before, log_time, signal_age, trade_date
+from chaindesk.functions.clock import DAY, is_before, log_time, moment, signal_age, trade_date
 from chaindesk.functions.columns import holds, present
 from chaindesk.functions.contracts import tradable_band
 from chaindesk.operators.asof import asof_join
@@ -19,8 +19,10 @@ from chaindesk.operators.instruments import resolve_instruments
 from chaindesk.operators.journal import accepted_trades
 from chaindesk.operators.ordered import row_count, running
 from chaindesk.operators.positions import OPEN, UNREADABLE, has_open_position
+from chaindesk.operators.sizing import splittable
 from chaindesk.schemas import ORDER_PRICE, ddl
 from chaindesk.settings import MarketHours, Ordering
+from chaindesk.sources.tables import Period
 
 INCOMPLETE, PAST_CUTOFF, NO_SIGNAL = "INCOMPLETE", "PAST_CUTOFF", "NO_SIGNAL"
 POSITION_OPEN, POSITION_UNKNOWN, ORDER = "POSITION_OPEN", "POSITION_UNKNOWN", "ORDER"
@@ -57,6 +59,15 @@ class Records:
     journal: DataFrame
     position_lists: DataFrame
 
+    def needed_for(self, polled: Period, ordering: Ordering) -> "Records":
+        """The part that polls from a period can see. The filters reach the scans, so history is not read again."""
+        return replace(
+            self,
+            signals=self.signals.where(polled.widened(before=ordering.max_signal_age).contains("created_at")),
+            journal=self.journal.where(polled.widened(before=DAY).contains("recorded_at")),
+            position_lists=self.position_lists.where(F.col("observed_at") <= moment(polled.end)),
+        )
+
 
 def _is_complete_poll() -> Column:
     return present("account_id", "underlying", "polled_at")
@@ -66,10 +77,9 @@ def fresh_signal(
     polls: DataFrame, signals: DataFrame, max_age: timedelta, into: str, ties: Sequence[Column] = ()
 ) -> DataFrame:
     """Give each poll its underlying's newest signal that is at most ``max_age`` old and was emitted by then."""
-    emitted, known_at = signals.where(present("emitted_at")), F.greatest("created_at", "emitted_at")
-    return asof_join(
-        polls, emitted, ["underlying"], "polled_at", "created_at", into=into, within=max_age, ties=ties, known_at=known_at
-    )
+    emitted = signals.where(present("emitted_at"))
+    freshness = {"within": max_age, "known_at": F.greatest("created_at", "emitted_at")}
+    return asof_join(polls, emitted, ["underlying"], "polled_at", "created_at", into=into, ties=ties, **freshness)
 
 
 def pick_signal(
@@ -100,13 +110,14 @@ def daily_trade_cap(polls: DataFrame, journal: DataFrame, max_prior: int = Order
         .where(F.col("trade_no") == max_prior + 1)
         .select(*day, F.col("recorded_at").alias("capped_after"))
     )
-    joined = polls.withColumn("trade_date", trade_date("polled_at")).join(limits, day, "left")
+    joined = polls.withColumn("trade_date", trade_date("polled_at")).join(splittable(limits), day, "left")
     return joined.withColumn("under_cap", ~holds(F.col("polled_at") > F.col("capped_after"))).drop("capped_after")
 
 
 def position_gate(polls: DataFrame, position_lists: DataFrame) -> DataFrame:
     """Add the ``position_state`` of the account's latest list, of any age. It is null before the first list."""
-    states = has_open_position(position_lists).drop("open_positions")
+    # The join reads the states twice. Behind a shuffle, which Spark reuses, the lists are parsed only once.
+    states = has_open_position(position_lists).drop("open_positions").hint("rebalance")
     newest_id = F.bitwise_not("observation_id")
     joined = asof_join(polls, states, ["account_id"], "polled_at", "observed_at", into="seen", ties=[newest_id])
     return joined.withColumn("position_state", F.col("seen.state")).drop("seen")

@@ -12,7 +12,7 @@ from chaindesk.operators.backtest import STOPLOSS, TARGET
 from chaindesk.operators.ordered import SLICE, highest, range_sliced, row_count, running, total
 from chaindesk.schemas import TOTAL_POINTS
 from chaindesk.settings import Band, Barriers, MarketHours, Ordering
-from chaindesk.sources.folders import materialize
+from chaindesk.sources.scratch import materialize
 
 LEFT_OUT = "*"
 

@@ -7,7 +7,7 @@ from chaindesk.functions.clock import trade_date
 from chaindesk.functions.columns import http_ok, present
 from chaindesk.functions.json_text import keep_all_digits, number_sql, parse_objects, string_value
 from chaindesk.operators.ordered import collapse_runs, highest, lowest, running
-from chaindesk.sources.folders import materialize
+from chaindesk.sources.scratch import materialize
 
 OPEN, FLAT, UNREADABLE, HTTP_ERROR = "OPEN", "FLAT", "UNREADABLE", "HTTP_ERROR"
 

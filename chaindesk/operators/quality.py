@@ -12,6 +12,7 @@ from chaindesk.operators.asof import asof_join
 from chaindesk.operators.documents import all_legs, has_usable_iv
 from chaindesk.operators.feed import nearest_expiry
 from chaindesk.operators.ordered import collapse_runs, highest, lowest, row_count
+from chaindesk.operators.sizing import splittable
 from chaindesk.schemas import CHAIN, CONTRACT
 from chaindesk.settings import LOOKBACK, POLL_INTERVAL, MarketHours
 
@@ -158,5 +159,5 @@ def stored_signal_audit(signals: DataFrame, quotes: DataFrame) -> DataFrame:
         WHEN last_price IS DISTINCT FROM round(quote_price, 6) THEN 'PRICE_MISMATCH'
         ELSE 'OK'
     END AS finding"""
-    checked = signals.join(firsts.join(claimed, "quote_id"), "quote_id", "left")
+    checked = signals.join(splittable(firsts.join(claimed, "quote_id")), "quote_id", "left")
     return checked.selectExpr("signal_id", "quote_id", finding, "quote_price")

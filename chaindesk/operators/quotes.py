@@ -13,7 +13,7 @@ from chaindesk.functions.contracts import is_complete, lower_case_side
 from chaindesk.operators.ordered import HOME, SLICE, Overlap, highest, lowest, running, time_sliced
 from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER
 from chaindesk.settings import LOOKBACK
-from chaindesk.sources.folders import materialize
+from chaindesk.sources.scratch import materialize
 
 # The columns of a quote that its successor is given as ``prev_<name>``.
 COMPARED = (*QUOTE_ORDER, *PCT_COLUMNS)
@@ -99,7 +99,10 @@ def with_previous(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFram
     return forget_old_previous(paired, "created_at", lookback)
 
 
+def with_changes(quotes: DataFrame) -> DataFrame:
+    """Add the unrounded percent changes of price, open interest, volume and volatility from the ``prev_*`` values."""
+    return quotes.withColumns({name: float_pct_change(measure) for measure, name in PCT_COLUMNS.items()})
+
+
 def quote_changes(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """``with_previous`` plus the unrounded percent changes of price, open interest, volume and volatility."""
-    changes = {name: float_pct_change(measure) for measure, name in PCT_COLUMNS.items()}
-    return with_previous(quotes, lookback).withColumns(changes)
+    return with_changes(with_previous(quotes, lookback))

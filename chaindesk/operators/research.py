@@ -15,7 +15,7 @@ from chaindesk.operators.state import chain_state, support_resistance
 from chaindesk.operators.strategies import momentum_emissions, replay_signals
 from chaindesk.schemas import CHAIN, CONTRACT, SIGNAL_MEASURES
 from chaindesk.settings import Breakout, Momentum
-from chaindesk.sources.folders import materialize
+from chaindesk.sources.scratch import materialize
 
 _ENTRY = ("signal_id", *CONTRACT, "created_at", "last_price")
 
@@ -74,7 +74,7 @@ def threshold_sweep(quotes: DataFrame, variants: Sequence[Momentum]) -> DataFram
     """The tally for each momentum setting. All settings share one replay, and each quote is backtested once."""
     fired = _as_entries(momentum_emissions(quotes, variants), "variant")
     entries = materialize(fired.groupBy(*_ENTRY).agg(F.collect_list("variant").alias("variants")))
-    outcomes = label_signals(entries, quotes).selectExpr("signal_id", "result", "points", "explode(variants) AS variant")
+    outcomes = label_signals(entries, quotes).withColumn("variant", F.explode("variants"))
     # A blank row for each setting keeps those without any signal in the report.
     blanks = quotes.sparkSession.range(len(variants), numPartitions=1).selectExpr("int(id) AS variant")
     tallies = outcomes.unionByName(blanks, allowMissingColumns=True).groupBy("variant").agg(*tally())

@@ -1,4 +1,4 @@
-"""Cheap looks at the size and skew of an input. They choose between plans that give the same result."""
+"""Fitting a plan to the size and skew of its input. Nothing here changes a result."""
 
 from collections.abc import Sequence
 
@@ -41,3 +41,12 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if input_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare a per-key summary for being joined back to rows among which one key may be hot.
+
+    Adaptive execution splits a hot key over many tasks only if it shuffles both sides for the join. A summary is still
+    partitioned by its key, which would rule that out.
+    """
+    return summary.hint("rebalance")

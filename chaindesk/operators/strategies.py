@@ -17,7 +17,7 @@ from chaindesk.functions.clock import INSTANT, interval, moment
 from chaindesk.functions.contracts import strike_offset
 from chaindesk.operators.asof import asof_join
 from chaindesk.operators.ordered import SLICE, Overlap
-from chaindesk.operators.quotes import COMPARED, forget_old_previous, ticks, with_neighbours
+from chaindesk.operators.quotes import COMPARED, ticks, with_neighbours
 from chaindesk.operators.state import live_quotes, newest_state, with_levels
 from chaindesk.schemas import CHAIN, CONTRACT, LIVE_QUOTES, REPLAYED_SIGNALS, SIGNAL_MEASURES, STRIKE
 from chaindesk.settings import Breakout, Momentum, Strategy
@@ -140,7 +140,7 @@ def _breakout_emissions(quotes: DataFrame, strategy: Breakout, after: datetime |
 
     compared = F.col("tick_at") - F.col("mover.prev_created_at") <= interval(strategy.lookback)
     live = with_levels(live_quotes(quotes, strategy.lookback, pack_movers))
-    qualifying = live.where(compared & (F.col("fires_anywhere") | rules.at_level())).select("*", "mover.*").drop("mover")
+    qualifying = live.where(compared & (F.col("fires_anywhere") | rules.at_level())).select("*", "mover.*")
     if after:
         qualifying = qualifying.where(F.col("tick_at") > moment(after))
     attempt = F.row_number().over(Window.partitionBy("quote_id").orderBy("tick_at"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import DAY, INSTANT, period_no
-from chaindesk.operators.sizing import MAX_PAIRED_ROWS, is_crowded
+from chaindesk.operators.sizing import MAX_PAIRED_ROWS, is_crowded, splittable
 from chaindesk.schemas import CONTRACT
 
 BLOCK = timedelta(minutes=5)
@@ -81,17 +81,19 @@ def _ranges(prints: DataFrame, length: timedelta, finer: timedelta) -> DataFrame
     )
 
 
-def _narrow_down(visits: DataFrame, ranges: DataFrame, corridors: Mapping[str, Corridor], finer: timedelta) -> DataFrame:
+def _narrow_down(
+    visits: DataFrame, ranges: DataFrame, corridors: Mapping[str, Corridor], finer: timedelta
+) -> DataFrame:
     """Replace each visit to a block by visits to the finer blocks in it that can hold a first touch.
 
-    The block in which a search starts may owe its extremes to earlier quotes, so the next touching block is visited too.
+    A search's first block may owe its extremes to earlier quotes, so the next touching block is visited too.
     """
     touched = [corridor.touched_sql(name, "r.low", "r.high") for name, corridor in corridors.items()]
     wanted = [f"r.part = start_part AND ({' OR '.join(touched)})", *(f"r.part > start_part AND {t}" for t in touched)]
     parts = ", ".join(f"get(filter(ranges, r -> {test}), 0).part" for test in wanted)
     return (
         visits.withColumn("start_part", period_no("start", finer))
-        .join(ranges, [*CONTRACT, "block"])
+        .join(splittable(ranges), [*CONTRACT, "block"])
         .withColumn("block", F.expr(f"explode(array_distinct(array({parts})))"))
         .drop("start_part", "ranges")
     )

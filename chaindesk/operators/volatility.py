@@ -95,6 +95,9 @@ def iv_smile_fit(quotes: DataFrame, min_points: int = 5) -> DataFrame:
     def mean(expression: str) -> Column:
         return F.avg(F.expr(expression)).over(tick)
 
+    def coefficient(polynomial: str) -> Column:
+        return F.try_divide(mean(f"{polynomial} * (y - level)"), mean(f"{polynomial} * {polynomial}"))
+
     out_of_the_money = F.expr(f"if(side = '{CALL}', strike >= spot, strike < spot)")
     points = (
         tick_quotes(quotes, "iv", "spot")
@@ -108,7 +111,7 @@ def iv_smile_fit(quotes: DataFrame, min_points: int = 5) -> DataFrame:
         points.withColumn("u", F.expr("x - centre"))
         .withColumns({"spread": mean("u * u"), "lean": mean("u * u * u") / mean("u * u")})
         .withColumn("w", F.expr("u * u - lean * u - spread"))
-        .withColumns({"tilt": mean("u * (y - level)") / F.col("spread"), "bend": mean("w * (y - level)") / mean("w * w")})
+        .withColumns({"tilt": coefficient("u"), "bend": coefficient("w")})
     )
     return fitted.groupBy(*TICK).agg(
         F.expr("count(*) AS quotes"),

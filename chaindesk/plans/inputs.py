@@ -6,6 +6,9 @@ from chaindesk.operators.backtest import label_signals, testable
 from chaindesk.operators.orders import Records
 from chaindesk.operators.quotes import complete
 from chaindesk.sources.inputs import read_input
+from chaindesk.stages import BrokerRecords
+
+BROKER_TABLES = ("instruments", "journal_entries", "position_lists")
 
 
 def complete_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +24,9 @@ def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_signals(testable_signals(spark, data_dir), complete_quotes(spark, data_dir))
 
 
+def broker_records(spark: SparkSession, data_dir: str) -> BrokerRecords:
+    return BrokerRecords(*(read_input(spark, data_dir, table) for table in BROKER_TABLES))
+
+
 def order_records(spark: SparkSession, data_dir: str) -> Records:
-    tables = ("stored_signals", "instruments", "journal_entries", "position_lists")
-    return Records(*(read_input(spark, data_dir, table) for table in tables))
+    return Records(read_input(spark, data_dir, "stored_signals"), *broker_records(spark, data_dir))

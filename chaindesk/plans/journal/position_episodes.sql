@@ -16,5 +16,7 @@ WITH kept AS (
 )
 SELECT account_id, security_id, min(observed_at) AS opened_at, max(observed_at) AS last_open_at,
        last(next_at ORDER BY list_no) AS closed_at, count(*) AS sightings
-FROM (SELECT *, list_no - row_number() OVER (PARTITION BY account_id, security_id ORDER BY list_no) AS run FROM sightings)
+FROM (
+    SELECT *, list_no - row_number() OVER (PARTITION BY account_id, security_id ORDER BY list_no) AS run FROM sightings
+)
 GROUP BY account_id, security_id, run

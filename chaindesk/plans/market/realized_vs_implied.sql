@@ -16,6 +16,9 @@ WITH kept AS (
     WHERE p.minute_start = m.minute_start - INTERVAL 1 MINUTE
     GROUP BY ALL
 ), implied AS (
-    SELECT underlying, trade_date, avg(iv) AS implied_vol FROM kept WHERE iv > 0 AND abs(strike - spot) <= 50 GROUP BY ALL
+    SELECT underlying, trade_date, avg(iv) AS implied_vol
+    FROM kept
+    WHERE iv > 0 AND abs(strike - spot) <= 50
+    GROUP BY ALL
 )
 SELECT *, realized_vol / implied_vol AS vol_ratio FROM realized LEFT JOIN implied USING (underlying, trade_date)

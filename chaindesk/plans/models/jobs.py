@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaindesk.models import bad_prints, bootstrap, outcomes, regimes
-from chaindesk.plans.inputs import complete_quotes, signal_outcomes
+from chaindesk.plans.inputs import complete_quotes, signal_outcomes, testable_signals
 from chaindesk.schemas import CONTRACT
-from chaindesk.sources.folders import materialize, unique_name
+from chaindesk.sources.folders import unique_name
+from chaindesk.sources.scratch import materialize
 from chaindesk.sources.warehouse import Warehouse
 
 
@@ -48,3 +49,9 @@ def bad_quote_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     saved.replace(bad_prints.fit_print_model(moves).to_frame(spark))
     prints = quotes.select("quote_id", *CONTRACT, "created_at", "last_price")
     return bad_prints.PrintModel.from_frame(saved.read()).flag(prints, moves)
+
+
+def bad_print_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the stored signals that a bad print triggered or closed, and backtest them again without bad prints."""
+    judged = materialize(bad_quote_model(spark, data_dir, out_dir).drop("expected_price", "surprise"))
+    return bad_prints.backtest_impact(testable_signals(spark, data_dir), judged)

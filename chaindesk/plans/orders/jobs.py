@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaindesk import stages
 from chaindesk.operators import orders, positions
-from chaindesk.plans.inputs import order_records
-from chaindesk.plans.reports import DECISION_REPORT
-from chaindesk.schemas import ORDER_TERMS
+from chaindesk.plans.inputs import BROKER_TABLES, broker_records, order_records
+from chaindesk.plans.reports import DECISION_REPORT, FETCH_DECISION_REPORT
 from chaindesk.settings import DeskSettings, Ordering
 from chaindesk.sources.inputs import check_inputs, read_input
 from chaindesk.sources.warehouse import Warehouse
@@ -19,17 +18,12 @@ def fetches_to_orders(
 
     A run that was stopped is finished by starting it again with the same ``out_dir``.
     """
-    tables = ("chain_fetches", "instruments", "journal_entries", "position_lists")
-    check_inputs(spark, data_dir, *tables)
-    fetches, instruments, journal, position_lists = (read_input(spark, data_dir, table) for table in tables)
+    check_inputs(spark, data_dir, "chain_fetches", *BROKER_TABLES)
     warehouse = Warehouse(spark, out_dir)
-
-    stages.store_snapshots(fetches, warehouse, settings.hours)
-    stages.process_backlog(warehouse.raw_snapshots.read(), warehouse, settings.strategy)
-    stages.store_fetch_decisions(warehouse, instruments, journal, position_lists, settings)
+    stages.run_desk(read_input(spark, data_dir, "chain_fetches"), broker_records(spark, data_dir), warehouse, settings)
     decisions = warehouse.fetch_decisions.read()
-    stages.publish_decisions(decisions, warehouse, settings.ordering)
-    return decisions.selectExpr("poll_id AS fetch_id", "decision", "signal_fetch_id", "strike", "side", *ORDER_TERMS)
+    warehouse.decision_log.publish(orders.decision_log(decisions))
+    return decisions.selectExpr(*FETCH_DECISION_REPORT)
 
 
 def actionable_signals(spark: SparkSession, data_dir: str, ordering: Ordering = Ordering()) -> DataFrame:

@@ -9,8 +9,8 @@ from chaindesk.operators.quotes import complete
 from chaindesk.operators.sizing import spread
 from chaindesk.plans.inputs import complete_quotes
 from chaindesk.schemas import CONTRACT
-from chaindesk.sources.folders import materialize
 from chaindesk.sources.inputs import check_inputs, read_input
+from chaindesk.sources.scratch import materialize
 from chaindesk.sources.warehouse import Warehouse
 
 

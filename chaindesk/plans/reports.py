@@ -18,3 +18,4 @@ MOMENTUM_REPORT = ("quote_id", *SIGNAL_SUMMARY, "emitted_at")
 BREAKOUT_REPORT = (*MOMENTUM_REPORT, *LEVELS)
 LEG_SIGNAL_SUMMARY = ("snapshot_id", "strike_position", *SIGNAL_SUMMARY)
 DECISION_REPORT = ("poll_id", "decision", "signal_id", *ORDER_TERMS)
+FETCH_DECISION_REPORT = ("poll_id AS fetch_id", "decision", "signal_fetch_id", "strike", "side", *ORDER_TERMS)

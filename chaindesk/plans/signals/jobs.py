@@ -12,8 +12,8 @@ from chaindesk.plans.inputs import complete_quotes
 from chaindesk.plans.reports import BREAKOUT_REPORT, LEVELS, MOMENTUM_REPORT, SIGNAL_SUMMARY
 from chaindesk.schemas import CONTRACT, SIGNALS
 from chaindesk.settings import LOOKBACK, Breakout, Momentum, Strategy
-from chaindesk.sources.folders import materialize
 from chaindesk.sources.inputs import read_input
+from chaindesk.sources.scratch import materialize
 from chaindesk.sources.warehouse import Warehouse
 
 
@@ -90,6 +90,13 @@ def chain_state(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBA
     )
 
 
+def latest_chain_state(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Show each chain as the live strategies see it now: every contract's latest changes, and the levels."""
+    newest = state.with_levels(state.newest_state(complete_quotes(spark, data_dir), lookback))
+    shown = ("tick_at", "quote_id", "created_at", "prev_quote_id", "last_price", "oi", *LEVELS)
+    return quotes.with_changes(newest).select(*CONTRACT, *shown, *PCT_COLUMNS.values())
+
+
 def support_resistance(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Track the strikes with the most put and call open interest through time."""
     return state.support_resistance(state.chain_state(complete_quotes(spark, data_dir), lookback))
@@ -118,6 +125,12 @@ def full_window_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.require_full_window(complete_quotes(spark, data_dir))
 
 
+def screened_momentum_signals(spark: SparkSession, data_dir: str, strategy: Momentum = Momentum()) -> DataFrame:
+    """Replay the momentum strategy on just the quotes that pass the screens, as if no others had been stored."""
+    kept = screens.screen_quotes(complete_quotes(spark, data_dir)).where("kept")
+    return strategies.replay_signals(kept, strategy).select(*MOMENTUM_REPORT)
+
+
 def _store_replay(spark: SparkSession, data_dir: str, out_dir: str | None, strategy: Strategy) -> DataFrame:
     table = Warehouse(spark, out_dir).replayed_signals(strategy.name)
     table.insert_new(strategies.replay_signals(complete_quotes(spark, data_dir), strategy))

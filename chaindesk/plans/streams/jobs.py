@@ -8,18 +8,34 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaindesk.plans.inputs import order_records
-from chaindesk.plans.reports import BREAKOUT_REPORT, DECISION_REPORT, LEG_SIGNAL_SUMMARY, MOMENTUM_REPORT
+from chaindesk.plans.inputs import broker_records, order_records
+from chaindesk.plans.reports import (
+    BREAKOUT_REPORT,
+    DECISION_REPORT,
+    FETCH_DECISION_REPORT,
+    LEG_SIGNAL_SUMMARY,
+    MOMENTUM_REPORT,
+)
 from chaindesk.settings import Breakout, DeskSettings, Momentum
 from chaindesk.sources.inputs import read_input
 from chaindesk.sources.warehouse import Warehouse
-from chaindesk.streaming.orders import OrderDecisions, UnansweredRequests
+from chaindesk.streaming.orders import Desk, OrderDecisions, UnansweredRequests
 from chaindesk.streaming.playback import deliveries, play
 from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SpotBars
 from chaindesk.streaming.runner import Inbox
 from chaindesk.streaming.signals import ExitAlerts, SnapshotSignals, StrategySignals
 
 
+def stream_fetches_to_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: DeskSettings = DeskSettings()
+) -> DataFrame:
+    """Run the whole desk live: store, signal and decide on each batch of feed replies as it arrives."""
+    inbox, warehouse = _places(spark, out_dir)
+    stream = Desk(inbox, warehouse, partial(broker_records, spark, data_dir), settings)
+    play(stream, read_input(spark, data_dir, "chain_fetches"), "fetched_at")
+    return warehouse.fetch_decisions.read().selectExpr(*FETCH_DECISION_REPORT)
+
+
 def stream_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn arriving feed replies from the market session into stored quotes."""
     inbox, warehouse = _places(spark, out_dir)

@@ -104,7 +104,7 @@ INPUTS: dict[str, Schema] = {
 
 RAW_SNAPSHOTS = {**INPUTS["chain_snapshots"], "account_id": "bigint"}
 REJECTED_SNAPSHOTS = {"snapshot_id": "bigint", "fetched_at": TIME, "payload": "string", "reason": "string"}
-PROCESSED_MARKS = {"snapshot_id": "bigint"}
+PROCESSED_MARKS = {"snapshot_id": "bigint", "fetched_at": TIME}
 
 _LEG_COLUMNS = {"snapshot_id": "bigint", "strike_position": "int", **CONTRACT_COLUMNS, "created_at": TIME}
 LEG_QUOTES = {**_LEG_COLUMNS, **QUOTE_MEASURES}
@@ -205,6 +205,8 @@ _STRATEGY_MEASURES = {
 }
 LIVE_QUOTES = {"quote_id": "bigint", **CONTRACT_COLUMNS, "created_at": TIME, **_STRATEGY_MEASURES}
 LIVE_LEGS = {**_LEG_COLUMNS, **_STRATEGY_MEASURES, "signalled": "boolean"}
+WATCHED_SIGNALS = {"signal_id": "bigint", **CONTRACT_COLUMNS, "created_at": TIME, "last_price": "decimal(18,6)"}
+WATCHED_PRICES = {"quote_id": "bigint", **CONTRACT_COLUMNS, "created_at": TIME, "last_price": PRICE}
 
 OUTCOME_METRICS = {
     "split": "string",

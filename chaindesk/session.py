@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream runs the same few hundred generated classes in every batch. The default keeps only one hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column takes longer than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,13 +1,9 @@
 """Folders on the cluster's shared file system."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -21,60 +17,32 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def create(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def touch(self, name: str) -> None:
         """Put an empty file into the folder."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name).resolve()
         file_system.create(path, False).close()
 
-    def subfolders_holding(self, name: str) -> list[str]:
-        """The names of the subfolders that hold a file of the given name."""
-        file_system, pattern = (self / "*" / name)._resolve()
-        return [match.getPath().getParent().getName() for match in file_system.globStatus(pattern) or ()]
+    def children(self) -> list[str]:
+        file_system, path = self.resolve()
+        return [child.getPath().getName() for child in file_system.listStatus(path)] if self.exists() else []
 
     def move_to(self, target: "Folder") -> None:
-        file_system, path = self._resolve()
-        if not file_system.rename(path, target._resolve()[1]):
+        file_system, path = self.resolve()
+        if not file_system.rename(path, target.resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def _resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path objects for this folder."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
-
-
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder inside the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="chaindesk-")
-        spark.sparkContext.setCheckpointDir(root)
-    return Folder(spark, root) / unique_name("chaindesk")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that are used several times. Their lineage stays, so a lost executor only costs recomputing them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

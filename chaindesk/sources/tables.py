@@ -3,7 +3,7 @@
 Each table expects one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 
@@ -14,6 +14,8 @@ from chaindesk.functions.clock import moment, trade_date
 from chaindesk.schemas import Schema, ddl
 from chaindesk.sources.folders import Folder, unique_name
 
+_UNDATED = "trade_date=__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -43,6 +45,10 @@ class Period:
     def contains(self, column: str) -> Column:
         return F.col(column).between(moment(self.start), moment(self.end))
 
+    def has_partition(self, name: str) -> bool:
+        """Whether a partition folder is for one of the period's dates, or for rows without a date."""
+        return f"trade_date={self.start.date()}" <= name <= f"trade_date={self.end.date()}" or name == _UNDATED
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -60,10 +66,12 @@ class _Table:
 
     def _load(self, folder: Folder, period: Period | None) -> DataFrame:
         stored = {**self.schema, "trade_date": "date"} if self.dated_by else self.schema
-        rows = folder.spark.read.load(folder.path, self.file_format, ddl(stored))
-        if period:
-            date = F.col("trade_date")
-            rows = rows.where(date.between(period.start.date(), period.end.date()) | date.isNull())
+        names = [name for name in folder.children() if not name.startswith(("_", "."))]
+        # Spark would list every file of the table before it prunes, so it is given just the period's folders.
+        paths = [(folder / name).path for name in names if period.has_partition(name)] if period else [folder.path]
+        if not (names and paths):
+            return self._empty()
+        rows = folder.spark.read.load(paths, self.file_format, ddl(stored), basePath=folder.path)
         return self._within(rows, period).selectExpr(*self.schema)
 
     def _within(self, rows: DataFrame, period: Period | None) -> DataFrame:
@@ -88,7 +96,7 @@ class AppendTable(_Table):
     """A table that only grows, partitioned by the ``split_by`` columns and the date of the ``dated_by`` column."""
 
     def read(self, period: Period | None = None) -> DataFrame:
-        return self._load(self.folder, period) if self.folder.exists() else self._empty()
+        return self._load(self.folder, period)
 
     def insert_new(self, rows: DataFrame, period: Period | None = None, in_time_order: bool = False) -> None:
         """Append the rows whose key is not stored yet, so that a rerun adds just what a stopped write left out.
@@ -156,17 +164,24 @@ class KeyedTable(_Table):
         untouched = rows.join(changes, list(self.key), "left_anti")
         return self._within(current, period).selectExpr(*self.schema).unionByName(untouched)
 
-    def _revisions(self) -> list[tuple[int, str]]:
-        return sorted((int(name.partition("-")[0]), name) for name in self.folder.subfolders_holding(self.MARKER))
+    def _committed(self) -> Iterator[tuple[int, str]]:
+        """Revision numbers and folder names from the newest back. Markers are only looked for as far as needed."""
+        for name in sorted(self.folder.children(), reverse=True):
+            if name[0].isdigit() and (self.folder / name / self.MARKER).exists():
+                yield int(name.partition("-")[0]), name
 
     def _since_last_full(self, before: int | None = None) -> list[Folder]:
-        names = [name for number, name in self._revisions() if before is None or number < before]
-        start = max((place for place, name in enumerate(names) if "-full-" in name), default=0)
-        return [self.folder / name for name in names[start:]]
+        revisions = []
+        for number, name in self._committed():
+            if before is None or number < before:
+                revisions.insert(0, self.folder / name)
+                if "-full-" in name:
+                    break
+        return revisions
 
     def _claim(self, revision: int | None) -> int | None:
         """The number for the next write, or ``None`` if the requested revision is already part of the table."""
-        following = max((number + 1 for number, _ in self._revisions()), default=0)
+        following = next((number + 1 for number, _ in self._committed()), 0)
         if revision is None:
             return following
         return revision if revision >= following else None

@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 from chaindesk import schemas
 from chaindesk.schemas import CONTRACT, INPUTS, LEG_KEY
 from chaindesk.sources.decision_log import DecisionLog
-from chaindesk.sources.folders import Folder, scratch_folder
+from chaindesk.sources.folders import Folder
+from chaindesk.sources.scratch import scratch_folder
 from chaindesk.sources.tables import AppendTable, KeyedTable
 
 # Sorted like this, Parquet statistics let a reader of one contract skip the rest of the day.
@@ -25,7 +26,7 @@ class Warehouse:
 
         self.raw_snapshots = AppendTable(at / "raw_snapshots", schemas.RAW_SNAPSHOTS, by_snapshot, "fetched_at")
         self.rejected_snapshots = AppendTable(at / "rejected_snapshots", schemas.REJECTED_SNAPSHOTS, by_snapshot)
-        self.processed_marks = AppendTable(at / "processed_marks", schemas.PROCESSED_MARKS, by_snapshot)
+        self.processed_marks = AppendTable(at / "processed_marks", schemas.PROCESSED_MARKS, by_snapshot, "fetched_at")
         self.leg_quotes = AppendTable(
             at / "leg_quotes", schemas.LEG_QUOTES, LEG_KEY, "created_at", sorted_by=_BY_CONTRACT
         )

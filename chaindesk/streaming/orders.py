@@ -1,13 +1,11 @@
-"""Streams that decide on polls and watch the journal."""
+"""Streams that decide on orders and watch the journal."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import DAY, moment
 from chaindesk.functions.columns import present
 from chaindesk.operators.journal import ORDER_KEY, REQUEST, RESPONSE, unanswered_requests
 from chaindesk.operators.orders import Records, order_decisions
@@ -15,9 +13,33 @@ from chaindesk.schemas import INPUTS
 from chaindesk.settings import DeskSettings
 from chaindesk.sources.tables import Period
 from chaindesk.sources.warehouse import Warehouse
+from chaindesk.stages import BrokerRecords, run_desk
 from chaindesk.streaming.runner import DeskStream, Inbox
 
 
+class Desk(DeskStream):
+    """The whole desk, live: every batch of feed replies is landed, flattened, signalled and decided on.
+
+    ``load_broker_records`` is called anew for every batch.
+    """
+
+    name, reads = "desk", "chain_fetches"
+
+    def __init__(
+        self,
+        inbox: Inbox,
+        warehouse: Warehouse,
+        load_broker_records: Callable[[], BrokerRecords],
+        settings: DeskSettings = DeskSettings(),
+    ):
+        super().__init__(inbox, warehouse)
+        self.load_broker_records = load_broker_records
+        self.settings = settings
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        run_desk(batch, self.load_broker_records(), self.warehouse, self.settings)
+
+
 class OrderDecisions(DeskStream):
     """Decides on each arriving poll as of its own time. ``load_records`` is called anew for every batch."""
 
@@ -37,20 +59,10 @@ class OrderDecisions(DeskStream):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         period, records = Period.of(batch, "polled_at"), self.load_records()
         if period:
-            records = self._relevant(records, period)
+            records = records.needed_for(period, self.settings.ordering)
         decisions = order_decisions(batch, records, self.settings.ordering, self.settings.hours)
         self.warehouse.decisions.insert_new(decisions, period)
 
-    def _relevant(self, records: Records, polled: Period) -> Records:
-        """Filters that reach the scans, so that a batch does not read all history."""
-        fresh = polled.widened(before=self.settings.ordering.max_signal_age)
-        return replace(
-            records,
-            signals=records.signals.where(fresh.contains("created_at")),
-            journal=records.journal.where(polled.widened(before=DAY).contains("recorded_at")),
-            position_lists=records.position_lists.where(F.col("observed_at") <= moment(polled.end)),
-        )
-
 
 class UnansweredRequests(DeskStream):
     """Alerts on order requests that get no response in time. Journal entries must arrive in time order.

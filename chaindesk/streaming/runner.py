@@ -11,6 +11,7 @@ from chaindesk.schemas import INPUTS, Schema, ddl
 from chaindesk.settings import POLL_INTERVAL
 from chaindesk.sources.folders import Folder
 from chaindesk.sources.inputs import JSON_LINES_OPTIONS
+from chaindesk.sources.scratch import short_lived_scratch
 from chaindesk.sources.tables import KeyedTable
 from chaindesk.sources.warehouse import Warehouse
 
@@ -55,7 +56,7 @@ class DeskStream(ABC):
     def start(self, every: timedelta | None = POLL_INTERVAL) -> StreamingQuery:
         """Go on from the saved progress, looking for files at the given interval, or only once if it is ``None``."""
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        writer = self.source().writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.source().writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         return writer.start(checkpointLocation=(self.folder / "progress").path)
 
     def drain(self) -> None:
@@ -64,3 +65,7 @@ class DeskStream(ABC):
 
     def state(self, schema: Schema, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.folder / "state", schema, key)
+
+    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with short_lived_scratch():
+            self.process(batch, batch_no)

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import moment
 from chaindesk.operators.arrivals import live_legs, signals_by_arrival
 from chaindesk.operators.backtest import label_signals, testable
 from chaindesk.operators.quotes import complete, latest_quotes
 from chaindesk.operators.strategies import replay_signals
-from chaindesk.schemas import CONTRACT_COLUMNS, LEG_KEY, LIVE_LEGS, LIVE_QUOTES, PRICE, SIGNAL_MEASURES, TIME
+from chaindesk.schemas import LEG_KEY, LIVE_LEGS, LIVE_QUOTES, WATCHED_PRICES, WATCHED_SIGNALS
 from chaindesk.settings import Barriers, Momentum, Strategy
-from chaindesk.sources.folders import cached
+from chaindesk.sources.scratch import materialize
 from chaindesk.sources.tables import AppendTable, Period
 from chaindesk.sources.warehouse import Warehouse
 from chaindesk.stages import store_quotes
@@ -71,9 +70,9 @@ class SnapshotSignals(DeskStream):
         stored = complete(self.warehouse.leg_quotes.read(period))
         arrivals = stored.join(batch.select("snapshot_id"), "snapshot_id", "left_semi")
         history, lookback = self._recent.read(before=batch_no), self.strategy.lookback
-        with cached(signals_by_arrival(history, arrivals, self.strategy)) as signals:
-            self.warehouse.leg_signals.insert_new(signals, period.widened(lookback, lookback))
-            self._recent.replace(live_legs(history, arrivals, signals, self.strategy), revision=batch_no)
+        signals = materialize(signals_by_arrival(history, arrivals, self.strategy))
+        self.warehouse.leg_signals.insert_new(signals, period.widened(lookback, lookback))
+        self._recent.replace(live_legs(history, arrivals, signals, self.strategy), revision=batch_no)
 
 
 class ExitAlerts(DeskStream):
@@ -85,18 +84,15 @@ class ExitAlerts(DeskStream):
 
     name, reads = "exit_alerts", "option_quotes"
 
-    _WATCHED = {"signal_id": "bigint", **CONTRACT_COLUMNS, "created_at": TIME, "last_price": SIGNAL_MEASURES["last_price"]}
-    _PRICES = {"quote_id": "bigint", **CONTRACT_COLUMNS, "created_at": TIME, "last_price": PRICE}
-
     def __init__(self, inbox: Inbox, warehouse: Warehouse, barriers: Barriers = Barriers()):
         super().__init__(inbox, warehouse)
         self.barriers = barriers
-        self._open = self.state(self._WATCHED, ["signal_id"])
-        self._prices = AppendTable(self.folder / "prices", self._PRICES, ["quote_id"], "created_at")
+        self._open = self.state(WATCHED_SIGNALS, ["signal_id"])
+        self._prices = AppendTable(self.folder / "prices", WATCHED_PRICES, ["quote_id"], "created_at")
 
     def source(self) -> DataFrame:
-        signals = testable(self.inbox.read("stored_signals")).select(F.struct(*self._WATCHED).alias("signal"))
-        quotes = complete(super().source()).select(F.struct(*self._PRICES).alias("quote"))
+        signals = testable(self.inbox.read("stored_signals")).select(F.struct(*WATCHED_SIGNALS).alias("signal"))
+        quotes = complete(super().source()).select(F.struct(*WATCHED_PRICES).alias("quote"))
         return signals.unionByName(quotes, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -109,9 +105,9 @@ class ExitAlerts(DeskStream):
         if needed is None:
             return
         watched = signals.unionByName(self._open.read(before=batch_no))
-        with cached(label_signals(watched, self._prices.read(needed), self.barriers)) as labelled:
-            self.warehouse.exit_alerts.insert_new(labelled.where("result IS NOT NULL"), needed)
-            still_open = labelled.where("result IS NULL")
-            if quoted:
-                still_open = still_open.where(F.col("created_at").cast("date") >= moment(quoted.end).cast("date"))
-            self._open.replace(still_open, revision=batch_no)
+        labelled = materialize(label_signals(watched, self._prices.read(needed), self.barriers))
+        self.warehouse.exit_alerts.insert_new(labelled.where("result IS NOT NULL"), needed)
+        still_open = labelled.where("result IS NULL")
+        if quoted:
+            still_open = still_open.where(F.col("created_at").cast("date") >= quoted.end.date())
+        self._open.replace(still_open, revision=batch_no)

@@ -131,11 +131,11 @@ def _snapshots(random: Random) -> list[dict]:
         kept = {name: legs for name, legs in strikes.items() if random.random() < (0.2 if name == "4150" else 0.85)}
         return document(kept) if random.random() < 0.93 else random.choice(_BROKEN_DOCUMENTS)
 
-    snapshots, last_payloads = [], {}
+    snapshots, payloads = [], {}
     for moment, chain in _ticks(random):
-        if chain not in last_payloads or random.random() < 0.75:
-            last_payloads[chain] = payload()
-        snapshots.append({"underlying": chain[0], "expiry": chain[1], "fetched_at": moment, "payload": last_payloads[chain]})
+        if chain not in payloads or random.random() < 0.75:
+            payloads[chain] = payload()
+        snapshots.append({"underlying": chain[0], "expiry": chain[1], "fetched_at": moment, "payload": payloads[chain]})
     return snapshots
 
 

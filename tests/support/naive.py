@@ -30,10 +30,14 @@ def emissions(quotes: list[dict], step: str, strategy: Strategy) -> dict[object,
 
 def _latest(quotes: list[dict], lookback: timedelta) -> list[dict]:
     newest = max(quote["created_at"] for quote in quotes)
-    recent = sorted((q for q in quotes if newest - q["created_at"] <= lookback), key=lambda q: (q["created_at"], q["quote_id"]))
+    recent = [quote for quote in quotes if newest - quote["created_at"] <= lookback]
+    recent.sort(key=lambda quote: (quote["created_at"], quote["quote_id"]))
     pairs = ([{}, *contract][-2:] for contract in grouped(recent, "strike", "side").values())
     measures = {"p": "last_price", "o": "oi", "v": "volume", "i": "iv"}
-    return [last | {short: _change(last[m], previous.get(m)) for short, m in measures.items()} for previous, last in pairs]
+    return [
+        last | {short: _change(last[measure], previous.get(measure)) for short, measure in measures.items()}
+        for previous, last in pairs
+    ]
 
 
 def _change(current, previous) -> Fraction | None:

@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from chaindesk.operators import backtest, performance
 from chaindesk.settings import PRESETS, Barriers
-from chaindesk.sources.folders import materialize
+from chaindesk.sources.scratch import materialize
 from tests.support.rows import at, frame, quote, quote_frame, signal, tuples
 
 PATH = [quote(0, "50.40"), quote(30, "49.30"), quote(400, "48.90"), quote(4000, "55.40"), quote(4030, 10)]

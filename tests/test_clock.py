@@ -16,7 +16,8 @@ def monday(time_of_day):
 
 
 def test_the_session_includes_both_bounds_and_no_weekend(spark):
-    times = [*map(monday, ["09:14:59.999999", "09:15:00", "15:30:00", "15:30:00.000001"]), datetime(2025, 3, 8, 10), None]
+    weekday_times = map(monday, ["09:14:59.999999", "09:15:00", "15:30:00", "15:30:00.000001"])
+    times = [*weekday_times, datetime(2025, 3, 8, 10), None]
     assert evaluate(spark, "timestamp_ntz", times, clock.is_market_open("x")) == [False, True, True, False, False, None]
 
 
@@ -39,7 +40,8 @@ def test_a_time_that_the_session_zone_skips_is_left_alone(spark):
 
 
 def test_periods_before_1970_are_floored(spark):
-    starts = evaluate(spark, "timestamp_ntz", [datetime(1969, 12, 31, 23, 59, 30)], clock.period_start("x", clock.MINUTE))
+    minute_start = clock.period_start("x", clock.MINUTE)
+    starts = evaluate(spark, "timestamp_ntz", [datetime(1969, 12, 31, 23, 59, 30)], minute_start)
     assert starts == [datetime(1969, 12, 31, 23, 59)]
 
 

@@ -16,8 +16,9 @@ from chaindesk.plans.inputs import order_records
 from chaindesk.plans.streams.jobs import stream_snapshot_signals
 from chaindesk.schemas import INPUTS, LEG_KEY, LIVE_LEGS, ddl
 from chaindesk.settings import Breakout, Momentum
-from chaindesk.sources.folders import Folder, materialize
+from chaindesk.sources.folders import Folder
 from chaindesk.sources.inputs import read_input
+from chaindesk.sources.scratch import materialize
 from chaindesk.sources.warehouse import Warehouse
 from chaindesk.streaming.orders import OrderDecisions, UnansweredRequests
 from chaindesk.streaming.playback import play
@@ -25,7 +26,19 @@ from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SpotBars
 from chaindesk.streaming.runner import Inbox
 from chaindesk.streaming.signals import ExitAlerts, SnapshotSignals, StrategySignals
 from tests.support import naive
-from tests.support.rows import arrow_table, at, document, frame, leg, quote, records, signal, snapshot, tuples, write_tables
+from tests.support.rows import (
+    arrow_table,
+    at,
+    document,
+    frame,
+    leg,
+    quote,
+    records,
+    signal,
+    snapshot,
+    tuples,
+    write_tables,
+)
 from tests.support.stops import Stopped, stop_before_writing
 
 RISE = {"last_price": 51, "oi": 1010, "volume": 1030}

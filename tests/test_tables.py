@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chaindesk.sources.folders import CHECKPOINT_SETTING, Folder, scratch_folder
+from chaindesk.sources.folders import Folder
+from chaindesk.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from chaindesk.sources.tables import AppendTable, KeyedTable, Period
 from tests.support.rows import at, frame, tuples
 
@@ -68,8 +69,9 @@ def test_a_revision_is_written_once(spark, keyed):
 
 def test_a_failed_write_leaves_the_earlier_table(spark, keyed):
     keyed.merge(notes(spark, (1, 0, "safe")))
+    failing = notes(spark, (1, 0, "lost")).repartition(1).withColumn("text", F.raise_error("text").cast("string"))
     with pytest.raises(PySparkException):
-        keyed.replace(notes(spark, (1, 0, "lost")).repartition(1).withColumn("text", F.raise_error("text").cast("string")))
+        keyed.replace(failing)
     assert contents(keyed.read()) == {1: "safe"}
 
 
