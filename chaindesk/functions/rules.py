@@ -20,12 +20,15 @@ BREAKOUT_WEIGHTS = {"last_price": Fraction("0.4"), "oi": Fraction("0.4"), "volum
 BREAKOUT_VOLUME_YARDSTICK = 10
 
 
+def _price_and_interest_rose(price_pct: Decimal, oi_pct: Decimal) -> Column:
+    return rose_more_than("last_price", price_pct) & rose_more_than("oi", oi_pct)
+
+
 def _builds_position(strategy: Momentum | Breakout) -> Column:
     """Price and open interest rise together in a contract that is liquid and responds to the spot."""
     sensitivity = F.when(is_call(), F.col("delta")).otherwise(F.abs("delta"))
     return (
-        rose_more_than("last_price", strategy.min_price_pct)
-        & rose_more_than("oi", strategy.min_oi_pct)
+        _price_and_interest_rose(strategy.min_price_pct, strategy.min_oi_pct)
         & (F.col("volume") >= strategy.min_volume)
         & (sensitivity > strategy.min_delta)
     )
@@ -47,35 +50,26 @@ def at_level() -> Column:
     return F.when(is_call(), strike >= F.col("resistance")).otherwise(strike <= F.col("support"))
 
 
-def breakout_move(strategy: Breakout = Breakout()) -> Column:
-    """Strong fresh buying, with a high mean change of price, open interest and volume."""
+def breakout_rule(strategy: Breakout = Breakout()) -> Column:
+    """Strong fresh buying at a level, with a high mean change of price, open interest and volume."""
     measures = ("last_price", "oi", "volume")
     total_change = weighted_changes(dict.fromkeys(measures, Fraction(1)), absolute=False)
-    return _builds_position(strategy) & (total_change > len(measures) * strategy.min_mean_pct)
-
-
-def breakout_rule(strategy: Breakout = Breakout()) -> Column:
-    return at_level() & breakout_move(strategy)
+    return at_level() & _builds_position(strategy) & (total_change > len(measures) * strategy.min_mean_pct)
 
 
 def continuation_rule(strategy: Breakout = Breakout()) -> Column:
     """A move well beyond the thresholds with rising volatility, at any strike."""
     factor = strategy.continuation_factor
     return (
-        rose_more_than("last_price", factor * strategy.min_price_pct)
-        & rose_more_than("oi", factor * strategy.min_oi_pct)
+        _price_and_interest_rose(factor * strategy.min_price_pct, factor * strategy.min_oi_pct)
         & rose_more_than("iv", strategy.continuation_iv_pct)
         & (F.col("volume") >= factor * strategy.min_volume)
     )
 
 
-def reversal_move(strategy: Breakout = Breakout()) -> Column:
-    """A modest rise in price and open interest."""
-    return rose_more_than("last_price", strategy.reversal_price_pct) & rose_more_than("oi", strategy.reversal_oi_pct)
-
-
 def reversal_rule(strategy: Breakout = Breakout()) -> Column:
-    return at_level() & reversal_move(strategy)
+    """A modest rise in price and open interest at a level."""
+    return at_level() & _price_and_interest_rose(strategy.reversal_price_pct, strategy.reversal_oi_pct)
 
 
 def momentum_entry(strategy: Momentum) -> Column:
@@ -83,7 +77,19 @@ def momentum_entry(strategy: Momentum) -> Column:
 
 
 def breakout_entry(strategy: Breakout) -> Column:
-    return reversal_rule(strategy) | continuation_rule(strategy) | breakout_rule(strategy)
+    """Any of the three rules. The costly breakout rule is left out where the reversal rule contains it."""
+    entry = reversal_rule(strategy) | continuation_rule(strategy)
+    covered = strategy.min_price_pct >= strategy.reversal_price_pct and strategy.min_oi_pct >= strategy.reversal_oi_pct
+    return entry if covered else entry | breakout_rule(strategy)
+
+
+def may_break_out(strategy: Breakout) -> Column:
+    """A quick test that needs no levels, and that every quote passes which ``breakout_entry`` admits."""
+    factor = min(1, strategy.continuation_factor)
+    return _price_and_interest_rose(
+        min(strategy.reversal_price_pct, factor * strategy.min_price_pct),
+        min(strategy.reversal_oi_pct, factor * strategy.min_oi_pct),
+    )
 
 
 def momentum_score() -> Column:

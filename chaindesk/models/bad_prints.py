@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import seconds_between
+from chaindesk.functions.clock import interval, seconds_between
 from chaindesk.operators.backtest import label_signals
 from chaindesk.operators.ordered import HOME, SLICE, Overlap
 from chaindesk.operators.quotes import tick_quotes
@@ -42,40 +42,46 @@ def price_moves(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     def last_priced(value: Column) -> Column:
         return F.last(F.when(F.col("last_price") > 0, value), ignorenulls=True).over(earlier)
 
-    best_explanation = F.least(_explained_from("one_back", lookback), _explained_from("two_back", lookback))
+    def misfit(base: str) -> Column:
+        move, delta_move, gamma_move = _causes_since(base).values()
+        is_recent = F.col("tick_at") - F.col(f"{base}.tick_at") <= interval(lookback)
+        return F.when(is_recent, F.abs(move - delta_move - gamma_move))
+
     own = (
         Overlap(before=lookback)
         .cut(prints, "tick_at")
         .withColumn("one_back", last_priced(F.struct("tick_at", *measures)))
         .withColumn("two_back", last_priced(F.col("one_back")))
-        .where(HOME)
-        .select(*CONTRACT, "tick_at", F.inline(F.array(best_explanation)))
-        .where("base IS NOT NULL")
+        .withColumns({"misfit": misfit("one_back"), "older_misfit": misfit("two_back")})
+        .where(f"{HOME} AND misfit IS NOT NULL")
+        .withColumn("earlier", F.expr("if(older_misfit < misfit, two_back, one_back)"))
+        .withColumns({"age": seconds_between("earlier.tick_at", "tick_at"), **_causes_since("earlier")})
+        .selectExpr(
+            *CONTRACT,
+            "tick_at",
+            "earlier.last_price AS base",
+            f"greatest(double(age) / {POLL_INTERVAL.total_seconds()}, 1) AS polls",
+            "move",
+            "delta_move",
+            "gamma_move",
+            "move - delta_move - gamma_move AS unexplained",
+        )
     )
     # The median of both neighbours and zero counts a move only as far as both share it, so one bad print cannot spread.
     ladder = Window.partitionBy(*TICK, "side").orderBy("strike")
     below, above = F.lag("unexplained", 1, 0.0).over(ladder), F.lead("unexplained", 1, 0.0).over(ladder)
-    return own.withColumn("neighbour_move", F.sort_array(F.array(below, above, F.lit(0.0)))[1])
+    median = F.greatest(F.least(below, above), F.least(F.greatest(below, above), F.lit(0.0)))
+    return own.withColumn("neighbour_move", median)
 
 
-def _explained_from(base: str, lookback: timedelta) -> Column:
-    """A quote's move from the earlier quote in the struct ``base``, split into its causes. Better fits sort first."""
-    age = seconds_between(f"{base}.tick_at", "tick_at").cast("double")
+def _causes_since(base: str) -> dict[str, Column]:
+    """A quote's move from the earlier quote in the struct ``base``, and the parts of it that the spot explains."""
     shift, scale = f"(spot - {base}.spot)", f"({base}.last_price + 1)"
-    move = F.expr(f"(last_price - {base}.last_price) / {scale}")
-    delta_move = F.expr(f"coalesce({base}.delta, delta) * {shift} / {scale}")
-    gamma_move = F.expr(f"coalesce({base}.gamma, 0) * {shift} * {shift} / 2 / {scale}")
-    unexplained = move - delta_move - gamma_move
-    explanation = F.struct(
-        F.abs(unexplained).alias("misfit"),
-        F.col(f"{base}.last_price").alias("base"),
-        F.greatest(age / POLL_INTERVAL.total_seconds(), F.lit(1.0)).alias("polls"),
-        move.alias("move"),
-        delta_move.alias("delta_move"),
-        gamma_move.alias("gamma_move"),
-        unexplained.alias("unexplained"),
-    )
-    return F.when(unexplained.isNotNull() & (age <= lookback.total_seconds()), explanation)
+    return {
+        "move": F.expr(f"(last_price - {base}.last_price) / {scale}"),
+        "delta_move": F.expr(f"coalesce({base}.delta, delta) * {shift} / {scale}"),
+        "gamma_move": F.expr(f"coalesce({base}.gamma, 0) * pow({shift}, 2) / (2 * {scale})"),
+    }
 
 
 @dataclass(frozen=True)
@@ -118,7 +124,7 @@ class PrintModel:
 
 def fit_print_model(moves: DataFrame, max_misfit: float = 0.1) -> PrintModel:
     """Learn from ``price_moves``. Moves that miss theory by over ``max_misfit`` are kept out of the regression."""
-    ordinary = moves.where(F.col("misfit") <= max_misfit)
+    ordinary = moves.where(F.abs("unexplained") <= max_misfit)
     weights = THEORETICAL_WEIGHTS
     if ordinary.where("move != 0 AND delta_move != 0").count() >= _MIN_EXAMPLES:
         examples = ordinary.select(F.col("move").alias("label"), array_to_vector(F.array(*CAUSES)).alias("features"))

@@ -1,5 +1,6 @@
 """Market regimes: clusters of chain snapshots that are alike in volatility, skew and positioning."""
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
@@ -15,7 +16,6 @@ from chaindesk.operators.volatility import nearest_to_delta, with_straddles
 from chaindesk.schemas import TICK
 
 FEATURES = ("atm_iv", "skew", "log_oi_ratio")
-_POINTS_PER_TASK = 500_000
 
 
 def regime_features(quotes: DataFrame) -> DataFrame:
@@ -76,7 +76,9 @@ def fit_regimes(features: DataFrame, regimes: int = 4, restarts: int = 3, seed:
         return RegimeModel([0.0] * len(FEATURES), [0.0] * len(FEATURES), [])
 
     scaling = RegimeModel(means, deviations, centres=[])
-    laid_out = features.repartition(count // _POINTS_PER_TASK + 1, *TICK).sortWithinPartitions(*TICK)
+    # Every iteration is a job, so the number of tasks and their size should grow alike: ten tasks at 400,000 points.
+    tasks = math.isqrt(count // 4000) or 1
+    laid_out = features.repartition(tasks, *TICK).sortWithinPartitions(*TICK)
     points = laid_out.select(array_to_vector(F.array(*scaling.scaled())).alias("features")).persist()
     try:
         clustering = KMeans(k=regimes, initSteps=regimes - 1, maxIter=100, tol=5e-3)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import MINUTE, interval, is_market_open, period_no, seconds_between, trade_date
-from chaindesk.functions.columns import holds, positive, present
+from chaindesk.functions.columns import any_of, holds, positive, present
 from chaindesk.functions.contracts import is_call, is_complete
 from chaindesk.operators.asof import asof_join
 from chaindesk.operators.documents import all_legs, has_usable_iv
@@ -19,8 +19,8 @@ from chaindesk.settings import LOOKBACK, POLL_INTERVAL, MarketHours
 _COPIES = (*CONTRACT, "created_at")
 
 
-def with_faults(quotes: DataFrame, hours: MarketHours = MarketHours()) -> DataFrame:
-    """Add ``faults``, the basic rules of the feed that a quote breaks. The array is empty for a clean quote."""
+def split_by_faults(quotes: DataFrame, hours: MarketHours = MarketHours()) -> tuple[DataFrame, DataFrame]:
+    """The clean quotes, and the others with their ``faults``: the basic rules of the feed that they break."""
     checks = {
         "INCOMPLETE": ~is_complete(),
         "BAD_PRICE": ~holds(positive("last_price")),
@@ -31,8 +31,9 @@ def with_faults(quotes: DataFrame, hours: MarketHours = MarketHours()) -> DataFr
         "EXPIRED": F.expr("date(created_at) > expiry"),
         "OFF_SESSION": ~is_market_open("created_at", hours),
     }
-    found = F.array(*(F.when(broken, fault) for fault, broken in checks.items()))
-    return quotes.withColumn("faults", F.array_compact(found))
+    is_faulty = holds(any_of(checks.values()))
+    faults = F.array_compact(F.array(*(F.when(broken, fault) for fault, broken in checks.items())))
+    return quotes.where(~is_faulty), quotes.where(is_faulty).withColumn("faults", faults)
 
 
 def copy_groups(quotes: DataFrame) -> DataFrame:

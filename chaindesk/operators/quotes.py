@@ -99,6 +99,12 @@ def with_previous(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFram
     return forget_old_previous(paired, "created_at", lookback)
 
 
+def having_previous(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Those rows of ``with_previous`` that have a predecessor."""
+    paired = with_neighbours(quotes, Overlap(before=lookback)).drop(SLICE, "replaced_at")
+    return paired.where(F.col("created_at") - F.col("prev_created_at") <= interval(lookback))
+
+
 def with_changes(quotes: DataFrame) -> DataFrame:
     """Add the unrounded percent changes of price, open interest, volume and volatility from the ``prev_*`` values."""
     return quotes.withColumns({name: float_pct_change(measure) for measure, name in PCT_COLUMNS.items()})

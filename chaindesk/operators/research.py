@@ -10,10 +10,10 @@ from chaindesk.functions.changes import PCT_COLUMNS
 from chaindesk.functions.columns import any_of, holds
 from chaindesk.operators.backtest import label_signals
 from chaindesk.operators.performance import tally
-from chaindesk.operators.quotes import quote_changes, with_previous
+from chaindesk.operators.quotes import having_previous, with_changes
 from chaindesk.operators.state import chain_state, support_resistance
 from chaindesk.operators.strategies import momentum_emissions, replay_signals
-from chaindesk.schemas import CHAIN, CONTRACT, SIGNAL_MEASURES
+from chaindesk.schemas import CONTRACT, SIGNAL_MEASURES, TICK
 from chaindesk.settings import Breakout, Momentum
 from chaindesk.sources.scratch import materialize
 
@@ -22,39 +22,38 @@ _ENTRY = ("signal_id", *CONTRACT, "created_at", "last_price")
 
 def rule_hits(quotes: DataFrame, momentum: Momentum = Momentum(), breakout: Breakout = Breakout()) -> DataFrame:
     """The quotes that meet an entry rule at their own tick, with a flag for each of the five rules."""
-    anywhere = {
+    flags = {
         "buildup": rules.buildup_rule(momentum),
         "burst": rules.burst_rule(momentum),
+        "breakout": rules.breakout_rule(breakout),
         "continuation": rules.continuation_rule(breakout),
+        "reversal": rules.reversal_rule(breakout),
     }
-    at_level = {"breakout": rules.breakout_move(breakout), "reversal": rules.reversal_move(breakout)}
-    any_hit = any_of(map(F.col, [*anywhere, *at_level]))
     # Only the few quotes that moved enough are joined to their tick's levels.
-    movers = (
-        with_previous(quotes, momentum.lookback)
-        .withColumns({name: holds(rule) for name, rule in {**anywhere, **at_level}.items()})
-        .where(any_hit)
-        .withColumnRenamed("created_at", "tick_at")
-    )
+    moved = rules.momentum_entry(momentum) | rules.may_break_out(breakout)
+    movers = having_previous(quotes, momentum.lookback).where(moved).withColumnRenamed("created_at", "tick_at")
     return (
-        movers.join(support_resistance(chain_state(quotes, breakout.lookback)), [*CHAIN, "tick_at"])
-        .withColumns({name: F.col(name) & holds(rules.at_level()) for name in at_level})
-        .where(any_hit)
-        .select("quote_id", "buildup", "burst", "breakout", "continuation", "reversal")
+        movers.join(support_resistance(chain_state(quotes, breakout.lookback)), list(TICK))
+        .select("quote_id", *(holds(rule).alias(name) for name, rule in flags.items()))
+        .where(any_of(map(F.col, flags)))
     )
 
 
-def change_quantiles(quotes: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 5000) -> DataFrame:
-    """Quantiles of the tick-to-tick changes per underlying, with a rank error of about one in ``accuracy``."""
-    changes = quote_changes(quotes).where("prev_quote_id IS NOT NULL")
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
-    quantiles = (f"estimates[{place}] AS p{percent}" for place, percent in enumerate(percents))
+def change_quantiles(quotes: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 2000) -> DataFrame:
+    """Quantiles of the tick-to-tick changes per underlying, with a rank error of at most one in ``accuracy``."""
+    measures, fractions = list(PCT_COLUMNS.values()), [percent / 100 for percent in percents]
+    summaries = (
+        F.struct(F.count(name).alias("n"), F.percentile_approx(name, fractions, accuracy).alias("at")).alias(name)
+        for name in measures
+    )
+    quantiles = (f"summary.at[{place}] AS p{percent}" for place, percent in enumerate(percents))
     return (
-        changes.unpivot("underlying", list(PCT_COLUMNS.values()), "measure", "value")
-        .where("value IS NOT NULL")
-        .groupBy("underlying", "measure")
-        .agg(F.count("*").alias("n"), estimates.alias("estimates"))
-        .selectExpr("underlying", "measure", "n", *quantiles)
+        with_changes(having_previous(quotes))
+        .groupBy("underlying")
+        .agg(*summaries)
+        .unpivot("underlying", measures, "measure", "summary")
+        .where("summary.n > 0")
+        .selectExpr("underlying", "measure", "summary.n", *quantiles)
     )
 
 

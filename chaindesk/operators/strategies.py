@@ -134,13 +134,13 @@ def _breakout_emissions(quotes: DataFrame, strategy: Breakout, after: datetime |
     values = [*(name for name in LIVE_QUOTES if name not in needed_for_levels), *(f"prev_{name}" for name in COMPARED)]
 
     def pack_movers(rows: DataFrame) -> DataFrame:
-        moved = F.col("fires_anywhere") | rules.reversal_move(strategy) | rules.breakout_move(strategy)
-        judged = rows.withColumn("fires_anywhere", rules.continuation_rule(strategy))
-        return judged.withColumn("mover", F.when(moved, F.struct(*values))).drop(*values)
+        return rows.withColumn("mover", F.when(rules.may_break_out(strategy), F.struct(*values))).drop(*values)
 
-    compared = F.col("tick_at") - F.col("mover.prev_created_at") <= interval(strategy.lookback)
     live = with_levels(live_quotes(quotes, strategy.lookback, pack_movers))
-    qualifying = live.where(compared & (F.col("fires_anywhere") | rules.at_level())).select("*", "mover.*")
+    still_compared = F.col("tick_at") - F.col("mover.prev_created_at") <= interval(strategy.lookback)
+    # A generator keeps the optimizer from copying the struct's definition into every use of its fields.
+    movers = live.where(still_compared).selectExpr("* EXCEPT (mover)", "inline(array(mover))")
+    qualifying = movers.where(rules.breakout_entry(strategy))
     if after:
         qualifying = qualifying.where(F.col("tick_at") > moment(after))
     attempt = F.row_number().over(Window.partitionBy("quote_id").orderBy("tick_at"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaindesk.operators import execution, journal, positions
+from chaindesk.operators.sizing import spread
 from chaindesk.plans.inputs import complete_quotes, testable_signals
 from chaindesk.sources.inputs import read_input
 from chaindesk.sources.warehouse import Warehouse
@@ -45,12 +46,12 @@ def trade_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the broker's position lists into one row per position."""
-    return positions.parse_positions(read_input(spark, data_dir, "position_lists"))
+    return positions.parse_positions(spread(read_input(spark, data_dir, "position_lists")))
 
 
 def position_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn repeated position lists into a history of when each position was opened and closed."""
-    return positions.position_episodes(read_input(spark, data_dir, "position_lists"))
+    return positions.position_episodes(spread(read_input(spark, data_dir, "position_lists")))
 
 
 def account_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:

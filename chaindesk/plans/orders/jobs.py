@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaindesk import stages
 from chaindesk.operators import orders, positions
+from chaindesk.operators.sizing import spread
 from chaindesk.plans.inputs import BROKER_TABLES, broker_records, order_records
 from chaindesk.plans.reports import DECISION_REPORT, FETCH_DECISION_REPORT
 from chaindesk.settings import DeskSettings, Ordering
@@ -34,7 +35,7 @@ def actionable_signals(spark: SparkSession, data_dir: str, ordering: Ordering =
 
 def open_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from each of the broker's position lists whether the account holds an open position."""
-    return positions.has_open_position(read_input(spark, data_dir, "position_lists"))
+    return positions.has_open_position(spread(read_input(spark, data_dir, "position_lists")))
 
 
 def order_decisions(

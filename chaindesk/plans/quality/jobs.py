@@ -17,9 +17,10 @@ from chaindesk.sources.warehouse import Warehouse
 def validate_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Separate clean quotes from those that break the feed's basic rules, and list every fault."""
     check_inputs(spark, data_dir, "option_quotes")
-    warehouse, checked = Warehouse(spark, out_dir), quality.with_faults(read_input(spark, data_dir, "option_quotes"))
-    warehouse.clean_quotes.insert_new(checked.where("size(faults) = 0"), in_time_order=True)
-    warehouse.faulty_quotes.insert_new(checked.where("size(faults) > 0"))
+    warehouse = Warehouse(spark, out_dir)
+    clean, faulty = quality.split_by_faults(read_input(spark, data_dir, "option_quotes"))
+    warehouse.clean_quotes.insert_new(clean, in_time_order=True)
+    warehouse.faulty_quotes.insert_new(faulty)
     return warehouse.faulty_quotes.read().select("quote_id", F.explode("faults").alias("fault"))
 
 
