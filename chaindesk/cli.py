@@ -16,7 +16,7 @@ from chaindesk.sources.folders import Folder
 from chaindesk.sources.inputs import available_inputs, check_inputs
 from chaindesk.sources.warehouse import Warehouse
 from chaindesk.streaming.orders import Desk, OrderDecisions, UnansweredRequests
-from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SpotBars
+from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SilenceAlerts, SpotBars
 from chaindesk.streaming.runner import Inbox
 from chaindesk.streaming.signals import ExitAlerts, SnapshotSignals, StrategySignals
 
@@ -30,6 +30,7 @@ STREAMS = {
     "order_decisions": OrderDecisions,
     "quote_board": QuoteBoard,
     "spot_bars": SpotBars,
+    "silence_alerts": SilenceAlerts,
     "unanswered_requests": UnansweredRequests,
 }
 # The streams that also read tables from a data folder, and how they load them.

@@ -40,6 +40,11 @@ def micros(at: ColumnOrName) -> Column:
     return (seconds_between(F.expr(_ORIGIN), at) * 1_000_000).cast("bigint")
 
 
+def event_time(at: ColumnOrName) -> Column:
+    """The time read as if it were UTC, since watermarks need a zoned timestamp."""
+    return F.timestamp_seconds(seconds_between(moment(datetime(1970, 1, 1)), at))
+
+
 def newest_first(at: ColumnOrName) -> Column:
     """A value that is lower the later the time is, for ranking inside a struct."""
     return F.expr(_ORIGIN) - as_column(at)

@@ -211,7 +211,7 @@ def decision_funnel(
     polls: DataFrame, records: Records, ordering: Ordering = Ordering(), hours: MarketHours = MarketHours()
 ) -> DataFrame:
     """Per account and date, how many polls passed each gate and all gates before it."""
-    any_signal = records.signals.select("underlying", "created_at", "emitted_at")
+    any_signal = records.signals.select("signal_id", "underlying", "created_at", "emitted_at")
     gated = fresh_signal(_through_gates(polls, records, ordering, hours), any_signal, ordering.max_signal_age, "fresh")
     gates = {
         "polls": "true",

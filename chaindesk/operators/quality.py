@@ -5,7 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import MINUTE, interval, is_market_open, period_no, seconds_between, trade_date
+from chaindesk.functions.clock import (
+    MINUTE,
+    event_time,
+    interval,
+    is_market_open,
+    period_no,
+    seconds_between,
+    trade_date,
+)
 from chaindesk.functions.columns import any_of, holds, positive, present
 from chaindesk.functions.contracts import is_call, is_complete
 from chaindesk.operators.asof import asof_join
@@ -112,6 +120,24 @@ def feed_gaps(quotes: DataFrame, longer_than: timedelta = MINUTE, lookback: time
     )
 
 
+def recording_stretches(quotes: DataFrame, max_silence: timedelta = MINUTE, lateness: timedelta = MINUTE) -> DataFrame:
+    """The stretches in which a chain was quoted without a silence longer than ``max_silence``.
+
+    On a stream, a stretch comes out once any chain's quotes have run ``lateness`` past the silence that ends it.
+    """
+    timed = quotes.withColumn("event_time", event_time("created_at"))
+    return (
+        timed.withWatermark("event_time", f"{lateness.total_seconds()} seconds")
+        .groupBy(*CHAIN, F.session_window("event_time", f"{max_silence.total_seconds()} seconds"))
+        .agg(
+            F.min("created_at").alias("quoted_from"),
+            F.max("created_at").alias("silent_since"),
+            F.count("*").alias("quotes"),
+        )
+        .drop("session_window")
+    )
+
+
 def frozen_feed_runs(snapshots: DataFrame, min_fetches: int = 3) -> DataFrame:
     """Stretches of a chain's day in which at least ``min_fetches`` fetch times in a row gave the same payload.
 

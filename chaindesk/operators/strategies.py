@@ -106,11 +106,28 @@ def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum]) -> DataF
         wins = _strength_rank(rivals) == 1
         free_at, contested = F.when(wins, created_at).otherwise(created_at + interval(INSTANT)), wins & has_rival
     freed = candidates.withColumns({"free_at": free_at, "contested": contested}).where("free_at < lapses_at")
+    return _at_first_tick(freed.drop(SLICE), quotes, lookback).where("emitted_at < lapses_at")
 
-    # Either side has at most one row per contract and time, so no flood of copies can reach this join.
-    next_tick = {"into": "tick", "within": lookback, "forward": True, "may_crowd": False}
-    timed = asof_join(freed.drop(SLICE), ticks(quotes), CHAIN, "free_at", "tick_at", **next_tick)
-    return timed.withColumn("emitted_at", F.col("tick.tick_at")).where("emitted_at < lapses_at")
+
+def _at_first_tick(candidates: DataFrame, quotes: DataFrame, lookback: timedelta) -> DataFrame:
+    """Add ``emitted_at``, the chain's first tick from each candidate's ``free_at`` on.
+
+    Only the few candidates that had to wait need to meet their chain's ticks. The rest are salted away from them.
+    """
+    waits = F.col("free_at") > F.col("created_at")
+    salted = candidates.withColumn("salt", F.when(waits, 0).otherwise(F.hash("strike", "created_at")))
+    timed = asof_join(
+        salted,
+        ticks(quotes).withColumn("salt", F.lit(0)),
+        (*CHAIN, "salt"),
+        "free_at",
+        "tick_at",
+        into="tick",
+        within=lookback,
+        forward=True,
+        may_crowd=False,
+    )
+    return timed.withColumn("emitted_at", F.when(waits, F.col("tick.tick_at")).otherwise(F.col("created_at")))
 
 
 def _loosest(variants: Sequence[Momentum]) -> Momentum:

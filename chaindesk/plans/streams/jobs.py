@@ -21,7 +21,7 @@ from chaindesk.sources.inputs import read_input
 from chaindesk.sources.warehouse import Warehouse
 from chaindesk.streaming.orders import Desk, OrderDecisions, UnansweredRequests
 from chaindesk.streaming.playback import deliveries, play
-from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SpotBars
+from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SilenceAlerts, SpotBars
 from chaindesk.streaming.runner import Inbox
 from chaindesk.streaming.signals import ExitAlerts, SnapshotSignals, StrategySignals
 
@@ -108,6 +108,13 @@ def stream_spot_bars(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return warehouse.spot_bars.read().selectExpr("underlying", "minute_start", *prices, "quotes")
 
 
+def stream_silence_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert whenever a chain in the quote stream has been silent for over a minute."""
+    inbox, warehouse = _places(spark, out_dir)
+    play(SilenceAlerts(inbox, warehouse), read_input(spark, data_dir, "option_quotes"), "created_at")
+    return warehouse.silence_alerts.read()
+
+
 def stream_unanswered_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert on the order requests in a stream of journal entries that get no response within two minutes."""
     inbox, warehouse = _places(spark, out_dir)

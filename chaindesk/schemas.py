@@ -190,6 +190,13 @@ REQUEST_ALERTS = {
     "recorded_at": TIME,
     "deadline": TIME,
 }
+SILENCE_ALERTS = {
+    "underlying": "string",
+    "expiry": "date",
+    "quoted_from": TIME,
+    "silent_since": TIME,
+    "quotes": "bigint",
+}
 
 COVERAGE_SUMMARIES = {
     "underlying": "string",

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from chaindesk import schemas
-from chaindesk.schemas import CONTRACT, INPUTS, LEG_KEY
+from chaindesk.schemas import CHAIN, CONTRACT, INPUTS, LEG_KEY
 from chaindesk.sources.decision_log import DecisionLog
 from chaindesk.sources.folders import Folder
 from chaindesk.sources.scratch import scratch_folder
@@ -75,6 +75,7 @@ class Warehouse:
             at / "exit_alerts", {"signal_id": "bigint", **schemas.EXIT}, ["signal_id"], "exit_at"
         )
         self.request_alerts = AppendTable(at / "request_alerts", schemas.REQUEST_ALERTS, ["entry_id"])
+        self.silence_alerts = AppendTable(at / "silence_alerts", schemas.SILENCE_ALERTS, [*CHAIN, "silent_since"])
 
         self.outcome_models = at / "outcome_models"
         self.outcome_metrics = KeyedTable(at / "outcome_metrics", schemas.OUTCOME_METRICS, ["split"])

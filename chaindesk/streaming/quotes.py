@@ -1,12 +1,16 @@
-"""Streams that keep the quote table, the quote board and the spot bars current."""
+"""Streams that store quotes, summarise them and watch their flow."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from chaindesk.functions.clock import MINUTE
 from chaindesk.operators.feed import land_snapshots
 from chaindesk.operators.market import merge_spot_bars, spot_bars, update_board
+from chaindesk.operators.quality import recording_stretches
 from chaindesk.operators.quotes import complete
 from chaindesk.settings import MarketHours
+from chaindesk.sources.scratch import materialize
 from chaindesk.sources.tables import Period
 from chaindesk.sources.warehouse import Warehouse
 from chaindesk.stages import store_quotes
@@ -61,3 +65,27 @@ class SpotBars(DeskStream):
         table, bars = self.warehouse.spot_bars, spot_bars(batch)
         touched = table.read(period.widened(before=MINUTE), before=batch_no).join(bars, list(table.key), "left_semi")
         table.merge(merge_spot_bars(bars.unionByName(touched)), revision=batch_no)
+
+
+class SilenceAlerts(DeskStream):
+    """Raises an alert when a chain falls silent while the feed as a whole goes on.
+
+    Spark's own state store holds one open stretch per chain. A quote that is later than ``lateness`` may be ignored,
+    and does not take an alert back.
+    """
+
+    name, reads = "silence_alerts", "option_quotes"
+
+    def __init__(
+        self, inbox: Inbox, warehouse: Warehouse, max_silence: timedelta = MINUTE, lateness: timedelta = MINUTE
+    ):
+        super().__init__(inbox, warehouse)
+        self.max_silence = max_silence
+        self.lateness = lateness
+
+    def source(self) -> DataFrame:
+        return recording_stretches(complete(super().source()), self.max_silence, self.lateness)
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        # Spark commits its state only if the batch is computed in full, and exactly that is what storing it does.
+        self.warehouse.silence_alerts.insert_new(materialize(batch))

@@ -22,7 +22,7 @@ from chaindesk.sources.scratch import materialize
 from chaindesk.sources.warehouse import Warehouse
 from chaindesk.streaming.orders import OrderDecisions, UnansweredRequests
 from chaindesk.streaming.playback import play
-from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SpotBars
+from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SilenceAlerts, SpotBars
 from chaindesk.streaming.runner import Inbox
 from chaindesk.streaming.signals import ExitAlerts, SnapshotSignals, StrategySignals
 from tests.support import naive
@@ -225,3 +225,13 @@ def test_a_request_waits_until_its_deadline_has_passed(places, deliver):
     assert tuples(alerts.read(), "signal_id") == [(2,)]
     stream.finish()
     assert tuples(alerts.read(), "signal_id") == [(2,), (4,)]
+
+
+def test_a_silence_is_reported_once_other_chains_have_moved_past_it(places, deliver):
+    stream = SilenceAlerts(*places)
+    alerts = stream.warehouse.silence_alerts
+    deliver(stream, [quote(0), quote(0, underlying="XYZ")]).drain()
+    deliver(stream, [quote(60), quote(50, underlying="XYZ"), quote(100, underlying="XYZ")]).drain()
+    assert alerts.read().isEmpty()
+    drain_with_a_crash(deliver(stream, [quote(150, underlying="XYZ"), quote(200, underlying="XYZ")]))
+    assert tuples(alerts.read(), "underlying", "quoted_from", "silent_since", "quotes") == [("ABC", at(0), at(60), 2)]

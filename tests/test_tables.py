@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chaindesk.sources.folders import Folder
-from chaindesk.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from chaindesk.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, short_lived_scratch
 from chaindesk.sources.tables import AppendTable, KeyedTable, Period
 from tests.support.rows import at, frame, tuples
 
@@ -92,6 +93,18 @@ def test_many_change_sets_are_folded_into_a_full_revision(spark, keyed, monkeypa
     assert all("3-full-" in path for path in keyed.read().inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
+    def stored_file(rows):
+        return Path(urlparse(materialize(rows).inputFiles()[0]).path)
+
+    earlier = stored_file(spark.range(1))
+    with short_lived_scratch():
+        inside = stored_file(spark.range(1))
+        assert inside.exists()
+    assert earlier.exists()
+    assert not inside.parent.exists()
+
+
 def stand_in_session(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
