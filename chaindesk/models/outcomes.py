@@ -13,6 +13,7 @@ from chaindesk.operators.asof import asof_join
 from chaindesk.operators.ordered import running, total
 from chaindesk.schemas import CONTRACT, QUOTE_ORDER
 from chaindesk.settings import LOOKBACK
+from chaindesk.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
 
@@ -36,7 +37,7 @@ BASELINE_FEATURES = ["strength"]
 def training_examples(outcomes: DataFrame, quotes: DataFrame) -> DataFrame:
     """The features and the ``label`` of every backtested signal that has a result."""
     known = quotes.select(*CONTRACT, *QUOTE_ORDER, "iv", "delta", "top_ask_price", "top_bid_price")
-    decided, newest_id = outcomes.where("result IS NOT NULL"), F.bitwise_not("quote_id")
+    decided, newest_id = materialize(outcomes.where("result IS NOT NULL")), F.bitwise_not("quote_id")
     joined = asof_join(
         decided, known, CONTRACT, "created_at", "created_at", into="quote", within=LOOKBACK, ties=[newest_id]
     )

@@ -9,15 +9,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import INSTANT, MINUTE, interval, period_no, trade_date
+from chaindesk.functions.clock import INSTANT, MINUTE, interval, trade_date
 from chaindesk.functions.columns import positive
 from chaindesk.functions.contracts import has_sound_book
 from chaindesk.operators.asof import asof_join
-from chaindesk.operators.ordered import highest, lowest, running, total
+from chaindesk.operators.ordered import highest, lowest, row_count, running, total
 from chaindesk.operators.quotes import complete
-from chaindesk.operators.touches import BLOCK, Corridor, first_touches
+from chaindesk.operators.sizing import is_crowded
+from chaindesk.operators.touches import Corridor, block_lengths, first_touches, forward_quotes
 from chaindesk.schemas import CONTRACT, POINTS, PRICE, QUOTE_ORDER
 from chaindesk.settings import Barriers
+from chaindesk.sources.scratch import materialize
 
 STOPLOSS, TARGET, ACTIVE = "STOPLOSS", "TARGET", "ACTIVE"
 
@@ -107,14 +109,6 @@ def label_over_grid(signals: DataFrame, quotes: DataFrame, stops: Sequence[int],
     )
 
 
-def forward_quotes(exits: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each signal's quotes from its ``entered_at`` to its ``exit_at``, joined block by block."""
-    blocks = F.explode(F.sequence(period_no("entered_at", BLOCK), period_no("exit_at", BLOCK)))
-    path = quotes.select(*CONTRACT, *QUOTE_ORDER, "last_price", period_no("created_at", BLOCK).alias("block"))
-    joined = exits.withColumn("block", blocks).join(path, [*CONTRACT, "block"])
-    return joined.where("created_at BETWEEN entered_at AND exit_at").drop("block")
-
-
 def backtest_paths(signals: DataFrame, quotes: DataFrame, presets: Mapping[str, Barriers]) -> DataFrame:
     """Every quote from a signal's entry to its first exit, with its status. A signal without an exit has no path."""
     exits = (
@@ -126,17 +120,17 @@ def backtest_paths(signals: DataFrame, quotes: DataFrame, presets: Mapping[str,
         F.when(F.col("preset") == name, barrier_status(F.col("last_price"), F.col("entry"), barriers))
         for name, barriers in presets.items()
     ]
-    newest_first = Window.partitionBy("signal_id", "preset").orderBy(*map(F.desc, QUOTE_ORDER))
-    return forward_quotes(exits, quotes).select(
-        "preset",
-        "signal_id",
-        "quote_id",
-        "created_at",
-        "last_price",
-        "entry",
-        F.coalesce(*statuses).alias("status"),
-        F.row_number().over(newest_first).alias("recency"),
+    prices = quotes.select(*CONTRACT, *QUOTE_ORDER, "last_price")
+    paths = forward_quotes(exits, prices, "entered_at", "exit_at", block_lengths(signals, quotes)).select(
+        "preset", "signal_id", "quote_id", "created_at", "last_price", "entry", F.coalesce(*statuses).alias("status")
     )
+    path = ("signal_id", "preset")
+    # A path is at most one contract's day, which one task can sort unless that day is crowded.
+    if is_crowded(quotes, [*CONTRACT, trade_date("created_at")]):
+        numbered = running(materialize(paths), path, QUOTE_ORDER, {"recency": row_count()}, backward=True)
+        return numbered.withColumn("recency", F.col("recency").cast("int"))
+    newest_first = Window.partitionBy(*path).orderBy(*map(F.desc, QUOTE_ORDER))
+    return paths.withColumn("recency", F.row_number().over(newest_first))
 
 
 def signal_excursions(signals: DataFrame, quotes: DataFrame) -> DataFrame:

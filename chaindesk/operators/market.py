@@ -13,6 +13,7 @@ from chaindesk.operators.quotes import latest_quotes, tick_quotes
 from chaindesk.operators.state import chain_state, support_resistance
 from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_BOARD, QUOTE_ORDER, TICK, TOTAL_POINTS
 from chaindesk.settings import LOOKBACK, Ordering
+from chaindesk.sources.scratch import materialize
 
 
 def contract_bars(quotes: DataFrame, length: timedelta = 5 * MINUTE) -> DataFrame:
@@ -162,7 +163,7 @@ def level_breaches(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFra
     )
     kinds = """stack(2, 'support', support, spot < support, 'resistance', resistance, spot > resistance)
         AS (kind, level, breached)"""
-    levels = (
+    levels = materialize(
         support_resistance(chain_state(quotes, lookback))
         .join(spots, list(TICK), "left")
         .selectExpr(*TICK, "date(tick_at) AS trade_date", kinds)

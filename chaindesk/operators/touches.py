@@ -1,4 +1,4 @@
-"""Finding the first quote of the day at which a contract's price leaves a corridor.
+"""Finding the first quote of the day at which a contract's price leaves a corridor, and the quotes on the way there.
 
 Joining every signal to the rest of its day would pair each with hundreds of quotes. Instead the day is summarised as
 the lowest and highest price of each five-minute block. A signal reads those to see which block holds its exit, and
@@ -6,20 +6,26 @@ meets the quotes of only that block and of the one in which it starts. If blocks
 on finer and finer blocks inside them, so the work per signal stays bounded however dense the quotes are.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import DAY, INSTANT, period_no
 from chaindesk.operators.sizing import MAX_PAIRED_ROWS, is_crowded, splittable
-from chaindesk.schemas import CONTRACT
+from chaindesk.schemas import CONTRACT, QUOTE_ORDER
 
-BLOCK = timedelta(minutes=5)
-# Each length divides the one before it into at most 288 blocks.
-_BLOCK_LENGTHS = (BLOCK, timedelta(seconds=5), timedelta(milliseconds=20), timedelta(microseconds=100), INSTANT)
+# A day has 288 of the first blocks, and each later length divides the one before it into at most 250.
+_BLOCK_LENGTHS = (
+    timedelta(minutes=5),
+    timedelta(seconds=5),
+    timedelta(milliseconds=20),
+    timedelta(microseconds=100),
+    INSTANT,
+)
 
 
 @dataclass(frozen=True)
@@ -39,31 +45,43 @@ class Corridor:
         return "(" + " OR ".join(test for test, limit in tests.items() if limit is not None) + ")"
 
 
+def block_lengths(entries: DataFrame, quotes: DataFrame) -> Sequence[timedelta]:
+    """The lengths to go through, from five minutes down, until entries can be paired with the quotes of a block."""
+
+    def crowd_in(rows: DataFrame, length: timedelta) -> bool:
+        return is_crowded(rows, [*CONTRACT, period_no("created_at", length)], MAX_PAIRED_ROWS)
+
+    levels = 1
+    if crowd_in(entries, DAY):
+        while levels < len(_BLOCK_LENGTHS) and crowd_in(quotes, _BLOCK_LENGTHS[levels - 1]):
+            levels += 1
+    return _BLOCK_LENGTHS[:levels]
+
+
 def first_touches(
-    entries: DataFrame, prices: DataFrame, corridors: Mapping[str, Corridor], start: Column, price: str = "last_price"
+    entries: DataFrame, quotes: DataFrame, corridors: Mapping[str, Corridor], start: Column, price: str = "last_price"
 ) -> DataFrame:
     """Add to each entry, under each corridor's name, the first quote of the entry's day that touches the corridor.
 
     Entries have a contract, a unique ``signal_id`` and a ``created_at`` that gives the day. Quotes count from ``start``
     on, in the order of time and id. A touch is a struct of ``created_at``, ``quote_id`` and ``price``, or null.
     """
-    prints = prices.where(F.isnotnull(price)).selectExpr(*CONTRACT, "created_at", "quote_id", f"{price} AS price")
+    prints = quotes.where(F.isnotnull(price)).selectExpr(*CONTRACT, *QUOTE_ORDER, f"{price} AS price")
+    lengths = block_lengths(entries, prints)
+
     limits = [limit for name, corridor in corridors.items() for limit in corridor.limits(name)]
     day = period_no("created_at", DAY).alias("block")
-    visits, length = entries.select("signal_id", *CONTRACT, start.alias("start"), *limits, day), DAY
-
-    many_entries = is_crowded(entries, [*CONTRACT, day], MAX_PAIRED_ROWS)
-    for finer in _BLOCK_LENGTHS:
-        visits, length = _narrow_down(visits, _ranges(prints, length, finer), corridors, finer), finer
-        if length == INSTANT:
-            prints = prints.groupBy(*CONTRACT, "created_at", "price").agg(F.min("quote_id").alias("quote_id"))
-        elif not (many_entries and is_crowded(prints, [*CONTRACT, period_no("created_at", length)], MAX_PAIRED_ROWS)):
-            break
+    visits = entries.select("signal_id", *CONTRACT, start.alias("start"), *limits, day)
+    for length, finer in pairwise([DAY, *lengths]):
+        ranges = _parts(prints, length, finer, F.min("price").alias("low"), F.max("price").alias("high"))
+        visits = _narrow_down(visits, ranges, corridors, finer)
+    if lengths[-1] == INSTANT:
+        prints = prints.groupBy(*CONTRACT, "created_at", "price").agg(F.min("quote_id").alias("quote_id"))
 
     touched = {name: corridor.touched_sql(name, "price", "price") for name, corridor in corridors.items()}
     firsts = (f"min(if({test}, struct(created_at, quote_id, price), NULL)) AS {name}" for name, test in touched.items())
     found = (
-        visits.join(prints.withColumn("block", period_no("created_at", length)), [*CONTRACT, "block"])
+        _meet(visits, prints, lengths[-1])
         .where(f"created_at >= start AND ({' OR '.join(touched.values())})")
         .groupBy("signal_id")
         .agg(*map(F.expr, firsts))
@@ -71,14 +89,31 @@ def first_touches(
     return entries.join(found, "signal_id", "left")
 
 
-def _ranges(prints: DataFrame, length: timedelta, finer: timedelta) -> DataFrame:
-    """Per contract and block, the price range of each finer block inside it, in time order."""
-    return (
-        prints.groupBy(*CONTRACT, period_no("created_at", finer).alias("part"))
-        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
-        .groupBy(*CONTRACT, F.expr(f"part div {length // finer} AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(part, low, high))) AS ranges"))
-    )
+def forward_quotes(
+    spans: DataFrame, quotes: DataFrame, start: str, end: str, lengths: Sequence[timedelta]
+) -> DataFrame:
+    """Join each row to its contract's quotes from ``start`` to ``end``, going through the given ``block_lengths``."""
+    visits = spans.withColumn("block", F.explode(F.sequence(period_no(start, lengths[0]), period_no(end, lengths[0]))))
+    for length, finer in pairwise(lengths):
+        visits = (
+            visits.join(_parts(quotes, length, finer, F.count("*")), [*CONTRACT, "block"])
+            .withColumns({"first_part": period_no(start, finer), "last_part": period_no(end, finer)})
+            .withColumn("block", F.expr("explode(filter(parts.part, part -> part BETWEEN first_part AND last_part))"))
+            .select(*spans.columns, "block")
+        )
+    return _meet(visits, quotes, lengths[-1]).where(f"created_at BETWEEN {start} AND {end}")
+
+
+def _meet(visits: DataFrame, quotes: DataFrame, length: timedelta) -> DataFrame:
+    return visits.join(quotes.withColumn("block", period_no("created_at", length)), [*CONTRACT, "block"]).drop("block")
+
+
+def _parts(quotes: DataFrame, length: timedelta, finer: timedelta, *summary: Column) -> DataFrame:
+    """Per contract and block, the number and summary of each finer block in it that has quotes, in time order."""
+    parts = quotes.groupBy(*CONTRACT, period_no("created_at", finer).alias("part")).agg(*summary)
+    in_order = F.sort_array(F.collect_list(F.struct(*(name for name in parts.columns if name not in CONTRACT))))
+    blocks = parts.groupBy(*CONTRACT, F.expr(f"part div {length // finer} AS block")).agg(in_order.alias("parts"))
+    return splittable(blocks)
 
 
 def _narrow_down(
@@ -88,12 +123,13 @@ def _narrow_down(
 
     A search's first block may owe its extremes to earlier quotes, so the next touching block is visited too.
     """
-    touched = [corridor.touched_sql(name, "r.low", "r.high") for name, corridor in corridors.items()]
-    wanted = [f"r.part = start_part AND ({' OR '.join(touched)})", *(f"r.part > start_part AND {t}" for t in touched)]
-    parts = ", ".join(f"get(filter(ranges, r -> {test}), 0).part" for test in wanted)
+    touched = [corridor.touched_sql(name, "p.low", "p.high") for name, corridor in corridors.items()]
+    own_block = f"p.part = start_part AND ({' OR '.join(touched)})"
+    later_blocks = [f"p.part > start_part AND {test}" for test in touched]
+    firsts = ", ".join(f"get(filter(parts, p -> {test}), 0).part" for test in [own_block, *later_blocks])
     return (
         visits.withColumn("start_part", period_no("start", finer))
-        .join(splittable(ranges), [*CONTRACT, "block"])
-        .withColumn("block", F.expr(f"explode(array_distinct(array({parts})))"))
-        .drop("start_part", "ranges")
+        .join(ranges, [*CONTRACT, "block"])
+        .withColumn("block", F.expr(f"explode(array_distinct(array({firsts})))"))
+        .drop("start_part", "parts")
     )

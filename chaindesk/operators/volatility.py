@@ -15,6 +15,7 @@ from chaindesk.operators.quotes import tick_quotes
 from chaindesk.operators.state import TICK_NO, carry_forward
 from chaindesk.schemas import QUOTE_ORDER, TICK
 from chaindesk.settings import MarketHours
+from chaindesk.sources.scratch import materialize
 
 SKEW_DELTA = Decimal("0.25")
 TRADING_MINUTES_PER_YEAR = 252 * 375
@@ -73,7 +74,7 @@ def iv_skew(quotes: DataFrame, delta: Decimal = SKEW_DELTA) -> DataFrame:
 
 def iv_term_spread(straddles: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
     """Each straddle's volatility beside that of the next expiry which was quoted within the last ``max_age``."""
-    observations = straddles.selectExpr("underlying", "expiry", "tick_at AS quoted_at", "atm_iv")
+    observations = materialize(straddles.selectExpr("underlying", "expiry", "tick_at AS quoted_at", "atm_iv"))
     term_structure = carry_forward(observations, ["underlying"], ["expiry"], ["quoted_at"], max_age)
     by_expiry = Window.partitionBy(SLICE, "underlying", TICK_NO).orderBy("expiry")
     far = {"far_expiry": "expiry", "far_tick_at": "quoted_at", "far_iv": "atm_iv"}

@@ -74,11 +74,13 @@ def stream_signal_outcomes(spark: SparkSession, data_dir: str, out_dir: str | No
     """Watch a stream of signals against a stream of quotes, and alert once on each first touch of a barrier."""
     inbox, warehouse = _places(spark, out_dir)
     stream = ExitAlerts(inbox, warehouse)
-    signals, quotes = (
-        deliveries(inbox, table, read_input(spark, data_dir, table), "created_at")
-        for table in ("stored_signals", "option_quotes")
-    )
-    for _ in zip(signals, quotes, strict=True):
+    signals = read_input(spark, data_dir, "stored_signals")
+    quotes = read_input(spark, data_dir, "option_quotes").select(*stream.needs)
+    for _ in zip(
+        deliveries(inbox, "stored_signals", signals, "created_at"),
+        deliveries(inbox, "option_quotes", quotes, "created_at"),
+        strict=True,
+    ):
         stream.drain()
     return warehouse.exit_alerts.read()
 

@@ -206,7 +206,7 @@ COVERAGE_SUMMARIES = {
     "contract_minutes": "binary",
 }
 
-# What the signal streams remember between batches.
+# What the streams remember between batches.
 _STRATEGY_MEASURES = {
     name: QUOTE_MEASURES[name] for name in ("last_price", "oi", "volume", "iv", "delta", "gamma", "vega", "spot")
 }
@@ -214,6 +214,7 @@ LIVE_QUOTES = {"quote_id": "bigint", **CONTRACT_COLUMNS, "created_at": TIME, **_
 LIVE_LEGS = {**_LEG_COLUMNS, **_STRATEGY_MEASURES, "signalled": "boolean"}
 WATCHED_SIGNALS = {"signal_id": "bigint", **CONTRACT_COLUMNS, "created_at": TIME, "last_price": "decimal(18,6)"}
 WATCHED_PRICES = {"quote_id": "bigint", **CONTRACT_COLUMNS, "created_at": TIME, "last_price": PRICE}
+WATCHED_ENTRIES = {name: kind for name, kind in INPUTS["journal_entries"].items() if name != "payload"}
 
 OUTCOME_METRICS = {
     "split": "string",

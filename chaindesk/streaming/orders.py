@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chaindesk.functions.columns import present
 from chaindesk.operators.journal import ORDER_KEY, REQUEST, RESPONSE, unanswered_requests
 from chaindesk.operators.orders import Records, order_decisions
-from chaindesk.schemas import INPUTS
+from chaindesk.schemas import WATCHED_ENTRIES
 from chaindesk.settings import DeskSettings
 from chaindesk.sources.tables import Period
 from chaindesk.sources.warehouse import Warehouse
@@ -71,18 +71,16 @@ class UnansweredRequests(DeskStream):
     state is the stretch of the journal whose requests are still waiting.
     """
 
-    name, reads = "unanswered_requests", "journal_entries"
-
-    _ENTRY = {name: kind for name, kind in INPUTS["journal_entries"].items() if name != "payload"}
+    name, reads, needs = "unanswered_requests", "journal_entries", WATCHED_ENTRIES
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse, patience: timedelta = timedelta(minutes=2)):
         super().__init__(inbox, warehouse)
         self.patience = patience
-        self._waiting = self.state(self._ENTRY, ["entry_id"])
+        self._waiting = self.state(WATCHED_ENTRIES, ["entry_id"])
 
     def source(self) -> DataFrame:
         relevant = present(*ORDER_KEY, "recorded_at") & F.col("route_key").isin(REQUEST, RESPONSE)
-        return super().source().where(relevant).selectExpr(*self._ENTRY)
+        return super().source().where(relevant)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         entries = batch.unionByName(self._waiting.read(before=batch_no))

@@ -31,5 +31,5 @@ def deliveries(inbox: Inbox, table: str, rows: DataFrame, order: str, count: int
 
 def play(stream: DeskStream, rows: DataFrame, order: str, count: int = DELIVERIES) -> None:
     """Run a stream over recorded rows. It stops after each delivery and restarts from its saved progress."""
-    for _ in deliveries(stream.inbox, stream.reads, rows, order, count):
+    for _ in deliveries(stream.inbox, stream.reads, rows.select(*stream.needs), order, count):
         stream.drain()

@@ -9,6 +9,7 @@ from chaindesk.operators.feed import land_snapshots
 from chaindesk.operators.market import merge_spot_bars, spot_bars, update_board
 from chaindesk.operators.quality import recording_stretches
 from chaindesk.operators.quotes import complete
+from chaindesk.schemas import CONTRACT, QUOTE_ORDER
 from chaindesk.settings import MarketHours
 from chaindesk.sources.scratch import materialize
 from chaindesk.sources.tables import Period
@@ -37,14 +38,11 @@ class QuoteBoard(DeskStream):
     """Keeps each contract's latest and previous quote. Quotes may arrive in any order."""
 
     name, reads = "quote_board", "option_quotes"
-
-    def source(self) -> DataFrame:
-        shown = [name for name in self.warehouse.quote_board.schema if not name.startswith("prev_")]
-        return complete(super().source()).select(*shown)
+    needs = (*CONTRACT, *QUOTE_ORDER, "last_price", "oi", "volume")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         board = self.warehouse.quote_board
-        board.merge(update_board(board.read(before=batch_no), batch), revision=batch_no)
+        board.merge(update_board(board.read(before=batch_no), complete(batch)), revision=batch_no)
 
 
 class SpotBars(DeskStream):
@@ -54,9 +52,7 @@ class SpotBars(DeskStream):
     """
 
     name, reads = "spot_bars", "option_quotes"
-
-    def source(self) -> DataFrame:
-        return super().source().select("underlying", "created_at", "quote_id", "spot")
+    needs = ("underlying", *QUOTE_ORDER, "spot")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         period = Period.of(batch, "created_at")
@@ -75,6 +71,7 @@ class SilenceAlerts(DeskStream):
     """
 
     name, reads = "silence_alerts", "option_quotes"
+    needs = (*CONTRACT, "created_at")
 
     def __init__(
         self, inbox: Inbox, warehouse: Warehouse, max_silence: timedelta = MINUTE, lateness: timedelta = MINUTE
@@ -87,5 +84,5 @@ class SilenceAlerts(DeskStream):
         return recording_stretches(complete(super().source()), self.max_silence, self.lateness)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        # Spark commits its state only if the batch is computed in full, and exactly that is what storing it does.
+        # Spark's state is saved only if the batch is computed once and in full, which storing it makes sure of.
         self.warehouse.silence_alerts.insert_new(materialize(batch))

@@ -1,7 +1,7 @@
 """What all streams share: a folder of arriving files, saved progress, and state that survives a restart."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,8 @@ class DeskStream(ABC):
 
     name: str
     reads: str
+    # Spark cannot prune columns through ``foreachBatch``, so a stream names those of its table that it needs.
+    needs: Collection[str] = ("*",)
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse):
         self.inbox = inbox
@@ -51,7 +53,7 @@ class DeskStream(ABC):
         """Bring the stream's tables up to date with one micro-batch."""
 
     def source(self) -> DataFrame:
-        return self.inbox.read(self.reads)
+        return self.inbox.read(self.reads).select(*self.needs)
 
     def start(self, every: timedelta | None = POLL_INTERVAL) -> StreamingQuery:
         """Go on from the saved progress, looking for files at the given interval, or only once if it is ``None``."""

@@ -24,7 +24,7 @@ class StrategySignals(DeskStream):
     history for later ones.
     """
 
-    reads = "option_quotes"
+    reads, needs = "option_quotes", LIVE_QUOTES
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse, strategy: Strategy = Momentum()):
         self.name = f"{strategy.name}_signals"
@@ -34,7 +34,7 @@ class StrategySignals(DeskStream):
         self._recent = self.state(LIVE_QUOTES, ["quote_id"])
 
     def source(self) -> DataFrame:
-        return complete(super().source()).selectExpr(*LIVE_QUOTES)
+        return complete(super().source())
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         arrived = Period.of(batch, "created_at")
@@ -82,7 +82,7 @@ class ExitAlerts(DeskStream):
     ahead of them or behind: prices are kept so that a late signal can catch up on its day.
     """
 
-    name, reads = "exit_alerts", "option_quotes"
+    name, reads, needs = "exit_alerts", "option_quotes", WATCHED_PRICES
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse, barriers: Barriers = Barriers()):
         super().__init__(inbox, warehouse)
