@@ -58,4 +58,4 @@ def _weighted_change(measure: str, weight: Fraction) -> str:
     numerator, denominator = (100 * weight).as_integer_ratio()
     # Dividing first, and narrowing the quotient, leaves Spark enough of its 38 digits to keep every place.
     quotient = f"try_cast({_difference(measure)} / (prev_{measure} * {denominator}BD) AS decimal(35,16))"
-    return f"try_cast(CASE WHEN prev_{measure} != 0 THEN {quotient} * {numerator}BD ELSE 0 END AS decimal(36,14))"
+    return f"try_cast(CASE WHEN prev_{measure} != 0 THEN {quotient} ELSE 0 END * {numerator}BD AS decimal(36,14))"

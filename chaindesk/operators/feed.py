@@ -46,7 +46,7 @@ def pending_snapshots(snapshots: DataFrame, marks: DataFrame | None = None) -> D
 
 def with_current_flags(snapshots: DataFrame, marks: DataFrame) -> DataFrame:
     """The snapshots with ``is_processed`` set to 1 wherever a processed mark has been recorded."""
-    marked = snapshots.join(marks.select("snapshot_id", F.lit(1).alias("_mark")), "snapshot_id", "left")
+    marked = snapshots.join(marks.selectExpr("snapshot_id", "is_processed AS _mark"), "snapshot_id", "left")
     return marked.withColumn("is_processed", F.coalesce("_mark", "is_processed")).drop("_mark")
 
 

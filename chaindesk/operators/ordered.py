@@ -56,19 +56,24 @@ def row_count() -> Fold:
     return total(F.lit(1))
 
 
-def range_sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def range_sliced(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Add a ``SLICE`` that cuts all rows, in the given order, into parts of equal size however the values cluster.
 
-    The cut points come from a sample, so the result is stored: a task that is run again must see the same slices.
+    Without a ``count``, Spark sizes the parts by their bytes. The cut points come from a sample, so the result is
+    stored: a task that is run again must see the same slices.
     """
-    splitting_ties = F.xxhash64(*rows.columns)
-    return materialize(rows.repartitionByRange(*order, splitting_ties).withColumn(SLICE, F.spark_partition_id()))
+    cut_by = [*order, F.xxhash64(*rows.columns)]
+    parts = rows.repartitionByRange(count, *cut_by) if count else rows.repartitionByRange(*cut_by)
+    return materialize(parts.withColumn(SLICE, F.spark_partition_id()))
 
 
 def time_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``SLICE`` that cuts each key's rows along an order whose first column is a time."""
     by_clock = rows.withColumn(SLICE, period_no(order[0], SLICE_LENGTH))
-    return range_sliced(rows, [*keys, *order]) if is_crowded(by_clock, [*keys, SLICE]) else by_clock
+    if not is_crowded(by_clock, [*keys, SLICE]):
+        return by_clock
+    # Copies compress to almost nothing, so parts sized by bytes would gather them again.
+    return range_sliced(rows, [*keys, *order], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def part_no(rows: DataFrame, column: str, count: int) -> Column:

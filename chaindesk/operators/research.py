@@ -10,7 +10,7 @@ from chaindesk.functions.changes import PCT_COLUMNS
 from chaindesk.functions.columns import any_of, holds
 from chaindesk.operators.backtest import label_signals
 from chaindesk.operators.performance import tally
-from chaindesk.operators.quotes import having_previous, with_changes
+from chaindesk.operators.quotes import COMPARED, having_previous, with_changes
 from chaindesk.operators.state import chain_state, support_resistance
 from chaindesk.operators.strategies import momentum_emissions, replay_signals
 from chaindesk.schemas import CONTRACT, SIGNAL_MEASURES, TICK
@@ -31,7 +31,8 @@ def rule_hits(quotes: DataFrame, momentum: Momentum = Momentum(), breakout: Brea
     }
     # Only the few quotes that moved enough are joined to their tick's levels.
     moved = rules.momentum_entry(momentum) | rules.may_break_out(breakout)
-    movers = having_previous(quotes, momentum.lookback).where(moved).withColumnRenamed("created_at", "tick_at")
+    compared = having_previous(quotes.select(*CONTRACT, *COMPARED, "delta"), momentum.lookback)
+    movers = compared.where(moved).withColumnRenamed("created_at", "tick_at")
     return (
         movers.join(support_resistance(chain_state(quotes, breakout.lookback)), list(TICK))
         .select("quote_id", *(holds(rule).alias(name) for name, rule in flags.items()))
@@ -48,7 +49,7 @@ def change_quantiles(quotes: DataFrame, percents: Sequence[int] = (50, 90, 95, 9
     )
     quantiles = (f"summary.at[{place}] AS p{percent}" for place, percent in enumerate(percents))
     return (
-        with_changes(having_previous(quotes))
+        with_changes(having_previous(quotes.select(*CONTRACT, *COMPARED)))
         .groupBy("underlying")
         .agg(*summaries)
         .unpivot("underlying", measures, "measure", "summary")

@@ -1,5 +1,7 @@
 """Fitting, saving and applying the models."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from chaindesk.sources.folders import unique_name
 from chaindesk.sources.scratch import materialize
 from chaindesk.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def edge_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how uncertain each signal label's backtested profit is, by resampling whole days."""
@@ -31,6 +35,8 @@ def signal_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | None
     outcomes.fit_outcome_model(examples.where(F.col("split") == outcomes.TRAIN)).save(model_path)
     scored = outcomes.with_probability(examples, LogisticRegressionModel.load(model_path))
     warehouse.outcome_metrics.replace(outcomes.evaluate(scored).withColumn("model_path", F.lit(model_path)))
+    for split in warehouse.outcome_metrics.read().collect():
+        log.info("%s: log loss %s, ROC area %s", split.split, split.log_loss, split.roc_area)
     return scored.select("signal_id", "split", "label", "probability")
 
 

@@ -74,7 +74,7 @@ def repair_late_signals(
 def quote_changes(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Give every quote its predecessor and the percent changes since then."""
     previous = [f"prev_{name}" for name in ("quote_id", *PCT_COLUMNS)]
-    changes = quotes.quote_changes(complete_quotes(spark, data_dir), lookback)
+    changes = quotes.quote_changes(complete_quotes(spark, data_dir).select(*CONTRACT, *quotes.COMPARED), lookback)
     return changes.select("quote_id", *previous, *PCT_COLUMNS.values())
 
 

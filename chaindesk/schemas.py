@@ -104,7 +104,7 @@ INPUTS: dict[str, Schema] = {
 
 RAW_SNAPSHOTS = {**INPUTS["chain_snapshots"], "account_id": "bigint"}
 REJECTED_SNAPSHOTS = {"snapshot_id": "bigint", "fetched_at": TIME, "payload": "string", "reason": "string"}
-PROCESSED_MARKS = {"snapshot_id": "bigint", "fetched_at": TIME}
+PROCESSED_MARKS = {"snapshot_id": "bigint", "fetched_at": TIME, "is_processed": "int"}
 
 _LEG_COLUMNS = {"snapshot_id": "bigint", "strike_position": "int", **CONTRACT_COLUMNS, "created_at": TIME}
 LEG_QUOTES = {**_LEG_COLUMNS, **QUOTE_MEASURES}

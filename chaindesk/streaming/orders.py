@@ -20,7 +20,8 @@ from chaindesk.streaming.runner import DeskStream, Inbox
 class Desk(DeskStream):
     """The whole desk, live: every batch of feed replies is landed, flattened, signalled and decided on.
 
-    ``load_broker_records`` is called anew for every batch.
+    ``load_broker_records`` is called anew for every batch. Orders reach the outbox at once; the readable log is left
+    to the batch job, which can be run on the same output folder after the close.
     """
 
     name, reads = "desk", "chain_fetches"

@@ -82,7 +82,7 @@ def test_asof_join_finds_the_nearest_row(spark, either_plan, forward, within):
 
 
 def test_a_flood_with_one_timestamp_is_noticed_and_split(spark, configure):
-    configure({MAX_GROUP_ROWS: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({MAX_GROUP_ROWS: "1000"})
     calm = spark.range(30_000).selectExpr("id", "id % 100 AS key", "TIMESTAMP_NTZ '2025-03-03 10:00:00' AS at")
     flooded = calm.withColumn("key", F.expr("if(id < 10000, 0, key)"))
     assert not is_crowded(calm, ["key", "at"])
