@@ -79,7 +79,7 @@ def quote_changes(spark: SparkSession, data_dir: str, lookback: timedelta = LOOK
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how large tick-to-tick changes usually are, to judge how selective the thresholds are."""
+    """Estimate how large tick-to-tick changes usually are, to see how selective the thresholds are."""
     return research.change_quantiles(complete_quotes(spark, data_dir))
 
 
