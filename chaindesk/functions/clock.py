@@ -62,10 +62,12 @@ def period_no(at: ColumnOrName, length: timedelta) -> Column:
 
 
 def period_start(at: ColumnOrName, length: timedelta) -> Column:
+    """The start of the clock period of the given length in which the time lies."""
     return F.expr(_ORIGIN) + period_no(at, length) * interval(length)
 
 
 def trade_date(at: ColumnOrName) -> Column:
+    """The calendar date of a time, named ``trade_date``."""
     return as_column(at).cast("date").alias("trade_date")
 
 
@@ -76,6 +78,7 @@ def time_of_day(at: ColumnOrName) -> Column:
 
 
 def clock_time(at: time) -> Column:
+    """A time of day as the interval since midnight."""
     return F.expr(f"INTERVAL '{at.isoformat()}' HOUR TO SECOND")
 
 

@@ -58,6 +58,7 @@ def number_sql(path: str, kind: str) -> str:
 
 
 def typed_number(path: str, kind: str) -> Column:
+    """``number_sql`` as a column."""
     return F.expr(number_sql(path, kind))
 
 

@@ -73,6 +73,7 @@ def reversal_rule(strategy: Breakout = Breakout()) -> Column:
 
 
 def momentum_entry(strategy: Momentum) -> Column:
+    """Either of the two momentum rules."""
     return buildup_rule(strategy) | burst_rule(strategy)
 
 
@@ -93,6 +94,7 @@ def may_break_out(strategy: Breakout) -> Column:
 
 
 def momentum_score() -> Column:
+    """Strength as the weighted size of the changes, whatever their direction; null if one of them is."""
     return weighted_changes(MOMENTUM_WEIGHTS)
 
 

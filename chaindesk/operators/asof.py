@@ -49,8 +49,8 @@ def asof_join(
     both = asks.unionByName(offers, allowMissingColumns=True)
     match, at = F.col("_best.row"), F.col("_at")
 
-    overlap = None if within is None else Overlap(after=within) if forward else Overlap(before=within)
-    if overlap and (not may_crowd or overlap.suits(both, keys, at)):
+    overlap = Overlap(after=within) if forward else Overlap(before=within)
+    if within is not None and (not may_crowd or overlap.suits(both, keys, at)):
         sliced = asks.withColumn(SLICE, overlap.slice_of(at)).unionByName(
             overlap.cut(offers, at).drop(HOME), allowMissingColumns=True
         )

@@ -16,7 +16,7 @@ from chaindesk.operators.asof import asof_join
 from chaindesk.operators.ordered import highest, lowest, row_count, running, total
 from chaindesk.operators.quotes import complete
 from chaindesk.operators.sizing import is_crowded
-from chaindesk.operators.touches import Corridor, block_lengths, first_touches, forward_quotes
+from chaindesk.operators.touches import Corridor, first_touches, forward_quotes, search_tiers
 from chaindesk.schemas import CONTRACT, POINTS, PRICE, QUOTE_ORDER
 from chaindesk.settings import Barriers
 from chaindesk.sources.scratch import materialize
@@ -30,6 +30,7 @@ def testable(signals: DataFrame) -> DataFrame:
 
 
 def entry_price(barriers: Barriers) -> Column:
+    """The signal's price, rounded half away from zero to the preset's places."""
     return F.round("last_price", barriers.entry_scale).cast(f"decimal(18,{max(2, min(barriers.entry_scale, 6))})")
 
 
@@ -121,7 +122,7 @@ def backtest_paths(signals: DataFrame, quotes: DataFrame, presets: Mapping[str,
         for name, barriers in presets.items()
     ]
     prices = quotes.select(*CONTRACT, *QUOTE_ORDER, "last_price")
-    paths = forward_quotes(exits, prices, "entered_at", "exit_at", block_lengths(signals, quotes)).select(
+    paths = forward_quotes(exits, prices, "entered_at", "exit_at", search_tiers(signals, quotes)).select(
         "preset", "signal_id", "quote_id", "created_at", "last_price", "entry", F.coalesce(*statuses).alias("status")
     )
     path = ("signal_id", "preset")

@@ -62,6 +62,7 @@ def tick_quotes(quotes: DataFrame, *measures: str) -> DataFrame:
 
 
 def previous_values(order: WindowSpec) -> dict[str, Column]:
+    """The ``prev_*`` columns, over a window that orders one contract's quotes."""
     return {f"prev_{name}": F.lag(name).over(order) for name in COMPARED}
 
 
@@ -111,4 +112,5 @@ def with_changes(quotes: DataFrame) -> DataFrame:
 
 
 def quote_changes(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Every quote with its predecessor and the percent changes since then."""
     return with_changes(with_previous(quotes, lookback))

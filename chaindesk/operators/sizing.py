@@ -13,6 +13,7 @@ MAX_GROUP_ROWS = "spark.chaindesk.maxGroupRows"
 MAX_PAIRED_ROWS = "spark.chaindesk.maxPairedRows"
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 5_000_000, MAX_PAIRED_ROWS: 500}
 
+# A low estimate of a stored row's size, which turns the bytes of an input into the most rows that it is likely to hold.
 _BYTES_PER_ROW = 16
 _SAMPLED_ROWS_AT_LIMIT = 50
 _SMALL_SPLIT_BYTES = 4 * 1024 * 1024
@@ -24,9 +25,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
 
 
+def row_limit(rows: DataFrame, setting: str) -> int:
+    """The value of a limit in the rows' session."""
+    return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 def is_crowded(rows: DataFrame, group: Sequence[ColumnOrName], setting: str = MAX_GROUP_ROWS) -> bool:
     """Whether a sample shows a group with more rows than the setting allows. Inputs too small for one are not read."""
-    limit = int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+    limit = row_limit(rows, setting)
     if input_bytes(rows) < limit * _BYTES_PER_ROW:
         return False
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)

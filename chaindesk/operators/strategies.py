@@ -60,6 +60,7 @@ def replay_signals(quotes: DataFrame, strategy: Strategy = Momentum(), after: da
 
 
 def exclude_signalled(candidates: DataFrame, signals: DataFrame | None) -> DataFrame:
+    """The candidates whose quote has no signal yet, which makes running a strategy again harmless."""
     return candidates if signals is None else candidates.join(signals.select("quote_id"), "quote_id", "left_anti")
 
 

@@ -9,14 +9,16 @@ on finer and finer blocks inside them, so the work per signal stays bounded howe
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import DAY, INSTANT, period_no
-from chaindesk.operators.sizing import MAX_PAIRED_ROWS, is_crowded, splittable
+from chaindesk.operators.sizing import MAX_PAIRED_ROWS, is_crowded, row_limit, splittable
 from chaindesk.schemas import CONTRACT, QUOTE_ORDER
+from chaindesk.sources.scratch import materialize
 
 # A day has 288 of the first blocks, and each later length divides the one before it into at most 250.
 _BLOCK_LENGTHS = (
@@ -45,8 +47,22 @@ class Corridor:
         return "(" + " OR ".join(test for test, limit in tests.items() if limit is not None) + ")"
 
 
-def block_lengths(entries: DataFrame, quotes: DataFrame) -> Sequence[timedelta]:
-    """The lengths to go through, from five minutes down, until entries can be paired with the quotes of a block."""
+@dataclass(frozen=True)
+class Tier:
+    """Contract-days that are searched through the same block lengths: all of them, the busy ones or the others."""
+
+    lengths: Sequence[timedelta]
+    busy_days: DataFrame | None = None
+
+    def share_of(self, rows: DataFrame, at: str = "created_at") -> DataFrame:
+        if self.busy_days is None:
+            return rows
+        how = "left_semi" if len(self.lengths) > 1 else "left_anti"
+        return rows.withColumn("day", period_no(at, DAY)).join(self.busy_days, [*CONTRACT, "day"], how).drop("day")
+
+
+def search_tiers(entries: DataFrame, quotes: DataFrame) -> list[Tier]:
+    """How far to descend. Only days with many entries need finer blocks, and only while those hold many quotes."""
 
     def crowd_in(rows: DataFrame, length: timedelta) -> bool:
         return is_crowded(rows, [*CONTRACT, period_no("created_at", length)], MAX_PAIRED_ROWS)
@@ -55,7 +71,11 @@ def block_lengths(entries: DataFrame, quotes: DataFrame) -> Sequence[timedelta]:
     if crowd_in(entries, DAY):
         while levels < len(_BLOCK_LENGTHS) and crowd_in(quotes, _BLOCK_LENGTHS[levels - 1]):
             levels += 1
-    return _BLOCK_LENGTHS[:levels]
+    if levels == 1:
+        return [Tier(_BLOCK_LENGTHS[:1])]
+    days = entries.groupBy(*CONTRACT, period_no("created_at", DAY).alias("day")).count()
+    busy_days = materialize(days.where(F.col("count") > row_limit(entries, MAX_PAIRED_ROWS)))
+    return [Tier(_BLOCK_LENGTHS[:1], busy_days), Tier(_BLOCK_LENGTHS[:levels], busy_days)]
 
 
 def first_touches(
@@ -67,11 +87,38 @@ def first_touches(
     on, in the order of time and id. A touch is a struct of ``created_at``, ``quote_id`` and ``price``, or null.
     """
     prints = quotes.where(F.isnotnull(price)).selectExpr(*CONTRACT, *QUOTE_ORDER, f"{price} AS price")
-    lengths = block_lengths(entries, prints)
-
     limits = [limit for name, corridor in corridors.items() for limit in corridor.limits(name)]
-    day = period_no("created_at", DAY).alias("block")
-    visits = entries.select("signal_id", *CONTRACT, start.alias("start"), *limits, day)
+    searches = entries.select("signal_id", *CONTRACT, "created_at", start.alias("start"), *limits)
+    found = (
+        _search(tier.share_of(searches), tier.share_of(prints), corridors, tier.lengths)
+        for tier in search_tiers(entries, prints)
+    )
+    return entries.join(reduce(DataFrame.unionByName, found), "signal_id", "left")
+
+
+def forward_quotes(spans: DataFrame, quotes: DataFrame, start: str, end: str, tiers: Sequence[Tier]) -> DataFrame:
+    """Join each row to its contract's quotes from ``start`` to ``end``, which lie on one day."""
+
+    def joined(tier: Tier) -> DataFrame:
+        coarsest, prints = tier.lengths[0], tier.share_of(quotes)
+        blocks = F.sequence(period_no(start, coarsest), period_no(end, coarsest))
+        visits = tier.share_of(spans, start).withColumn("block", F.explode(blocks))
+        for length, finer in pairwise(tier.lengths):
+            visits = (
+                visits.join(_parts(prints, length, finer, F.count("*")), [*CONTRACT, "block"])
+                .withColumns({"first_part": period_no(start, finer), "last_part": period_no(end, finer)})
+                .withColumn("block", F.expr("explode(filter(parts.part, p -> p BETWEEN first_part AND last_part))"))
+                .select(*spans.columns, "block")
+            )
+        return _meet(visits, prints, tier.lengths[-1]).where(f"created_at BETWEEN {start} AND {end}")
+
+    return reduce(DataFrame.unionByName, map(joined, tiers))
+
+
+def _search(
+    searches: DataFrame, prints: DataFrame, corridors: Mapping[str, Corridor], lengths: Sequence[timedelta]
+) -> DataFrame:
+    visits = searches.withColumn("block", period_no("created_at", DAY)).drop("created_at")
     for length, finer in pairwise([DAY, *lengths]):
         ranges = _parts(prints, length, finer, F.min("price").alias("low"), F.max("price").alias("high"))
         visits = _narrow_down(visits, ranges, corridors, finer)
@@ -80,28 +127,12 @@ def first_touches(
 
     touched = {name: corridor.touched_sql(name, "price", "price") for name, corridor in corridors.items()}
     firsts = (f"min(if({test}, struct(created_at, quote_id, price), NULL)) AS {name}" for name, test in touched.items())
-    found = (
+    return (
         _meet(visits, prints, lengths[-1])
         .where(f"created_at >= start AND ({' OR '.join(touched.values())})")
         .groupBy("signal_id")
         .agg(*map(F.expr, firsts))
     )
-    return entries.join(found, "signal_id", "left")
-
-
-def forward_quotes(
-    spans: DataFrame, quotes: DataFrame, start: str, end: str, lengths: Sequence[timedelta]
-) -> DataFrame:
-    """Join each row to its contract's quotes from ``start`` to ``end``, going through the given ``block_lengths``."""
-    visits = spans.withColumn("block", F.explode(F.sequence(period_no(start, lengths[0]), period_no(end, lengths[0]))))
-    for length, finer in pairwise(lengths):
-        visits = (
-            visits.join(_parts(quotes, length, finer, F.count("*")), [*CONTRACT, "block"])
-            .withColumns({"first_part": period_no(start, finer), "last_part": period_no(end, finer)})
-            .withColumn("block", F.expr("explode(filter(parts.part, part -> part BETWEEN first_part AND last_part))"))
-            .select(*spans.columns, "block")
-        )
-    return _meet(visits, quotes, lengths[-1]).where(f"created_at BETWEEN {start} AND {end}")
 
 
 def _meet(visits: DataFrame, quotes: DataFrame, length: timedelta) -> DataFrame:

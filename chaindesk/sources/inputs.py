@@ -19,6 +19,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def available_inputs(spark: SparkSession, data_dir: str) -> list[str]:
+    """The input tables that the folder holds."""
     return [table for table in INPUTS if Folder(spark, _location(data_dir, table)).exists()]
 
 

@@ -1,3 +1,5 @@
+"""Backtests on hand-worked price paths."""
+
 from decimal import Decimal
 
 from chaindesk.operators import backtest, performance

@@ -1,3 +1,5 @@
+"""Session bounds and time arithmetic."""
+
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""The gates between a signal and an order. The broker's replies in here are made up for the tests."""
+
 import json
 from decimal import Decimal
 

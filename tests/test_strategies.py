@@ -1,3 +1,5 @@
+"""The strategies on hand-worked cases, and their replays against a naive loop."""
+
 from datetime import timedelta
 from decimal import Decimal
 from random import Random

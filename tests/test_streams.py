@@ -1,4 +1,4 @@
-"""Streams across awkward batch boundaries and crashes. Their final tables are checked in ``test_results``."""
+"""Streams across awkward batch boundaries and crashes. The broken payloads in here are made up for the tests."""
 
 from datetime import timedelta
 from itertools import count
@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from chaindesk.operators.arrivals import signals_by_arrival
 from chaindesk.operators.documents import flatten_chain
 from chaindesk.operators.quotes import complete
-from chaindesk.plans.inputs import order_records
+from chaindesk.plans.inputs import broker_records, order_records
 from chaindesk.plans.streams.jobs import stream_snapshot_signals
 from chaindesk.schemas import INPUTS, LEG_KEY, LIVE_LEGS, ddl
 from chaindesk.settings import Breakout, Momentum
@@ -20,7 +20,7 @@ from chaindesk.sources.folders import Folder
 from chaindesk.sources.inputs import read_input
 from chaindesk.sources.scratch import materialize
 from chaindesk.sources.warehouse import Warehouse
-from chaindesk.streaming.orders import OrderDecisions, UnansweredRequests
+from chaindesk.streaming.orders import Desk, OrderDecisions, UnansweredRequests
 from chaindesk.streaming.playback import play
 from chaindesk.streaming.quotes import QuoteBoard, QuoteIngest, SilenceAlerts, SpotBars
 from chaindesk.streaming.runner import Inbox
@@ -42,6 +42,7 @@ from tests.support.rows import (
 from tests.support.stops import Stopped, stop_before_writing
 
 RISE = {"last_price": 51, "oi": 1010, "volume": 1030}
+LISTED = [{"security_id": "77", "display_name": "ABC 06 MAR 4150 CALL"}]
 
 
 @pytest.fixture
@@ -80,7 +81,7 @@ def drain_with_a_crash(stream):
 
 
 def fetch(seconds, payload):
-    return snapshot(seconds, payload, expiry_text="2025-03-06", http_status=200)
+    return snapshot(seconds, payload, account_id=1, expiry_text="2025-03-06", http_status=200)
 
 
 def expected_by_arrival(snapshots):
@@ -206,8 +207,7 @@ def test_each_batch_of_polls_sees_the_current_tables(spark, places, deliver, tmp
     stream = OrderDecisions(*places, lambda: order_records(spark, data_dir))
     poll = {"account_id": 1, "underlying": "ABC", "polled_at": at(10)}
     deliver(stream, [poll]).drain()
-    listed = [{"security_id": "77", "display_name": "ABC 06 MAR 4150 CALL"}]
-    write_tables(tmp_path / "data", stored_signals=[signal(0)], instruments=listed)
+    write_tables(tmp_path / "data", stored_signals=[signal(0)], instruments=LISTED)
     drain_with_a_crash(deliver(stream, [poll, {}]))
     decisions = tuples(stream.warehouse.decisions.read(), "poll_id", "decision")
     assert decisions == [(1, "NO_SIGNAL"), (2, "ORDER"), (3, "INCOMPLETE")]
@@ -235,3 +235,18 @@ def test_a_silence_is_reported_once_other_chains_have_moved_past_it(places, deli
     assert alerts.read().isEmpty()
     drain_with_a_crash(deliver(stream, [quote(150, underlying="XYZ"), quote(200, underlying="XYZ")]))
     assert tuples(alerts.read(), "underlying", "quoted_from", "silent_since", "quotes") == [("ABC", at(0), at(60), 2)]
+
+
+def test_the_live_desk_orders_on_a_signal_that_spans_batches(spark, places, deliver, tmp_path):
+    data_dir = write_tables(tmp_path / "data", instruments=LISTED)
+    stream = Desk(*places, lambda: broker_records(spark, data_dir))
+    deliver(stream, [fetch(0, document({"4150": {"ce": leg()}}))]).drain()
+    drain_with_a_crash(deliver(stream, [fetch(600, document({"4150": {"ce": leg(**RISE)}}))]))
+    deliver(stream, [fetch(660, "<html>"), fetch(661, "<html>")]).drain()
+    assert tuples(stream.warehouse.fetch_decisions.read(), "poll_id", "decision", "signal_id") == [
+        (1, "NO_SIGNAL", None),
+        (2, "ORDER", "2-0-ce"),
+        (3, "ORDER", "2-0-ce"),
+        (4, "NO_SIGNAL", None),
+    ]
+    assert tuples(stream.warehouse.outbox.read(), "poll_id") == [(2,), (3,)]

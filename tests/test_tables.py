@@ -1,3 +1,5 @@
+"""Stored tables under repeated and interrupted writes, and scratch space."""
+
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
