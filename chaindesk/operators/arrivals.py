@@ -5,14 +5,17 @@ quote qualify after all, and a quote that has been signalled no longer blocks it
 The steps of a batch are evaluated together, as ranges of steps over which a comparison stands.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaindesk.functions import rules
 from chaindesk.functions.clock import INSTANT, interval
 from chaindesk.operators.documents import with_leg_ids, without_leg_ids
-from chaindesk.operators.ordered import lowest, running
+from chaindesk.operators.ordered import SLICE, highest, lowest, range_sliced, running
 from chaindesk.operators.quotes import COMPARED, latest_quotes
+from chaindesk.operators.sizing import is_crowded
 from chaindesk.operators.strategies import RIVALS, as_signals
 from chaindesk.schemas import CHAIN, CONTRACT, LEG_KEY, LIVE_LEGS, QUOTE_ORDER
 from chaindesk.settings import Momentum
@@ -55,14 +58,24 @@ def _comparisons(quotes: DataFrame) -> DataFrame:
     Whenever a quote arrives, either it or the latest so far comes second. The newest of those is the previous quote.
     """
     values = [name for name in quotes.columns if name not in (*CONTRACT, *QUOTE_ORDER, "step")]
-    by_arrival = Window.partitionBy(*CONTRACT).orderBy("step", "quote.quote_id")
-    before = F.max("quote").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
+    arrival = ["step", "quote_id"]
+    rows = quotes.select(*CONTRACT, *arrival, F.struct(*QUOTE_ORDER, *values).alias("quote"))
     second = F.when(F.col("before").isNotNull(), F.least("quote", "before"))
+
+    if is_crowded(rows, CONTRACT):
+        scan = partial(running, keys=CONTRACT, order=arrival, slices=SLICE)
+        rows = range_sliced(rows, [*CONTRACT, *arrival])
+        rows = scan(rows, folds={"until": lowest("step")}, exclusive=True, backward=True)
+        rows = materialize(scan(rows, folds={"before": highest("quote")}, exclusive=True))
+        rows = scan(rows, folds={"previous": highest(second)})
+    else:
+        by_arrival = Window.partitionBy(*CONTRACT).orderBy(*arrival)
+        before = F.max("quote").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.withColumns({"before": before, "until": F.lead("step").over(by_arrival)})
+        rows = rows.withColumn("previous", F.max(second).over(by_arrival))
     return (
-        quotes.select(*CONTRACT, "step", F.struct(*QUOTE_ORDER, *values).alias("quote"))
-        .withColumns({"before": before, "until": F.lead("step").over(by_arrival)})
-        .withColumns({"latest": F.greatest("quote", "before"), "previous": F.max(second).over(by_arrival)})
-        .where("until IS DISTINCT FROM step")
+        rows.where("until IS DISTINCT FROM step")
+        .withColumn("latest", F.greatest("quote", "before"))
         .selectExpr(*CONTRACT, "step", "until", "latest.*", *(f"previous.{name} AS prev_{name}" for name in COMPARED))
     )
 

@@ -168,7 +168,7 @@ def test_the_snapshot_stream_equals_a_run_after_every_snapshot(spark, request, d
     assert tuples(stream_snapshot_signals(spark, data_dir), *LEG_KEY, "emitted_by") == expected
 
 
-def test_signals_by_arrival_hold_for_thoroughly_shuffled_snapshots(spark):
+def test_signals_by_arrival_hold_for_thoroughly_shuffled_snapshots(spark, either_plan):
     random = Random(3)
 
     def legs():
