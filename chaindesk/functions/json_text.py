@@ -3,7 +3,8 @@
 Documents are parsed with string leaves and each leaf is typed on its own, so one bad value costs one field.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 _INTEGER = r"-?(?:0|[1-9]\d*)"
 _NUMBER = _INTEGER + r"(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?"
-_LONG_FRACTION = r'(":)(?<=[a-z]":)\s*+(?=-?[\d.]{17})(' + _INTEGER + r"\.\d+(?:[eE][+-]?\d+)?)"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A number of this many characters can have more digits than a double holds.
+_LONG_NUMBER = 17
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
@@ -43,9 +46,32 @@ def _parse_whole(text: ColumnOrName, schema: str, end_marker: str, checksum_of:
     return only_if(parsed, lambda values: (F.size(values) == 2) & (checksum_of(F.get(values, 1)) == checksum))[0]
 
 
+def _quote_numbers(text: ColumnOrName, min_length: int, prefix: str = "") -> Column:
+    """Turn the numbers of a JSON text into strings, as ``from_json`` would pass them through a double and respell them.
+
+    Each match goes on from the last and skips strings whole, so digits inside a string are left alone. A number in the
+    place of a name is left too, so no invalid text becomes valid.
+    """
+    skipped = rf'[^"\d-]++|{_STRING}|(?![-+.\deE]{{{min_length}}})[-+.\deE]++'
+    number = rf"{_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?(?![-+.\deE]|\s*:)"
+    return F.regexp_replace(text, rf"\G((?:{skipped})*+)({number})", f'$1"{prefix}$2"')
+
+
 def keep_all_digits(text: ColumnOrName) -> Column:
-    """Put quotes around fractions of more than 15 digits, which ``from_json`` would otherwise pass through a double."""
-    return F.regexp_replace(text, _LONG_FRACTION, '$1"$2"')
+    """A JSON text from which every number can be read as a string without losing a digit."""
+    return _quote_numbers(text, _LONG_NUMBER)
+
+
+def parse_verbatim(text: ColumnOrName, names: Collection[str]) -> Column:
+    """``parse_objects`` with string fields. Any other value gives its JSON text, with numbers spelled as they were."""
+    tag = uuid.uuid4().hex
+
+    def restored(element: Column) -> Column:
+        untagged = (F.regexp_replace(element[name], f'^{tag}|"{tag}([^"]*)"', "$1").alias(name) for name in names)
+        return F.struct(*untagged)
+
+    tagged = parse_objects(_quote_numbers(text, 1, tag), ", ".join(f"{name}: string" for name in names))
+    return F.transform(tagged, restored)
 
 
 def number_sql(path: str, kind: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import trade_date
 from chaindesk.functions.columns import http_ok, present
-from chaindesk.functions.json_text import keep_all_digits, number_sql, parse_objects, string_value
+from chaindesk.functions.json_text import keep_all_digits, number_sql, parse_objects, parse_verbatim, string_value
 from chaindesk.operators.ordered import collapse_runs, highest, lowest, running
 from chaindesk.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def _reported_positions(fields: str) -> Column:
 
 def parse_positions(lists: DataFrame) -> DataFrame:
     """One row per element of every successful and readable list."""
-    positions = parse_objects("payload", ", ".join(f"{field}: string" for field in POSITION_FIELDS.values()))
+    positions = parse_verbatim("payload", POSITION_FIELDS.values())
     fields = (f"position.{field} AS {name}" for name, field in POSITION_FIELDS.items())
     return (
         lists.where(http_ok())

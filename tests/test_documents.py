@@ -6,8 +6,11 @@ from random import Random
 
 from chaindesk.functions.json_text import parse_objects
 from chaindesk.operators.documents import explode_strikes, flatten_chain, rejected_snapshots
+from chaindesk.operators.positions import parse_positions
 from tests.support.rows import document, frame, leg, snapshot, tuples
 
+MANY_DIGITS = "1234567890.12345678"
+
 
 def snapshots(spark, payloads):
     return frame(spark, "chain_snapshots", [snapshot(0, payload) for payload in payloads])
@@ -32,6 +35,26 @@ def test_prices_are_read_exactly_and_rounded_away_from_zero(spark):
     assert read_field(spark, "last_price", cases) == [Decimal(value) for value in cases.values()]
 
 
+def test_white_space_around_a_colon_costs_no_digit(spark):
+    exact = document({"1": {"ce": leg("?", note=f'a "quoted": {MANY_DIGITS}')}}).replace('"?"', MANY_DIGITS)
+    payloads = [exact.replace('price": ', f'price"{colon}') for colon in (":", " : ", "\n:\t")]
+    assert tuples(flatten_chain(snapshots(spark, payloads)), "last_price") == [(Decimal(MANY_DIGITS),)] * 3
+
+
+def test_a_very_large_document_is_read_to_its_end(spark):
+    strikes = {str(strike): {"ce": leg(note='\\"' * 50)} for strike in range(5000)}
+    payload = document(strikes | {"5000": {"ce": leg("?")}}).replace('"?"', MANY_DIGITS)
+    assert tuples(flatten_chain(snapshots(spark, [payload])), "last_price")[4999:] == [(50,), (Decimal(MANY_DIGITS),)]
+
+
+def test_position_values_that_are_no_strings_keep_their_json_text(spark):
+    literals = ["12345678.5", "1.50", "1e3", "-0", "1" * 30, "true", "[1.50,2E+2]", '{"securityId":1.0,"a":"7.10"}']
+    cases = {literal: literal for literal in literals} | {'" 1.50"': " 1.50", r'"a\": 1.50"': 'a": 1.50', "null": None}
+    payloads = [*(f'[{{"securityId" : {literal}}}]' for literal in cases), "[{1.5: 2}]", '[{"securityId": 01.5}]']
+    lists = frame(spark, "position_lists", [{"http_status": 200, "payload": payload} for payload in payloads])
+    assert tuples(parse_positions(lists), "observation_id", "security_id") == list(enumerate(cases.values(), 1))
+
+
 def test_a_bad_price_costs_only_its_field(spark):
     literals = ["null", "true", "[]", '{"value":1}', '""', '"NaN"', '"1,234"', '"5d"', "12345678901", "1e400"]
     assert read_field(spark, "last_price", literals) == [None] * len(literals)
