@@ -25,9 +25,13 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
+def moment_sql(at: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{at.isoformat(sep=' ')}'"
+
+
 def moment(at: datetime) -> Column:
     """A zone-less literal. ``lit`` would read the value in the machine's time zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{at.isoformat(sep=' ')}'")
+    return F.expr(moment_sql(at))
 
 
 def whole_seconds(at: ColumnOrName) -> Column:

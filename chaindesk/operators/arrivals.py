@@ -14,8 +14,8 @@ from chaindesk.functions import rules
 from chaindesk.functions.clock import INSTANT, interval
 from chaindesk.operators.documents import with_leg_ids, without_leg_ids
 from chaindesk.operators.ordered import SLICE, highest, lowest, range_sliced, running
-from chaindesk.operators.quotes import COMPARED, latest_quotes
-from chaindesk.operators.sizing import is_crowded
+from chaindesk.operators.quotes import COMPARED, still_needed
+from chaindesk.operators.sizing import by_crowding, crowded_keys, shuffle_partitions
 from chaindesk.operators.strategies import RIVALS, as_signals
 from chaindesk.schemas import CHAIN, CONTRACT, LEG_KEY, LIVE_LEGS, QUOTE_ORDER
 from chaindesk.settings import Momentum
@@ -41,9 +41,7 @@ def signals_by_arrival(history: DataFrame, arrivals: DataFrame, strategy: Moment
 
 def live_legs(history: DataFrame, arrivals: DataFrame, signals: DataFrame, strategy: Momentum) -> DataFrame:
     """All that later snapshots need to know: each contract's last two recent quotes, and if they were signalled."""
-    last_two = latest_quotes(with_leg_ids(_unsignalled(arrivals).unionByName(history)))
-    age = F.max("created_at").over(Window.partitionBy(*CHAIN)) - F.col("created_at")
-    kept = last_two.withColumn("age", age).where(F.col("age") <= interval(strategy.lookback))
+    kept = still_needed(with_leg_ids(_unsignalled(arrivals).unionByName(history)), strategy.lookback)
     flagged = kept.join(signals.select(*LEG_KEY, "emitted_by"), list(LEG_KEY), "left")
     return flagged.withColumn("signalled", F.expr("signalled OR emitted_by IS NOT NULL")).selectExpr(*LIVE_LEGS)
 
@@ -62,19 +60,22 @@ def _comparisons(quotes: DataFrame) -> DataFrame:
     rows = quotes.select(*CONTRACT, *arrival, F.struct(*QUOTE_ORDER, *values).alias("quote"))
     second = F.when(F.col("before").isNotNull(), F.least("quote", "before"))
 
-    if is_crowded(rows, CONTRACT):
-        scan = partial(running, keys=CONTRACT, order=arrival, slices=SLICE)
-        rows = range_sliced(rows, [*CONTRACT, *arrival])
-        rows = scan(rows, folds={"until": lowest("step")}, exclusive=True, backward=True)
-        rows = materialize(scan(rows, folds={"before": highest("quote")}, exclusive=True))
-        rows = scan(rows, folds={"previous": highest(second)})
-    else:
+    def in_one_window(calm: DataFrame) -> DataFrame:
         by_arrival = Window.partitionBy(*CONTRACT).orderBy(*arrival)
         before = F.max("quote").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
-        rows = rows.withColumns({"before": before, "until": F.lead("step").over(by_arrival)})
-        rows = rows.withColumn("previous", F.max(second).over(by_arrival))
+        calm = calm.withColumns({"before": before, "until": F.lead("step").over(by_arrival)})
+        return calm.withColumn("previous", F.max(second).over(by_arrival))
+
+    def across_slices(crowd: DataFrame) -> DataFrame:
+        scan = partial(running, keys=CONTRACT, order=arrival, slices=SLICE)
+        crowd = range_sliced(crowd, [*CONTRACT, *arrival], shuffle_partitions(crowd))
+        crowd = scan(crowd, folds={"until": lowest("step")}, exclusive=True, backward=True)
+        crowd = materialize(scan(crowd, folds={"before": highest("quote")}, exclusive=True))
+        return scan(crowd, folds={"previous": highest(second)}).drop(SLICE)
+
     return (
-        rows.where("until IS DISTINCT FROM step")
+        by_crowding(rows, crowded_keys(rows, CONTRACT), in_one_window, across_slices)
+        .where("until IS DISTINCT FROM step")
         .withColumn("latest", F.greatest("quote", "before"))
         .selectExpr(*CONTRACT, "step", "until", "latest.*", *(f"previous.{name} AS prev_{name}" for name in COMPARED))
     )
@@ -85,8 +86,9 @@ def _until_out_of_reach(candidates: DataFrame, quotes: DataFrame, strategy: Mome
     steps = quotes.groupBy(*CHAIN, F.col("created_at").alias("at")).agg(F.min("step").alias("tick_step"))
     asks = candidates.withColumn("at", F.col("prev_created_at") + interval(strategy.lookback + INSTANT))
     both = asks.unionByName(steps, allowMissingColumns=True)
+    # An ask has no step of its own, so on the way back it is passed after the steps of its time, and sees them.
     return (
-        running(both, CHAIN, ["at"], {"pushed_out_by": lowest("tick_step")}, backward=True)
+        running(both, CHAIN, ["at", "tick_step"], {"pushed_out_by": lowest("tick_step")}, backward=True)
         .withColumn("until", F.least("until", "pushed_out_by"))
         .where("tick_step IS NULL AND (until IS NULL OR step < until)")
         .selectExpr(*candidates.columns)

@@ -48,18 +48,25 @@ def asof_join(
     asks = left.withColumn("_at", as_column(left_at))
     both = asks.unionByName(offers, allowMissingColumns=True)
     match, at = F.col("_best.row"), F.col("_at")
-
     overlap = Overlap(after=within) if forward else Overlap(before=within)
-    if within is not None and (not may_crowd or overlap.suits(both, keys, at)):
-        sliced = asks.withColumn(SLICE, overlap.slice_of(at)).unionByName(
-            overlap.cut(offers, at).drop(HOME), allowMissingColumns=True
-        )
+
+    def in_overlapping_slices(calm: Column) -> DataFrame:
+        own_slices = asks.where(calm).withColumn(SLICE, overlap.slice_of(at))
+        sliced = own_slices.unionByName(overlap.cut(offers.where(calm), at).drop(HOME), allowMissingColumns=True)
         in_order = Window.partitionBy(SLICE, *keys).orderBy(at.desc() if forward else at)
-        matched = sliced.withColumn("_best", F.min("_offer").over(in_order))
-    else:
+        return sliced.withColumn("_best", F.min("_offer").over(in_order)).drop(SLICE)
+
+    def across_slices(rows: DataFrame) -> DataFrame:
         # In either direction, the right rows of a time are passed before its left rows.
-        turns = both.withColumn("_turn", F.isnull("_offer") != forward)
-        matched = running(turns, keys, ["_at", "_turn"], {"_best": lowest("_offer")}, backward=forward)
+        turns = rows.withColumn("_turn", F.isnull("_offer") != forward)
+        return running(turns, keys, ["_at", "_turn"], {"_best": lowest("_offer")}, backward=forward).drop("_turn")
+
+    if within is None:
+        matched = across_slices(both)
+    elif not may_crowd or (crowded := overlap.outgrown_by(both, keys, at)) is None:
+        matched = in_overlapping_slices(F.lit(True))
+    else:
+        matched = in_overlapping_slices(~crowded).unionByName(across_slices(both.where(crowded)))
 
     in_reach = at.isNotNull() if within is None else F.abs(match[right_at] - at) <= interval(within)
     return matched.where("_offer IS NULL").withColumn(into, F.when(in_reach, match)).selectExpr(*left.columns, into)

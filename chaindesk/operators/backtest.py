@@ -15,8 +15,8 @@ from chaindesk.functions.contracts import has_sound_book
 from chaindesk.operators.asof import asof_join
 from chaindesk.operators.ordered import highest, lowest, row_count, running, total
 from chaindesk.operators.quotes import complete
-from chaindesk.operators.sizing import is_crowded
-from chaindesk.operators.touches import Corridor, first_touches, forward_quotes, search_tiers
+from chaindesk.operators.sizing import by_crowding, crowded_keys
+from chaindesk.operators.touches import Corridor, Tier, first_touches, forward_quotes, search_tiers
 from chaindesk.schemas import CONTRACT, POINTS, PRICE, QUOTE_ORDER
 from chaindesk.settings import Barriers
 from chaindesk.sources.scratch import materialize
@@ -67,7 +67,9 @@ def label_signals(signals: DataFrame, quotes: DataFrame, barriers: Barriers = Ba
     return touched.select(*signals.columns, *_outcome(F.col("touch"), barriers))
 
 
-def label_under_presets(signals: DataFrame, quotes: DataFrame, presets: Mapping[str, Barriers]) -> DataFrame:
+def label_under_presets(
+    signals: DataFrame, quotes: DataFrame, presets: Mapping[str, Barriers], tiers: Sequence[Tier] = ()
+) -> DataFrame:
     """``label_signals`` for complete signals under several presets at once: one row per signal and ``preset``."""
     named = {f"touch_{place}": item for place, item in enumerate(presets.items())}
     corridors = {touch: _corridor(entry_price(barriers), barriers) for touch, (_, barriers) in named.items()}
@@ -75,7 +77,7 @@ def label_under_presets(signals: DataFrame, quotes: DataFrame, presets: Mapping[
         F.struct(F.lit(preset).alias("preset"), *_outcome(F.col(touch), barriers))
         for touch, (preset, barriers) in named.items()
     ]
-    touched = first_touches(signals, quotes, corridors, F.col("created_at"))
+    touched = first_touches(signals, quotes, corridors, F.col("created_at"), tiers=tiers)
     return touched.select(*signals.columns, F.inline(F.array(*outcomes)))
 
 
@@ -110,10 +112,16 @@ def label_over_grid(signals: DataFrame, quotes: DataFrame, stops: Sequence[int],
     )
 
 
-def backtest_paths(signals: DataFrame, quotes: DataFrame, presets: Mapping[str, Barriers]) -> DataFrame:
-    """Every quote from a signal's entry to its first exit, with its status. A signal without an exit has no path."""
+def backtest_paths(
+    signals: DataFrame, quotes: DataFrame, presets: Mapping[str, Barriers], also: Sequence[str] = ()
+) -> DataFrame:
+    """Every quote from a signal's entry to its first exit, with its status. A signal without an exit has no path.
+
+    ``also`` names the columns of the quotes to show besides their id, time and price.
+    """
+    tiers = search_tiers(signals, quotes)
     exits = (
-        label_under_presets(signals, quotes, presets)
+        label_under_presets(signals, quotes, presets, tiers)
         .where("exit_at IS NOT NULL")
         .selectExpr("preset", "signal_id", *CONTRACT, "entry", "created_at AS entered_at", "exit_at")
     )
@@ -121,17 +129,22 @@ def backtest_paths(signals: DataFrame, quotes: DataFrame, presets: Mapping[str,
         F.when(F.col("preset") == name, barrier_status(F.col("last_price"), F.col("entry"), barriers))
         for name, barriers in presets.items()
     ]
-    prices = quotes.select(*CONTRACT, *QUOTE_ORDER, "last_price")
-    paths = forward_quotes(exits, prices, "entered_at", "exit_at", search_tiers(signals, quotes)).select(
-        "preset", "signal_id", "quote_id", "created_at", "last_price", "entry", F.coalesce(*statuses).alias("status")
-    )
+    prices = quotes.select(*dict.fromkeys([*CONTRACT, *QUOTE_ORDER, "last_price", *also]))
+    paths = forward_quotes(exits, prices, "entered_at", "exit_at", tiers).withColumn("status", F.coalesce(*statuses))
     path = ("signal_id", "preset")
-    # A path is at most one contract's day, which one task can sort unless that day is crowded.
-    if is_crowded(quotes, [*CONTRACT, trade_date("created_at")]):
-        numbered = running(materialize(paths), path, QUOTE_ORDER, {"recency": row_count()}, backward=True)
+
+    def in_one_window(calm: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*path).orderBy(*map(F.desc, QUOTE_ORDER))
+        return calm.withColumn("recency", F.row_number().over(newest_first))
+
+    def across_slices(crowd: DataFrame) -> DataFrame:
+        numbered = running(materialize(crowd), path, QUOTE_ORDER, {"recency": row_count()}, backward=True)
         return numbered.withColumn("recency", F.col("recency").cast("int"))
-    newest_first = Window.partitionBy(*path).orderBy(*map(F.desc, QUOTE_ORDER))
-    return paths.withColumn("recency", F.row_number().over(newest_first))
+
+    # A path is at most one contract's day, which one task can sort unless that day is crowded.
+    crowded = crowded_keys(quotes, [*CONTRACT, F.col("created_at").cast("date")])
+    shown = ("preset", "signal_id", "quote_id", "created_at", "last_price", "entry", "status", "recency", *also)
+    return by_crowding(paths, crowded, in_one_window, across_slices).select(*dict.fromkeys(shown))
 
 
 def signal_excursions(signals: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -44,10 +44,12 @@ def pending_snapshots(snapshots: DataFrame, marks: DataFrame | None = None) -> D
     return pending if marks is None else pending.join(marks, "snapshot_id", "left_anti")
 
 
-def with_current_flags(snapshots: DataFrame, marks: DataFrame) -> DataFrame:
-    """The snapshots with ``is_processed`` set to 1 wherever a processed mark has been recorded."""
-    marked = snapshots.join(marks.selectExpr("snapshot_id", "is_processed AS _mark"), "snapshot_id", "left")
-    return marked.withColumn("is_processed", F.coalesce("_mark", "is_processed")).drop("_mark")
+def one_pending_a_minute(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Flag as processed all new snapshots but the first of each chain and minute of which no pending one is stored."""
+    taken = first_snapshot_per_minute(pending_snapshots(stored))
+    firsts = first_snapshot_per_minute(landed).join(taken, [*CHAIN, "minute_start"], "left_anti")
+    marked = landed.join(firsts.select("snapshot_id", "minute_start"), "snapshot_id", "left")
+    return marked.withColumn("is_processed", F.when(F.isnull("minute_start"), 1)).drop("minute_start")
 
 
 def sequence_backlog(snapshots: DataFrame) -> DataFrame:

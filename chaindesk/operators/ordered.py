@@ -6,8 +6,8 @@ rows into slices, let Spark's windows work on one slice at a time, and pass litt
 * a bounded look back or ahead copies the rows near a slice's edge into its neighbour;
 * an unbounded one starts each slice from a one-row summary of all slices before it.
 
-Slices are cut by the clock, which costs nothing. Where even one such slice is crowded, as by a flood of copies with
-one timestamp, they are cut by rank instead.
+Slices are cut by the clock, which costs nothing. A slice that is still crowded, as by a flood of copies with one
+timestamp, is cut further by rank. A slice only orders the rows of one key: it says nothing about those of another.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import INSTANT, SECOND, micros, period_no, whole_seconds
 from chaindesk.functions.columns import ColumnOrName, as_column, holds
-from chaindesk.operators.sizing import is_crowded
+from chaindesk.operators.sizing import by_crowding, crowded_keys, shuffle_partitions
 from chaindesk.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -68,12 +68,19 @@ def range_sliced(rows: DataFrame, order: Sequence[str], count: int | None = None
 
 
 def time_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``SLICE`` that cuts each key's rows along an order whose first column is a time."""
-    by_clock = rows.withColumn(SLICE, period_no(order[0], SLICE_LENGTH))
-    if not is_crowded(by_clock, [*keys, SLICE]):
-        return by_clock
+    """Add a ``SLICE`` that cuts each key's rows along an order whose first column is a time.
+
+    Only the rows of a key's crowded clock slices are cut further, by rank, and only those are stored.
+    """
     # Copies compress to almost nothing, so parts sized by bytes would gather them again.
-    return range_sliced(rows, [*keys, *order], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = shuffle_partitions(rows)
+    by_clock = F.coalesce(period_no(order[0], SLICE_LENGTH), F.lit(-1)) * parts
+    return by_crowding(
+        rows,
+        crowded_keys(rows, [*keys, by_clock]),
+        lambda calm: calm.withColumn(SLICE, by_clock),
+        lambda crowd: range_sliced(crowd, [*keys, *order], parts).withColumn(SLICE, by_clock + F.col(SLICE)),
+    )
 
 
 def part_no(rows: DataFrame, column: str, count: int) -> Column:
@@ -98,9 +105,9 @@ class Overlap:
     def slice_of(self, at: ColumnOrName) -> Column:
         return period_no(at, self.length)
 
-    def suits(self, rows: DataFrame, keys: Sequence[str], at: ColumnOrName) -> bool:
-        """Whether every key's slices are small enough for a task."""
-        return not is_crowded(rows, [*keys, self.slice_of(at)])
+    def outgrown_by(self, rows: DataFrame, keys: Sequence[str], at: ColumnOrName) -> Column | None:
+        """The ``crowded_keys`` that have a slice which is too large for a task."""
+        return crowded_keys(rows, keys, within=[self.slice_of(at)])
 
     def cut(self, rows: DataFrame, at: ColumnOrName) -> DataFrame:
         """Repeat each row for every ``SLICE`` that needs it. ``HOME`` marks the copy in the row's own slice."""

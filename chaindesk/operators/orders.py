@@ -7,6 +7,7 @@ future. Decisions do not feed back into those records, and nothing here talks to
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from chaindesk.operators.instruments import resolve_instruments
 from chaindesk.operators.journal import accepted_trades
 from chaindesk.operators.ordered import row_count, running
 from chaindesk.operators.positions import OPEN, UNREADABLE, has_open_position
+from chaindesk.operators.screens import created_after, label_matches
 from chaindesk.operators.sizing import splittable
 from chaindesk.schemas import ORDER_PRICE, ddl
 from chaindesk.settings import MarketHours, Ordering
+from chaindesk.sources.scratch import materialize
 from chaindesk.sources.tables import Period
 
 INCOMPLETE, PAST_CUTOFF, NO_SIGNAL = "INCOMPLETE", "PAST_CUTOFF", "NO_SIGNAL"
@@ -60,15 +63,34 @@ class Records:
     position_lists: DataFrame
 
     def needed_for(self, polled: Period, ordering: Ordering) -> "Records":
-        """The part that polls from a period can see. The filters reach the scans, so history is not read again."""
+        """Just the signals and trades that polls from a period can see. The filters reach the scans."""
         return replace(
             self,
             signals=self.signals.where(polled.widened(before=ordering.max_signal_age).contains("created_at")),
-            journal=self.journal.where(polled.widened(before=DAY).contains("recorded_at")),
-            position_lists=self.position_lists.where(F.col("observed_at") <= moment(polled.end)),
+            journal=self.journal.where(polled.from_start_of_day().contains("recorded_at")),
         )
 
 
+def lists_in_force(position_lists: DataFrame, polls: DataFrame, polled: Period) -> DataFrame:
+    """Narrow the position lists to times that hold the latest list of each poll, so that older ones are not read.
+
+    ``polled`` is the polls' own period. Besides the lists within it, an account needs only the one before its first
+    poll of a date. That is looked for among the times of the day before, and only for an account without a list there
+    among all earlier times. Neither search reads a payload.
+    """
+    times = position_lists.select("account_id", "observed_at")
+    days = polls.where(_is_complete_poll()).groupBy("account_id", trade_date("polled_at"))
+    latest_list = partial(asof_join, keys=["account_id"], left_at="polled_at", right_at="observed_at", into="seen")
+
+    recent = times.where(polled.widened(before=DAY).contains("observed_at"))
+    openings = materialize(latest_list(days.agg(F.min("polled_at").alias("polled_at")), recent, within=DAY))
+    needed, dormant = [polled, Period.of(openings, "seen.observed_at")], openings.where("seen IS NULL").drop("seen")
+    if not dormant.isEmpty():
+        earlier = times.where(F.col("observed_at") <= moment(polled.end)).join(dormant, "account_id", "left_semi")
+        needed.append(Period.of(latest_list(dormant, earlier), "seen.observed_at"))
+    return position_lists.where(Period.covering(*needed).contains("observed_at"))
+
+
 def _is_complete_poll() -> Column:
     return present("account_id", "underlying", "polled_at")
 
@@ -87,9 +109,15 @@ def pick_signal(
 ) -> DataFrame:
     """Add the ``pick``: the fresh in-band signal that is newest, then strongest, then first stored.
 
-    The pick is made whether or not its contract is listed. If its ``security_id`` is null, there is no second choice.
+    The pick is made whether or not its contract is listed and its label wanted. If either is not, its ``security_id``
+    is null, and there is no second choice.
     """
+    if ordering.signals_after is not None:
+        signals = signals.where(created_after(ordering.signals_after))
     tradable = resolve_instruments(signals.where(tradable_band(ordering.band)), instruments)
+    if ordering.label_pattern is not None:
+        wanted = label_matches(ordering.label_pattern)
+        tradable = tradable.withColumn("security_id", F.when(wanted, F.col("security_id")))
     described = ("strike", "side", "signal_type", "score", "last_price", "symbol", "security_id")
     offered = tradable.select("underlying", "created_at", "emitted_at", "signal_id", *described)
     ties = [F.isnull("score"), -F.col("score"), F.col("signal_id")]
@@ -197,7 +225,8 @@ def order_documents(decisions: DataFrame, ordering: Ordering = Ordering()) -> Da
         *(values[name].cast(kind).alias(field) for name, (field, kind) in ORDER_FIELDS.items()),
         *(F.lit(term).alias(field) for field, term in FIXED_ORDER_TERMS.items()),
     )
-    return decisions.where(F.col("decision") == ORDER).select("poll_id", F.to_json(document).alias("payload"))
+    orders = decisions.where(F.col("decision") == ORDER)
+    return orders.select("poll_id", "polled_at", F.to_json(document).alias("payload"))
 
 
 def parse_order_documents(documents: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from chaindesk.functions.clock import interval
 from chaindesk.functions.columns import ColumnOrName, as_column
 from chaindesk.functions.contracts import is_complete, lower_case_side
 from chaindesk.operators.ordered import HOME, SLICE, Overlap, highest, lowest, running, time_sliced
-from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER
+from chaindesk.operators.sizing import by_crowding
+from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER, TIME
 from chaindesk.settings import LOOKBACK
 from chaindesk.sources.scratch import materialize
+from chaindesk.sources.tables import Period
 
 # The columns of a quote that its successor is given as ``prev_<name>``.
 COMPARED = (*QUOTE_ORDER, *PCT_COLUMNS)
@@ -43,8 +46,11 @@ def recent_quotes(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFram
     The window is anchored on the data and not on the clock, so a chain that has gone quiet keeps its last minutes.
     """
     # Once the anchors are stored Spark knows their size, and broadcasts them if they are few.
-    anchored = quotes.join(materialize(latest_tick(quotes)), list(CHAIN))
-    return anchored.where(F.col("tick_at") - F.col("created_at") <= interval(lookback))
+    anchors = materialize(latest_tick(quotes))
+    if newest := Period.of(anchors, "tick_at"):
+        # This drops no quote that the join would keep, but unlike the join it reaches the scan.
+        quotes = quotes.where(newest.widened(before=lookback).contains("created_at"))
+    return quotes.join(anchors, list(CHAIN)).where(F.col("tick_at") - F.col("created_at") <= interval(lookback))
 
 
 def latest_quotes(
@@ -55,6 +61,12 @@ def latest_quotes(
     return quotes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= n).drop("_age")
 
 
+def still_needed(quotes: DataFrame, lookback: timedelta) -> DataFrame:
+    """All that later ticks need to know: each contract's last two quotes within the lookback of its chain's newest."""
+    age = F.max("created_at").over(Window.partitionBy(*CHAIN)) - F.col("created_at")
+    return latest_quotes(quotes).withColumn("_age", age).where(F.col("_age") <= interval(lookback)).drop("_age")
+
+
 def tick_quotes(quotes: DataFrame, *measures: str) -> DataFrame:
     """One row per contract and ``tick_at``. Of the copies that a repeated load left, the highest id counts."""
     latest_values = (F.expr(f"max_by({name}, quote_id) AS {name}") for name in measures)
@@ -76,33 +88,36 @@ def forget_old_previous(quotes: DataFrame, as_of: ColumnOrName, lookback: timede
 def with_neighbours(quotes: DataFrame, overlap: Overlap) -> DataFrame:
     """Add the ``prev_*`` values of the contract's quote before each, and as ``replaced_at`` the time of the one after.
 
-    Neighbours further away than the overlap may be missing. Both sides of a strike and ``SLICE`` end up in one
-    partition, so they can be compared without another shuffle.
+    Neighbours further away than the overlap may be missing.
     """
-    strike = (*CHAIN, "strike")
-    if overlap.suits(quotes, strike, "created_at"):
+
+    def in_overlapping_slices(rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(SLICE, *CONTRACT).orderBy(*QUOTE_ORDER)
         neighbours = {**previous_values(in_order), "replaced_at": F.lead("created_at").over(in_order)}
-        sliced = overlap.cut(quotes, "created_at").repartition(SLICE, *strike)
-        return sliced.withColumns(neighbours).where(HOME).drop(HOME)
+        return overlap.cut(rows, "created_at").withColumns(neighbours).where(HOME).drop(HOME, SLICE)
+
+    def across_slices(rows: DataFrame) -> DataFrame:
+        scan = partial(running, keys=CONTRACT, order=QUOTE_ORDER, slices=SLICE, exclusive=True)
+        rows = scan(time_sliced(rows, CONTRACT, QUOTE_ORDER), folds={"prev": highest(F.struct(*COMPARED))})
+        if overlap.after:
+            rows = scan(rows, folds={"replaced_at": lowest("created_at")}, backward=True)
+        else:
+            rows = rows.withColumn("replaced_at", F.lit(None).cast(TIME))
+        return rows.selectExpr(f"* EXCEPT (prev, {SLICE})", *(f"prev.{name} AS prev_{name}" for name in COMPARED))
 
-    rows = time_sliced(quotes, CONTRACT, QUOTE_ORDER)
-    rows = running(rows, CONTRACT, QUOTE_ORDER, {"prev": highest(F.struct(*COMPARED))}, slices=SLICE, exclusive=True)
-    if overlap.after:
-        following = {"replaced_at": lowest("created_at")}
-        rows = running(rows, CONTRACT, QUOTE_ORDER, following, slices=SLICE, exclusive=True, backward=True)
-    return rows.selectExpr("* EXCEPT (prev)", *(f"prev.{name} AS prev_{name}" for name in COMPARED))
+    crowded = overlap.outgrown_by(quotes, CONTRACT, "created_at")
+    return by_crowding(quotes, crowded, in_overlapping_slices, across_slices)
 
 
 def with_previous(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Give every quote the ``prev_*`` values of its contract's quote just before it, if that is within the lookback."""
-    paired = with_neighbours(quotes, Overlap(before=lookback)).drop(SLICE, "replaced_at")
+    paired = with_neighbours(quotes, Overlap(before=lookback)).drop("replaced_at")
     return forget_old_previous(paired, "created_at", lookback)
 
 
 def having_previous(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Those rows of ``with_previous`` that have a predecessor."""
-    paired = with_neighbours(quotes, Overlap(before=lookback)).drop(SLICE, "replaced_at")
+    paired = with_neighbours(quotes, Overlap(before=lookback)).drop("replaced_at")
     return paired.where(F.col("created_at") - F.col("prev_created_at") <= interval(lookback))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chaindesk.functions.clock import SECOND, period_no
 from chaindesk.functions.columns import holds
 from chaindesk.operators.ordered import lowest, running
+from chaindesk.operators.screens import require_full_window
 from chaindesk.operators.strategies import replay_signals
 from chaindesk.schemas import CHAIN, REPLAYED_SIGNALS
 from chaindesk.settings import Momentum, Strategy
@@ -31,21 +32,32 @@ def signal_corrections(
 ) -> DataFrame:
     """The signals that differ from a replay over all quotes, as structs ``old`` and ``new``; an absent one is null.
 
-    ``disturbed`` has the chain and ``created_at`` of the late quotes. A signal depends only on quotes within one
-    lookback of its own, so only the stretches around those times are replayed.
+    ``disturbed`` has the chain and ``created_at`` of the late quotes. Only the signals around those are compared.
     """
-    cell = (strategy.lookback // SECOND + 1) * SECOND
-    fresh = replay_signals(_near(quotes, disturbed, cell, reach=2), strategy)
+    before = _near(stored, disturbed, strategy.lookback, reach=1)
     old, new = (
-        _near(signals, disturbed, cell, reach=1).select("quote_id", F.struct(*REPLAYED_SIGNALS).alias(name))
-        for name, signals in (("old", stored), ("new", fresh))
+        signals.select("quote_id", F.struct(*REPLAYED_SIGNALS).alias(name))
+        for name, signals in (("old", before), ("new", replay_around(quotes, disturbed, strategy)))
     )
     return old.join(new, "quote_id", "full").where("old IS DISTINCT FROM new")
 
 
-def _near(rows: DataFrame, disturbed: DataFrame, cell: timedelta, reach: int) -> DataFrame:
-    """The rows at most ``reach`` cells of time away from a disturbance of their chain."""
-    cell_no = period_no("created_at", cell)
+def replay_around(
+    quotes: DataFrame, disturbed: DataFrame, strategy: Strategy, full_window_rows: int | None = None
+) -> DataFrame:
+    """Those signals of a whole replay that new quotes, at the chains and ``created_at`` in ``disturbed``, can affect.
+
+    A signal depends only on quotes within one lookback of its own, so no other chain or time is replayed.
+    """
+    nearby, gate = _near(quotes, disturbed, strategy.lookback, reach=2), None
+    if full_window_rows is not None:
+        gate = require_full_window(nearby, full_window_rows, strategy.lookback).where("passes")
+    return _near(replay_signals(nearby, strategy, only_at=gate), disturbed, strategy.lookback, reach=1)
+
+
+def _near(rows: DataFrame, disturbed: DataFrame, lookback: timedelta, reach: int) -> DataFrame:
+    """The rows at most ``reach`` cells of time, each just over a lookback long, from a disturbance of their chain."""
+    cell_no = period_no("created_at", (lookback // SECOND + 1) * SECOND)
     cells = disturbed.select(*CHAIN, F.explode(F.sequence(cell_no - reach, cell_no + reach)).alias("_cell")).distinct()
     return rows.withColumn("_cell", cell_no).join(cells, [*CHAIN, "_cell"], "left_semi").drop("_cell")
 

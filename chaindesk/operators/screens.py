@@ -33,12 +33,20 @@ def screen_signals(
     """Flag the signals that are tradable, past the opening rush and of the wanted label. ``kept`` means all three."""
     screens = {
         "in_band": tradable_band(band),
-        "after_opening": time_of_day("created_at") > clock_time(after),
-        "label_matches": F.col("signal_type").ilike(label_pattern),
+        "after_opening": created_after(after),
+        "label_matches": label_matches(label_pattern),
     }
     return _flag(signals, screens)
 
 
+def created_after(opening_rush: time) -> Column:
+    return time_of_day("created_at") > clock_time(opening_rush)
+
+
+def label_matches(pattern: str) -> Column:
+    return F.col("signal_type").ilike(pattern)
+
+
 def _flag(rows: DataFrame, screens: dict[str, Column]) -> DataFrame:
     flagged = rows.withColumns({name: holds(condition) for name, condition in screens.items()})
     return flagged.withColumn("kept", all_of(map(F.col, screens)))

@@ -1,11 +1,18 @@
 """Fitting a plan to the size and skew of its input. Nothing here changes a result."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaindesk.functions.columns import ColumnOrName
+from chaindesk.sources.folders import Folder
+
+Plan = Callable[[DataFrame], DataFrame]
 
 # The most rows of one group that a single task is asked to sort.
 MAX_GROUP_ROWS = "spark.chaindesk.maxGroupRows"
@@ -13,16 +20,49 @@ MAX_GROUP_ROWS = "spark.chaindesk.maxGroupRows"
 MAX_PAIRED_ROWS = "spark.chaindesk.maxPairedRows"
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 5_000_000, MAX_PAIRED_ROWS: 500}
 
-# A low estimate of a stored row's size, which turns the bytes of an input into the most rows that it is likely to hold.
-_BYTES_PER_ROW = 16
 _SAMPLED_ROWS_AT_LIMIT = 50
 _SMALL_SPLIT_BYTES = 4 * 1024 * 1024
+# Up to this many Parquet files have their footers read, to learn whether they are too small to hold a crowd.
+_MAX_FOOTERS = 64
+# Beyond this many crowded keys, they are no longer told apart from the others.
+_MAX_CROWDED_KEYS = 10_000
+
+
+def _sources(rows: DataFrame) -> list[JavaObject]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(place) for place in range(leaves.size())]
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and tables from which the rows derive, as Spark knows it without running a job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
+    return sum(int(str(source.computeStats().sizeInBytes())) for source in _sources(rows))
+
+
+def input_rows(rows: DataFrame) -> float:
+    """The rows in the files and tables from which the rows derive, or infinity if only a job could tell.
+
+    Bytes are no guide to this, since copies compress to almost nothing.
+    """
+    total, files = 0, set()
+    for source in _sources(rows):
+        if (known := source.computeStats().rowCount()).isDefined():
+            total += int(str(known.get()))
+        elif source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet":
+            paths = source.relation().inputFiles()
+            if len(paths) > _MAX_FOOTERS:
+                return math.inf
+            files.update(paths)
+        elif (most := source.maxRows()).isDefined():
+            total += most.get()
+        else:
+            return math.inf
+    return total + sum(_rows_in_footer(Folder(rows.sparkSession, unquote(file))) for file in files)
+
+
+def _rows_in_footer(file: Folder) -> int:
+    readers = getattr(file.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(file.spark._jsc.hadoopConfiguration(), file.resolve()[1])) as reader:
+        return reader.getRecordCount()
 
 
 def row_limit(rows: DataFrame, setting: str) -> int:
@@ -30,14 +70,40 @@ def row_limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
-def is_crowded(rows: DataFrame, group: Sequence[ColumnOrName], setting: str = MAX_GROUP_ROWS) -> bool:
-    """Whether a sample shows a group with more rows than the setting allows. Inputs too small for one are not read."""
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[ColumnOrName], within: Sequence[ColumnOrName] = (), setting: str = MAX_GROUP_ROWS
+) -> Column | None:
+    """A test for the keys of which a sample shows more rows than the setting allows, or ``None`` if there are none.
+
+    With ``within``, only rows that also share those values count together. The test may hold for further keys, but
+    always for all rows of a key or for none. An input that is too small to hold a crowd is not read.
+    """
     limit = row_limit(rows, setting)
-    if input_bytes(rows) < limit * _BYTES_PER_ROW:
-        return False
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(F.xxhash64(*group).alias("group")).sample(fraction, seed=0).groupBy("group").count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+    if input_rows(rows) <= limit:
+        return None
+    key, fraction = F.xxhash64(F.lit(0), *keys), min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    sample = rows.select(key.alias("key"), F.xxhash64(F.lit(0), *within).alias("part")).sample(fraction, seed=0)
+    crowds = sample.groupBy("key", "part").count().where(F.col("count") > limit * fraction)
+    found = crowds.select("key").orderBy("key").head(_MAX_CROWDED_KEYS + 1)
+    if not found:
+        return None
+    return F.lit(True) if len(found) > _MAX_CROWDED_KEYS else key.isin(sorted({row.key for row in found}))
+
+
+def is_crowded(rows: DataFrame, group: Sequence[ColumnOrName], setting: str = MAX_GROUP_ROWS) -> bool:
+    """Whether any group is among the ``crowded_keys``."""
+    return crowded_keys(rows, group, setting=setting) is not None
+
+
+def by_crowding(rows: DataFrame, crowded: Column | None, calm_plan: Plan, crowd_plan: Plan) -> DataFrame:
+    """Apply one plan to the rows of the ``crowded_keys``, and a cheaper one with the same result to all others."""
+    if crowded is None:
+        return calm_plan(rows)
+    return calm_plan(rows.where(~crowded)).unionByName(crowd_plan(rows.where(crowded)))
 
 
 def spread(rows: DataFrame) -> DataFrame:

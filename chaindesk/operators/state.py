@@ -15,13 +15,18 @@ from chaindesk.functions.clock import INSTANT, SECOND, micros, period_no
 from chaindesk.functions.contracts import is_call, is_put
 from chaindesk.operators.ordered import HOME, SLICE, Overlap
 from chaindesk.operators.quotes import forget_old_previous, latest_quotes, previous_values, recent_quotes
+from chaindesk.operators.sizing import by_crowding, is_crowded
 from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER, TICK
 from chaindesk.settings import LOOKBACK
+from chaindesk.sources.scratch import materialize
 
 TICK_NO = "_tick_no"
 # Grouping a state by these columns is grouping it by chain and tick, and reuses the shuffle that built it.
 STATE_TICK = (SLICE, *CHAIN, TICK_NO)
 
+# A crowded group is cut by the first of these that leaves no slice crowded, or else by the last.
+_SLICES_PER_LIFETIME = (2, 20)
+
 SeriesStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
@@ -70,17 +75,22 @@ def _with_history(
 ) -> DataFrame:
     """Slices of each group, together with the earlier rows that can still be live in them.
 
-    Crowded groups get slices shorter than the lifetime. Only the last two rows of a series can matter at any tick, so
-    each slice then hands on just those, and of a series' rows with one time just those stay.
+    Crowded groups get slices that are a fraction of the lifetime. Only the last two rows of a series can matter at any
+    tick, so each slice then hands on just those, and of a series' rows with one time just those stay.
     """
     at, overlap = order[0], Overlap(before=lifetime)
-    if overlap.suits(rows, group, at):
-        return overlap.cut(rows, at)
-    half_lifetime = max(1, math.ceil(lifetime / 2 / SECOND)) * SECOND
-    sliced = rows.withColumn(SLICE, period_no(at, half_lifetime))
-    own = latest_quotes(sliced, 2, (*group, *series, at), order).withColumn(HOME, F.lit(True))
-    handed_on = latest_quotes(sliced, 2, (*group, *series, SLICE), order).withColumn(HOME, F.lit(False))
-    return own.unionByName(handed_on.withColumn(SLICE, F.expr(f"explode(array({SLICE} + 1, {SLICE} + 2))")))
+
+    def in_short_slices(crowd: DataFrame) -> DataFrame:
+        own = materialize(latest_quotes(crowd, 2, (*group, *series, at), order))
+        for count in _SLICES_PER_LIFETIME:
+            sliced = own.withColumn(SLICE, period_no(at, max(1, math.ceil(lifetime / count / SECOND)) * SECOND))
+            if not is_crowded(sliced, [*group, SLICE]):
+                break
+        handed_on = latest_quotes(sliced, 2, (*group, *series, SLICE), order).withColumn(HOME, F.lit(False))
+        later_slices = F.expr(f"explode(sequence({SLICE} + 1, {SLICE} + {count}))")
+        return sliced.withColumn(HOME, F.lit(True)).unionByName(handed_on.withColumn(SLICE, later_slices))
+
+    return by_crowding(rows, overlap.outgrown_by(rows, group, at), lambda calm: overlap.cut(calm, at), in_short_slices)
 
 
 def live_quotes(quotes: DataFrame, lookback: timedelta, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:

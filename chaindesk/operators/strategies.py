@@ -6,20 +6,21 @@ A replay gives the signals that running a strategy after every tick would have g
 
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaindesk.functions import rules
 from chaindesk.functions.changes import PCT_COLUMNS, pct_change
-from chaindesk.functions.clock import INSTANT, interval, moment
+from chaindesk.functions.clock import INSTANT, interval
 from chaindesk.functions.contracts import strike_offset
 from chaindesk.operators.asof import asof_join
-from chaindesk.operators.ordered import SLICE, Overlap
+from chaindesk.operators.ordered import Overlap
 from chaindesk.operators.quotes import COMPARED, ticks, with_neighbours
+from chaindesk.operators.sizing import splittable
 from chaindesk.operators.state import live_quotes, newest_state, with_levels
-from chaindesk.schemas import CHAIN, CONTRACT, LIVE_QUOTES, REPLAYED_SIGNALS, SIGNAL_MEASURES, STRIKE
+from chaindesk.schemas import CHAIN, CONTRACT, LIVE_QUOTES, REPLAYED_SIGNALS, SIGNAL_MEASURES, STRIKE, TICK
 from chaindesk.settings import Breakout, Momentum, Strategy
 
 # The call and the put of one strike and quote time compete with each other.
@@ -46,17 +47,25 @@ def breakout_signals(
     return as_signals(exclude_signalled(qualifying, existing).withColumnRenamed("tick_at", "emitted_at"), strategy)
 
 
-def replay_signals(quotes: DataFrame, strategy: Strategy = Momentum(), after: datetime | None = None) -> DataFrame:
+def replay_signals(
+    quotes: DataFrame, strategy: Strategy = Momentum(), after: DataFrame | None = None, only_at: DataFrame | None = None
+) -> DataFrame:
     """Every signal that the strategy would have emitted, with the first tick that allowed it as ``emitted_at``.
 
-    With ``after``, only later ticks emit, and the quotes up to then serve as their history.
+    Args:
+        after: a ``tick_at`` for some chains. Only their later ticks emit, and their quotes up to then are history.
+        only_at: the chain and ``tick_at`` of the ticks at which the strategy runs, if it does not run at all of them.
     """
     if isinstance(strategy, Breakout):
-        return as_signals(_breakout_emissions(quotes, strategy, after), strategy)
-    emitted = momentum_emissions(quotes, [strategy])
-    if after:
-        emitted = emitted.where(F.col("emitted_at") > moment(after))
-    return as_signals(emitted, strategy, "contested")
+        return as_signals(_breakout_emissions(quotes, strategy, after, only_at), strategy)
+    return as_signals(_later_than(momentum_emissions(quotes, [strategy], only_at), after), strategy, "contested")
+
+
+def _later_than(emissions: DataFrame, clocks: DataFrame | None) -> DataFrame:
+    if clocks is None:
+        return emissions
+    timed = emissions.join(splittable(clocks), list(CHAIN), "left")
+    return timed.where("tick_at IS NULL OR emitted_at > tick_at").drop("tick_at")
 
 
 def exclude_signalled(candidates: DataFrame, signals: DataFrame | None) -> DataFrame:
@@ -80,7 +89,7 @@ def _strength_rank(rivals: Sequence[str]) -> Column:
     return F.row_number().over(Window.partitionBy(*rivals).orderBy(rules.momentum_score().desc_nulls_last(), "side"))
 
 
-def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum]) -> DataFrame:
+def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum], only_at: DataFrame | None = None) -> DataFrame:
     """The quotes that fire under each of several settings, in one pass. ``variant`` is the setting's index.
 
     The rules compare a quote only with its predecessor, so a quote that qualifies does so from its own tick until it
@@ -89,6 +98,8 @@ def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum]) -> DataF
     """
     if len({(variant.lookback, variant.on_conflict) for variant in variants}) != 1:
         raise ValueError("variants that are replayed together must share their lookback and on_conflict")
+    if only_at is not None and variants[0].on_conflict != "drop":
+        raise ValueError("a replay that skips ticks supports only on_conflict='drop'")
     lookback = variants[0].lookback
 
     candidates = _with_lapse(quotes, lookback).where(rules.momentum_entry(_loosest(variants)))
@@ -98,7 +109,7 @@ def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum]) -> DataF
         matches = F.array(*(F.when(rules.momentum_entry(variant), number) for number, variant in enumerate(variants)))
         candidates = candidates.withColumn("variant", F.explode(F.array_compact(matches)))
 
-    rivals = (SLICE, *RIVALS, "variant")
+    rivals = (*RIVALS, "variant")
     pair, created_at = Window.partitionBy(*rivals), F.col("created_at")
     has_rival = F.count("*").over(pair) > 1
     if variants[0].on_conflict == "drop":
@@ -107,26 +118,27 @@ def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum]) -> DataF
         wins = _strength_rank(rivals) == 1
         free_at, contested = F.when(wins, created_at).otherwise(created_at + interval(INSTANT)), wins & has_rival
     freed = candidates.withColumns({"free_at": free_at, "contested": contested}).where("free_at < lapses_at")
-    return _at_first_tick(freed.drop(SLICE), quotes, lookback).where("emitted_at < lapses_at")
+    return _at_first_tick(freed, quotes, lookback, only_at).where("emitted_at < lapses_at")
 
 
-def _at_first_tick(candidates: DataFrame, quotes: DataFrame, lookback: timedelta) -> DataFrame:
-    """Add ``emitted_at``, the chain's first tick from each candidate's ``free_at`` on.
+def _at_first_tick(candidates: DataFrame, quotes: DataFrame, lookback: timedelta, only_at: DataFrame | None) -> DataFrame:
+    """Add ``emitted_at``, the chain's first tick from each candidate's ``free_at`` on at which the strategy runs.
 
-    Only the few candidates that had to wait need to meet their chain's ticks. The rest are salted away from them.
+    If it runs at all ticks, only the few candidates that had to wait need to meet them. The rest are salted away.
     """
-    waits = F.col("free_at") > F.col("created_at")
+    waits = F.col("free_at") > F.col("created_at") if only_at is None else F.lit(True)
     salted = candidates.withColumn("salt", F.when(waits, 0).otherwise(F.hash("strike", "created_at")))
     timed = asof_join(
         salted,
-        ticks(quotes).withColumn("salt", F.lit(0)),
+        (ticks(quotes) if only_at is None else only_at.select(*TICK)).withColumn("salt", F.lit(0)),
         (*CHAIN, "salt"),
         "free_at",
         "tick_at",
         into="tick",
         within=lookback,
         forward=True,
-        may_crowd=False,
+        # The quotes are much cheaper to sample than the candidates, and bound both sides.
+        may_crowd=Overlap(after=lookback).outgrown_by(quotes, CHAIN, "created_at") is not None,
     )
     return timed.withColumn("emitted_at", F.when(waits, F.col("tick.tick_at")).otherwise(F.col("created_at")))
 
@@ -143,7 +155,9 @@ def _with_lapse(quotes: DataFrame, lookback: timedelta) -> DataFrame:
     return neighboured.withColumn("lapses_at", lapses_at).where("created_at < lapses_at").drop("replaced_at")
 
 
-def _breakout_emissions(quotes: DataFrame, strategy: Breakout, after: datetime | None) -> DataFrame:
+def _breakout_emissions(
+    quotes: DataFrame, strategy: Breakout, after: DataFrame | None, only_at: DataFrame | None
+) -> DataFrame:
     """Levels move, so an unchanged quote can begin to qualify at any tick at which it is still the latest.
 
     Most quotes only help to set the levels. Just the few that moved enough take their other values along.
@@ -159,10 +173,11 @@ def _breakout_emissions(quotes: DataFrame, strategy: Breakout, after: datetime |
     # A generator keeps the optimizer from copying the struct's definition into every use of its fields.
     movers = live.where(still_compared).selectExpr("* EXCEPT (mover)", "inline(array(mover))")
     qualifying = movers.where(rules.breakout_entry(strategy))
-    if after:
-        qualifying = qualifying.where(F.col("tick_at") > moment(after))
-    attempt = F.row_number().over(Window.partitionBy("quote_id").orderBy("tick_at"))
-    return qualifying.withColumn("_attempt", attempt).where("_attempt = 1").withColumnRenamed("tick_at", "emitted_at")
+    if only_at is not None:
+        qualifying = qualifying.join(only_at, list(TICK), "left_semi")
+    attempts = _later_than(qualifying.withColumnRenamed("tick_at", "emitted_at"), after)
+    attempt = F.row_number().over(Window.partitionBy("quote_id").orderBy("emitted_at"))
+    return attempts.withColumn("_attempt", attempt).where("_attempt = 1")
 
 
 def as_signals(fired: DataFrame, strategy: Strategy, *extra: str) -> DataFrame:

@@ -79,19 +79,25 @@ def search_tiers(entries: DataFrame, quotes: DataFrame) -> list[Tier]:
 
 
 def first_touches(
-    entries: DataFrame, quotes: DataFrame, corridors: Mapping[str, Corridor], start: Column, price: str = "last_price"
+    entries: DataFrame,
+    quotes: DataFrame,
+    corridors: Mapping[str, Corridor],
+    start: Column,
+    price: str = "last_price",
+    tiers: Sequence[Tier] = (),
 ) -> DataFrame:
     """Add to each entry, under each corridor's name, the first quote of the entry's day that touches the corridor.
 
     Entries have a contract, a unique ``signal_id`` and a ``created_at`` that gives the day. Quotes count from ``start``
     on, in the order of time and id. A touch is a struct of ``created_at``, ``quote_id`` and ``price``, or null.
+    A caller that already has the ``search_tiers`` can pass them in.
     """
     prints = quotes.where(F.isnotnull(price)).selectExpr(*CONTRACT, *QUOTE_ORDER, f"{price} AS price")
     limits = [limit for name, corridor in corridors.items() for limit in corridor.limits(name)]
     searches = entries.select("signal_id", *CONTRACT, "created_at", start.alias("start"), *limits)
     found = (
         _search(tier.share_of(searches), tier.share_of(prints), corridors, tier.lengths)
-        for tier in search_tiers(entries, prints)
+        for tier in tiers or search_tiers(entries, prints)
     )
     return entries.join(reduce(DataFrame.unionByName, found), "signal_id", "left")
 

@@ -22,9 +22,14 @@ THRESHOLD_GRID = tuple(
 )
 
 
-def backtest_paths(spark: SparkSession, data_dir: str, presets: Mapping[str, Barriers] = PATH_PRESETS) -> DataFrame:
-    """List each stored signal's quotes from its entry to the first touch of its stop or target."""
-    return backtest.backtest_paths(testable_signals(spark, data_dir), complete_quotes(spark, data_dir), presets)
+def backtest_paths(
+    spark: SparkSession, data_dir: str, presets: Mapping[str, Barriers] = PATH_PRESETS, also: Sequence[str] = ()
+) -> DataFrame:
+    """List each stored signal's quotes from its entry to the first touch of its stop or target.
+
+    ``also`` names further columns of the quotes to show.
+    """
+    return backtest.backtest_paths(testable_signals(spark, data_dir), complete_quotes(spark, data_dir), presets, also)
 
 
 def label_signals(

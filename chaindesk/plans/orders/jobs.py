@@ -9,6 +9,7 @@ from chaindesk.plans.inputs import BROKER_TABLES, broker_records, order_records
 from chaindesk.plans.reports import DECISION_REPORT, FETCH_DECISION_REPORT
 from chaindesk.settings import DeskSettings, Ordering
 from chaindesk.sources.inputs import check_inputs, read_input
+from chaindesk.sources.tables import Period
 from chaindesk.sources.warehouse import Warehouse
 
 
@@ -20,11 +21,10 @@ def fetches_to_orders(
     A run that was stopped is finished by starting it again with the same ``out_dir``.
     """
     check_inputs(spark, data_dir, "chain_fetches", *BROKER_TABLES)
-    warehouse = Warehouse(spark, out_dir)
-    stages.run_desk(read_input(spark, data_dir, "chain_fetches"), broker_records(spark, data_dir), warehouse, settings)
-    decisions = warehouse.fetch_decisions.read()
-    warehouse.decision_log.publish(orders.decision_log(decisions))
-    return decisions.selectExpr(*FETCH_DECISION_REPORT)
+    warehouse, fetches = Warehouse(spark, out_dir), read_input(spark, data_dir, "chain_fetches")
+    if period := Period.of(fetches, "fetched_at"):
+        stages.run_desk(fetches, period, broker_records(spark, data_dir), warehouse, settings)
+    return warehouse.fetch_decisions.read().selectExpr(*FETCH_DECISION_REPORT)
 
 
 def actionable_signals(spark: SparkSession, data_dir: str, ordering: Ordering = Ordering()) -> DataFrame:
@@ -51,7 +51,7 @@ def order_requests(
     """Write the bracket-order document of every order to the outbox, and read the documents back."""
     outbox = Warehouse(spark, out_dir).outbox
     outbox.insert_new(orders.order_documents(_decide(spark, data_dir, settings), settings.ordering))
-    return orders.parse_order_documents(outbox.read())
+    return orders.parse_order_documents(outbox.read().drop("polled_at"))
 
 
 def decision_log(

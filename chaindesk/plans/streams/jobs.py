@@ -32,7 +32,7 @@ def stream_fetches_to_orders(
     """Run the whole desk live: store, signal and decide on each batch of feed replies as it arrives."""
     inbox, warehouse = _places(spark, out_dir)
     stream = Desk(inbox, warehouse, partial(broker_records, spark, data_dir), settings)
-    play(stream, read_input(spark, data_dir, "chain_fetches"), "fetched_at")
+    play(stream, read_input(spark, data_dir, "chain_fetches"), "fetch_id")
     return warehouse.fetch_decisions.read().selectExpr(*FETCH_DECISION_REPORT)
 
 

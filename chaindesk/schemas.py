@@ -148,6 +148,7 @@ FETCH_DECISIONS = {
     "strike": STRIKE,
     "side": "string",
 }
+ORDER_DOCUMENTS = {"poll_id": "bigint", "polled_at": TIME, "payload": "string"}
 
 JOURNAL_EVENT = {
     "kind": "string",

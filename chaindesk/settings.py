@@ -107,7 +107,11 @@ class Band:
 
 @dataclass(frozen=True)
 class Ordering:
-    """When a signal may be ordered, and the terms of the bracket order. Distances are price points."""
+    """When a signal may be ordered, and the terms of the bracket order. Distances are price points.
+
+    Two screens are off by default. With ``signals_after``, signals up to that time of day are passed over. With
+    ``label_pattern``, the picked signal is ordered only if its label is LIKE it, in any case.
+    """
 
     band: Band = Band()
     max_signal_age: timedelta = timedelta(seconds=60)
@@ -116,6 +120,8 @@ class Ordering:
     target_distance: Decimal | int = 100
     stop_distance: Decimal | int = 0
     trail_distance: Decimal | int = 0
+    signals_after: time | None = None
+    label_pattern: str | None = None
 
     def __post_init__(self) -> None:
         _require_non_negative(self)
@@ -123,8 +129,15 @@ class Ordering:
 
 @dataclass(frozen=True)
 class DeskSettings:
-    """Everything that a run from feed replies to order decisions needs."""
+    """Everything that a run from feed replies to order decisions needs.
+
+    Two screens are off by default. With ``one_snapshot_a_minute``, a chain's further snapshots of a calendar minute
+    are landed and count as polls, but give no quotes. With ``full_window_rows``, the strategy runs only at ticks whose
+    lookback window has exactly that many quotes at its lowest strike.
+    """
 
     hours: MarketHours = MarketHours()
     strategy: Strategy = Momentum()
     ordering: Ordering = Ordering()
+    one_snapshot_a_minute: bool = False
+    full_window_rows: int | None = None

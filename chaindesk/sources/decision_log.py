@@ -3,29 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaindesk.sources.folders import Folder
-from chaindesk.sources.tables import KeyedTable
+from chaindesk.sources.folders import Folder, unique_name
+
+_SCHEMA = "value string, trade_date date"
 
 
 class DecisionLog:
-    """One folder per trade date, in which each line starts with its account and its padded line number.
+    """One folder per trade date with numbered editions, of which the highest counts.
 
-    A file for every account and day would mean millions of tiny files. As it is, ``grep`` for the account followed
-    by ``sort`` gives its day in order.
+    A file for every account and day would mean millions of tiny files. Instead each line starts with its account and
+    its padded line number, so that ``grep`` for the account followed by ``sort`` gives its day in order.
     """
 
     def __init__(self, folder: Folder):
-        schema = {"value": "string", "trade_date": "date"}
-        self._files = KeyedTable(
-            folder, schema, list(schema), split_by=["trade_date"], sorted_by=["value"], file_format="text"
-        )
+        self.folder = folder
 
     def publish(self, lines: DataFrame) -> None:
+        """Make the lines the log of their dates. An edition appears whole or not at all Other dates are left alone."""
+        draft = self.folder / "_staging" / unique_name("log")
         text = F.format_string("%d\t%010d\t%s", "account_id", "line_no", "line")
-        self._files.replace(lines.select(text.alias("value"), "trade_date"))
+        by_date = lines.select(text.alias("value"), "trade_date").hint("rebalance", "trade_date")
+        by_date.sortWithinPartitions("trade_date", "value").write.partitionBy("trade_date").text(draft.path)
+        for name in _dates_in(draft):
+            day = self.folder / name
+            day.create()
+            number = 1 + max((int(edition.removeprefix("edition=")) for edition in day.children()), default=0)
+            (draft / name).move_to(day / f"edition={number:06d}")
 
     def read(self) -> DataFrame:
-        fields = self._files.read().select("trade_date", F.split("value", "\t", 3).alias("fields"))
-        return fields.selectExpr(
+        spark, days = self.folder.spark, (self.folder / name for name in _dates_in(self.folder))
+        newest = [(day / max(editions)).path for day in days if (editions := day.children())]
+        if newest:
+            stored = spark.read.load(newest, "text", _SCHEMA, basePath=self.folder.path)
+        else:
+            stored = spark.createDataFrame([], _SCHEMA)
+        return stored.select("trade_date", F.split("value", "\t", 3).alias("fields")).selectExpr(
             "bigint(fields[0]) AS account_id", "trade_date", "int(fields[1]) AS line_no", "fields[2] AS line"
         )
+
+
+def _dates_in(folder: Folder) -> list[str]:
+    return [name for name in folder.children() if name.startswith("trade_date=")]

@@ -6,48 +6,66 @@ Each table expects one writer at a time.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
+from heapq import nlargest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaindesk.functions.clock import moment, trade_date
+from chaindesk.functions.clock import moment_sql, trade_date
 from chaindesk.schemas import Schema, ddl
 from chaindesk.sources.folders import Folder, unique_name
+from chaindesk.sources.inputs import JSON_LINES_OPTIONS
 
 _UNDATED = "trade_date=__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
 class Period:
-    """A stretch of time with both ends included. It lets a job read only the part of a table that it needs."""
+    """Stretches of time with both ends included. They let a job read only the parts of a table that it needs."""
+
+    # Beyond this many stretches, those that lie closest together are joined.
+    MAX_STRETCHES = 32
 
-    start: datetime
-    end: datetime
+    def __init__(self, *stretches: tuple[datetime, datetime]):
+        starts, ends = (sorted(times) for times in zip(*stretches, strict=True))
+        gaps = [(end, start) for end, start in zip(ends, starts[1:], strict=False) if end < start]
+        widest = sorted(nlargest(self.MAX_STRETCHES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        edges = [starts[0], *(edge for gap in widest for edge in gap), ends[-1]]
+        self.start, self.end, self.stretches = edges[0], edges[-1], list(zip(edges[::2], edges[1::2], strict=True))
 
     @staticmethod
     def of(rows: DataFrame, column: str) -> "Period | None":
-        """The period that the rows cover, or ``None`` if none of them has a time."""
-        start, end = rows.agg(F.min(column), F.max(column)).first()
-        return Period(start, end) if start else None
+        """From the rows' first to their last time on each date, or ``None`` if none of them has a time.
+
+        One row that is a week late thus adds a moment to the period, and not the week.
+        """
+        days = rows.groupBy(trade_date(column)).agg(F.min(column), F.max(column)).collect()
+        stretches = [(start, end) for day, start, end in days if day]
+        return Period(*stretches) if stretches else None
 
     @staticmethod
     def covering(*periods: "Period | None") -> "Period | None":
-        given = [period for period in periods if period]
-        return Period(min(p.start for p in given), max(p.end for p in given)) if given else None
+        stretches = [stretch for period in periods if period for stretch in period.stretches]
+        return Period(*stretches) if stretches else None
 
     def to_end_of_day(self) -> "Period":
-        return Period(self.start, datetime.combine(self.end, time.max))
+        return Period(*((start, datetime.combine(end, time.max)) for start, end in self.stretches))
+
+    def from_start_of_day(self) -> "Period":
+        return Period(*((datetime.combine(start, time.min), end) for start, end in self.stretches))
 
     def widened(self, before: timedelta = timedelta(0), after: timedelta = timedelta(0)) -> "Period":
-        before, after = min(before, self.start - datetime.min), min(after, datetime.max - self.end)
-        return Period(self.start - before, self.end + after)
+        starts = (start - min(before, start - datetime.min) for start, _ in self.stretches)
+        ends = (end + min(after, datetime.max - end) for _, end in self.stretches)
+        return Period(*zip(starts, ends, strict=True))
 
     def contains(self, column: str) -> Column:
-        return F.col(column).between(moment(self.start), moment(self.end))
+        tests = (f"{column} >= {moment_sql(start)} AND {column} <= {moment_sql(end)}" for start, end in self.stretches)
+        return F.expr(" OR ".join(tests))
 
     def has_partition(self, name: str) -> bool:
         """Whether a partition folder is for one of the period's dates, or for rows without a date."""
-        return f"trade_date={self.start.date()}" <= name <= f"trade_date={self.end.date()}" or name == _UNDATED
+        day = name.removeprefix("trade_date=")
+        return name == _UNDATED or any(str(start.date()) <= day <= str(end.date()) for start, end in self.stretches)
 
 
 @dataclass(frozen=True)
@@ -60,6 +78,10 @@ class _Table:
     sorted_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    @property
+    def _options(self) -> dict[str, str]:
+        return JSON_LINES_OPTIONS if self.file_format == "json" else {}
+
     def _empty(self) -> DataFrame:
         columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
         return self.folder.spark.sql(f"SELECT {columns} WHERE false")
@@ -71,7 +93,7 @@ class _Table:
         paths = [(folder / name).path for name in names if period.has_partition(name)] if period else [folder.path]
         if not (names and paths):
             return self._empty()
-        rows = folder.spark.read.load(paths, self.file_format, ddl(stored), basePath=folder.path)
+        rows = folder.spark.read.load(paths, self.file_format, ddl(stored), basePath=folder.path, **self._options)
         return self._within(rows, period).selectExpr(*self.schema)
 
     def _within(self, rows: DataFrame, period: Period | None) -> DataFrame:
@@ -89,7 +111,7 @@ class _Table:
             rows = rows.hint("rebalance", *partitions)
         if self.sorted_by:
             rows = rows.sortWithinPartitions(*partitions, *self.sorted_by)
-        rows.write.save(folder.path, self.file_format, mode="append", partitionBy=partitions or None)
+        rows.write.save(folder.path, self.file_format, mode="append", partitionBy=partitions or None, **self._options)
 
 
 class AppendTable(_Table):

@@ -25,7 +25,9 @@ class Warehouse:
         quotes, by_snapshot, by_quote = INPUTS["option_quotes"], ["snapshot_id"], ["quote_id"]
 
         self.raw_snapshots = AppendTable(at / "raw_snapshots", schemas.RAW_SNAPSHOTS, by_snapshot, "fetched_at")
-        self.rejected_snapshots = AppendTable(at / "rejected_snapshots", schemas.REJECTED_SNAPSHOTS, by_snapshot)
+        self.rejected_snapshots = AppendTable(
+            at / "rejected_snapshots", schemas.REJECTED_SNAPSHOTS, by_snapshot, "fetched_at"
+        )
         self.processed_marks = AppendTable(at / "processed_marks", schemas.PROCESSED_MARKS, by_snapshot, "fetched_at")
         self.leg_quotes = AppendTable(
             at / "leg_quotes", schemas.LEG_QUOTES, LEG_KEY, "created_at", sorted_by=_BY_CONTRACT
@@ -61,9 +63,7 @@ class Warehouse:
         self.books = AppendTable(
             at / "books", {"entry_id": "bigint", **schemas.JOURNAL_EVENT}, ["entry_id"], split_by=["kind"]
         )
-        self.outbox = AppendTable(
-            at / "outbox", {"poll_id": "bigint", "payload": "string"}, ["poll_id"], file_format="json"
-        )
+        self.outbox = AppendTable(at / "outbox", schemas.ORDER_DOCUMENTS, ["poll_id"], "polled_at", file_format="json")
         self.decision_log = DecisionLog(at / "decision_log")
 
         self.coverage_summaries = KeyedTable(
@@ -74,8 +74,10 @@ class Warehouse:
         self.exit_alerts = AppendTable(
             at / "exit_alerts", {"signal_id": "bigint", **schemas.EXIT}, ["signal_id"], "exit_at"
         )
-        self.request_alerts = AppendTable(at / "request_alerts", schemas.REQUEST_ALERTS, ["entry_id"])
-        self.silence_alerts = AppendTable(at / "silence_alerts", schemas.SILENCE_ALERTS, [*CHAIN, "silent_since"])
+        self.request_alerts = AppendTable(at / "request_alerts", schemas.REQUEST_ALERTS, ["entry_id"], "recorded_at")
+        self.silence_alerts = AppendTable(
+            at / "silence_alerts", schemas.SILENCE_ALERTS, [*CHAIN, "silent_since"], "silent_since"
+        )
 
         self.outcome_models = at / "outcome_models"
         self.outcome_metrics = KeyedTable(at / "outcome_metrics", schemas.OUTCOME_METRICS, ["split"])

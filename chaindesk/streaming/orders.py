@@ -1,6 +1,7 @@
 """Streams that decide on orders and watch the journal."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chaindesk.functions.columns import present
 from chaindesk.operators.journal import ORDER_KEY, REQUEST, RESPONSE, unanswered_requests
-from chaindesk.operators.orders import Records, order_decisions
+from chaindesk.operators.orders import Records, lists_in_force, order_decisions
 from chaindesk.schemas import WATCHED_ENTRIES
 from chaindesk.settings import DeskSettings
 from chaindesk.sources.tables import Period
@@ -20,8 +21,11 @@ from chaindesk.streaming.runner import DeskStream, Inbox
 class Desk(DeskStream):
     """The whole desk, live: every batch of feed replies is landed, flattened, signalled and decided on.
 
-    ``load_broker_records`` is called anew for every batch. Orders reach the outbox at once; the readable log is left
-    to the batch job, which can be run on the same output folder after the close.
+    ``load_broker_records`` is called anew for every batch. Its orders reach the outbox at once, and the log of its
+    dates is brought up to date.
+
+    Replies may arrive in any order. A late one takes its place in time: it adds the signals that it causes, and is
+    decided as of its own time on all signals stored by then. Signals and decisions of earlier batches always stand.
     """
 
     name, reads = "desk", "chain_fetches"
@@ -38,7 +42,12 @@ class Desk(DeskStream):
         self.settings = settings
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        run_desk(batch, self.load_broker_records(), self.warehouse, self.settings)
+        period = Period.of(batch, "fetched_at")
+        if period is None:
+            return
+        broker, polls = self.load_broker_records(), batch.withColumnRenamed("fetched_at", "polled_at")
+        broker = broker._replace(position_lists=lists_in_force(broker.position_lists, polls, period))
+        run_desk(batch, period, broker, self.warehouse, self.settings)
 
 
 class OrderDecisions(DeskStream):
@@ -60,7 +69,8 @@ class OrderDecisions(DeskStream):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         period, records = Period.of(batch, "polled_at"), self.load_records()
         if period:
-            records = records.needed_for(period, self.settings.ordering)
+            position_lists = lists_in_force(records.position_lists, batch, period)
+            records = replace(records, position_lists=position_lists).needed_for(period, self.settings.ordering)
         decisions = order_decisions(batch, records, self.settings.ordering, self.settings.hours)
         self.warehouse.decisions.insert_new(decisions, period)
 
@@ -88,10 +98,12 @@ class UnansweredRequests(DeskStream):
         period = Period.of(entries, "recorded_at")
         if period is None:
             return
-        undecided = Period(period.end, period.end).widened(before=self.patience).contains("recorded_at")
-        self.warehouse.request_alerts.insert_new(unanswered_requests(entries, self.patience).where(~undecided))
+        undecided = Period((period.end, period.end)).widened(before=self.patience).contains("recorded_at")
+        self.warehouse.request_alerts.insert_new(unanswered_requests(entries, self.patience).where(~undecided), period)
         self._waiting.replace(entries.where(undecided), revision=batch_no)
 
     def finish(self) -> None:
         """Once the journal has ended and the stream has stopped, alert on the requests that are still waiting."""
-        self.warehouse.request_alerts.insert_new(unanswered_requests(self._waiting.read(), self.patience))
+        waiting = self._waiting.read()
+        if period := Period.of(waiting, "recorded_at"):
+            self.warehouse.request_alerts.insert_new(unanswered_requests(waiting, self.patience), period)

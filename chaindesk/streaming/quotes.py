@@ -85,4 +85,6 @@ class SilenceAlerts(DeskStream):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         # Spark's state is saved only if the batch is computed once and in full, which storing it makes sure of.
-        self.warehouse.silence_alerts.insert_new(materialize(batch))
+        alerts = materialize(batch)
+        if period := Period.of(alerts, "silent_since"):
+            self.warehouse.silence_alerts.insert_new(alerts, period)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chaindesk.operators.arrivals import live_legs, signals_by_arrival
 from chaindesk.operators.backtest import label_signals, testable
-from chaindesk.operators.quotes import complete, latest_quotes
+from chaindesk.operators.quotes import complete, latest_tick, still_needed
 from chaindesk.operators.strategies import replay_signals
 from chaindesk.schemas import LEG_KEY, LIVE_LEGS, LIVE_QUOTES, WATCHED_PRICES, WATCHED_SIGNALS
 from chaindesk.settings import Barriers, Momentum, Strategy
@@ -17,11 +17,12 @@ from chaindesk.streaming.runner import DeskStream, Inbox
 
 
 class StrategySignals(DeskStream):
-    """Runs a strategy on quotes that arrive in time order, with equal times in one batch.
+    """Runs a strategy on quotes that arrive in time order within each chain, with its equal times in one batch.
 
-    Between batches it remembers the last two quotes of each contract within the lookback, and so emits just what a
-    replay of the whole history would. A quote behind the newest time seen emits nothing at its own tick, but serves as
-    history for later ones.
+    Every chain has a clock of its own, its newest quote time, so chains may run ahead of each other by any amount.
+    Between batches the stream remembers the last two quotes of each contract within the lookback of that clock, and so
+    emits just what a replay of the whole history would. A quote behind its chain's clock emits nothing at its own tick,
+    but serves as history for later ones.
     """
 
     reads, needs = "option_quotes", LIVE_QUOTES
@@ -37,18 +38,16 @@ class StrategySignals(DeskStream):
         return complete(super().source())
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
+        # The inbox is read once, and the stored batch has a known size.
+        batch, lookback = materialize(batch), self.strategy.lookback
         arrived = Period.of(batch, "created_at")
         if arrived is None:
             return
-        history, lookback = self._recent.read(before=batch_no), self.strategy.lookback
-        seen = Period.of(history, "created_at")
+        history = self._recent.read(before=batch_no)
         quotes = batch.unionByName(history)
-        emitted = replay_signals(quotes, self.strategy, after=seen and seen.end)
+        emitted = replay_signals(quotes, self.strategy, after=latest_tick(history))
         self.signals.insert_new(emitted, arrived.widened(before=lookback))
-
-        newest = max(arrived.end, seen.end) if seen else arrived.end
-        in_reach = Period(newest, newest).widened(before=lookback)
-        self._recent.replace(latest_quotes(quotes.where(in_reach.contains("created_at"))), revision=batch_no)
+        self._recent.replace(still_needed(quotes, lookback), revision=batch_no)
 
 
 class SnapshotSignals(DeskStream):

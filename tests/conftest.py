@@ -59,6 +59,8 @@ def either_plan(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def recorded_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

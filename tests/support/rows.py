@@ -55,6 +55,10 @@ def snapshot(seconds: float, payload: str | None, **changes: object) -> dict:
     return {"underlying": "ABC", "expiry": EXPIRY, "fetched_at": at(seconds), "payload": payload} | changes
 
 
+def fetch(seconds: float, payload: str | None, **changes: object) -> dict:
+    return snapshot(seconds, payload, account_id=1, expiry_text=str(EXPIRY), http_status=200) | changes
+
+
 def arrow_table(schema: Schema, rows: Iterable[dict]) -> pa.Table:
     """Rows that lack the first column are numbered in it from 1. Other missing columns are null."""
     first = next(iter(schema))

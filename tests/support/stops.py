@@ -5,8 +5,11 @@ from contextlib import contextmanager
 
 import pytest
 
+from chaindesk.sources.decision_log import DecisionLog
 from chaindesk.sources.tables import AppendTable, KeyedTable
 
+_WRITES = ((AppendTable, "insert_new"), (KeyedTable, "replace"), (KeyedTable, "merge"), (DecisionLog, "publish"))
+
 
 class Stopped(Exception):
     pass
@@ -23,6 +26,6 @@ def stop_before_writing(table_name: str) -> Iterator[None]:
         return stop_or_write
 
     with pytest.MonkeyPatch.context() as patch:
-        for kind, method in ((AppendTable, "insert_new"), (KeyedTable, "replace"), (KeyedTable, "merge")):
+        for kind, method in _WRITES:
             patch.setattr(kind, method, guarded(getattr(kind, method)))
         yield

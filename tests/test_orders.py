@@ -1,10 +1,15 @@
 """The gates between a signal and an order. The broker's replies in here are made up for the tests."""
 
 import json
+from datetime import time
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from chaindesk.operators import orders
 from chaindesk.settings import Ordering
+from chaindesk.sources.scratch import materialize
+from chaindesk.sources.tables import Period
 from tests.support.rows import at, frame, signal, tuples
 
 LISTED = [{"security_id": "77", "display_name": "abc 06 mar 4150 call "}]
@@ -56,6 +61,28 @@ def test_the_latest_position_list_gates_however_old_it_is(spark):
     assert verdicts(decisions) == ["POSITION_OPEN", "ORDER", "POSITION_UNKNOWN", "ORDER"]
 
 
+def test_a_batch_of_polls_reads_only_the_position_lists_that_are_in_force(spark, configure, capsys):
+    day = 86_400
+    in_force = [(1, -30), (1, 10), (2, -40 * day), (3, -7 * day - 5)]
+    others = [(1, -60), (1, -3 * day), (1, 99), (2, -41 * day), (3, -6 * day), (9, -2 * day)]
+    lists = [{"account_id": account, "observed_at": at(seconds)} for account, seconds in in_force + others]
+    asked = [(1, 0), (1, 20), (2, 5), (3, -7 * day), (4, 0)]
+    polls = frame(spark, "order_polls", [{"account_id": a, "underlying": "ABC", "polled_at": at(s)} for a, s in asked])
+    stored = materialize(frame(spark, "position_lists", lists)).withColumn("payload", F.raise_error("payload was read"))
+
+    needed = orders.lists_in_force(stored, polls, Period.of(polls, "polled_at"))
+    assert tuples(needed, "account_id", "observed_at") == [(account, at(seconds)) for account, seconds in in_force]
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    needed.explain()
+    assert "GreaterThanOrEqual(observed_at" in capsys.readouterr().out
+
+
+def test_the_time_screen_comes_before_the_pick_and_the_label_screen_after_it(spark):
+    signals = [signal(0, signal_type="Breakout"), signal(10, signal_type="Breakout"), signal(20)]
+    ordering = Ordering(signals_after=time(10), label_pattern="%BREAKOUT%")
+    assert verdicts(decide(spark, [5, 15, 25], signals, ordering=ordering)) == ["NO_SIGNAL", "ORDER", "NO_SIGNAL"]
+
+
 def test_the_order_document_carries_the_configured_terms(spark):
     ordering = Ordering(quantity=150, target_distance=20, stop_distance=Decimal("2.5"), trail_distance=1)
     decisions = decide(spark, [0], [signal(0, "50.123456")], ordering=ordering)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chaindesk.operators import repair
 from chaindesk.operators.arrivals import signals_by_arrival
 from chaindesk.operators.documents import flatten_chain
 from chaindesk.operators.quotes import complete
@@ -19,6 +20,7 @@ from chaindesk.settings import Breakout, Momentum
 from chaindesk.sources.folders import Folder
 from chaindesk.sources.inputs import read_input
 from chaindesk.sources.scratch import materialize
+from chaindesk.sources.tables import Period
 from chaindesk.sources.warehouse import Warehouse
 from chaindesk.streaming.orders import Desk, OrderDecisions, UnansweredRequests
 from chaindesk.streaming.playback import play
@@ -30,6 +32,7 @@ from tests.support.rows import (
     arrow_table,
     at,
     document,
+    fetch,
     frame,
     leg,
     quote,
@@ -43,6 +46,8 @@ from tests.support.stops import Stopped, stop_before_writing
 
 RISE = {"last_price": 51, "oi": 1010, "volume": 1030}
 LISTED = [{"security_id": "77", "display_name": "ABC 06 MAR 4150 CALL"}]
+FLAT_CHAIN, RISEN_CHAIN = (document({"4150": {"ce": leg(**changes)}}) for changes in ({}, RISE))
+DAY = 86_400
 
 
 @pytest.fixture
@@ -80,8 +85,15 @@ def drain_with_a_crash(stream):
     stream.drain()
 
 
-def fetch(seconds, payload):
-    return snapshot(seconds, payload, account_id=1, expiry_text="2025-03-06", http_status=200)
+def spoil_date(table, day="2025-03-04"):
+    """Put a made-up broken file into a date of a table, which fails any read that opens that date."""
+    folder = Path(table.folder.path, f"trade_date={day}")
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / "broken").write_text("neither Parquet nor JSON")
+
+
+def on_days(table, *days):
+    return table.read(Period(*((at(day * DAY), at(day * DAY)) for day in days)).from_start_of_day().to_end_of_day())
 
 
 def expected_by_arrival(snapshots):
@@ -150,6 +162,26 @@ def test_levels_from_earlier_batches_hold_until_they_expire(places, deliver):
     assert tuples(stream.signals.read(), "quote_id", "emitted_at") == [(3, at(601))]
 
 
+@pytest.mark.parametrize("strategy", [Momentum(), Breakout()], ids=lambda strategy: strategy.name)
+def test_chains_that_run_ahead_do_not_silence_another(places, deliver, strategy):
+    stream = StrategySignals(*places, strategy)
+    deliver(stream, [quote(0), quote(31, underlying="XYZ"), quote(9000 * DAY, underlying="FAR")]).drain()
+    deliver(stream, [quote(30, **RISE), quote(61, **RISE, underlying="XYZ")]).drain()
+    assert tuples(stream.signals.read(), "underlying", "emitted_at") == [("ABC", at(30)), ("XYZ", at(61))]
+
+
+def test_a_snapshot_is_compared_with_one_just_within_the_lookback_and_no_older(spark, either_plan):
+    gaps = [599.999999, 600, 600.000001, 600.000002]
+    rows = [
+        snapshot(seconds, chain, underlying=str(gap))
+        for gap in gaps
+        for seconds, chain in ((0, FLAT_CHAIN), (gap, RISEN_CHAIN))
+    ]
+    arrivals = materialize(complete(flatten_chain(frame(spark, "chain_snapshots", rows))))
+    signals = signals_by_arrival(spark.createDataFrame([], ddl(LIVE_LEGS)), arrivals)
+    assert tuples(signals, "underlying") == [("599.999999",), ("600",)]
+
+
 def test_a_late_snapshot_makes_an_older_quote_fire_despite_a_crash(places, deliver):
     stream = SnapshotSignals(*places)
     deliver(stream, [snapshot(30, document({"4150": {"ce": leg(**RISE), "pe": leg(**RISE)}}))]).drain()
@@ -219,22 +251,25 @@ def test_a_request_waits_until_its_deadline_has_passed(places, deliver):
 
     stream = UnansweredRequests(*places)
     alerts = stream.warehouse.request_alerts
+    spoil_date(alerts)
     deliver(stream, [entry(0, 1, 1), entry(0, 2, 1), entry(120, 3, 2)]).drain()
-    assert alerts.read().isEmpty()
+    assert on_days(alerts, 0).isEmpty()
     drain_with_a_crash(deliver(stream, [entry(120, 1, 2), entry(120, 3, 1), entry(121, 2, 2), entry(121, 4, 1)]))
-    assert tuples(alerts.read(), "signal_id") == [(2,)]
+    assert tuples(on_days(alerts, 0), "signal_id") == [(2,)]
     stream.finish()
-    assert tuples(alerts.read(), "signal_id") == [(2,), (4,)]
+    assert tuples(on_days(alerts, 0), "signal_id") == [(2,), (4,)]
 
 
 def test_a_silence_is_reported_once_other_chains_have_moved_past_it(places, deliver):
     stream = SilenceAlerts(*places)
     alerts = stream.warehouse.silence_alerts
+    spoil_date(alerts)
     deliver(stream, [quote(0), quote(0, underlying="XYZ")]).drain()
     deliver(stream, [quote(60), quote(50, underlying="XYZ"), quote(100, underlying="XYZ")]).drain()
-    assert alerts.read().isEmpty()
+    assert on_days(alerts, 0).isEmpty()
     drain_with_a_crash(deliver(stream, [quote(150, underlying="XYZ"), quote(200, underlying="XYZ")]))
-    assert tuples(alerts.read(), "underlying", "quoted_from", "silent_since", "quotes") == [("ABC", at(0), at(60), 2)]
+    reported = tuples(on_days(alerts, 0), "underlying", "quoted_from", "silent_since", "quotes")
+    assert reported == [("ABC", at(0), at(60), 2)]
 
 
 def test_the_live_desk_orders_on_a_signal_that_spans_batches(spark, places, deliver, tmp_path):
@@ -250,3 +285,39 @@ def test_the_live_desk_orders_on_a_signal_that_spans_batches(spark, places, deli
         (4, "NO_SIGNAL", None),
     ]
     assert tuples(stream.warehouse.outbox.read(), "poll_id") == [(2,), (3,)]
+    assert [line for _, line in tuples(stream.warehouse.decision_log.read(), "line_no", "line")] == [
+        "03-03-2025 10:00:00 | DAY STARTED.",
+        "03-03-2025 10:00:00 | No signal.",
+        "03-03-2025 10:11:01 | No signal.",
+    ]
+
+
+def test_a_late_fetch_adds_its_signals_undoes_no_decision_and_costs_only_its_own_time(
+    spark, places, deliver, tmp_path, monkeypatch
+):
+    data_dir, replayed, replay = write_tables(tmp_path / "data", instruments=LISTED), [], repair.replay_signals
+    stream = Desk(*places, lambda: broker_records(spark, data_dir))
+    stored = stream.warehouse
+    deliver(stream, [fetch(30, RISEN_CHAIN), fetch(0, FLAT_CHAIN, underlying="XYZ"), fetch(DAY, FLAT_CHAIN)]).drain()
+    for name in ("raw_snapshots", "rejected_snapshots", "processed_marks", "leg_quotes", "leg_signals"):
+        spoil_date(getattr(stored, name))
+    for table in (stored.fetch_decisions, stored.outbox):
+        spoil_date(table)
+
+    def note_quotes(quotes, *arguments, **options):
+        replayed.extend(tuples(quotes, "snapshot_id"))
+        return replay(quotes, *arguments, **options)
+
+    monkeypatch.setattr(repair, "replay_signals", note_quotes)
+    drain_with_a_crash(deliver(stream, [fetch(2 * DAY, FLAT_CHAIN), fetch(0, FLAT_CHAIN), fetch(45.123456, "<html>")]))
+    assert set(replayed) == {(1,), (4,), (5,)}
+    assert tuples(on_days(stored.fetch_decisions, 0), "poll_id", "decision", "signal_id") == [
+        (1, "NO_SIGNAL", None),
+        (2, "NO_SIGNAL", None),
+        (5, "NO_SIGNAL", None),
+        (6, "ORDER", "1-0-ce"),
+    ]
+    assert tuples(on_days(stored.outbox, 0), "poll_id", "polled_at") == [(6, at(45.123456))]
+    assert len(list(Path(stored.decision_log.folder.path, "trade_date=2025-03-04").iterdir())) == 1
+    lines_per_day = tuples(stored.decision_log.read().groupBy("trade_date").count(), "trade_date", "count")
+    assert [lines for _, lines in lines_per_day] == [4, 2, 2]

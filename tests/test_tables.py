@@ -53,14 +53,29 @@ def test_reading_a_period_opens_only_its_dates(spark, appended):
     appended.insert_new(notes(spark, (1, 0, "early"), (2, 60, "wanted"), (3, DAY, "next day")))
     # A made-up broken file, which would fail any read that opened it.
     Path(appended.folder.path, "trade_date=2025-03-04", "broken.parquet").write_text("not Parquet")
-    assert contents(appended.read(Period(at(30), at(90)))) == {2: "wanted"}
+    assert contents(appended.read(Period((at(30), at(90))))) == {2: "wanted"}
+
+
+def test_a_straggler_adds_its_own_moment_to_a_period_and_not_the_days_between(spark, appended):
+    appended.insert_new(notes(spark, (1, 0, "late"), (2, 60, "not asked for"), (3, DAY, "between"), (4, 2 * DAY, "now")))
+    # A made-up broken file, which would fail any read that opened it.
+    Path(appended.folder.path, "trade_date=2025-03-04", "broken.parquet").write_text("not Parquet")
+    period = Period.of(notes(spark, (1, 0, ""), (4, 2 * DAY, ""), (5, None, "")), "at")
+    assert contents(appended.read(period)) == {1: "late", 4: "now"}
+
+
+def test_a_period_joins_stretches_that_overlap_and_then_those_that_lie_closest(monkeypatch):
+    stretches = [(at(start), at(end)) for start, end in ((50, 60), (0, 10), (2, 3), (10, 20), (23, 24))]
+    assert Period(*stretches).stretches == [(at(0), at(20)), (at(23), at(24)), (at(50), at(60))]
+    monkeypatch.setattr(Period, "MAX_STRETCHES", 2)
+    assert Period(*stretches).stretches == [(at(0), at(24)), (at(50), at(60))]
 
 
 def test_merging_inserts_replaces_and_deletes(spark, keyed):
     keyed.merge(notes(spark, (1, 0, "kept"), (2, 0, "old"), (3, 0, "old")))
     keyed.merge(notes(spark, (2, DAY, "moved"), (3, 0, "gone"), (4, 0, "new")), deleted=F.col("text") == "gone")
     assert contents(keyed.read()) == {1: "kept", 2: "moved", 4: "new"}
-    assert contents(keyed.read(Period(at(0), at(1)))) == {1: "kept", 4: "new"}
+    assert contents(keyed.read(Period((at(0), at(1))))) == {1: "kept", 4: "new"}
     assert contents(keyed.read(before=1)) == {1: "kept", 2: "old", 3: "old"}
 
 
