@@ -34,8 +34,22 @@ def implied_volatility(time_value: Column, spot: Column, strike: Column, years:
     return solve(*(column.cast("double") for column in (time_value, spot, strike, years)))
 
 
+def _scaled_tail(t: np.ndarray) -> np.ndarray:
+    """The normal tail beyond ``z = 4 / t - 4`` without its fast decay, which leaves a very smooth function of t."""
+    z = 4 / t - 4
+    return np.vectorize(math.erfc)(z / math.sqrt(2)) / 2 * np.exp(z * z / 2) / t
+
+
+# Beyond this many standard deviations the tail is below 1e-280. Up to there, the fit is exact to 13 digits.
+_FARTHEST = 36.0
+_SCALED_TAIL = np.polynomial.Chebyshev.interpolate(_scaled_tail, 20, domain=[4 / (4 + _FARTHEST), 1])
+
+
 def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.erfc, (-x / math.sqrt(2)).tolist()), float, len(x)) / 2
+    z = np.minimum(np.abs(x), _FARTHEST)
+    t = 4 / (4 + z)
+    tail = _SCALED_TAIL(t) * t * np.exp(-z * z / 2)
+    return np.where(x < 0, tail, 1 - tail)
 
 
 def _value_and_slope(lesser: np.ndarray, greater: np.ndarray, deviation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

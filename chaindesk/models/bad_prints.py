@@ -7,8 +7,7 @@ A quote is judged on its own snapshot and earlier ones only, so it can be held b
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +19,10 @@ from chaindesk.schemas import CONTRACT, TICK
 from chaindesk.settings import LOOKBACK, POLL_INTERVAL
 
 CAUSES = ("delta_move", "gamma_move", "neighbour_move")
-# What option theory says the weights are. They apply until there are enough moves to learn from.
+# What option theory says the weights are. The model learns how far to depart from them.
 THEORETICAL_WEIGHTS = [1.0, 1.0, 0.0]
 
-_MIN_EXAMPLES = 50
+_ORDINARY_MOVE = 0.01
 _PRICE_BANDS = 16
 _SMALLEST_ERROR = 0.002
 
@@ -122,22 +121,30 @@ class PrintModel:
         return PrintModel(**saved.first().asDict())
 
 
-def fit_print_model(moves: DataFrame, max_misfit: float = 0.1) -> PrintModel:
-    """Learn from ``price_moves``. Moves that miss theory by over ``max_misfit`` are kept out of the regression."""
-    ordinary = moves.where(F.abs("unexplained") <= max_misfit)
-    weights = THEORETICAL_WEIGHTS
-    if ordinary.where("move != 0 AND delta_move != 0").count() >= _MIN_EXAMPLES:
-        examples = ordinary.select(F.col("move").alias("label"), array_to_vector(F.array(*CAUSES)).alias("features"))
-        fit = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6).fit(examples)
-        weights = [round(weight, 6) for weight in fit.coefficients.toArray().tolist()]
+def fit_print_model(moves: DataFrame, max_misfit: float = 0.1, prior_moves: float = 50) -> PrintModel:
+    """Learn from ``price_moves``, by the same method however many there are.
 
-    # Errors are counted in whole basis points, which makes an exact percentile cheap and repeatable.
+    Args:
+        max_misfit: moves that miss theory by more are taken for bad prints, and are kept out of the regression.
+        prior_moves: how many ordinary moves the prior is worth. A ridge penalty pulls the weights towards theory that
+            strongly, and each price band's error is pulled as strongly towards that of all bands.
+    """
+    products = (F.sum(F.col(row) * F.col(column)) for row in CAUSES for column in (*CAUSES, "unexplained"))
+    sums = moves.where(F.abs("unexplained") <= max_misfit).agg(*products).first()
+    moments = np.reshape([value or 0.0 for value in sums], (len(CAUSES), -1))
+    penalty = prior_moves * _ORDINARY_MOVE**2 * np.eye(len(CAUSES))
+    corrections = np.linalg.solve(moments[:, :-1] + penalty, moments[:, -1])
+    weights = np.round(THEORETICAL_WEIGHTS + corrections, 6).tolist()
+
+    # Errors are counted in whole basis points up to the whole price, which makes an exact percentile cheap.
     error = F.abs(F.col("move") - PrintModel(weights, []).expected_move()) / F.sqrt("polls")
     basis_points = F.ceil(F.least(error, F.lit(1.0)) * 10_000)
     bands = moves.rollup(_price_band().alias("band")).agg(F.count("*"), F.percentile(basis_points, 0.9) / 10_000)
-    errors = {band: typical for band, count, typical in bands.collect() if band is None or count >= _MIN_EXAMPLES}
-    overall = errors.get(None, _SMALLEST_ERROR)
-    return PrintModel(weights, [max(errors.get(band, overall), _SMALLEST_ERROR) for band in range(_PRICE_BANDS)])
+    measured = {band: (count, typical) for band, count, typical in bands.collect()}
+    _, overall = measured.get(None, (0, 0.0))
+    by_band = (measured.get(band, (0, 0.0)) for band in range(_PRICE_BANDS))
+    shrunk = ((count * own + prior_moves * overall) / (count + prior_moves) for count, own in by_band)
+    return PrintModel(weights, [max(typical, _SMALLEST_ERROR) for typical in shrunk])
 
 
 def backtest_impact(signals: DataFrame, judged_quotes: DataFrame) -> DataFrame:

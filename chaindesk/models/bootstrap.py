@@ -1,45 +1,63 @@
 """How uncertain a backtested profit is, by resampling whole days."""
 
+import sys
+import zlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import trade_date
 from chaindesk.operators.ordered import row_count, running
 from chaindesk.operators.performance import signal_family
+from chaindesk.operators.sizing import shuffle_partitions
+from chaindesk.schemas import TOTAL_POINTS
 from chaindesk.sources.scratch import materialize
 
+# Sent along with the function, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
-def edge_confidence(outcomes: DataFrame, resamples: int = 2000, level: float = 0.95, seed: int = 0) -> DataFrame:
+def edge_confidence(
+    outcomes: DataFrame, resamples: int = 2000, level: float = 0.95, seed: int = 0, block_units: int = 4096
+) -> DataFrame:
     """Per signal label, the mean points of a unit with its bootstrap standard error and percentile interval.
 
-    A unit is one underlying's day, because the signals within it ride the same moves and are not independent. Every
-    draw is a hash of its resample and position, so results do not depend on partitioning or on retried tasks.
+    A unit is one underlying's day, because the signals within it ride the same moves and are not independent. A label's
+    units are cut into blocks. Each block makes its own share of every resample's draws and hands on just their sum.
+    Draws are seeded by label and block, so results do not depend on partitioning or on retried tasks.
     """
+
+    def resample(block: pa.Table) -> pa.Table:
+        label, units, number = (block[name][0].as_py() for name in ("signal_type", "units", "block"))
+        points, entropy = block.sort_by("unit_no")["points"].to_numpy(), [seed, zlib.crc32(label.encode())]
+        random = np.random.default_rng([*entropy, number, number + 1])
+        draws = _draws_in_block(number, block_units, units, resamples, entropy)
+        sums = [points[random.integers(len(points), size=count)].sum() for count in draws]
+        return pa.table({"signal_type": [label] * resamples, "resample": np.arange(resamples), "points": sums})
+
     unit = ["trade_date", "underlying"]
     totals = materialize(
         outcomes.where("result IS NOT NULL")
         .groupBy(signal_family(), trade_date("created_at"), "underlying")
         .agg(F.sum("points").alias("points"))
     )
-    units = running(totals, ["signal_type"], unit, {"unit_no": row_count()}, slices="trade_date").drop(*unit)
     labels = totals.groupBy("signal_type").agg(
         F.count("*").alias("units"), (F.sum("points").cast("double") / F.count("*")).alias("mean_points")
     )
-
-    # Each row is about to become thousands of draws, which Spark cannot tell from its size.
-    tasks = outcomes.sparkSession.sparkContext.defaultParallelism
-    drawn_unit = F.pmod(F.xxhash64(F.lit(seed), "resample", "unit_no", "signal_type"), "units") + 1
-    draws = (
-        units.drop("points")
-        .join(labels, "signal_type")
-        .repartition(tasks, "signal_type", "unit_no")
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("unit_no", drawn_unit)
-    )
     means = (
-        draws.join(units, ["signal_type", "unit_no"])
-        .groupBy(*labels.columns, "resample")
-        .agg((F.sum("points").cast("double") / F.col("units")).alias("mean"))
+        running(totals, ["signal_type"], unit, {"unit_no": row_count()}, slices="trade_date")
+        .join(labels, "signal_type")
+        .withColumns({"block": F.expr(f"(unit_no - 1) div {block_units}"), "points": F.expr("double(nvl(points, 0))")})
+        .repartition(shuffle_partitions(outcomes), "signal_type", "block")
+        .groupBy("signal_type", "block")
+        .applyInArrow(resample, "signal_type string, resample bigint, points double")
+        .groupBy("signal_type", "resample")
+        .agg(F.sum(F.col("points").cast(TOTAL_POINTS)).cast("double").alias("points"))
+        .join(labels, "signal_type")
+        .withColumn("mean", F.col("points") / F.col("units"))
     )
     # A label has one mean per resample. Adding them up in sorted order makes even the last bit repeatable.
     bias, squares = (f"aggregate(means, 0D, (sum, m) -> sum + pow(m - mean_points, {n})) / {resamples}" for n in (1, 2))
@@ -50,3 +68,18 @@ def edge_confidence(outcomes: DataFrame, resamples: int = 2000, level: float = 0
         .agg(F.sort_array(F.collect_list("mean")).alias("means"), tails.alias("tails"))
         .selectExpr(*labels.columns, f"{spread} AS std_error", "tails[0] AS low", "tails[1] AS high")
     )
+
+
+def _draws_in_block(block: int, block_units: int, units: int, resamples: int, entropy: list[int]) -> np.ndarray:
+    """How many of each resample's draws fall into a block.
+
+    The range of blocks is halved again and again, and a binomial draw shares out the draws between the halves. All
+    blocks of a range seed that draw alike, so without talking to each other they arrive at one multinomial split.
+    """
+    low, high, draws = 0, -(-units // block_units), np.full(resamples, units)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * block_units / (min(high * block_units, units) - low * block_units)
+        lower = np.random.default_rng([*entropy, low, high]).binomial(draws, share)
+        low, high, draws = (low, middle, lower) if block < middle else (middle, high, draws - lower)
+    return draws

@@ -7,6 +7,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
+from chaindesk.models.bootstrap import edge_confidence
 from chaindesk.operators.volatility import iv_smile_fit, solve_implied_volatility
 from chaindesk.plans.catalog import jobs
 from chaindesk.schemas import CONTRACT
@@ -154,3 +155,15 @@ def test_the_bootstrap_agrees_with_the_standard_error_of_a_mean(spark, data_dir,
 
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert records(jobs()["edge_confidence"](spark, data_dir).orderBy("signal_type")) == report
+
+
+def test_a_bootstrap_in_blocks_draws_as_if_from_all_units_at_once(spark, capsys):
+    days = spark.range(103).selectExpr("id", "to_timestamp_ntz(DATE '2025-01-01' + int(id)) AS created_at")
+    labels = "stack(2, 'TREND', id, 'FLAT', 7L) AS (signal_type, points)"
+    report = edge_confidence(days.selectExpr("*", "'ABC' AS underlying", "'TARGET' AS result", labels), block_units=10)
+    flat, trend = records(report.orderBy("signal_type"))
+    assert (flat["std_error"], flat["low"], flat["high"]) == (0, 7, 7)
+    assert trend["std_error"] == pytest.approx(np.arange(103).std() / math.sqrt(103), rel=0.05)
+    assert (trend["low"] + trend["high"]) / 2 == pytest.approx(51, abs=0.5)
+    report.explain()
+    assert "sequence(" not in capsys.readouterr().out
