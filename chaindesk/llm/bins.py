@@ -43,10 +43,9 @@ class SwapSearch:
             self._fill[number] += sizes[item]
 
     def run(self) -> list[int]:
-        """The bin number of each item, once no exchange helps or the slack that is left could not empty a bin."""
-        improved = True
-        while improved and sum(self._capacity - self._fill[number] for number in self._underfull()) >= self._capacity:
-            improved = self._sweep()
+        """The bin number of each item, once no exchange raises the squared fill any further."""
+        while self._sweep():
+            pass
         return self._bin_of
 
     def _underfull(self) -> list[int]:

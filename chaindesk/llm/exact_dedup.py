@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaindesk.llm.tables import text_bytes
-from chaindesk.llm.tasks import in_fixed_order, map_rows, shuffle_partitions
-from chaindesk.operators.sizing import splittable
+from chaindesk.llm.tasks import in_fixed_order, map_rows
+from chaindesk.operators.sizing import shuffle_partitions, splittable
 from chaindesk.sources.scratch import materialize
 
 _ENTRY_OVERHEAD = 256

@@ -85,7 +85,7 @@ def _revisits(payloads: DataFrame) -> DataFrame:
     digests = materialize(payloads.select("page_id", "digest"))
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
     copied = splittable(originals.where("copies > 1").drop("copies"))
-    return materialize(digests.join(copied, "digest").where("page_id != original"))
+    return materialize(digests.join(copied, "digest").where("page_id != original").distinct())
 
 
 def _bundles_uri(folder: Folder) -> str:
