@@ -104,11 +104,11 @@ def _neighbourhoods(banded: DataFrame, settings: NearDedup) -> DataFrame:
     its fullest buckets. This keeps documents apart that have no more in common than a widespread passage.
     """
     entries = banded.select("doc_id", F.explode_outer("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader")).where("size > 1")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
     emptiest_first = F.sort_array(F.collect_list(F.struct("size", "bucket", "leader")))
     entered = F.slice(F.col("buckets.leader"), 1, F.size("buckets") - (settings.shared_bands - 1))
     candidates = materialize(
-        entries.join(splittable(shared), "bucket")
+        entries.join(splittable(buckets.where("size > 1")), "bucket")
         .groupBy("doc_id")
         .agg(emptiest_first.alias("buckets"), F.sum("size").alias("centrality"))
         .where(F.size("buckets") >= settings.shared_bands)
@@ -152,7 +152,8 @@ def _anchored_blocks(sets: DataFrame, crowds: DataFrame) -> DataFrame:
     """Every block as a tile of its own, with the anchor of a crowd in each of its blocks."""
     blocks = F.coalesce("blocks", F.lit(1))
     places = F.when(F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), blocks - 1))
-    tiled = sets.join(crowds, "hood", "left").withColumn("row", F.explode(places.otherwise(F.array(_block_among(blocks)))))
+    places = places.otherwise(F.array(_block_among(blocks)))
+    tiled = sets.join(crowds, "hood", "left").withColumn("row", F.explode(places))
     return tiled.withColumns({"column": F.col("row"), "block": F.col("row"), "label": F.col("doc_id")})
 
 
@@ -176,9 +177,11 @@ def _compare_tiles(tiled: DataFrame, settings: NearDedup) -> DataFrame:
     """Each tile's documents, with a ``label`` that connected ones share: the anchor if they reach it."""
 
     def compare(tile: pa.Table) -> pa.Table:
+        # The anchor goes first, since all that it connects need not be compared any more.
+        anchor = tile["anchor"][0].as_py()
+        tile = tile.take(np.argsort(tile["doc_id"].to_numpy() != anchor))
         sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-        block, row, column = (tile[name].to_numpy() for name in ("block", "row", "column"))
-        before, anchor = tile["label"].to_numpy(), tile["anchor"][0].as_py()
+        before, block, row, column = (tile[name].to_numpy() for name in ("label", "block", "row", "column"))
         labels = connect_similar(sets, before, block == row, block == column, settings)
         if anchor is not None:
             labels[np.isin(labels, labels[before == anchor])] = anchor
