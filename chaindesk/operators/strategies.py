@@ -121,7 +121,9 @@ def momentum_emissions(quotes: DataFrame, variants: Sequence[Momentum], only_at:
     return _at_first_tick(freed, quotes, lookback, only_at).where("emitted_at < lapses_at")
 
 
-def _at_first_tick(candidates: DataFrame, quotes: DataFrame, lookback: timedelta, only_at: DataFrame | None) -> DataFrame:
+def _at_first_tick(
+    candidates: DataFrame, quotes: DataFrame, lookback: timedelta, only_at: DataFrame | None
+) -> DataFrame:
     """Add ``emitted_at``, the chain's first tick from each candidate's ``free_at`` on at which the strategy runs.
 
     If it runs at all ticks, only the few candidates that had to wait need to meet them. The rest are salted away.

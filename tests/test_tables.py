@@ -57,7 +57,7 @@ def test_reading_a_period_opens_only_its_dates(spark, appended):
 
 
 def test_a_straggler_adds_its_own_moment_to_a_period_and_not_the_days_between(spark, appended):
-    appended.insert_new(notes(spark, (1, 0, "late"), (2, 60, "not asked for"), (3, DAY, "between"), (4, 2 * DAY, "now")))
+    appended.insert_new(notes(spark, (1, 0, "late"), (2, 60, "unwanted"), (3, DAY, "between"), (4, 2 * DAY, "now")))
     # A made-up broken file, which would fail any read that opened it.
     Path(appended.folder.path, "trade_date=2025-03-04", "broken.parquet").write_text("not Parquet")
     period = Period.of(notes(spark, (1, 0, ""), (4, 2 * DAY, ""), (5, None, "")), "at")
