@@ -113,9 +113,10 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
 def _chunk_texts(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
     """The chunks of texts that come in order of id, marked by what else their portion of the texts holds."""
     for portion in portions(rows_of(batches), row_bytes, _COMBINED_BYTES):
-        cuts = [cut_points(text, chunking).astype(np.int32) for _, text in portion]
-        digest = np.concatenate([_digests(row[1], pairwise(at.tolist())) for row, at in zip(portion, cuts, strict=True)])
-        doc_id = np.repeat([doc_id for doc_id, _ in portion], [len(at) - 1 for at in cuts])
+        ids, texts = zip(*portion, strict=True)
+        cuts = [cut_points(text, chunking).astype(np.int32) for text in texts]
+        digest = np.concatenate([_digests(text, pairwise(at.tolist())) for text, at in zip(texts, cuts, strict=True)])
+        doc_id = np.repeat(ids, [len(at) - 1 for at in cuts])
         start, end = np.concatenate([at[:-1] for at in cuts]), np.concatenate([at[1:] for at in cuts])
 
         _, firsts, kind, copies = np.unique(digest, return_index=True, return_inverse=True, return_counts=True)

@@ -51,7 +51,7 @@ class LanguageModel:
 
 
 def ngram_buckets(text: str, settings: LanguageId) -> Iterator[np.ndarray]:
-    """The bucket of every n-gram of the text in lower case and between two spaces, in non-empty arrays of bounded size."""
+    """The bucket of every n-gram of the text in lower case and between two spaces, in arrays of bounded size."""
     padded = f" {text.lower()} "
     for start in range(0, len(padded), _PIECE_CHARACTERS):
         piece = padded[start : start + _PIECE_CHARACTERS + settings.max_order - 1]

@@ -99,7 +99,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``, with its binary ``ids`` and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    ids = "aggregate(pieces.ids, X'', (before, piece) -> concat(before, piece)) AS ids"
+    return sequences.selectExpr("sequence_id", ids, "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")

@@ -97,7 +97,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: QualityTrain
     def example_lines(texts: list[bytes]) -> list[bytes]:
         return [_spread_sample(lines_of(text), training.max_lines).tobytes() for text in texts]
 
-    verdicts = identified(labels, "quality").where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("y"))
+    usable = identified(labels, "quality").where("quality IN (0, 1)")
+    verdicts = usable.groupBy("doc_id").agg(F.min("quality").alias("y"))
     chosen = verdicts.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(training.max_examples)
     lines = map_texts("text", example_lines, "binary").alias("lines")
     examples = text_bytes(docs).join(F.broadcast(chosen), "doc_id").select("draw", "y", lines)
@@ -130,7 +131,7 @@ def judge_lines(texts: list[bytes], model: Crf) -> list[tuple[float, np.ndarray]
 
 
 def text_quality(text: ColumnOrName, model: Crf) -> Column:
-    """A struct of the text's ``score``, from 0 to 1, and as ``line_scores`` the marginal of each line that is not blank.
+    """A struct of the text's ``score``, from 0 to 1, and the ``line_scores`` of its lines that are not blank.
 
     A text that is null, empty or blank has no good line, and scores 0.
     """

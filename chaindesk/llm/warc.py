@@ -1,9 +1,9 @@
 """Web pages as WARC 1.1 records in seekable Zstandard bundles.
 
-An archive is a folder. ``bundles/*.warc.zst`` hold the records, a few dozen to a frame. The Parquet table ``index`` maps
-each record's identifier to its bundle, its frame and its offset within that frame, so that reading a record takes one
-seek and one frame. The index is committed last and names only the bundles of tasks that succeeded, so a lost executor
-cannot leave a record missing or doubled. Tasks reach the folder through PyArrow's file systems.
+An archive is a folder. ``bundles/*.warc.zst`` hold the records, a few dozen to a frame. The Parquet table ``index``
+maps each record's identifier to its bundle, its frame and its offset within that frame, so that reading a record takes
+one seek and one frame. The index is committed last and names only the bundles of tasks that succeeded, so a lost
+executor cannot leave a record missing or doubled. Tasks reach the folder through PyArrow's file systems.
 """
 
 import hashlib
@@ -63,7 +63,8 @@ def write_archive(
 
     Of equal payloads that are long enough, the one with the smallest id is a response and the others revisit it. A
     null ``html`` is an empty payload. A null or empty ``url`` becomes ``about:blank``, and characters that no URI may
-    hold are percent-encoded. A repeated row is written again under the same identifier. Rows without an id are left out.
+    hold are percent-encoded. A repeated row is written again under the same identifier. Rows without an id are left
+    out.
     """
     url = F.nullif(utf8("url"), F.lit(b""))
     payloads = pages.where(F.col("page_id").isNotNull()).select(

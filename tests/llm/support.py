@@ -110,7 +110,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def odd_documents(spark: SparkSession, long_text: str = VERY_LONG) -> DataFrame:
-    """A null text (id -1), an empty one (0), a blank one (1), a row twice (2), a very long text and a row without id."""
+    """A null text (id -1), an empty one (0), a blank one (1), a row twice (2), a very long text, a null id."""
     rows = [
         {"doc_id": -1},
         {"doc_id": 0, "text": "", "source": "a"},

@@ -29,6 +29,10 @@ def items_frame(spark, rows):
     return spark.createDataFrame(rows, "item_id bigint, question string, answer string")
 
 
+def completions(spark, texts):
+    return as_completions(table_frame(spark, "benchmark", texts))
+
+
 def exhaustive_shares(entries, queries):
     counts = [Counter(entry.tolist()) for entry in entries]
     holders, mean_length = Counter(word for count in counts for word in count), np.mean([len(e) for e in entries])
@@ -74,13 +78,14 @@ def test_the_job_flags_just_the_documents_that_hold_an_item(spark, recorded_dir)
         assert (column(row["leaks"], "item_id"), row["contaminated"]) == (held, bool(held))
 
 
-@pytest.mark.parametrize("settings", [Decontamination(), Decontamination(index_bytes=6000)], ids=["one index", "several"])
-def test_items_of_any_length_are_found_at_every_offset(spark, settings):
+@pytest.mark.parametrize("index_bytes", [1 << 20, 6000], ids=["one index", "several"])
+def test_items_of_any_length_are_found_at_every_offset(spark, index_bytes):
     random = Random(1)
     items = [prose(random, length) for length in (6, 14, 31, 32, 33, 64, 200, 700) * 2]
     texts = [f"{prose(random, start)} {items[start % 16]} {prose(random, start % 3 * 50)}" for start in range(400)]
     clean = [prose(random, 300) for _ in range(100)]
-    leaks = find_leaks(documents(spark, texts + clean), as_completions(table_frame(spark, "benchmark", items)), settings)
+    settings = Decontamination(index_bytes=index_bytes)
+    leaks = find_leaks(documents(spark, texts + clean), completions(spark, items), settings)
     assert [tuple(row.values()) for row in in_order(leaks)] == [
         (doc_id, doc_id % 16, pytest.approx(1), 1, 1) for doc_id in range(400)
     ]
@@ -117,5 +122,5 @@ def test_odd_rows(spark):
 
 def test_without_items_nothing_is_contaminated(spark):
     for items in ([], [None, "too short"]):
-        flagged = flag_contaminated(documents(spark, ["too short"]), as_completions(table_frame(spark, "benchmark", items)))
+        flagged = flag_contaminated(documents(spark, ["too short"]), completions(spark, items))
         assert flagged.collect() == [(0, False, [])]

@@ -30,7 +30,9 @@ def ngrams(text):
 
 def plain_naive_bayes(text):
     n_texts = Counter(row["lang"] for row in EXAMPLES if row["lang"])
-    counts = {lang: sum((ngrams(row["text"]) for row in EXAMPLES if row["lang"] == lang), Counter()) for lang in n_texts}
+    counts = {lang: Counter() for lang in n_texts}
+    for row in EXAMPLES[:-1]:
+        counts[row["lang"]] += ngrams(row["text"])
     known = set().union(*counts.values())
     joint = {
         lang: n_texts[lang]

@@ -81,7 +81,8 @@ def test_a_tokenizer_that_heeds_spacing_gets_whole_texts(spark):
 
 def test_only_documents_longer_than_a_sequence_are_cut(spark):
     pieces = token_pieces(documents(spark, ["a " * 7, "a " * 8, "a " * 15]), production.vocabulary(), max_tokens=8)
-    assert sorted(pieces.drop("ids").collect()) == [(0, 0, 0, 8), (1, 0, 0, 8), (1, 1, 8, 1), (2, 0, 0, 8), (2, 1, 8, 8)]
+    cuts = sorted(pieces.drop("ids").collect())
+    assert cuts == [(0, 0, 0, 8), (1, 0, 0, 8), (1, 1, 8, 1), (2, 0, 0, 8), (2, 1, 8, 8)]
 
 
 @pytest.mark.parametrize(
@@ -115,7 +116,8 @@ def test_later_passes_gather_what_many_pools_left_underfull(spark):
     once = in_order(pack_pieces(pieces, Packing(1000, pool_pieces=100, max_passes=1)))
     rows = in_order(pack_pieces(pieces, Packing(1000, pool_pieces=100)))
     assert column(rows, "doc_id") == list(range(4000))
-    assert count_sequences(rows, 1000) <= math.ceil(sum(column(rows, "length")) / 1000) + 1 < count_sequences(once, 1000)
+    fewest_possible = math.ceil(sum(column(rows, "length")) / 1000)
+    assert count_sequences(rows, 1000) <= fewest_possible + 1 < count_sequences(once, 1000)
     assert in_order(pack_pieces(pieces.repartition(3), Packing(1000, pool_pieces=100))) == rows
 
 
@@ -127,7 +129,8 @@ def test_sequences_hold_every_document_at_its_offsets(spark, tokenizer):
     for piece in in_order(packed, "doc_id", "piece"):
         sequence = sequences[piece["sequence_id"]]
         assert sequence["doc_ids"][sequence["offsets"].index(piece["offset"])] == piece["doc_id"]
-        restored[piece["doc_id"]] += np.frombuffer(sequence["ids"], ID_TYPE)[piece["offset"] :][: piece["length"]].tolist()
+        ids = np.frombuffer(sequence["ids"], ID_TYPE).tolist()
+        restored[piece["doc_id"]] += ids[piece["offset"] : piece["offset"] + piece["length"]]
     assert restored == [ids_of(tokenizer, text) for text in texts]
 
 

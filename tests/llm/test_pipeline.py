@@ -1,17 +1,16 @@
 """The corpus pipeline and the jobs as a whole. The documents and benchmark items are made up for the tests."""
 
-import inspect
 from random import Random
 
 import pytest
 
 import corpus_pipeline
-from chaindesk.llm import jobs, production
+from chaindesk.llm import production
+from chaindesk.llm.__main__ import JOBS, main
 from chaindesk.llm.tables import read_table
 from chaindesk.sources.scratch import materialize
 from tests.llm.support import ODD_IDS, column, edited, in_order, junk, odd_documents, paragraphs, prose, write_corpus
 
-JOBS = [job for job in vars(jobs).values() if inspect.isfunction(job) and job.__module__ == jobs.__name__]
 CLEAN, JUNK, EXACT_COPY, NEAR_COPY, LEAK = range(40), range(40, 60), 60, 61, 62
 
 
@@ -61,6 +60,13 @@ def test_each_stage_on_odd_rows(spark, planted_dir, name, kept_ids):
     assert column(rows, "doc_id") == kept_ids
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_jobs_files_and_saves_its_result(spark, tmp_path):
+    data_dir, archive, result = write_corpus(tmp_path, pages=[{"html": "<p>"}]), tmp_path / "archive", tmp_path / "rows"
+    main(["warc_round_trip", "--data", data_dir, "--out", str(archive), "--save", str(result)])
+    assert len(list(archive.glob("bundles/*.warc.zst"))) == 1
+    assert spark.read.parquet(str(result)).first().payload_bytes == 3

@@ -82,7 +82,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
     def scores(flip):
         rows = [{"quality": label ^ (flip and is_held_out(doc_id))} for doc_id, label in enumerate(labels)]
-        return in_order(jobs.quality_classifier(spark, write_corpus(tmp_path / str(flip), documents=texts, labels=rows)))
+        data_dir = write_corpus(tmp_path / str(flip), documents=texts, labels=rows)
+        return in_order(jobs.quality_classifier(spark, data_dir))
 
     assert scores(flip=True) == scores(flip=False)
 
