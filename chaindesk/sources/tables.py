@@ -111,7 +111,8 @@ class _Table:
             rows = rows.hint("rebalance", *partitions)
         if self.sorted_by:
             rows = rows.sortWithinPartitions(*partitions, *self.sorted_by)
-        rows.write.save(folder.path, self.file_format, mode="append", partitionBy=partitions or None, **self._options)
+        writer = rows.write.options(**self._options)
+        writer.save(folder.path, self.file_format, mode="append", partitionBy=partitions or None)
 
 
 class AppendTable(_Table):
