@@ -3,25 +3,24 @@
 1. Documents with the same shingle set are represented by one of them.
 2. The sketches of the representatives are banded. Buckets that overlap are merged into *neighbourhoods*, so that a
    pair which shares many bands is still compared about once.
-3. A neighbourhood is compared in blocks of bounded size. Sketches rule out most pairs and full sets decide on the rest.
-   Pairs that are connected already are skipped, and only one link per document leaves a task.
-4. Every block also holds the neighbourhood's most central document, its *anchor*. Documents that reach the anchor need
-   not meet each other, so a crowd of near copies costs time in proportion to its size. The *loose* documents that are
-   left meet all other blocks, tile by tile, so no link is lost however large a bucket is.
+3. A neighbourhood that is too large for one block is a *crowd*, and is split exactly, as ``crowds`` describes.
+4. What remains is compared in tiles of two blocks, so no link is lost however large a bucket is. Sketches rule out most
+   pairs and full sets decide on the rest. Connected pairs are skipped, and one link per document leaves a tile.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaindesk.llm import hyperminhash
 from chaindesk.llm.components import connected_components
+from chaindesk.llm.crowds import find_crowds, split_crowds
 from chaindesk.llm.hashing import hashes, ngram_hashes
 from chaindesk.llm.tables import text_bytes
 from chaindesk.llm.tasks import deal, map_rows, portions, row_bytes
@@ -42,6 +41,7 @@ class NearDedup:
         band_size: registers in a band. Lower similarities need smaller bands.
         miss_chance: the chance that banding overlooks a pair which lies exactly on the threshold.
         block_shingles: about the most shingles in one block. A task holds two blocks at a time.
+        max_splits: how often a crowd's parts are split again, before all their blocks are compared with each other.
     """
 
     shingle_words: int = 5
@@ -49,6 +49,7 @@ class NearDedup:
     band_size: int = 4
     miss_chance: float = 1e-7
     block_shingles: int = 1_000_000
+    max_splits: int = 4
 
     def __post_init__(self) -> None:
         if hyperminhash.REGISTERS % self.band_size or not self.shared_bands:
@@ -110,86 +111,60 @@ def _neighbourhoods(banded: DataFrame, settings: NearDedup) -> DataFrame:
     candidates = materialize(
         entries.join(splittable(buckets.where("size > 1")), "bucket")
         .groupBy("doc_id")
-        .agg(emptiest_first.alias("buckets"), F.sum("size").alias("centrality"))
+        .agg(emptiest_first.alias("buckets"))
         .where(F.size("buckets") >= settings.shared_bands)
-        .select("doc_id", "centrality", F.array_distinct(entered).alias("leaders"))
+        .select("doc_id", F.array_distinct(entered).alias("leaders"))
     )
     # A bucket goes wherever its leader's own smallest leader is, so all its members go to the same neighbourhood.
     homes = candidates.select(F.col("doc_id").alias("leader"), F.array_min("leaders").alias("home"))
-    led = candidates.select("doc_id", "centrality", F.explode("leaders").alias("leader")).join(homes, "leader", "left")
-    return materialize(led.select(F.coalesce("home", "leader").alias("hood"), "doc_id", "centrality").distinct())
+    led = candidates.select("doc_id", F.explode("leaders").alias("leader")).join(homes, "leader", "left")
+    return materialize(led.select(F.coalesce("home", "leader").alias("hood"), "doc_id").distinct())
 
 
 def _confirmed_links(members: DataFrame, texts: DataFrame, settings: NearDedup) -> DataFrame:
     """Links from a ``doc_id`` to a ``label`` that connect the same documents as all similar pairs would."""
 
     def with_sets(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, hood, centrality, text in rows:
+        for doc_id, hood, text in rows:
             shingles = shingle_set(text, settings.shingle_words)
             if len(shingles):
-                yield doc_id, hood, centrality, len(shingles) + _DOCUMENT_WEIGHT, shingles.tobytes()
+                yield hood, doc_id, doc_id, len(shingles) + _DOCUMENT_WEIGHT, shingles.view(np.int64)
 
-    schema = "doc_id bigint, hood bigint, centrality bigint, weight bigint, shingles binary"
+    schema = "hood bigint, doc_id bigint, label bigint, weight bigint, shingles array<bigint>"
     sets = materialize(map_rows(members.join(texts, "doc_id"), with_sets, schema))
-    anchor = F.max_by("doc_id", F.struct("centrality", "doc_id"))
-    hoods = sets.groupBy("hood").agg(_blocks_for(F.col("weight"), settings).alias("blocks"), anchor.alias("anchor"))
-    crowds = materialize(hoods.where("blocks > 1"))
-
-    within = materialize(_compare_tiles(_anchored_blocks(sets, crowds), settings))
-    crowded = sets.join(crowds, "hood").join(within, ["hood", "doc_id"])
-    return within.unionByName(_compare_tiles(_loose_tiles(crowded, settings), settings))
-
-
-def _blocks_for(weight: Column, settings: NearDedup) -> Column:
-    return F.coalesce(F.least(F.count(weight), F.ceil(F.sum(weight) / settings.block_shingles)), F.lit(0))
-
-
-def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
-
-
-def _anchored_blocks(sets: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Every block as a tile of its own, with the anchor of a crowd in each of its blocks."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    places = F.when(F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), blocks - 1))
-    places = places.otherwise(F.array(_block_among(blocks)))
-    tiled = sets.join(crowds, "hood", "left").withColumn("row", F.explode(places))
-    return tiled.withColumns({"column": F.col("row"), "block": F.col("row"), "label": F.col("doc_id")})
-
-
-def _loose_tiles(crowded: DataFrame, settings: NearDedup) -> DataFrame:
-    """New blocks, the loose documents' first, and a tile for each pair of blocks of which at least one is loose."""
-    loose, n_loose, block = F.col("label") != F.col("anchor"), F.col("loose_blocks"), F.col("block")
-    counts = crowded.groupBy("hood").agg(
-        _blocks_for(F.when(loose, F.col("weight")), settings).alias("loose_blocks"),
-        _blocks_for(F.when(~loose, F.col("weight")), settings).alias("tied_blocks"),
-    )
-    own_block = F.when(loose, _block_among(n_loose)).otherwise(n_loose + _block_among(F.col("tied_blocks")))
-    partners = F.sequence(F.lit(0), n_loose + F.when(loose, F.col("tied_blocks")).otherwise(0) - 1)
+    crowds, links, tiles = find_crowds(sets, settings.block_shingles), [], []
+    while len(links) < settings.max_splits and not crowds.isEmpty():
+        split = split_crowds(sets, crowds, settings.min_percent, settings.block_shingles)
+        links.append(split.links)
+        tiles.append(_tiles(sets.join(split.split_hoods, "hood", "left_anti"), crowds))
+        sets, crowds = split.parts, find_crowds(split.parts, settings.block_shingles)
+    compared = _compare_tiles(reduce(DataFrame.unionByName, tiles, _tiles(sets, crowds)), settings)
+    return reduce(DataFrame.unionByName, links, materialize(compared))
+
+
+def _tiles(sets: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each member once for every pair of blocks, a ``row`` and a ``column``, of which its own ``block`` is one."""
+    blocks, block = F.coalesce("blocks", F.lit(1)), F.col("block")
     return (
-        crowded.join(materialize(counts.where(n_loose > 0)), "hood")
-        .select("*", own_block.alias("block"), F.explode(partners).alias("partner"))
+        sets.join(crowds, "hood", "left")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"row": F.least(block, "partner"), "column": F.greatest(block, "partner")})
+        .select("hood", "row", "column", "block", "label", "shingles")
     )
 
 
-def _compare_tiles(tiled: DataFrame, settings: NearDedup) -> DataFrame:
-    """Each tile's documents, with a ``label`` that connected ones share: the anchor if they reach it."""
+def _compare_tiles(tiles: DataFrame, settings: NearDedup) -> DataFrame:
+    """A link from each label, as ``doc_id``, to the smallest ``label`` that its tile connects it with."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        # The anchor goes first, since all that it connects need not be compared any more.
-        anchor = tile["anchor"][0].as_py()
-        tile = tile.take(np.argsort(tile["doc_id"].to_numpy() != anchor))
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
+        sets = [shingles.values.to_numpy().view(np.uint64) for shingles in tile["shingles"]]
         before, block, row, column = (tile[name].to_numpy() for name in ("label", "block", "row", "column"))
-        labels = connect_similar(sets, before, block == row, block == column, settings)
-        if anchor is not None:
-            labels[np.isin(labels, labels[before == anchor])] = anchor
-        return pa.table({"hood": tile["hood"], "doc_id": tile["doc_id"], "label": labels})
+        after = connect_similar(sets, before, block == row, block == column, settings)
+        return pa.table({"doc_id": before[after != before], "label": after[after != before]})
 
     key = ("hood", "row", "column")
-    tiles = deal(tiled.select(*key, "block", "anchor", "doc_id", "label", "shingles"), *key).groupBy(*key)
-    return tiles.applyInArrow(compare, "hood bigint, doc_id bigint, label bigint")
+    return deal(tiles, *key).groupBy(*key).applyInArrow(compare, "doc_id bigint, label bigint")
 
 
 def connect_similar(

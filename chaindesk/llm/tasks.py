@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,9 @@ def portions(
 
 
 def row_bytes(row: tuple) -> int:
-    """About the size of a row's texts and binary values."""
-    return sum(len(value) for value in row if isinstance(value, bytes | str))
+    """About the size of a row's texts, binary values and arrays."""
+    sized = (value for value in row if isinstance(value, bytes | str | np.ndarray))
+    return sum(value.nbytes if isinstance(value, np.ndarray) else len(value) for value in sized)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

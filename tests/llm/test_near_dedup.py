@@ -1,5 +1,6 @@
 import re
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, permutations
 from random import Random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 
 from chaindesk.llm import hyperminhash, jobs, near_dedup, statements
 from chaindesk.llm.components import connected_components
+from chaindesk.llm.crowds import find_crowds, split_crowds
 from chaindesk.llm.near_dedup import NearDedup, near_duplicates
 from tests.llm.support import (
     ODD_IDS,
@@ -72,8 +74,12 @@ def test_the_job_equals_its_sql(spark, recorded_dir):
 
 @pytest.mark.parametrize(
     "settings",
-    [NearDedup(), NearDedup(shingle_words=4, block_shingles=20_000), NearDedup(3, min_percent=60, band_size=2)],
-    ids=["defaults", "small blocks", "low threshold"],
+    [
+        NearDedup(),
+        NearDedup(shingle_words=4, block_shingles=20_000),
+        NearDedup(shingle_words=3, min_percent=60, band_size=2, block_shingles=20_000, max_splits=0),
+    ],
+    ids=["defaults", "small blocks", "low threshold and no splits"],
 )
 def test_components_equal_those_of_all_pairs(spark, settings):
     texts = tangled_corpus()
@@ -91,20 +97,50 @@ def test_pairs_exactly_on_the_threshold_link_and_those_just_below_do_not(spark):
     assert labels == [doc_id - doc_id % 2 if doc_id < 400 else doc_id for doc_id in range(600)]
 
 
-def test_a_crowd_of_near_copies_is_split_and_not_paired(spark, monkeypatch):
+def test_crowds_of_near_copies_and_around_a_passage_are_not_paired(spark, monkeypatch):
     random, tile_sizes, compare = Random(1), [], near_dedup._compare_tiles
-    base = prose(random, 120)
+    base, passage = words(random, 120), prose(random, 100)
 
-    def measure(tiled, settings):
-        tile_sizes.extend(row["count"] for row in tiled.groupBy("hood", "row", "column").count().collect())
-        return compare(tiled, settings)
+    def variant(changes):
+        places = random.sample(range(5, 115, 5), changes)
+        return " ".join(f"edit{random.random()}" if place in places else word for place, word in enumerate(base))
+
+    def measure(tiles, settings):
+        tile_sizes.extend(row["count"] for row in tiles.groupBy("hood", "row", "column").count().collect())
+        return compare(tiles, settings)
 
     monkeypatch.setattr(near_dedup, "_compare_tiles", measure)
-    texts = [*(edited(random, base, 2) for _ in range(3000)), *[base] * 1000]
-    rows = in_order(near_duplicates(documents(spark, texts), NearDedup(block_shingles=100_000)))
-    assert set(column(rows, "component_id")) == {0}
-    assert max(tile_sizes) < 150
-    assert sum(tile_sizes) < 3100
+    linked = [*(variant(2) for _ in range(2000)), *[" ".join(base)] * 1000]
+    almost = [*(variant(3) for _ in range(2000)), *(f"{passage} {prose(random, 25)}" for _ in range(2000))]
+    rows = in_order(near_duplicates(documents(spark, linked + almost)))
+    assert column(rows, "component_id") == [0] * 3000 + list(range(3000, 7000))
+    assert sum(size**2 for size in tile_sizes) < 20 * len(rows)
+
+
+@pytest.mark.parametrize("min_percent", [50, 80])
+def test_splitting_keeps_every_similar_pair_together_or_tied(spark, min_percent):
+    random, sets = Random(3), {}
+    for hood in range(40):
+        core, flips = set(range(random.randint(1, 40))), random.randint(1, 12)
+        for number in range(60):
+            changed = core ^ set(random.sample(range(random.choice([45, 400])), random.randint(hood % 3, flips + 1)))
+            sets[hood, 100 * hood + number] = changed or core
+    rows = [(hood, doc_id, doc_id, 1, sorted(shingles)) for (hood, doc_id), shingles in sets.items()]
+    members = spark.createDataFrame(rows, "hood long, doc_id long, label long, weight long, shingles array<long>")
+
+    split = split_crowds(members, find_crowds(members, 2), min_percent, block_shingles=2)
+    hoods, ties = {hood for (hood,) in split.split_hoods.collect()}, dict(split.links.collect())
+    parts = defaultdict(set)
+    for part, doc_id in split.parts.select("hood", "doc_id").collect():
+        parts[doc_id].add(part)
+    assert len(hoods) > 30
+    for hood in hoods:
+        for one, other in permutations(range(100 * hood, 100 * hood + 60), 2):
+            a, b = sets[hood, one], sets[hood, other]
+            if 100 * len(a & b) >= min_percent * len(a | b):
+                assert parts[one] & parts[other] or ties.get(one, one) == ties.get(other, other)
+            else:
+                assert ties.get(one) != other
 
 
 def test_odd_rows(spark):
