@@ -8,6 +8,8 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
@@ -20,6 +22,7 @@ from chaindesk.operators.sizing import spread
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PORTION_BYTES = 4 << 20
 _CACHED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 _PROBE = "It's  a test,\tof 12 Words:\n é 字 (and) more. "
@@ -50,9 +53,9 @@ class TextEncoder:
         self.tokenizer.no_padding()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        # One text at a time, since an encoding takes many times the memory of its ids.
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [np.array(encode([text.decode(errors="replace")])[0].ids, ID_TYPE).tobytes() for text in texts]
 
 
 class WordEncoder:
@@ -68,9 +71,12 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self._cache) > _CACHED_WORDS:
             self._cache.clear()
-        words = [text.split() for text in texts]
-        self._learn(list(set().union(*words).difference(self._cache)))
-        return [b"".join(map(self._cache.__getitem__, of_text)) for of_text in words]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        numbered = words.values.view(pa.binary()).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        self._learn([word for word in distinct if word not in self._cache])
+        ids = pa.array(map(self._cache.__getitem__, distinct), pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
     def _learn(self, words: list[bytes]) -> None:
         calls = [b"\n".join([*words[at : at + _WORDS_PER_CALL], b""]) for at in range(0, len(words), _WORDS_PER_CALL)]
@@ -103,7 +109,7 @@ def _encode_and_cut(
     # Spark gives a task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder, end, width = None, np.array([vocabulary.end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
-    for portion in portions(rows, row_bytes):
+    for portion in portions(rows, row_bytes, _PORTION_BYTES):
         encoder = encoder or (WordEncoder if vocabulary.ignores_spacing else TextEncoder)(definition.value)
         for (doc_id, _), encoded in zip(portion, encoder.encode([text for _, text in portion]), strict=True):
             ids = encoded + end
