@@ -29,6 +29,7 @@ from chaindesk.sources.scratch import materialize
 
 # A document weighs as many shingles more than it has, which also bounds the number of short documents in a block.
 _DOCUMENT_WEIGHT = 1000
+_SIEVE_BITS = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,7 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, settings: NearDedup)
                 yield hood, doc_id, doc_id, len(shingles) + _DOCUMENT_WEIGHT, shingles.view(np.int64)
 
     schema = "hood bigint, doc_id bigint, label bigint, weight bigint, shingles array<bigint>"
-    sets = materialize(map_rows(members.join(texts, "doc_id"), with_sets, schema))
+    sets = materialize(map_rows(members.join(_possibly_among(texts, members), "doc_id"), with_sets, schema))
     crowds, links, tiles = find_crowds(sets, settings.block_shingles), [], []
     while len(links) < settings.max_splits and not crowds.isEmpty():
         split = split_crowds(sets, crowds, settings.min_percent, settings.block_shingles)
@@ -142,6 +143,13 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, settings: NearDedup)
     return reduce(DataFrame.unionByName, links, materialize(compared))
 
 
+def _possibly_among(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The members' texts and a few more, sieved by a bitmap of fixed size, so that the other texts are not shuffled."""
+    bit = f"pmod(xxhash64(doc_id), {_SIEVE_BITS})"
+    sieve = members.groupBy(F.expr(f"{bit} div 64 AS word")).agg(F.expr(f"bit_or(1L << int({bit} % 64)) AS bits"))
+    return texts.join(F.broadcast(sieve), F.expr(f"word = {bit} div 64 AND getbit(bits, {bit} % 64) = 1"), "left_semi")
+
+
 def _tiles(sets: DataFrame, crowds: DataFrame) -> DataFrame:
     """Each member once for every pair of blocks, a ``row`` and a ``column``, of which its own ``block`` is one."""
     blocks, block = F.coalesce("blocks", F.lit(1)), F.col("block")
