@@ -1,5 +1,10 @@
-"""A Spark session with the settings that the jobs were tuned for."""
+"""A Spark session with the settings that the jobs were tuned for, and running several writes in it at once."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -20,3 +25,11 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("chaindesk").config(map={**_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run writes that do not depend on each other at the same time. A failure is raised once all of them have ended."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(write)) for write in writes]
+    for run in runs:
+        run.result()

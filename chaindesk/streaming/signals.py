@@ -8,6 +8,7 @@ from chaindesk.operators.backtest import label_signals, testable
 from chaindesk.operators.quotes import complete, latest_tick, still_needed
 from chaindesk.operators.strategies import replay_signals
 from chaindesk.schemas import LEG_KEY, LIVE_LEGS, LIVE_QUOTES, WATCHED_PRICES, WATCHED_SIGNALS
+from chaindesk.session import side_by_side
 from chaindesk.settings import Barriers, Momentum, Strategy
 from chaindesk.sources.scratch import materialize
 from chaindesk.sources.tables import AppendTable, Period
@@ -46,8 +47,11 @@ class StrategySignals(DeskStream):
         history = self._recent.read(before=batch_no)
         quotes = batch.unionByName(history)
         emitted = replay_signals(quotes, self.strategy, after=latest_tick(history))
-        self.signals.insert_new(emitted, arrived.widened(before=lookback))
-        self._recent.replace(still_needed(quotes, lookback), revision=batch_no)
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.signals.insert_new(emitted, arrived.widened(before=lookback)),
+            lambda: self._recent.replace(still_needed(quotes, lookback), revision=batch_no),
+        )
 
 
 class SnapshotSignals(DeskStream):

@@ -1,23 +1,25 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from chaindesk.operators.sizing import MAX_GROUP_ROWS, MAX_PAIRED_ROWS
 from chaindesk.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
+from tests.support.sessions import EVERY_GROUP_CROWDED
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that any dependence on the session zone shows."""
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", config)
@@ -26,6 +28,30 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def started_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def beside_other_cases(request: pytest.FixtureRequest, started_cases) -> Callable[[Callable], object]:
+    """Call a function with this test's parameters, and meanwhile with those of the test's other selected cases.
+
+    A job on small tables spends most of its time on planning, which uses one core.
+    """
+    pool, results = started_cases
+
+    def call(function: Callable) -> object:
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in results:
+                results[case.nodeid] = pool.submit(function, **case.callspec.params)
+        return results[request.node.nodeid].result()
+
+    return call
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
@@ -46,8 +72,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def crowded(configure) -> None:
-    """Make every group count as crowded, and keep the small slices that result from being merged again."""
-    configure({MAX_GROUP_ROWS: "1", MAX_PAIRED_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(EVERY_GROUP_CROWDED)
 
 
 @pytest.fixture(params=["calm", "crowded"])

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from chaindesk.operators import backtest, performance
+from chaindesk.operators import backtest, performance, touches
 from chaindesk.settings import PRESETS, Barriers
 from chaindesk.sources.scratch import materialize
 from tests.support.rows import at, frame, quote, quote_frame, signal, tuples
@@ -24,6 +24,13 @@ def test_presets_differ_in_barriers_and_in_rounding_the_entry(spark):
     assert tuples(paths.groupBy("preset").count(), "preset", "count") == [("label", 4), ("tight", 4), ("wide", 3)]
 
 
+def test_a_path_can_show_every_column_of_its_quotes_and_looks_for_crowds_once(spark, monkeypatch):
+    monkeypatch.delattr(touches, "search_tiers")
+    signals, quotes = signal_frame(spark, [signal(0, "50.40")]), quote_frame(spark, PATH)
+    paths = backtest.backtest_paths(signals, quotes, {"wide": PRESETS["wide"]}, also=quotes.columns)
+    assert tuples(paths, *quotes.columns) == tuples(quotes, *quotes.columns)[:3]
+
+
 def test_only_quotes_from_the_signal_to_the_end_of_its_day_can_exit(spark, either_plan):
     quotes = [quote(10, 1), quote(20, None), quote(20, 50), quote(14 * 3600, 99)]
     signals = [signal(10), signal(10.000001), signal(0, side="CE"), signal(0, side="xx"), signal(0, None)]

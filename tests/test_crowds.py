@@ -9,7 +9,8 @@ from chaindesk.operators import ordered
 from chaindesk.operators.quotes import quote_changes
 from chaindesk.operators.sizing import MAX_GROUP_ROWS, MAX_PAIRED_ROWS, input_bytes, input_rows, is_crowded
 from chaindesk.operators.strategies import replay_signals
-from chaindesk.plans.catalog import jobs
+from chaindesk.plans.catalog import jobs, sql_files
+from chaindesk.plans.reports import MOMENTUM_REPORT
 from chaindesk.schemas import INPUTS
 from chaindesk.settings import Momentum
 from chaindesk.sources.scratch import materialize
@@ -17,6 +18,7 @@ from chaindesk.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_same_rows, sql_result
 from tests.support.rows import document, fetch, leg, quote, quote_frame, tuples, write_tables
+from tests.support.sessions import UNMERGED, session_with
 
 RISE = {"last_price": 51, "oi": 1010, "volume": 1030}
 PUT = {"side": "pe", "delta": "-0.4"}
@@ -35,20 +37,11 @@ RUN_MOMENTUM = [
     "fetches_to_orders",
     "stream_fetches_to_orders",
 ]
-OTHERS_THAT_LOOK_FOR_CROWDS = """
-    replay_breakout_signals quote_changes chain_state support_resistance rule_hits backtest_paths label_signals
-""".split()
 
 
-@pytest.fixture
-def limits(configure):
-    """Count a flood as a crowd but nothing else, and keep the slices that result from being merged again."""
-
-    def apply(partitions=8):
-        configure({MAX_GROUP_ROWS: "100", MAX_PAIRED_ROWS: "50", "spark.sql.shuffle.partitions": str(partitions)})
-        configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-    return apply
+def limits(partitions=8):
+    """Settings under which a flood counts as a crowd, and little else does."""
+    return {MAX_GROUP_ROWS: "100", MAX_PAIRED_ROWS: "50", "spark.sql.shuffle.partitions": str(partitions), **UNMERGED}
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +67,8 @@ def flooded_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("partitions", [8, 32])
-def test_a_flooded_call_and_put_still_block_each_other(spark, limits, partitions):
-    limits(partitions)
+def test_a_flooded_call_and_put_still_block_each_other(spark, configure, partitions):
+    configure(limits(partitions))
     quotes = quote_frame(spark, FLOODED_STRIKE)
     assert replay_signals(quotes).collect() == []
     assert tuples(replay_signals(quotes, Momentum(on_conflict="strongest")), "side") == [("ce",)]
@@ -83,26 +76,34 @@ def test_a_flooded_call_and_put_still_block_each_other(spark, limits, partitions
 
 @pytest.mark.parametrize("partitions", [8, 32])
 @pytest.mark.parametrize("name", RUN_MOMENTUM)
-def test_a_flooded_strike_changes_no_signal_or_order(spark, flooded_strike_dir, tmp_path, limits, name, partitions):
-    limits(partitions)
-    if name == "repair_late_signals":
-        assert jobs()[name](spark, flooded_strike_dir, str(tmp_path)).isEmpty()
-        expected = sql_result("replay_momentum_signals", flooded_strike_dir)
-        result = Warehouse(spark, str(tmp_path)).repaired_signals.read().select(*expected.column_names)
-    else:
-        expected, result = sql_result(name, flooded_strike_dir), jobs()[name](spark, flooded_strike_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
-
-
-@pytest.mark.parametrize("name", OTHERS_THAT_LOOK_FOR_CROWDS)
-def test_floods_among_calm_keys_change_no_result(spark, flooded_dir, limits, name):
-    limits()
-    assert_same_rows(jobs()[name](spark, flooded_dir), sql_result(name, flooded_dir))
-
-
-def test_only_the_flood_itself_is_written_to_scratch(spark, limits, monkeypatch):
-    limits()
+def test_a_flooded_strike_changes_no_signal_or_order(spark, flooded_strike_dir, beside_other_cases, name, partitions):
+    def run(name, partitions):
+        session = session_with(spark, limits(partitions))
+        if name != "repair_late_signals":
+            return jobs()[name](session, flooded_strike_dir).toArrow(), name
+        warehouse = Warehouse(session)
+        jobs()[name](session, flooded_strike_dir, warehouse.root.path)
+        return warehouse.repaired_signals.read().select(*MOMENTUM_REPORT).toArrow(), "replay_momentum_signals"
+
+    result, statement = beside_other_cases(run)
+    assert result.num_rows > 0
+    assert_same_rows(result, sql_result(statement, flooded_strike_dir))
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_floods_among_calm_keys_change_no_result(spark, flooded_dir, beside_other_cases, name):
+    """A job without SQL is held to its own result under the ordinary plans."""
+
+    def run(name):
+        result = jobs()[name](session_with(spark, limits()), flooded_dir).toArrow()
+        return result, None if name in sql_files() else jobs()[name](spark, flooded_dir).toArrow()
+
+    result, ordinary = beside_other_cases(run)
+    assert_same_rows(result, sql_result(name, flooded_dir) if ordinary is None else ordinary)
+
+
+def test_only_the_flood_itself_is_written_to_scratch(spark, configure, monkeypatch):
+    configure(limits())
     stored = []
     monkeypatch.setattr(ordered, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
     calm = [quote(900 * step, strike=strike) for step in range(1, 20) for strike in (4100, 4150, 4200)]
