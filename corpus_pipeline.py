@@ -18,7 +18,8 @@ from chaindesk.llm.packing import pack_pieces
 from chaindesk.llm.quality import MIN_GOOD_SCORE, text_quality
 from chaindesk.llm.tables import read_table
 from chaindesk.operators.sizing import spread
-from chaindesk.sources.scratch import materialize
+from chaindesk.sources.folders import Folder, unique_name
+from chaindesk.sources.scratch import materialize, scratch_folder, short_lived_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +71,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each stage's result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each stage's result is written as Parquet and read by the next.
+
+    Results go to a folder per stage under ``out_dir``, or else under ``spark.checkpoint.dir``. A result appears whole
+    or not at all, so a run that was stopped goes on after its last finished stage if it is given the same ``out_dir``.
+    """
+    results = Folder(spark, out_dir) if out_dir else scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not (results / name).exists():
+            draft = results / unique_name(f"_{name}")
+            with short_lived_scratch():
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.move_to(results / name)
+        docs = spark.read.parquet((results / name).path)
     return docs

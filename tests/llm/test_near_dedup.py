@@ -81,9 +81,9 @@ def test_the_job_equals_its_sql(spark, recorded_dir):
     ],
     ids=["defaults", "small blocks", "low threshold and no splits"],
 )
-def test_components_equal_those_of_all_pairs(spark, settings):
+def test_components_equal_those_of_all_pairs(spark, beside_other_cases, settings):
     texts = tangled_corpus()
-    rows = in_order(near_duplicates(documents(spark, texts), settings))
+    rows = beside_other_cases(lambda settings: in_order(near_duplicates(documents(spark, texts), settings)))
     assert [tuple(row.values()) for row in rows] == brute_force(texts, settings)
 
 

@@ -7,9 +7,19 @@ import pytest
 import corpus_pipeline
 from chaindesk.llm import production
 from chaindesk.llm.__main__ import JOBS, main
-from chaindesk.llm.tables import read_table
-from chaindesk.sources.scratch import materialize
-from tests.llm.support import ODD_IDS, column, edited, in_order, junk, odd_documents, paragraphs, prose, write_corpus
+from tests.llm.support import (
+    ODD_IDS,
+    column,
+    edited,
+    in_order,
+    junk,
+    odd_documents,
+    paragraphs,
+    prose,
+    stored_rows,
+    write_corpus,
+)
+from tests.support.stops import Stopped
 
 CLEAN, JUNK, EXACT_COPY, NEAR_COPY, LEAK = range(40), range(40, 60), 60, 61, 62
 
@@ -25,16 +35,23 @@ def planted_dir(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("planted"), documents=rows, labels=labels, benchmark=[item])
 
 
-def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, planted_dir):
-    docs, dropped = read_table(spark, planted_dir, "documents"), []
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        before, docs = in_order(docs), materialize(stage(spark, docs, planted_dir))
-        after = in_order(docs)
+def test_each_stage_drops_its_own_cases_and_a_stopped_run_goes_on(spark, planted_dir, tmp_path):
+    def stop(*_):
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(corpus_pipeline, "near_duplicates", stop)
+        corpus_pipeline.run(spark, planted_dir, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "exact_duplicates", stop)
+        packed = corpus_pipeline.run(spark, planted_dir, str(tmp_path))
+
+    after, dropped = stored_rows(planted_dir, "documents"), []
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        before, after = after, in_order(spark.read.parquet(str(tmp_path / name)))
         assert all(row in before for row in after)
         dropped.append([row["doc_id"] for row in before if row not in after])
     assert dropped == [list(JUNK), [0], [NEAR_COPY], [LEAK]]
-
-    packed = corpus_pipeline.run(spark, planted_dir)
     assert packed.columns == [*production.PLACED_PIECE, "ids"]
     assert column(in_order(packed), "doc_id") == [*CLEAN[1:], EXACT_COPY]
 
@@ -61,8 +78,9 @@ def test_each_stage_on_odd_rows(spark, planted_dir, name, kept_ids):
 
 
 @pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run], ids=lambda job: job.__name__)
-def test_empty_tables_give_empty_results(spark, tmp_path, job):
-    assert job(spark, write_corpus(tmp_path)).collect() == []
+def test_empty_tables_give_empty_results(spark, tmp_path, beside_other_cases, job):
+    data_dir = write_corpus(tmp_path)
+    assert beside_other_cases(lambda job: job(spark, data_dir).collect()) == []
 
 
 def test_the_command_line_writes_a_jobs_files_and_saves_its_result(spark, tmp_path):
