@@ -51,7 +51,7 @@ def find_crowds(members: DataFrame, block_shingles: int) -> DataFrame:
 
 def split_crowds(members: DataFrame, crowds: DataFrame, min_percent: int, block_shingles: int) -> Split:
     """Split those of the crowds for which that pays."""
-    measured = materialize(_differences(members.join(crowds, "hood", "left_semi"), min_percent))
+    measured = materialize(_differences(materialize(members.join(crowds, "hood", "left_semi")), min_percent))
     least = materialize(measured.groupBy("hood").agg(F.min(F.struct("excess", "label")).alias("least")))
     judged = measured.join(least, "hood").withColumn("is_tied", F.expr("excess + least.excess <= 0"))
     judged = judged.withColumn("label", F.expr("if(is_tied, least.label, label)"))
@@ -110,9 +110,11 @@ def _places(judged: DataFrame, min_percent: int) -> DataFrame:
     entries = judged.withColumn("waiting", waiting).select(
         "hood", "doc_id", "label", "weight", "is_tied", "waiting", F.posexplode(shingles).alias("place", "shingle")
     )
-    meetings = entries.groupBy("hood", "shingle").agg(
+    # Under a key that included the hood, Spark could leave a whole crowd in the partition that a join gave it.
+    entries = entries.withColumn("meeting", F.xxhash64("hood", "shingle"))
+    meetings = entries.groupBy("meeting").agg(
         F.expr("any(place < waiting) AND any(NOT is_tied) AND min(label) < max(label) AS is_needed"),
-        F.xxhash64("hood", F.min("doc_id")).alias("part"),
+        F.xxhash64(F.min("hood"), F.min("doc_id")).alias("part"),
     )
-    met = entries.join(splittable(meetings.where("is_needed")), ["hood", "shingle"])
+    met = entries.join(splittable(meetings.where("is_needed")), "meeting")
     return met.select("hood", "part", "doc_id", "weight").distinct()

@@ -55,8 +55,10 @@ def boilerplate_lines(sightings: DataFrame, settings: LineDedup = LineDedup()) -
     widespread = materialize(estimated.where(n_sites >= threshold - settings.margin))
 
     beyond_doubt = n_sites > threshold + settings.margin
-    doubtful = sightings.join(widespread.where(~beyond_doubt), "line_hash", "left_semi")
-    counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites")).where(n_sites >= threshold)
+    doubtful = sightings.select("line_hash", "site").join(widespread.where(~beyond_doubt), "line_hash", "left_semi")
+    # Rebalanced, so that a line with a great many sightings can be split in the join and is then combined in each task.
+    sites = F.count_distinct("site").alias("n_sites")
+    counted = doubtful.hint("rebalance").groupBy("line_hash").agg(sites).where(n_sites >= threshold)
     certain = widespread.where(beyond_doubt).withColumn("is_exact", F.lit(False))
     return certain.unionByName(counted.withColumn("is_exact", F.lit(True)))
 

@@ -83,10 +83,10 @@ def write_archive(
 
 def _revisits(payloads: DataFrame) -> DataFrame:
     """The pages whose payload also has a page with a smaller id, and the smallest such id as ``original``."""
-    digests = materialize(payloads.select("page_id", "digest"))
+    digests = materialize(payloads.select("page_id", "digest").distinct())
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
     copied = splittable(originals.where("copies > 1").drop("copies"))
-    return materialize(digests.join(copied, "digest").where("page_id != original").distinct())
+    return materialize(digests.join(copied, "digest").where("page_id != original"))
 
 
 def _bundles_uri(folder: Folder) -> str:
