@@ -37,6 +37,18 @@ RUN_MOMENTUM = [
     "fetches_to_orders",
     "stream_fetches_to_orders",
 ]
+LOOK_FOR_CROWDS = """
+    account_daily_results actionable_signals approx_change_quantiles backtest_paths bad_print_impact barrier_sweep
+    chain_state decision_funnel decision_log edge_confidence equity_drawdown expiry_roll_audit fetches_to_orders
+    frozen_feed_runs iv_term_spread journal_reconciliation label_signals level_breaches non_overlapping_trades
+    order_decisions order_requests outcome_cube position_episodes preset_scorecard process_snapshot_backlog
+    quote_changes repair_late_signals replay_breakout_signals replay_momentum_signals rule_hits score_deciles
+    screened_momentum_signals sequence_backlog signal_excursions signal_markouts signal_outcome_model
+    spread_adjusted_outcomes strategy_comparison stream_breakout_signals stream_fetches_to_orders
+    stream_momentum_signals stream_order_decisions stream_signal_outcomes stream_snapshot_signals
+    stream_unanswered_requests strongest_side_signals support_resistance threshold_sweep trade_limit_audit
+    trade_slippage walk_forward_barriers
+""".split()
 
 
 def limits(partitions=8):
@@ -90,7 +102,7 @@ def test_a_flooded_strike_changes_no_signal_or_order(spark, flooded_strike_dir,
     assert_same_rows(result, sql_result(statement, flooded_strike_dir))
 
 
-@pytest.mark.parametrize("name", jobs())
+@pytest.mark.parametrize("name", LOOK_FOR_CROWDS)
 def test_floods_among_calm_keys_change_no_result(spark, flooded_dir, beside_other_cases, name):
     """A job without SQL is held to its own result under the ordinary plans."""
 
