@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,9 +10,9 @@ from chaindesk.functions.changes import PCT_COLUMNS, float_pct_change
 from chaindesk.functions.clock import interval
 from chaindesk.functions.columns import ColumnOrName, as_column
 from chaindesk.functions.contracts import is_complete, lower_case_side
-from chaindesk.operators.ordered import HOME, SLICE, Overlap, highest, lowest, running, time_sliced
-from chaindesk.operators.sizing import by_crowding
-from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER, TIME
+from chaindesk.operators.ordered import HOME, SLICE, Overlap, range_sliced
+from chaindesk.operators.sizing import by_crowding, shuffle_partitions
+from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER
 from chaindesk.settings import LOOKBACK
 from chaindesk.sources.scratch import materialize
 from chaindesk.sources.tables import Period
@@ -90,23 +89,26 @@ def with_neighbours(quotes: DataFrame, overlap: Overlap) -> DataFrame:
 
     Neighbours further away than the overlap may be missing.
     """
-
-    def in_overlapping_slices(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(SLICE, *CONTRACT).orderBy(*QUOTE_ORDER)
-        neighbours = {**previous_values(in_order), "replaced_at": F.lead("created_at").over(in_order)}
-        return overlap.cut(rows, "created_at").withColumns(neighbours).where(HOME).drop(HOME, SLICE)
-
-    def across_slices(rows: DataFrame) -> DataFrame:
-        scan = partial(running, keys=CONTRACT, order=QUOTE_ORDER, slices=SLICE, exclusive=True)
-        rows = scan(time_sliced(rows, CONTRACT, QUOTE_ORDER), folds={"prev": highest(F.struct(*COMPARED))})
-        if overlap.after:
-            rows = scan(rows, folds={"replaced_at": lowest("created_at")}, backward=True)
-        else:
-            rows = rows.withColumn("replaced_at", F.lit(None).cast(TIME))
-        return rows.selectExpr(f"* EXCEPT (prev, {SLICE})", *(f"prev.{name} AS prev_{name}" for name in COMPARED))
-
     crowded = overlap.outgrown_by(quotes, CONTRACT, "created_at")
-    return by_crowding(quotes, crowded, in_overlapping_slices, across_slices)
+    sliced = by_crowding(quotes, crowded, lambda calm: overlap.cut(calm, "created_at"), _cut_by_rank)
+    in_order = Window.partitionBy(SLICE, *CONTRACT).orderBy(*QUOTE_ORDER)
+    neighbours = {**previous_values(in_order), "replaced_at": F.lead("created_at").over(in_order)}
+    return sliced.withColumns(neighbours).where(HOME).drop(HOME, SLICE)
+
+
+def _cut_by_rank(quotes: DataFrame) -> DataFrame:
+    """Slices of equal size. Each also holds a contract's last quote before it and its first quote after it."""
+    sliced = range_sliced(quotes, [*CONTRACT, *QUOTE_ORDER], shuffle_partitions(quotes))
+    values, by_slice = F.struct(*COMPARED), Window.partitionBy(*CONTRACT).orderBy(SLICE)
+    guests = (
+        sliced.groupBy(*CONTRACT, SLICE)
+        .agg(F.min(values).alias("opening"), F.max(values).alias("closing"))
+        .withColumns({"earlier": F.lag(SLICE).over(by_slice), "later": F.lead(SLICE).over(by_slice)})
+        .selectExpr(*CONTRACT, f"stack(2, earlier, opening, later, closing) AS ({SLICE}, quote)")
+        .where(F.isnotnull(SLICE))
+        .selectExpr(*CONTRACT, SLICE, "quote.*", f"false AS {HOME}")
+    )
+    return sliced.withColumn(HOME, F.lit(True)).unionByName(guests, allowMissingColumns=True)
 
 
 def with_previous(quotes: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:

@@ -22,6 +22,7 @@ from chaindesk.operators.sizing import splittable
 from chaindesk.operators.state import live_quotes, newest_state, with_levels
 from chaindesk.schemas import CHAIN, CONTRACT, LIVE_QUOTES, REPLAYED_SIGNALS, SIGNAL_MEASURES, STRIKE, TICK
 from chaindesk.settings import Breakout, Momentum, Strategy
+from chaindesk.sources.scratch import materialize
 
 # The call and the put of one strike and quote time compete with each other.
 RIVALS = (*CHAIN, "strike", "created_at")
@@ -130,18 +131,12 @@ def _at_first_tick(
     """
     waits = F.col("free_at") > F.col("created_at") if only_at is None else F.lit(True)
     salted = candidates.withColumn("salt", F.when(waits, 0).otherwise(F.hash("strike", "created_at")))
-    timed = asof_join(
-        salted,
-        (ticks(quotes) if only_at is None else only_at.select(*TICK)).withColumn("salt", F.lit(0)),
-        (*CHAIN, "salt"),
-        "free_at",
-        "tick_at",
-        into="tick",
-        within=lookback,
-        forward=True,
-        # The quotes are much cheaper to sample than the candidates, and bound both sides.
-        may_crowd=Overlap(after=lookback).outgrown_by(quotes, CHAIN, "created_at") is not None,
-    )
+    runs = (ticks(quotes) if only_at is None else only_at.select(*TICK)).withColumn("salt", F.lit(0))
+    # Neither side can be crowded unless the quotes are. Only then are they stored, so that they are cheap to sample.
+    if may_crowd := Overlap(after=lookback).outgrown_by(quotes, CHAIN, "created_at") is not None:
+        salted, runs = materialize(salted), materialize(runs)
+    reach = {"within": lookback, "forward": True, "may_crowd": may_crowd}
+    timed = asof_join(salted, runs, (*CHAIN, "salt"), "free_at", "tick_at", into="tick", **reach)
     return timed.withColumn("emitted_at", F.when(waits, F.col("tick.tick_at")).otherwise(F.col("created_at")))
 
 

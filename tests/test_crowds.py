@@ -114,13 +114,16 @@ def test_floods_among_calm_keys_change_no_result(spark, flooded_dir, beside_othe
     assert_same_rows(result, sql_result(name, flooded_dir) if ordinary is None else ordinary)
 
 
-def test_only_the_flood_itself_is_written_to_scratch(spark, configure, monkeypatch):
+def test_only_a_flooded_contract_is_written_to_scratch(spark, configure, monkeypatch):
     configure(limits())
     stored = []
     monkeypatch.setattr(ordered, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
     calm = [quote(900 * step, strike=strike) for step in range(1, 20) for strike in (4100, 4150, 4200)]
     assert quote_changes(quote_frame(spark, [quote(0)] * 500 + calm)).count() == 500 + len(calm)
-    assert [rows.count() for rows in stored] == [500]
+    assert [tuples(rows.groupBy("strike").count(), "strike", "count") for rows in stored] == [[(4150, 500 + 19)]]
+
+    ordered.running(quote_frame(spark, [quote(0)] * 500 + calm), ["strike"], ["created_at"], {"n": ordered.row_count()})
+    assert stored[-1].count() == 500
 
 
 def test_a_flood_that_compresses_to_almost_nothing_is_noticed(spark):
