@@ -11,7 +11,7 @@ reaches its bucket only once from each table, and the copies leave just a link t
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -174,9 +174,7 @@ def _follow_links(spills: list[DataFrame]) -> DataFrame:
         moved = followed.join(splittable(onward), target, "left").withColumn("leader", F.coalesce("to", "leader"))
         followed = moved.drop("to").unionByName(links(level))
 
-    records = spills[0]
-    for spill in spills[1:]:
-        records = records.unionByName(spill)
+    records = reduce(DataFrame.unionByName, spills)
     settled = records.where(F.col("text_sha256").isNotNull()).drop("content", "leader", "level")
     copies = followed.join(settled.withColumnRenamed("doc_id", "leader"), target)
     return settled.unionByName(copies.drop("leader"))

@@ -7,12 +7,14 @@ into new pools and searched again, for as long as that saves sequences.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaindesk.functions.columns import present
 from chaindesk.llm import bins
 from chaindesk.llm.tasks import deal
 from chaindesk.sources.scratch import materialize
@@ -41,11 +43,15 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     Pieces have a ``doc_id``, a ``piece`` number and a ``length`` from 1 to ``max_tokens``, as ``token_pieces`` gives
     them. Other columns are carried along, except that the two new ones replace their namesakes. Ties in length are
-    broken by id, so the result does not depend on partitioning. A repeated piece is packed, and returned, only once.
+    broken by id, so the result does not depend on partitioning. Pieces that agree in all three values are packed, and
+    returned, only once. Those that lack one of them are left out.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    stored = materialize(pieces.where(present(*_PIECE)).drop("sequence_id", "offset"))
+    n_waiting, misfits = stored.agg(F.count("*"), F.count_if(~F.col("length").between(1, packing.max_tokens))).first()
+    if misfits:
+        raise ValueError(f"{misfits} pieces are empty or longer than {packing.max_tokens} tokens")
     waiting = stored.select(*_PIECE).distinct().withColumn("sequence_id", F.lit(None).cast("bigint"))
-    n_waiting, n_sequences, first_id, settled = stored.count(), math.inf, 0, []
+    n_sequences, first_id, settled = math.inf, 0, []
     is_underfull, opens = F.col("fill") < packing.max_tokens, F.col("offset") == 0
 
     for _ in range(packing.max_passes):
@@ -65,9 +71,7 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
             break
         n_waiting, n_sequences, first_id = tally.waiting, tally.underfull, tally.last_id + 1
 
-    places = waiting
-    for full in settled:
-        places = places.unionByName(full)
+    places = reduce(DataFrame.unionByName, settled, waiting)
     return stored.repartition(*_PIECE).dropDuplicates(_PIECE).join(places.drop("fill"), _PIECE)
 
 

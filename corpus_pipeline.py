@@ -4,7 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 some of those rows, with all their columns unchanged, whatever the columns are called.
 
 In every stage a null text counts as empty, a row without an id goes, and an empty table gives an empty table. Nulls in
-other columns play no part.
+other columns play no part. Rows that share an id count as one document; where only one of them may stay, it is the one
+whose text sorts first.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -134,6 +134,13 @@ def test_sequences_hold_every_document_at_its_offsets(spark, tokenizer):
     assert restored == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_incomplete_pieces_are_left_out_and_overlong_ones_refused(spark):
+    pieces = spark.createDataFrame([(1, 0, 5), (None, 0, 5), (2, 0, None)], "doc_id bigint, piece int, length bigint")
+    assert pack_pieces(pieces).collect() == [(1, 0, 5, 0, 0)]
+    with pytest.raises(ValueError, match="longer than 4"):
+        pack_pieces(pieces, Packing(max_tokens=4))
+
+
 def test_odd_rows(spark, tokenizer):
     pieces = with_clashing_columns(token_pieces(odd_documents(spark), production.vocabulary(), 4096))
     rows, n_tokens = in_order(pack_pieces(pieces)), Counter()
