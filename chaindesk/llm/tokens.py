@@ -1,10 +1,11 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
 import os
+import string
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from chaindesk.llm.tables import text_bytes
 from chaindesk.llm.tasks import map_rows, portions, row_bytes
@@ -24,8 +25,11 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PORTION_BYTES = 4 << 20
 _CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 256
-_PROBE = "It's  a test,\tof 12 Words:\n é 字 (and) more. "
+
+# The letters of ASCII and Latin-1.
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PUNCTUATION = string.punctuation.encode()
+_PROBE = f"It's  a test,\tof 12 Words:\n 字 (and) {LATIN_LETTERS}".encode() + PUNCTUATION
 
 
 @dataclass(frozen=True)
@@ -35,8 +39,8 @@ class Vocabulary:
     Attributes:
         path: a file of the ``tokenizers`` library. It is read where the job is submitted, and broadcast.
         end_id: the id that follows every document.
-        ignores_spacing: whether a text's ids are just those of its words, one after another, as when the tokenizer
-            drops white space. A task then encodes each distinct word only once, which is several times faster.
+        ignores_spacing: whether the tokenizer drops white space, and encodes runs of letters and of punctuation each
+            on their own. A task then encodes each distinct word only once, which is several times faster.
     """
 
     path: str
@@ -59,14 +63,20 @@ class TextEncoder:
 
 
 class WordEncoder:
-    """Encodes texts from a bounded cache of their words' ids."""
+    """Encodes texts from a bounded cache of their words' ids.
+
+    Most new words are Latin letters, perhaps before punctuation. Normalising and splitting those would take longer
+    than encoding them, so their letters go straight to the model, each spelled as the tokenizer spells it.
+    """
 
     def __init__(self, definition: str):
         self._cache: dict[bytes, bytes] = {}
         self._texts = TextEncoder(definition)
-        # No word holds a line feed, so as a token of its own it can part many words within one call.
-        self._texts.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._parting_id = self._texts.tokenizer.token_to_id("\n")
+        tokenizer = self._texts.tokenizer
+        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spellings = {ord(letter): split(normalise(letter))[0][0] for letter in LATIN_LETTERS}
+        self._tokenize = tokenizer.model.tokenize
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self._cache) > _CACHED_WORDS:
@@ -74,16 +84,23 @@ class WordEncoder:
         words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         numbered = words.values.view(pa.binary()).dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        self._learn([word for word in distinct if word not in self._cache])
-        ids = pa.array(map(self._cache.__getitem__, distinct), pa.binary()).take(numbered.indices)
+        ids = pa.array([self._ids(word) for word in distinct], pa.binary()).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
-    def _learn(self, words: list[bytes]) -> None:
-        calls = [b"\n".join([*words[at : at + _WORDS_PER_CALL], b""]) for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids, width = b"".join(self._texts.encode(calls)), ID_TYPE.itemsize
-        partings = width * np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._parting_id)
-        of_words = [ids[before + width : after] for before, after in pairwise([-width, *partings.tolist()])]
-        self._cache.update(zip(words, of_words, strict=True))
+    def _ids(self, word: bytes) -> bytes:
+        if (ids := self._cache.get(word)) is None:
+            ids = self._cache[word] = self._encode_word(word)
+        return ids
+
+    def _encode_word(self, word: bytes) -> bytes:
+        stem = word.rstrip(PUNCTUATION)
+        letters = stem.decode(errors="replace")
+        if not letters or letters.strip(LATIN_LETTERS):
+            return self._texts.encode([word])[0]
+        if stem != word:
+            return self._ids(stem) + self._ids(word[len(stem) :])
+        ids = [token.id for token in self._tokenize(letters.translate(self._spellings))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> DataFrame:
@@ -95,8 +112,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
     """
     definition = Path(vocabulary.path).read_text("utf-8")
     if vocabulary.ignores_spacing:
-        whole, *words = TextEncoder(definition).encode([_PROBE.encode(), *_PROBE.encode().split()])
-        if whole != b"".join(words):
+        whole, *words = TextEncoder(definition).encode([_PROBE, *_PROBE.split()])
+        if whole != b"".join(words) or [whole] != WordEncoder(definition).encode([_PROBE]):
             raise ValueError(f"the tokenizer {vocabulary.path} does not ignore spacing")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     cut = partial(_encode_and_cut, definition=shared, vocabulary=vocabulary, max_tokens=max_tokens)

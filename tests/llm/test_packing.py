@@ -65,8 +65,9 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, monkeypatc
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
     random, encoder = Random(0), tokens.WordEncoder(tokenizer.to_str())
     parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 \x00'sSt1.éΣİ字😀", "́", "e", "ll", "word", "<|endoftext|>", " "]
-    for _ in range(20):
-        texts = ["".join(random.choices(parts, k=random.randint(0, 30))) for _ in range(100)]
+    plain = [*tokens.LATIN_LETTERS, *tokens.PUNCTUATION.decode(), *" " * 25, "'s", "'"]
+    for alphabet in [parts, plain, parts * 3 + plain] * 20:
+        texts = ["".join(random.choices(alphabet, k=random.randint(0, 30))) for _ in range(100)]
         encoded = encoder.encode([text.encode() for text in texts])
         assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == [ids_of(tokenizer, t)[:-1] for t in texts]
 
