@@ -17,7 +17,7 @@ _INTEGER = r"-?(?:0|[1-9]\d*)"
 _NUMBER = _INTEGER + r"(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A number of this many characters can have more digits than a double holds.
-_LONG_NUMBER = 17
+_LONG_NUMBER = 16
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
@@ -59,7 +59,9 @@ def _quote_numbers(text: ColumnOrName, min_length: int, prefix: str = "") -> Col
 
 def keep_all_digits(text: ColumnOrName) -> Column:
     """A JSON text from which every number can be read as a string without losing a digit."""
-    return _quote_numbers(text, _LONG_NUMBER)
+    text = as_column(text)
+    # Looking for a long run of digits is much quicker than going through every token, and few texts have one.
+    return F.when(text.rlike(rf"[\d.]{{{_LONG_NUMBER}}}"), _quote_numbers(text, _LONG_NUMBER)).otherwise(text)
 
 
 def parse_verbatim(text: ColumnOrName, names: Collection[str]) -> Column:
