@@ -1,6 +1,6 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear rolling hash cuts every text into chunks of about 35 bytes. A cut depends only on the few bytes before it, so a
+A gear rolling hash cuts every text into chunks of about 30 bytes. A cut depends only on the few bytes around it, so a
 passage is cut alike wherever it stands, and an insertion changes only the chunks around it. Chunks are deduplicated by
 digest, and a long enough run of chunks that all occur earlier is a repeated passage. As that takes several chunks in a
 row, neither a common phrase nor a chance collision of 64-bit digests removes anything.
@@ -28,7 +28,7 @@ GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 # The chunks of this much text are deduplicated within their task, before any shuffle.
 _COMBINED_BYTES = 32 << 20
 
-_LONGEST_WORD = 32
+_LONGEST_CHARACTER, _LONGEST_WORD = 4, 32
 _REST_OF_WORD = re.compile(rb"\S{0,%d}\s" % _LONGEST_WORD)
 
 
@@ -39,15 +39,25 @@ class Chunking:
     Attributes:
         cut_bits: the hash proposes a cut where this many of its leading bits are zero.
         min_bytes: a proposal is taken if the one before it lies at least this far back.
-        max_bytes: a longer stretch without a cut is divided at about this distance.
-        min_passage_bytes: the shortest run of repeated chunks that is removed.
+        max_bytes: a longer stretch without a cut is divided where the hash is lowest.
+        min_passage_bytes: the shortest run of repeated chunks that is removed. A passage that is longer by
+            ``max_edge_bytes`` is sure to hold such a run.
     """
 
     cut_bits: int = 4
     min_bytes: int = 12
-    max_bytes: int = 256
+    max_bytes: int = 64
     min_passage_bytes: int = 100
 
+    def __post_init__(self) -> None:
+        if self.max_bytes < _LONGEST_CHARACTER:
+            raise ValueError("max_bytes must leave room for a whole character")
+
+    @property
+    def max_edge_bytes(self) -> int:
+        """The most bytes at a passage's two edges that its surroundings can cut differently, unless it stutters."""
+        return _HASH_BITS + self.min_bytes + 2 * self.max_bytes
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The value of ``hash = (hash << 1) + GEAR[byte]`` after each byte, found by doubling instead of a loop."""
@@ -61,17 +71,33 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def cut_points(text: bytes, chunking: Chunking = Chunking()) -> np.ndarray:
     """The byte offsets at which a text's chunks begin, and its length. No cut divides a character."""
     data = np.frombuffer(text, np.uint8)
-    starts_character = data & 0xC0 != 0x80
-    hits = gear_hashes(data) < 1 << (_HASH_BITS - chunking.cut_bits)
-    proposed = np.concatenate([[0], np.flatnonzero(hits[:-1] & starts_character[1:]) + 1])
+    # For each offset, the hash of the bytes before it. Within a character it counts as higher than any hash.
+    before = np.full(len(data), 1 << _HASH_BITS, np.int32)
+    np.copyto(before[1:], gear_hashes(data[:-1]), where=data[1:] & 0xC0 != 0x80)
+    proposed = np.append(0, np.flatnonzero(before < 1 << (_HASH_BITS - chunking.cut_bits)))
     taken = proposed[1:][proposed[1:] - proposed[:-1] >= chunking.min_bytes]
     cuts = np.concatenate([[0], taken, [len(text)]]) if text else proposed
-    too_long = np.flatnonzero(cuts[1:] - cuts[:-1] > chunking.max_bytes)
-    if not len(too_long):
-        return cuts
-    forced = np.concatenate([np.arange(cuts[chunk], cuts[chunk + 1], chunking.max_bytes) for chunk in too_long])
-    characters = np.append(np.flatnonzero(starts_character), len(text))
-    return np.union1d(cuts, characters[np.searchsorted(characters, forced)])
+    return np.sort(np.append(cuts, np.fromiter(_backup_cuts(cuts, before, chunking.max_bytes), cuts.dtype)))
+
+
+def _backup_cuts(cuts: np.ndarray, hash_before: np.ndarray, window: int) -> Iterator[int]:
+    """Cut at the lowest hash of every window that has no cut yet: robust winnowing (Schleimer et al., 2003).
+
+    Unlike cuts at fixed distances these follow the content. A cut stands until a lower hash comes into the window or
+    it leaves the window itself, so text that repeats itself falls into equal chunks, and not into tiny ones.
+    """
+    too_long = np.flatnonzero(cuts[1:] - cuts[:-1] > window)
+    for at, end in zip(cuts[too_long].tolist(), cuts[too_long + 1].tolist(), strict=True):
+        lowest = 0
+        while len(ahead := hash_before[at + 1 : min(at + window + 1, end)]):
+            if ahead[first_lower := int((ahead < lowest).argmax())] < lowest:
+                at += 1 + first_lower
+            elif len(ahead) == window:
+                at += window - int(ahead[::-1].argmin())
+            else:
+                break
+            lowest = hash_before[at]
+            yield at
 
 
 def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

@@ -50,7 +50,7 @@ def test_the_hash_is_the_gear_recurrence():
 def test_chunks_cover_the_text_in_whole_characters_and_bounded_sizes(text):
     chunks = chunks_of(text)
     assert "".join(chunk.decode() for chunk in chunks) == text
-    assert all(0 < len(chunk) < Chunking().max_bytes + 4 for chunk in chunks)
+    assert all(0 < len(chunk) <= Chunking().max_bytes for chunk in chunks)
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
@@ -60,6 +60,26 @@ def test_an_insertion_changes_only_the_chunks_around_it():
         assert len(before - set(chunks_of(f"{text[:place]}+{text[place:]}"))) <= 4
 
 
+@pytest.mark.parametrize("word", ["of ", "the ", "De ", "again ", "字"])
+def test_stuttering_text_falls_into_the_same_chunks_whatever_precedes_it(word):
+    random = Random(6)
+    assert len({chunks_of(f"{prose(random, 12)} {word * 80}")[-2] for _ in range(50)}) == 1
+
+
+def test_a_passage_loses_only_short_edges_to_its_surroundings():
+    random, lost = Random(7), []
+    for _ in range(1000):
+        passage = prose(random, 51)
+        one, other = (set(chunks_of(f"{prose(random, 20)} {passage} {prose(random, 20)}")) for _ in range(2))
+        lost.append(len(passage.encode()) - sum(map(len, one & other)))
+    assert max(lost) <= Chunking().max_edge_bytes < 160
+
+
+def test_chunks_too_short_for_a_character_are_refused():
+    with pytest.raises(ValueError, match="max_bytes"):
+        Chunking(max_bytes=3)
+
+
 def test_the_job_removes_what_a_single_pass_over_all_chunks_finds(spark, recorded_dir):
     texts = column(sorted(stored_rows(recorded_dir, "documents"), key=lambda row: row["doc_id"]), "text")
     rows = in_order(jobs.substring_dedup(spark, recorded_dir))
