@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ class Decontamination:
 
     Attributes:
         min_overlap: an item has leaked if this share of its question, or of question and answer together, is found.
+        min_quoted_words: an item has also leaked if this many of its words in a row are found, however long it is.
         ngram: a word of an item is found if it lies within this many consecutive words that the document has too.
         min_item_words: shorter items occur in texts by chance, and so never count.
         min_bm25_share: a passage retrieves a segment from this share of the segment's highest possible score.
@@ -45,6 +47,7 @@ class Decontamination:
     """
 
     min_overlap: float = 0.6
+    min_quoted_words: int = 50
     ngram: int = 3
     min_item_words: int = 6
     min_bm25_share: float = 0.5
@@ -58,6 +61,15 @@ class Decontamination:
             raise ValueError("a passage must exceed a segment, an item hold an n-gram, and the BM25 share be positive")
 
 
+class _Overlap(NamedTuple):
+    """How much of an item a text holds, as shares of words. A part that has no words has no share."""
+
+    is_leak: bool
+    deciding: float
+    of_question: float | None
+    of_answer: float | None
+
+
 def as_completions(items: DataFrame) -> DataFrame:
     """Turn items that have only a ``text`` into a ``question`` and its ``answer``, the last quarter of the words."""
     words = F.regexp_extract_all(or_empty("text"), F.lit(r"\S+"), 0)
@@ -140,16 +152,18 @@ def _search_texts(rows: Iterator[tuple], shared: Broadcast, settings: Decontamin
             item_id, item_words, asked = items[item]
             reach = len(item_words)
             around = (words[row][max(0, start - reach) : start + length + reach] for start in sorted(dict(hits)))
-            overlaps = (_overlaps(item_words, asked, nearby, settings.ngram) for nearby in around)
-            strength, of_question, of_answer = max(overlaps, key=lambda each: (each[0], each[2] or 0))
-            if strength >= settings.min_overlap:
-                yield portion[row][0], item_id, max(share for _, share in hits), of_question, of_answer
+            overlaps = (_overlap(item_words, asked, nearby, settings) for nearby in around)
+            best = max(overlaps, key=lambda each: (each.is_leak, each.deciding, each.of_answer or 0))
+            if best.is_leak:
+                yield portion[row][0], item_id, max(share for _, share in hits), best.of_question, best.of_answer
 
 
-def _overlaps(item: np.ndarray, asked: int, text: np.ndarray, ngram: int) -> tuple[float, float | None, float | None]:
-    """The share that decides on a leak, and the shares of the question's and the answer's words that the text has."""
-    matches = np.isin(ngram_hashes(item, ngram), ngram_hashes(text, ngram))
-    found = np.convolve(matches, np.ones(ngram)) > 0
+def _overlap(item: np.ndarray, asked: int, text: np.ndarray, settings: Decontamination) -> _Overlap:
+    matches = np.isin(ngram_hashes(item, settings.ngram), ngram_hashes(text, settings.ngram))
+    found = np.convolve(matches, np.ones(settings.ngram)) > 0
     of_question, of_answer = (part.mean() if len(part) else None for part in (found[:asked], found[asked:]))
-    has_own_question = asked >= 2 * ngram
-    return max(found.mean(), of_question if has_own_question else 0), of_question, of_answer
+    has_own_question = asked >= 2 * settings.ngram
+    deciding = max(found.mean(), of_question if has_own_question else 0)
+    longest_quote = np.diff(np.flatnonzero(~found), prepend=-1, append=len(found)).max() - 1
+    is_leak = deciding >= settings.min_overlap or longest_quote >= settings.min_quoted_words
+    return _Overlap(is_leak, deciding, of_question, of_answer)

@@ -110,6 +110,15 @@ def test_a_leak_needs_the_question_in_order_but_not_to_the_letter(spark):
     assert (leaks["question alone"]["question_overlap"], leaks["question alone"]["answer_overlap"]) == (1, 0)
 
 
+def test_a_long_quotation_is_a_leak_however_small_a_share_of_its_item(spark):
+    random = Random(4)
+    item = prose(random, 700).split()
+    quotes = [" ".join(item[start : start + length]) for length in (50, 40) for start in range(0, 651, 13)]
+    docs = documents(spark, [f"{prose(random, 70)} {quote} {prose(random, 70)}" for quote in quotes])
+    leaks = in_order(find_leaks(docs, completions(spark, [" ".join(item)])))
+    assert column(leaks, "doc_id") == list(range(len(quotes) // 2))
+
+
 def test_odd_rows(spark):
     ending = prose(Random(3), 20)
     items = [(1, None, None), (2, "", "?"), (3, "of the", "a"), *[(4, None, ending)] * 2, (None, REPEATED, None)]
