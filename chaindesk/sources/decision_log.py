@@ -19,7 +19,7 @@ class DecisionLog:
         self.folder = folder
 
     def publish(self, lines: DataFrame) -> None:
-        """Make the lines the log of their dates. An edition appears whole or not at all Other dates are left alone."""
+        """Make the lines the log of their dates, and of no others. An edition appears whole or not at all."""
         draft = self.folder / "_staging" / unique_name("log")
         text = F.format_string("%d\t%010d\t%s", "account_id", "line_no", "line")
         by_date = lines.select(text.alias("value"), "trade_date").hint("rebalance", "trade_date")
