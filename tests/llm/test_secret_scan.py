@@ -25,7 +25,7 @@ ACCESS_KEY = "AKIA" + "X7" * 8
 
 def brute_force(text, rules):
     spans = [
-        (match.start(rule.group), rank, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), rank, match.end(rule.group))
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -56,6 +56,14 @@ def test_the_job_equals_a_scan_of_every_text_with_every_rule(spark, recorded_dir
     assert all(any(f"{rule.kind}:" in row["spans"] for row in rows) for rule in RULES)
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark, tmp_path):
+    texts = [f'😀 Token = "{"f" * 24}"', "password=abcde secret:abcdef"]
+    rows = in_order(jobs.secret_scan(spark, write_corpus(tmp_path, documents=texts)))
+    expected = ["assign:2:35,hex:11:35", "assign:15:28"]
+    assert column(rows, "spans") == expected
+    assert column(rows, "base_sha256") == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
+
+
 @pytest.mark.parametrize(
     ("pattern", "query"),
     [
