@@ -12,11 +12,19 @@ from datetime import timedelta
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaindesk.functions.clock import DAY, INSTANT, period_no
-from chaindesk.operators.sizing import MAX_PAIRED_ROWS, is_crowded, row_limit, splittable
+from chaindesk.operators.sizing import (
+    MAX_PAIRED_ROWS,
+    by_crowding,
+    crowded_keys,
+    is_crowded,
+    partition_by_rows,
+    row_limit,
+    splittable,
+)
 from chaindesk.schemas import CONTRACT, QUOTE_ORDER
 from chaindesk.sources.scratch import materialize
 
@@ -28,6 +36,8 @@ _BLOCK_LENGTHS = (
     timedelta(microseconds=100),
     INSTANT,
 )
+_BLOCK = (*CONTRACT, "block")
+_TOUCH = (*QUOTE_ORDER, "price")
 
 
 @dataclass(frozen=True)
@@ -49,10 +59,14 @@ class Corridor:
 
 @dataclass(frozen=True)
 class Tier:
-    """Contract-days that are searched through the same block lengths: all of them, the busy ones or the others."""
+    """Contract-days that are searched through the same block lengths: all of them, the busy ones or the others.
+
+    ``crowded`` holds for the quotes of contract-days that have too many quotes or entries for one task.
+    """
 
     lengths: Sequence[timedelta]
     busy_days: DataFrame | None = None
+    crowded: Column | None = None
 
     def share_of(self, rows: DataFrame, at: str = "created_at") -> DataFrame:
         if self.busy_days is None:
@@ -67,15 +81,17 @@ def search_tiers(entries: DataFrame, quotes: DataFrame) -> list[Tier]:
     def crowd_in(rows: DataFrame, length: timedelta) -> bool:
         return is_crowded(rows, [*CONTRACT, period_no("created_at", length)], MAX_PAIRED_ROWS)
 
-    levels = 1
+    levels, met = 1, quotes.select(*CONTRACT, "created_at")
     if crowd_in(entries, DAY):
+        met = met.unionByName(entries.select(*met.columns))
         while levels < len(_BLOCK_LENGTHS) and crowd_in(quotes, _BLOCK_LENGTHS[levels - 1]):
             levels += 1
+    crowded = crowded_keys(met, [*CONTRACT, period_no("created_at", DAY)])
     if levels == 1:
-        return [Tier(_BLOCK_LENGTHS[:1])]
+        return [Tier(_BLOCK_LENGTHS[:1], crowded=crowded)]
     days = entries.groupBy(*CONTRACT, period_no("created_at", DAY).alias("day")).count()
     busy_days = materialize(days.where(F.col("count") > row_limit(entries, MAX_PAIRED_ROWS)))
-    return [Tier(_BLOCK_LENGTHS[:1], busy_days), Tier(_BLOCK_LENGTHS[:levels], busy_days)]
+    return [Tier(_BLOCK_LENGTHS[:1], busy_days, crowded), Tier(_BLOCK_LENGTHS[:levels], busy_days, crowded)]
 
 
 def first_touches(
@@ -96,7 +112,7 @@ def first_touches(
     limits = [limit for name, corridor in corridors.items() for limit in corridor.limits(name)]
     searches = entries.select("signal_id", *CONTRACT, "created_at", start.alias("start"), *limits)
     found = (
-        _search(tier.share_of(searches), tier.share_of(prints), corridors, tier.lengths)
+        _search(tier.share_of(searches), tier.share_of(prints), corridors, tier)
         for tier in tiers or search_tiers(entries, prints)
     )
     return entries.join(reduce(DataFrame.unionByName, found), "signal_id", "left")
@@ -121,24 +137,51 @@ def forward_quotes(spans: DataFrame, quotes: DataFrame, start: str, end: str, ti
     return reduce(DataFrame.unionByName, map(joined, tiers))
 
 
-def _search(
-    searches: DataFrame, prints: DataFrame, corridors: Mapping[str, Corridor], lengths: Sequence[timedelta]
-) -> DataFrame:
+def _search(searches: DataFrame, prints: DataFrame, corridors: Mapping[str, Corridor], tier: Tier) -> DataFrame:
     visits = searches.withColumn("block", period_no("created_at", DAY)).drop("created_at")
-    for length, finer in pairwise([DAY, *lengths]):
+    for length, finer in pairwise([DAY, *tier.lengths]):
         ranges = _parts(prints, length, finer, F.min("price").alias("low"), F.max("price").alias("high"))
         visits = _narrow_down(visits, ranges, corridors, finer)
-    if lengths[-1] == INSTANT:
+    if tier.lengths[-1] == INSTANT:
         prints = prints.groupBy(*CONTRACT, "created_at", "price").agg(F.min("quote_id").alias("quote_id"))
 
+    in_blocks = prints.withColumn("block", period_no("created_at", tier.lengths[-1]))
+    candidates = _candidates(visits, in_blocks, corridors, tier.crowded)
+    return candidates.groupBy("signal_id").agg(*(F.min(name).alias(name) for name in corridors))
+
+
+def _candidates(
+    visits: DataFrame, prints: DataFrame, corridors: Mapping[str, Corridor], crowded: Column | None
+) -> DataFrame:
+    """Touches of each search's corridors in the blocks that it visits, among them the first ones.
+
+    Spark finds the least of some structs by sorting all rows, which here are the pairs of a visit and a quote. So the
+    quotes of a block are numbered, and each visit keeps only its lowest-numbered touches while the pairs stream by.
+    Crowded days are not numbered, which leaves Spark free to split their blocks over many tasks.
+    """
     touched = {name: corridor.touched_sql(name, "price", "price") for name, corridor in corridors.items()}
-    firsts = (f"min(if({test}, struct(created_at, quote_id, price), NULL)) AS {name}" for name, test in touched.items())
-    return (
-        _meet(visits, prints, lengths[-1])
-        .where(f"created_at >= start AND ({' OR '.join(touched.values())})")
-        .groupBy("signal_id")
-        .agg(*map(F.expr, firsts))
-    )
+
+    def pairs(quotes: DataFrame) -> DataFrame:
+        return visits.join(quotes, list(_BLOCK)).where(f"created_at >= start AND ({' OR '.join(touched.values())})")
+
+    def earliest(test: str) -> Column:
+        fields = ", ".join(f"min_by({field}, if({test}, place, NULL)) AS {field}" for field in _TOUCH)
+        return F.expr(f"if(any({test}), struct({fields}), NULL)")
+
+    def first_per_visit(calm: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy(*_TOUCH))
+        return (
+            pairs(partition_by_rows(calm, _BLOCK, sized_by=visits).withColumn("place", place))
+            .groupBy(*_BLOCK, "signal_id")
+            .agg(*(earliest(test).alias(name) for name, test in touched.items()))
+            .drop(*_BLOCK)
+        )
+
+    def every_touch(crowd: DataFrame) -> DataFrame:
+        touches = (F.when(F.expr(test), F.struct(*_TOUCH)).alias(name) for name, test in touched.items())
+        return pairs(crowd).select("signal_id", *touches)
+
+    return by_crowding(prints, crowded, first_per_visit, every_touch)
 
 
 def _meet(visits: DataFrame, quotes: DataFrame, length: timedelta) -> DataFrame:
