@@ -73,3 +73,7 @@ def test_a_sweep_sorts_no_pairs_of_signals_and_quotes(checked_plan, tasks):
     plan = checked_plan("barrier_sweep")
     assert re.search(r"HashAggregate.*\n(.*Project.*\n)?.*Join.*created_at#\d+ >= start", plan)
     assert fixed_task_counts(plan) == [tasks]
+
+
+def test_a_walk_forward_searches_exits_in_small_tasks(checked_plan, tasks):
+    assert fixed_task_counts(checked_plan("walk_forward_barriers")) == [tasks]
