@@ -15,7 +15,7 @@ from chaindesk.functions.clock import INSTANT, SECOND, micros, period_no
 from chaindesk.functions.contracts import is_call, is_put
 from chaindesk.operators.ordered import HOME, SLICE, Overlap
 from chaindesk.operators.quotes import forget_old_previous, latest_quotes, previous_values, recent_quotes
-from chaindesk.operators.sizing import by_crowding, is_crowded
+from chaindesk.operators.sizing import by_crowding, is_crowded, partition_by_rows
 from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER, TICK
 from chaindesk.settings import LOOKBACK
 from chaindesk.sources.scratch import materialize
@@ -53,8 +53,7 @@ def carry_forward(
         "_last_foreign": F.max(F.expr(f"if({HOME}, 0, {TICK_NO})")).over(in_reach),
     }
     numbered = (
-        _with_history(rows, group, series, order, lifetime)
-        .repartition(*part)
+        partition_by_rows(_with_history(rows, group, series, order, lifetime), part)
         .withColumn("_micros", micros(at))
         .withColumn(TICK_NO, F.dense_rank().over(in_time))
         .withColumns(reach)

@@ -77,3 +77,7 @@ def test_a_sweep_sorts_no_pairs_of_signals_and_quotes(checked_plan, tasks):
 
 def test_a_walk_forward_searches_exits_in_small_tasks(checked_plan, tasks):
     assert fixed_task_counts(checked_plan("walk_forward_barriers")) == [tasks]
+
+
+def test_chains_are_rebuilt_in_small_tasks(checked_plan, tasks):
+    assert fixed_task_counts(checked_plan("chain_state")) == [tasks]
