@@ -11,7 +11,7 @@ from chaindesk.functions.clock import interval
 from chaindesk.functions.columns import ColumnOrName, as_column
 from chaindesk.functions.contracts import is_complete, lower_case_side
 from chaindesk.operators.ordered import HOME, SLICE, Overlap, range_sliced
-from chaindesk.operators.sizing import by_crowding, shuffle_partitions
+from chaindesk.operators.sizing import by_crowding, partition_by_rows, shuffle_partitions
 from chaindesk.schemas import CHAIN, CONTRACT, QUOTE_ORDER
 from chaindesk.settings import LOOKBACK
 from chaindesk.sources.scratch import materialize
@@ -93,7 +93,7 @@ def with_neighbours(quotes: DataFrame, overlap: Overlap) -> DataFrame:
     sliced = by_crowding(quotes, crowded, lambda calm: overlap.cut(calm, "created_at"), _cut_by_rank)
     in_order = Window.partitionBy(SLICE, *CONTRACT).orderBy(*QUOTE_ORDER)
     neighbours = {**previous_values(in_order), "replaced_at": F.lead("created_at").over(in_order)}
-    return sliced.withColumns(neighbours).where(HOME).drop(HOME, SLICE)
+    return partition_by_rows(sliced, (SLICE, *CONTRACT)).withColumns(neighbours).where(HOME).drop(HOME, SLICE)
 
 
 def _cut_by_rank(quotes: DataFrame) -> DataFrame:

@@ -81,3 +81,7 @@ def test_a_walk_forward_searches_exits_in_small_tasks(checked_plan, tasks):
 
 def test_chains_are_rebuilt_in_small_tasks(checked_plan, tasks):
     assert fixed_task_counts(checked_plan("chain_state")) == [tasks]
+
+
+def test_rules_get_both_changes_and_levels_from_small_tasks(checked_plan, tasks):
+    assert fixed_task_counts(checked_plan("rule_hits")) == [tasks, tasks]
