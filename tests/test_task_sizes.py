@@ -85,3 +85,9 @@ def test_chains_are_rebuilt_in_small_tasks(checked_plan, tasks):
 
 def test_rules_get_both_changes_and_levels_from_small_tasks(checked_plan, tasks):
     assert fixed_task_counts(checked_plan("rule_hits")) == [tasks, tasks]
+
+
+def test_levels_are_found_in_the_small_tasks_that_rebuild_the_chains(checked_plan, tasks):
+    plan = checked_plan("support_resistance")
+    assert fixed_task_counts(plan) == [tasks]
+    assert plan.count("Exchange") == 1
