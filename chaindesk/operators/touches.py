@@ -24,6 +24,7 @@ from chaindesk.operators.sizing import (
     partition_by_rows,
     row_limit,
     splittable,
+    task_count,
 )
 from chaindesk.schemas import CONTRACT, QUOTE_ORDER
 from chaindesk.sources.scratch import materialize
@@ -138,10 +139,7 @@ def forward_quotes(spans: DataFrame, quotes: DataFrame, start: str, end: str, ti
 
 
 def _search(searches: DataFrame, prints: DataFrame, corridors: Mapping[str, Corridor], tier: Tier) -> DataFrame:
-    visits = searches.withColumn("block", period_no("created_at", DAY)).drop("created_at")
-    for length, finer in pairwise([DAY, *tier.lengths]):
-        ranges = _parts(prints, length, finer, F.min("price").alias("low"), F.max("price").alias("high"))
-        visits = _narrow_down(visits, ranges, corridors, finer)
+    visits = _visits(searches, prints, corridors, tier)
     if tier.lengths[-1] == INSTANT:
         prints = prints.groupBy(*CONTRACT, "created_at", "price").agg(F.min("quote_id").alias("quote_id"))
 
@@ -150,6 +148,25 @@ def _search(searches: DataFrame, prints: DataFrame, corridors: Mapping[str, Corr
     return candidates.groupBy("signal_id").agg(*(F.min(name).alias(name) for name in corridors))
 
 
+def _visits(searches: DataFrame, prints: DataFrame, corridors: Mapping[str, Corridor], tier: Tier) -> DataFrame:
+    """Each search once for every block of the tier's finest length that can hold one of its first touches.
+
+    A search may visit its own block and one more per corridor, and a task holds all its visits to shuffle them. So the
+    number of tasks follows the visits. Crowded days keep the join that Spark can split.
+    """
+
+    def descend(share: DataFrame, tasks: int | None = None) -> DataFrame:
+        visits = share.withColumn("block", period_no("created_at", DAY)).drop("created_at")
+        for length, finer in pairwise([DAY, *tier.lengths]):
+            ranges = _parts(prints, length, finer, F.min("price").alias("low"), F.max("price").alias("high"))
+            visits = _narrow_down(visits.repartition(tasks, *_BLOCK) if tasks else visits, ranges, corridors, finer)
+        return visits
+
+    if needed := task_count(searches, fan_out=len(corridors) + 1):
+        return by_crowding(searches, tier.crowded, lambda calm: descend(calm, needed), descend)
+    return descend(searches)
+
+
 def _candidates(
     visits: DataFrame, prints: DataFrame, corridors: Mapping[str, Corridor], crowded: Column | None
 ) -> DataFrame:

@@ -6,7 +6,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chaindesk.operators.sizing import ROWS_PER_TASK, input_rows, partition_by_rows
+from chaindesk.operators.sizing import MAX_GROUP_ROWS, ROWS_PER_TASK, input_rows, partition_by_rows
+from chaindesk.plans.backtests.jobs import STOP_GRID, TARGET_GRID
 from chaindesk.plans.catalog import jobs
 from chaindesk.sources.scratch import materialize
 from tests.support.comparison import assert_same_rows, sql_result
@@ -79,6 +80,26 @@ def test_a_walk_forward_searches_exits_in_small_tasks(checked_plan, tasks):
     assert fixed_task_counts(checked_plan("walk_forward_barriers")) == [tasks]
 
 
+@pytest.mark.parametrize("group_rows", [1_000_000, 30], ids=["calm", "one_crowded_contract"])
+def test_many_signals_choose_their_blocks_in_small_tasks(spark, tmp_path, configure, capsys, group_rows):
+    settings = {ROWS_PER_TASK: str(TASK_ROWS), MAX_GROUP_ROWS: str(group_rows)}
+    configure({**settings, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shares = spark.sparkContext.defaultParallelism + 1
+    places = [(86_400 * (number % 3) + 5 * number, number % 2 * (number % 41)) for number in range(shares * TASK_ROWS)]
+    signals = [signal(at, strike=strike) for at, strike in places]
+    quotes = [quote(at, 38 + at * 7 % 23, strike=strike) for at, strike in places]
+    folder = write_tables(tmp_path, option_quotes=quotes, stored_signals=signals)
+
+    rows = jobs()["walk_forward_barriers"](spark, folder)
+    rows.explain()
+    needed = shares * (len(STOP_GRID) + len(TARGET_GRID) + 1)
+    origins = re.findall(rf"block#\d+L, {needed}\), (\w+)", capsys.readouterr().out)
+    assert set(origins) == {"REPARTITION_BY_NUM", "ENSURE_REQUIREMENTS"}
+    result = rows.toArrow()
+    assert result.num_rows == 2
+    assert_same_rows(result, sql_result("walk_forward_barriers", folder))
+
+
 def test_chains_are_rebuilt_in_small_tasks(checked_plan, tasks):
     assert fixed_task_counts(checked_plan("chain_state")) == [tasks]
 
