stream_snapshot_signals: stop reading each batch's quotes back

Symptom: every batch was read back from the quote table and joined to its snapshot ids five times.
Evidence: on 24,189 snapshots the job read 3,339,526 rows in 128 stages, 72 of them with scans, and shuffled 183 MB; two of the five passes only looked for crowds, because the join hid the batch's size.
Fix: work from the quotes just parsed, unless a snapshot was stored before, and take both the signal candidates and the next state from one walk over them.
Effect: at 1 GB of input CPU 837 -> 745 s, shuffle 1.40 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.71 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 2542 -> 1895 s, shuffle 8.30 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 21.93 -> 9.96 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 844 -> 718 s, shuffle 1.40 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.71 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -24,28 +24,51 @@ from chaindesk.sources.scratch import materialize
 _BEFORE_ALL_STEPS = -(2**63)
 
 
-def signals_by_arrival(history: DataFrame, arrivals: DataFrame, strategy: Momentum = Momentum()) -> DataFrame:
+def compare_arrivals(history: DataFrame, arrivals: DataFrame, strategy: Momentum) -> DataFrame:
+    """Walk the quotes once, and store each comparison that ``qualifies`` for a signal or is its contract's last."""
+    qualifies = rules.momentum_entry(strategy) & ~F.col("signalled")
+    compared = _comparisons(_with_steps(history, arrivals)).withColumn("qualifies", qualifies)
+    return materialize(compared.where("qualifies OR until IS NULL"))
+
+
+def signals_by_arrival(
+    history: DataFrame, arrivals: DataFrame, strategy: Momentum = Momentum(), compared: DataFrame | None = None
+) -> DataFrame:
     """The signals that the complete quotes of new snapshots cause. ``emitted_by`` is the snapshot that did it.
 
-    ``history`` is what ``live_legs`` returned for the snapshots before these.
+    ``history`` is what ``live_legs`` returned for the snapshots before these. A caller that already has the result of
+    ``compare_arrivals`` can pass it in.
     """
     if strategy.on_conflict != "drop":
         raise ValueError("signals in arrival order support only on_conflict='drop'")
-    known = history.withColumn("step", F.lit(_BEFORE_ALL_STEPS))
-    quotes = with_leg_ids(_unsignalled(arrivals).withColumn("step", F.col("snapshot_id")).unionByName(known))
-    candidates = materialize(_comparisons(quotes).where(rules.momentum_entry(strategy) & ~F.col("signalled")))
-    fired = _first_free_step(_until_out_of_reach(candidates, quotes, strategy))
+    if compared is None:
+        compared = compare_arrivals(history, arrivals, strategy)
+    candidates = compared.where("qualifies").drop("qualifies", "previous")
+    fired = _first_free_step(_until_out_of_reach(candidates, _with_steps(history, arrivals), strategy))
     timeless = fired.withColumn("emitted_at", F.lit(None).cast("timestamp_ntz"))
     return without_leg_ids(as_signals(timeless, strategy, "emitted_by"))
 
 
-def live_legs(history: DataFrame, arrivals: DataFrame, signals: DataFrame, strategy: Momentum) -> DataFrame:
-    """All that later snapshots need to know: each contract's last two recent quotes, and if they were signalled."""
-    kept = still_needed(with_leg_ids(_unsignalled(arrivals).unionByName(history)), strategy.lookback)
+def live_legs(compared: DataFrame, signals: DataFrame, strategy: Momentum) -> DataFrame:
+    """All that later snapshots need to know: each contract's last two recent quotes, and if they were signalled.
+
+    Those two are the quotes of the contract's last comparison from ``compare_arrivals``.
+    """
+    last_two = (
+        compared.where("until IS NULL")
+        .withColumn("latest", F.struct(*compared.select("previous.*").columns))
+        .select(*CONTRACT, F.inline(F.array_compact(F.array("latest", "previous"))))
+    )
+    kept = still_needed(last_two, strategy.lookback)
     flagged = kept.join(signals.select(*LEG_KEY, "emitted_by"), list(LEG_KEY), "left")
     return flagged.withColumn("signalled", F.expr("signalled OR emitted_by IS NOT NULL")).selectExpr(*LIVE_LEGS)
 
 
+def _with_steps(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    known = history.withColumn("step", F.lit(_BEFORE_ALL_STEPS))
+    return with_leg_ids(_unsignalled(arrivals).withColumn("step", F.col("snapshot_id")).unionByName(known))
+
+
 def _unsignalled(arrivals: DataFrame) -> DataFrame:
     return arrivals.withColumn("signalled", F.lit(False)).selectExpr(*LIVE_LEGS)
 
@@ -53,7 +76,7 @@ def _unsignalled(arrivals: DataFrame) -> DataFrame:
 def _comparisons(quotes: DataFrame) -> DataFrame:
     """Each contract's latest quote with its ``prev_*`` values, as they stand from ``step`` until just before ``until``.
 
-    Whenever a quote arrives, either it or the latest so far comes second. The newest of those is the previous quote.
+    Whenever a quote arrives, either it or the latest so far comes second. The newest of those is the ``previous`` one.
     """
     values = [name for name in quotes.columns if name not in (*CONTRACT, *QUOTE_ORDER, "step")]
     arrival = ["step", "quote_id"]
@@ -73,11 +96,12 @@ def _comparisons(quotes: DataFrame) -> DataFrame:
         crowd = materialize(scan(crowd, folds={"before": highest("quote")}, exclusive=True))
         return scan(crowd, folds={"previous": highest(second)}).drop(SLICE)
 
+    prev_values = (f"previous.{name} AS prev_{name}" for name in COMPARED)
     return (
         by_crowding(rows, crowded_keys(rows, CONTRACT), in_one_window, across_slices)
         .where("until IS DISTINCT FROM step")
         .withColumn("latest", F.greatest("quote", "before"))
-        .selectExpr(*CONTRACT, "step", "until", "latest.*", *(f"previous.{name} AS prev_{name}" for name in COMPARED))
+        .selectExpr(*CONTRACT, "step", "until", "latest.*", "previous", *prev_values)
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaindesk.operators.arrivals import live_legs, signals_by_arrival
+from chaindesk.operators.arrivals import compare_arrivals, live_legs, signals_by_arrival
 from chaindesk.operators.backtest import label_signals, testable
 from chaindesk.operators.quotes import complete, latest_tick, still_needed
 from chaindesk.operators.strategies import replay_signals
@@ -66,16 +66,20 @@ class SnapshotSignals(DeskStream):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         period = Period.of(batch, "fetched_at")
-        store_quotes(batch, self.warehouse, period)
+        seen_before = period is not None and not self._stored_quotes(batch, period).isEmpty()
+        parsed = store_quotes(batch, self.warehouse, period)
         if period is None:
             return
-        # Reading the batch's quotes back is cheaper than parsing its documents again.
-        stored = complete(self.warehouse.leg_quotes.read(period))
-        arrivals = stored.join(batch.select("snapshot_id"), "snapshot_id", "left_semi")
-        history, lookback = self._recent.read(before=batch_no), self.strategy.lookback
-        signals = materialize(signals_by_arrival(history, arrivals, self.strategy))
+        # The table keeps the first version of a snapshot that comes again, so only then can it differ from the batch.
+        quotes = self._stored_quotes(batch, period) if seen_before else parsed.where("snapshot_id IS NOT NULL")
+        history, arrivals, lookback = self._recent.read(before=batch_no), complete(quotes), self.strategy.lookback
+        compared = compare_arrivals(history, arrivals, self.strategy)
+        signals = materialize(signals_by_arrival(history, arrivals, self.strategy, compared))
         self.warehouse.leg_signals.insert_new(signals, period.widened(lookback, lookback))
-        self._recent.replace(live_legs(history, arrivals, signals, self.strategy), revision=batch_no)
+        self._recent.replace(live_legs(compared, signals, self.strategy), revision=batch_no)
+
+    def _stored_quotes(self, batch: DataFrame, period: Period) -> DataFrame:
+        return self.warehouse.leg_quotes.read(period).join(batch.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
 class ExitAlerts(DeskStream):

@@ -193,6 +193,27 @@ def test_a_late_snapshot_makes_an_older_quote_fire_despite_a_crash(places, deliv
     assert tuples(stream.warehouse.leg_signals.read(), "snapshot_id", "side", "emitted_by") == [(1, "ce", 3)]
 
 
+def test_a_snapshot_that_comes_again_counts_as_first_stored_and_odd_ones_signal_nothing(spark, places):
+    # Made-up snapshots: one id comes again with other prices, and some lack an id, a chain, a time or a payload.
+    flat, risen = (document({"4150": {"ce": leg(**rise)}}) for rise in ({}, RISE))
+    first = [
+        snapshot(0, flat),
+        snapshot(30, flat),
+        snapshot(0, flat, underlying="XYZ"),
+        snapshot(10, risen, underlying="XYZ", snapshot_id=None),
+        snapshot(10, risen, underlying="XYZ", fetched_at=None),
+        snapshot(10, risen, underlying=None),
+        snapshot(10, None),
+    ]
+    second = [snapshot(30, risen, snapshot_id=2), snapshot(40, risen, underlying="XYZ", snapshot_id=8)]
+    stream = SnapshotSignals(*places)
+    for batch_no, rows in enumerate([first, [], second]):
+        stream.process(frame(spark, "chain_snapshots", rows), batch_no)
+    assert tuples(stream.warehouse.leg_signals.read(), "snapshot_id", "prev_last_price") == [(8, 50)]
+    remembered = tuples(stream.state(LIVE_LEGS, LEG_KEY).read(), "snapshot_id", "last_price", "signalled")
+    assert remembered == [(2, 50, False), (2, 50, False), (3, 50, False), (8, 51, True)]
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "recorded_dir"])
 def test_the_snapshot_stream_equals_a_run_after_every_snapshot(spark, request, data):
     data_dir = request.getfixturevalue(data)
