@@ -98,7 +98,7 @@ def label_over_grid(signals: DataFrame, quotes: DataFrame, stops: Sequence[int],
         return f"stack({len(distances)}, {touches}) AS ({kind}_points, {kind}_touch)"
 
     return (
-        first_touches(entries, quotes, corridors, F.col("created_at"))
+        first_touches(entries, quotes, corridors, F.col("created_at"), basis=["entry"])
         .selectExpr("*", each("stop", stops))
         .selectExpr("*", each("target", targets))
         .withColumn("touch", F.least("stop_touch", "target_touch"))

@@ -48,9 +48,9 @@ class Corridor:
     floor: Column | None = None
     ceiling: Column | None = None
 
-    def limits(self, name: str) -> list[Column]:
+    def limits(self, name: str) -> dict[str, Column]:
         sides = {"floor": self.floor, "ceiling": self.ceiling}
-        return [limit.alias(f"{name}_{side}") for side, limit in sides.items() if limit is not None]
+        return {f"{name}_{side}": limit for side, limit in sides.items() if limit is not None}
 
     def touched_sql(self, name: str, low: str, high: str) -> str:
         """Whether a range of prices touches the columns from ``limits``."""
@@ -102,16 +102,20 @@ def first_touches(
     start: Column,
     price: str = "last_price",
     tiers: Sequence[Tier] = (),
+    basis: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each entry, under each corridor's name, the first quote of the entry's day that touches the corridor.
 
     Entries have a contract, a unique ``signal_id`` and a ``created_at`` that gives the day. Quotes count from ``start``
     on, in the order of time and id. A touch is a struct of ``created_at``, ``quote_id`` and ``price``, or null.
     A caller that already has the ``search_tiers`` can pass them in.
+
+    ``basis`` may name the entries' columns from which all corridors derive. These are then shuffled in place of the
+    floors and ceilings, which pays where many corridors lie around one price.
     """
     prints = quotes.where(F.isnotnull(price)).selectExpr(*CONTRACT, *QUOTE_ORDER, f"{price} AS price")
-    limits = [limit for name, corridor in corridors.items() for limit in corridor.limits(name)]
-    searches = entries.select("signal_id", *CONTRACT, "created_at", start.alias("start"), *limits)
+    carried = basis or [limit.alias(column) for column, limit in _limits(corridors).items()]
+    searches = entries.select("signal_id", *CONTRACT, "created_at", start.alias("start"), *carried)
     found = (
         _search(tier.share_of(searches), tier.share_of(prints), corridors, tier)
         for tier in tiers or search_tiers(entries, prints)
@@ -128,7 +132,7 @@ def forward_quotes(spans: DataFrame, quotes: DataFrame, start: str, end: str, ti
         visits = tier.share_of(spans, start).withColumn("block", F.explode(blocks))
         for length, finer in pairwise(tier.lengths):
             visits = (
-                visits.join(_parts(prints, length, finer, F.count("*")), [*CONTRACT, "block"])
+                visits.join(splittable(_parts(prints, length, finer, F.count("*"))), [*CONTRACT, "block"])
                 .withColumns({"first_part": period_no(start, finer), "last_part": period_no(end, finer)})
                 .withColumn("block", F.expr("explode(filter(parts.part, p -> p BETWEEN first_part AND last_part))"))
                 .select(*spans.columns, "block")
@@ -138,6 +142,15 @@ def forward_quotes(spans: DataFrame, quotes: DataFrame, start: str, end: str, ti
     return reduce(DataFrame.unionByName, map(joined, tiers))
 
 
+def _limits(corridors: Mapping[str, Corridor]) -> dict[str, Column]:
+    return {column: limit for name, corridor in corridors.items() for column, limit in corridor.limits(name).items()}
+
+
+def _with_limits(rows: DataFrame, corridors: Mapping[str, Corridor]) -> DataFrame:
+    """Work out the floors and ceilings for rows that carry only their basis."""
+    return rows.withColumns({name: limit for name, limit in _limits(corridors).items() if name not in rows.columns})
+
+
 def _search(searches: DataFrame, prints: DataFrame, corridors: Mapping[str, Corridor], tier: Tier) -> DataFrame:
     visits = _visits(searches, prints, corridors, tier)
     if tier.lengths[-1] == INSTANT:
@@ -152,13 +165,16 @@ def _visits(searches: DataFrame, prints: DataFrame, corridors: Mapping[str, Corr
     """Each search once for every block of the tier's finest length that can hold one of its first touches.
 
     A search may visit its own block and one more per corridor, and a task holds all its visits to shuffle them. So the
-    number of tasks follows the visits. Crowded days keep the join that Spark can split.
+    number of tasks follows the visits. Only crowded days get the join that Spark can split, since it shuffles the
+    summaries again.
     """
 
     def descend(share: DataFrame, tasks: int | None = None) -> DataFrame:
+        holds_crowds = tier.crowded is not None and not tasks
         visits = share.withColumn("block", period_no("created_at", DAY)).drop("created_at")
         for length, finer in pairwise([DAY, *tier.lengths]):
             ranges = _parts(prints, length, finer, F.min("price").alias("low"), F.max("price").alias("high"))
+            ranges = splittable(ranges) if holds_crowds else ranges
             visits = _narrow_down(visits.repartition(tasks, *_BLOCK) if tasks else visits, ranges, corridors, finer)
         return visits
 
@@ -179,7 +195,8 @@ def _candidates(
     touched = {name: corridor.touched_sql(name, "price", "price") for name, corridor in corridors.items()}
 
     def pairs(quotes: DataFrame) -> DataFrame:
-        return visits.join(quotes, list(_BLOCK)).where(f"created_at >= start AND ({' OR '.join(touched.values())})")
+        met = _with_limits(visits.join(quotes, list(_BLOCK)), corridors)
+        return met.where(f"created_at >= start AND ({' OR '.join(touched.values())})")
 
     def earliest(test: str) -> Column:
         fields = ", ".join(f"min_by({field}, if({test}, place, NULL)) AS {field}" for field in _TOUCH)
@@ -209,8 +226,7 @@ def _parts(quotes: DataFrame, length: timedelta, finer: timedelta, *summary: Col
     """Per contract and block, the number and summary of each finer block in it that has quotes, in time order."""
     parts = quotes.groupBy(*CONTRACT, period_no("created_at", finer).alias("part")).agg(*summary)
     in_order = F.sort_array(F.collect_list(F.struct(*(name for name in parts.columns if name not in CONTRACT))))
-    blocks = parts.groupBy(*CONTRACT, F.expr(f"part div {length // finer} AS block")).agg(in_order.alias("parts"))
-    return splittable(blocks)
+    return parts.groupBy(*CONTRACT, F.expr(f"part div {length // finer} AS block")).agg(in_order.alias("parts"))
 
 
 def _narrow_down(
@@ -224,9 +240,9 @@ def _narrow_down(
     own_block = f"p.part = start_part AND ({' OR '.join(touched)})"
     later_blocks = [f"p.part > start_part AND {test}" for test in touched]
     firsts = ", ".join(f"get(filter(parts, p -> {test}), 0).part" for test in [own_block, *later_blocks])
+    met = visits.withColumn("start_part", period_no("start", finer)).join(ranges, [*CONTRACT, "block"])
     return (
-        visits.withColumn("start_part", period_no("start", finer))
-        .join(ranges, [*CONTRACT, "block"])
+        _with_limits(met, corridors)
         .withColumn("block", F.expr(f"explode(array_distinct(array({firsts})))"))
-        .drop("start_part", "parts")
+        .select(*visits.columns)
     )

@@ -44,6 +44,18 @@ def test_only_quotes_from_the_signal_to_the_end_of_its_day_can_exit(spark, eithe
     ]
 
 
+def test_a_grid_keeps_repeated_signals_and_finds_no_exit_for_those_with_nulls(spark, either_plan):
+    odd = [signal(0, None), signal(0, underlying=None), signal(0, signal_id=None)]
+    signals = signal_frame(spark, [signal(0, "50.40"), signal(0, "50.40", signal_id=1), *odd])
+    grid = backtest.label_over_grid(signals, quote_frame(spark, [*PATH, quote(10, None)]), stops=[1, 2], targets=[5])
+    assert tuples(grid.where("result IS NOT NULL"), "signal_id", "stop_points", "result", "points") == [
+        *[(1, 1, "STOPLOSS", Decimal("-1.1"))] * 2,
+        *[(1, 2, "TARGET", 5)] * 2,
+    ]
+    unquoted = backtest.label_over_grid(signals, quote_frame(spark, []), stops=[1, 2], targets=[5])
+    assert tuples(unquoted, "result") == [(None,)] * 10
+
+
 def test_barriers_may_be_fractions(spark):
     barriers = Barriers(stop=Decimal("1.5"), target=9, entry_scale=1)
     labelled = backtest.label_signals(signal_frame(spark, [signal(0, "50.35")]), quote_frame(spark, PATH), barriers)
