@@ -13,7 +13,7 @@ from chaindesk.functions.clock import INSTANT, MINUTE, interval, trade_date
 from chaindesk.functions.columns import positive
 from chaindesk.functions.contracts import has_sound_book
 from chaindesk.operators.asof import asof_join
-from chaindesk.operators.ordered import highest, lowest, row_count, running, total
+from chaindesk.operators.ordered import highest, lowest, running, total
 from chaindesk.operators.quotes import complete
 from chaindesk.operators.sizing import by_crowding, crowded_keys
 from chaindesk.operators.touches import Corridor, Tier, first_touches, forward_quotes, search_tiers
@@ -68,9 +68,16 @@ def label_signals(signals: DataFrame, quotes: DataFrame, barriers: Barriers = Ba
 
 
 def label_under_presets(
-    signals: DataFrame, quotes: DataFrame, presets: Mapping[str, Barriers], tiers: Sequence[Tier] = ()
+    signals: DataFrame,
+    quotes: DataFrame,
+    presets: Mapping[str, Barriers],
+    tiers: Sequence[Tier] = (),
+    stacked: bool = True,
 ) -> DataFrame:
-    """``label_signals`` for complete signals under several presets at once: one row per signal and ``preset``."""
+    """``label_signals`` for complete signals under several presets at once: one row per signal and ``preset``.
+
+    If not ``stacked``, each signal keeps one row, with a list of its ``outcomes`` in the order of the presets.
+    """
     named = {f"touch_{place}": item for place, item in enumerate(presets.items())}
     corridors = {touch: _corridor(entry_price(barriers), barriers) for touch, (_, barriers) in named.items()}
     outcomes = [
@@ -78,7 +85,8 @@ def label_under_presets(
         for touch, (preset, barriers) in named.items()
     ]
     touched = first_touches(signals, quotes, corridors, F.col("created_at"), tiers=tiers)
-    return touched.select(*signals.columns, F.inline(F.array(*outcomes)))
+    listed = F.array(*outcomes)
+    return touched.select(*signals.columns, F.inline(listed) if stacked else listed.alias("outcomes"))
 
 
 def label_over_grid(signals: DataFrame, quotes: DataFrame, stops: Sequence[int], targets: Sequence[int]) -> DataFrame:
@@ -118,33 +126,48 @@ def backtest_paths(
     """Every quote from a signal's entry to its first exit, with its status. A signal without an exit has no path.
 
     ``also`` names the columns of the quotes to show besides their id, time and price.
+
+    A signal's paths all start at the same quote, so only the longest is joined and sorted. The others are cut from it.
     """
-    tiers = search_tiers(signals, quotes)
+    tiers, places = search_tiers(signals, quotes), range(len(presets))
+    ends = (f"outcomes[{place}].{field} AS {field}_{place}" for place in places for field in ("entry", "exit_at"))
     exits = (
-        label_under_presets(signals, quotes, presets, tiers)
+        label_under_presets(signals, quotes, presets, tiers, stacked=False)
+        .selectExpr("signal_id", *CONTRACT, "created_at AS entered_at", *ends)
+        .withColumn("exit_at", F.array_max(F.array(*(f"exit_at_{place}" for place in places))))
         .where("exit_at IS NOT NULL")
-        .selectExpr("preset", "signal_id", *CONTRACT, "entry", "created_at AS entered_at", "exit_at")
     )
     statuses = [
         F.when(F.col("preset") == name, barrier_status(F.col("last_price"), F.col("entry"), barriers))
         for name, barriers in presets.items()
     ]
     prices = quotes.select(*dict.fromkeys([*CONTRACT, *QUOTE_ORDER, "last_price", *also]))
-    paths = forward_quotes(exits, prices, "entered_at", "exit_at", tiers).withColumn("status", F.coalesce(*statuses))
-    path = ("signal_id", "preset")
+    # A quote keeps the entries of just those presets on whose path it lies.
+    entries = {f"entry_{place}": F.expr(f"if(created_at <= exit_at_{place}, entry_{place}, NULL)") for place in places}
+    paths = forward_quotes(exits, prices, "entered_at", "exit_at", tiers).withColumns(entries)
 
     def in_one_window(calm: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*path).orderBy(*map(F.desc, QUOTE_ORDER))
-        return calm.withColumn("recency", F.row_number().over(newest_first))
+        newest_first = Window.partitionBy("signal_id").orderBy(*map(F.desc, QUOTE_ORDER))
+        so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return calm.withColumns({f"recency_{place}": F.count(f"entry_{place}").over(so_far) for place in places})
 
     def across_slices(crowd: DataFrame) -> DataFrame:
-        numbered = running(materialize(crowd), path, QUOTE_ORDER, {"recency": row_count()}, backward=True)
-        return numbered.withColumn("recency", F.col("recency").cast("int"))
+        counts = {f"recency_{place}": total(F.isnotnull(f"entry_{place}").cast("int")) for place in places}
+        return running(materialize(crowd), ["signal_id"], QUOTE_ORDER, counts, backward=True)
 
     # A path is at most one contract's day, which one task can sort unless that day is crowded.
     crowded = crowded_keys(quotes, [*CONTRACT, F.col("created_at").cast("date")])
+    per_preset = [
+        field for place, name in enumerate(presets) for field in (F.lit(name), f"entry_{place}", f"recency_{place}")
+    ]
     shown = ("preset", "signal_id", "quote_id", "created_at", "last_price", "entry", "status", "recency", *also)
-    return by_crowding(paths, crowded, in_one_window, across_slices).select(*dict.fromkeys(shown))
+    return (
+        by_crowding(paths, crowded, in_one_window, across_slices)
+        .select("*", F.stack(F.lit(len(presets)), *per_preset).alias("preset", "entry", "recency"))
+        .where("entry IS NOT NULL")
+        .withColumns({"status": F.coalesce(*statuses), "recency": F.col("recency").cast("int")})
+        .select(*dict.fromkeys(shown))
+    )
 
 
 def signal_excursions(signals: DataFrame, quotes: DataFrame) -> DataFrame:

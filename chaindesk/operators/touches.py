@@ -108,12 +108,14 @@ def first_touches(
 
     Entries have a contract, a unique ``signal_id`` and a ``created_at`` that gives the day. Quotes count from ``start``
     on, in the order of time and id. A touch is a struct of ``created_at``, ``quote_id`` and ``price``, or null.
-    A caller that already has the ``search_tiers`` can pass them in.
+    A caller that goes on to ``forward_quotes`` passes the same ``search_tiers`` to both. Quotes without a price, which
+    touch nothing, are then left in, so that one shuffle of the quotes can serve both.
 
     ``basis`` may name the entries' columns from which all corridors derive. These are then shuffled in place of the
     floors and ceilings, which pays where many corridors lie around one price.
     """
-    prints = quotes.where(F.isnotnull(price)).selectExpr(*CONTRACT, *QUOTE_ORDER, f"{price} AS price")
+    searched = quotes if tiers else quotes.where(F.isnotnull(price))
+    prints = searched.selectExpr(*CONTRACT, *QUOTE_ORDER, f"{price} AS price")
     carried = basis or [limit.alias(column) for column, limit in _limits(corridors).items()]
     searches = entries.select("signal_id", *CONTRACT, "created_at", start.alias("start"), *carried)
     found = (
@@ -137,7 +139,7 @@ def forward_quotes(spans: DataFrame, quotes: DataFrame, start: str, end: str, ti
                 .withColumn("block", F.expr("explode(filter(parts.part, p -> p BETWEEN first_part AND last_part))"))
                 .select(*spans.columns, "block")
             )
-        return _meet(visits, prints, tier.lengths[-1]).where(f"created_at BETWEEN {start} AND {end}")
+        return _meet(visits, prints, tier).where(f"created_at BETWEEN {start} AND {end}")
 
     return reduce(DataFrame.unionByName, map(joined, tiers))
 
@@ -218,8 +220,16 @@ def _candidates(
     return by_crowding(prints, crowded, first_per_visit, every_touch)
 
 
-def _meet(visits: DataFrame, quotes: DataFrame, length: timedelta) -> DataFrame:
-    return visits.join(quotes.withColumn("block", period_no("created_at", length)), [*CONTRACT, "block"]).drop("block")
+def _meet(visits: DataFrame, quotes: DataFrame, tier: Tier) -> DataFrame:
+    """Join visits to their blocks' quotes, which are shuffled as for ``_candidates`` unless a day is crowded.
+
+    Spark reuses a shuffle only for the very same plan, so the price is renamed on the way, as it is there.
+    """
+    block = period_no("created_at", tier.lengths[-1])
+    in_blocks = quotes.withColumnRenamed("last_price", "_price").withColumn("block", block)
+    if tier.crowded is None:
+        in_blocks = partition_by_rows(in_blocks, _BLOCK, sized_by=visits)
+    return visits.join(in_blocks.withColumnRenamed("_price", "last_price"), list(_BLOCK)).drop("block")
 
 
 def _parts(quotes: DataFrame, length: timedelta, finer: timedelta, *summary: Column) -> DataFrame:

@@ -31,6 +31,23 @@ def test_a_path_can_show_every_column_of_its_quotes_and_looks_for_crowds_once(sp
     assert tuples(paths, *quotes.columns) == tuples(quotes, *quotes.columns)[:3]
 
 
+def test_paths_hold_unpriced_quotes_ties_at_the_exit_and_every_copy_of_a_signal(spark, either_plan):
+    quotes = [quote(0), quote(10, None), quote(400, 52), quote(400, None), quote(900, 49), quote(900, 48, side="pe")]
+    odd = [signal(0, None), signal(0, underlying=None), signal(0, signal_id=None)]
+    signals = [signal(0), signal(500), *[signal(0, side="pe", signal_id=3)] * 2, *odd]
+    paths = backtest.backtest_paths(signal_frame(spark, signals), quote_frame(spark, quotes), PRESETS)
+    assert tuples(paths, "signal_id", "preset", "recency", "quote_id", "status") == [
+        (1, "tight", 1, 4, "ACTIVE"),
+        (1, "tight", 2, 3, "TARGET"),
+        (1, "tight", 3, 2, "ACTIVE"),
+        (1, "tight", 4, 1, "ACTIVE"),
+        (1, "wide", 1, 5, "STOPLOSS"),
+        *[(1, "wide", recency, 6 - recency, "ACTIVE") for recency in (2, 3, 4, 5)],
+        (2, "wide", 1, 5, "STOPLOSS"),
+        *[(3, preset, recency, 6, "STOPLOSS") for preset in ("tight", "wide") for recency in (1, 2)],
+    ]
+
+
 def test_only_quotes_from_the_signal_to_the_end_of_its_day_can_exit(spark, either_plan):
     quotes = [quote(10, 1), quote(20, None), quote(20, 50), quote(14 * 3600, 99)]
     signals = [signal(10), signal(10.000001), signal(0, side="CE"), signal(0, side="xx"), signal(0, None)]
